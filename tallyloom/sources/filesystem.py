@@ -1,0 +1,63 @@
+"""The few folder operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if one of the output ``paths`` is taken."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"Output already exists: {path}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``."""
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a path to write to, whose content then takes the place of whatever is at ``path``.
+
+    Earlier output stays whole until the new one is complete, so a failed run loses nothing and a job may read
+    what it replaces. The earlier output is kept beside ``path``, in a hidden folder named ``.<name>.replaced-*``.
+    """
+    filesystem, target = _locate(spark, path)
+    if not filesystem.exists(target):
+        yield path
+        return
+    target = filesystem.makeQualified(target)
+    beside, run = f"{target.getParent().toString()}/.{target.getName()}", uuid.uuid4().hex
+    staged = f"{beside}.staged-{run}"
+    yield staged
+    for source, destination in ((path, f"{beside}.replaced-{run}"), (staged, path)):
+        if not filesystem.rename(_locate(spark, source)[1], _locate(spark, destination)[1]):
+            raise OSError(f"Could not move {source} to {destination}")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,111 @@
+"""Upserts on plain Parquet, for jobs that must be able to stop at any point and run again.
+
+Each version writes only its changed rows, to a new folder that counts once it holds a marker file. Readers take
+the latest row of each key. Writing a version that already counts does nothing, so a replayed batch is harmless.
+A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyloom.operators.ranking import top_k
+from tallyloom.sources import filesystem
+
+_DELETED = "_deleted"
+_MARKER = "_COMMITTED"
+
+
+class _Folder(NamedTuple):
+    """The net changes of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
+class KeyedTable:
+    """A table with one row per value of ``keys``, changed in rising versions from 0."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = 12):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.keys = list(keys)
+        self.max_folders = max_folders
+
+    def next_version(self) -> int:
+        """The version after the last one written; 0 for a new table."""
+        return max((folder.last + 1 for folder in self._folders()), default=0)
+
+    def has(self, version: int) -> bool:
+        """Whether the table has reached ``version``."""
+        return version < self.next_version()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from just ``before`` a version. Filters on the keys reach the files."""
+        return self._merged(self._current(before)).filter(~F.col(_DELETED)).drop(_DELETED)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        if not self.has(version):
+            self._commit(rows.withColumn(_DELETED, F.lit(False)), 0, version)
+
+    def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
+        """Add or overwrite ``rows``, one per key. Those that meet ``delete_where`` take their key out instead."""
+        if self.has(version):
+            return
+        self._commit(rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where), version, version)
+        current = self._current()
+        if len(current) > self.max_folders:
+            self._compact(current)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last version needs, for a retention job to clear."""
+        needed = {*self._current(), *self._current(before=self.next_version() - 1)}
+        return [folder.path for folder in self._folders() if folder not in needed]
+
+    def _compact(self, current: list[_Folder]) -> None:
+        """Merge the later folders into one. The oldest joins them only once they are as large as it is."""
+        oldest, *later = (filesystem.size_in_bytes(self.spark, folder.path) for folder in current)
+        if sum(later) >= oldest:
+            self._commit(self._merged(current).filter(~F.col(_DELETED)), 0, current[-1].last)
+        else:
+            self._commit(self._merged(current[1:]), current[1].first, current[-1].last)
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        path = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        rows.selectExpr(*typed, _DELETED).write.parquet(path)
+        filesystem.touch(self.spark, f"{path}/{_MARKER}")
+
+    def _folders(self) -> list[_Folder]:
+        paths = (marker.rpartition("/")[0] for marker in filesystem.glob(self.spark, f"{self.path}/*/{_MARKER}"))
+        return [_Folder(*map(int, path.rpartition("/")[2].split("-")[:2]), path) for path in paths]
+
+    def _current(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that cover all versions, or all those ``before`` one, oldest first."""
+        chosen = []
+        for folder in sorted(self._folders(), key=lambda folder: (-folder.last, folder.first)):
+            if before is None or folder.last < before:
+                chosen.append(folder)
+                before = folder.first
+        return chosen[::-1]
+
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        """The latest row of each key. The oldest folder, usually by far the largest, is only probed by the rest."""
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_DELETED, "boolean"))
+        oldest = reader.parquet(*(folder.path for folder in folders[:1]))
+        if len(folders) <= 1:
+            return oldest
+        changes = (reader.parquet(folder.path).withColumn("_version", F.lit(folder.last)) for folder in folders[1:])
+        changes = reduce(DataFrame.union, changes)
+        changed_keys = changes.selectExpr(*(f"`{key}` AS `_changed_{key}`" for key in self.keys))
+        is_changed = F.expr(" AND ".join(f"`{key}` <=> `_changed_{key}`" for key in self.keys))
+        latest = top_k(changes, self.keys, [F.desc("_version")], 1) if len(folders) > 2 else changes
+        return oldest.join(changed_keys, is_changed, "left_anti").union(latest.select(*oldest.columns))
