@@ -12,7 +12,7 @@ from tallyloom.functions.columns import ColumnOrName
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def csv_fields(line: ColumnOrName) -> Column:
@@ -31,18 +31,12 @@ def is_json_object(line: ColumnOrName) -> Column:
     """Whether the line is exactly one JSON object, apart from outer spaces and one trailing comma.
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed inside a list,
-    followed by its own hash: only a line that is one whole value leaves that hash as the second and last item.
+    followed by its own hash: only a line that is one whole value leaves that hash as the second item.
     """
     body = F.regexp_replace(F.trim(line), r",\z", "")
     seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',"'), seal, F.lit('"]}'))
-    parsed = F.from_json(wrapped, "items array<string>, corrupt string", _STRICT_JSON)
-
-    def is_sealed(result: Column) -> Column:
-        items = result["items"]
-        return result["corrupt"].isNull() & F.get(items, 0).startswith("{") & (F.get(items, 1) == seal)
-
-    return F.coalesce(F.exists(F.array(parsed), is_sealed), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return body.startswith("{") & F.get(items, 1).eqNullSafe(seal)
 
 
 def json_numbers(line: ColumnOrName, keys: Iterable[str]) -> Column:

@@ -46,7 +46,10 @@ def adjacent_pairs(tokens: ColumnOrName) -> Column:
 
 def quoted(word: ColumnOrName) -> Column:
     """A word in single quotes, with a backslash before each quote or backslash in it."""
-    return F.concat(F.lit("'"), F.regexp_replace(word, r"['\\]", r"\\$0"), F.lit("'"))
+    quote, backslash = F.lit("'"), F.lit("\\")
+    for special in (backslash, quote):
+        word = F.replace(word, special, F.concat(backslash, special))
+    return F.concat(quote, word, quote)
 
 
 def tuple_text(*fields: ColumnOrName) -> Column:

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyloom.functions.columns import count_leading
 from tallyloom.operators.joins import join_groups
 from tallyloom.workspace import parallelism
 
 BLOCK = "_block"
 MAX_BLOCKS = 1 << 16
-MIN_BLOCK_ROWS = 64
+MIN_BLOCK_ROWS = 2048
 
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
@@ -68,14 +67,10 @@ def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], dr
     cut_groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in cuts}))
     in_cut_group = F.expr(f"{_group_hash(keys)} IN ({cut_groups})" if cuts else "false")
 
-    points_json = F.lit(f"[{','.join(cut.point for cut in cuts)}]")
-    points = F.sort_array(F.from_json(points_json, ArrayType(df.select(*columns).schema), _EXACT_TIMES))
-    cuts_passed = count_leading(len(cuts), lambda index: F.get(points, index) <= F.struct(*columns))
-
     if drop_copies and len({cut.point for cut in cuts}) < len(cuts):
         # The copies of one row would fill a block, so they are thinned out before the shuffle.
         df = df.dropDuplicates(columns)
-    rows = df.withColumn(BLOCK, F.when(in_cut_group, cuts_passed).otherwise(0))
+    rows = _with_block(df, columns, [cut.point for cut in cuts], in_cut_group)
     if drop_copies:
         window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
@@ -83,6 +78,21 @@ def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], dr
     return Blocks(rows, keys, order, in_cut_group)
 
 
+def _with_block(df: DataFrame, columns: Sequence[str], points: list[str], in_cut_group: Column) -> DataFrame:
+    """Add the number of cut points that each row of a cut group has reached; 0 for other rows.
+
+    The binary search is unrolled into one projection per level, because Spark compiles those but not lambdas.
+    """
+    points_type = ArrayType(df.select(*columns).schema)
+    sort_key = ", ".join(f"`{name}`" for name in columns)
+    step = F.expr(f"2 * {BLOCK} + if(_is_cut AND get(_level, {BLOCK}) <= struct({sort_key}), 1, 0)")
+    rows = df.withColumns({BLOCK: F.lit(0), "_is_cut": in_cut_group})
+    for depth in reversed(range(len(points).bit_length())):
+        level = F.lit(f"[{','.join(points[2**depth - 1 :: 2 ** (depth + 1)])}]")
+        rows = rows.withColumn("_level", F.from_json(level, points_type, _EXACT_TIMES)).withColumn(BLOCK, step)
+    return rows.drop("_level", "_is_cut")
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 

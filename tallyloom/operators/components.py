@@ -52,7 +52,7 @@ def _merge_targets(edges: DataFrame, graph: str, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, merge: DataFrame, graph: str) -> DataFrame:
     for end in ("a", "b"):
-        edges = join_lookup(edges, merge.toDF(graph, end, f"new_{end}"), [graph, end])
+        edges = join_lookup(edges, merge.toDF(graph, end, f"new_{end}"), [graph, end], stored=True)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return edges.select(graph, *ends).filter("a != b").distinct()
 

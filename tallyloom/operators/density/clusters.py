@@ -22,7 +22,7 @@ def dbscan(points: Points, min_points: int = MIN_POINTS, max_passes: int = 64) -
     return labels that might still change.
     """
     grid = Grid.of(points, min_points)
-    contacts = materialise(grid.with_core_flags(grid.contacts()))
+    contacts = materialise(grid.with_core_flags(grid.contacts(grid.loose_points())))
     components = _core_components(grid, contacts, max_passes)
     numbers = with_position(components.filter("node = component").drop("node"), ["component"], "number", ["space"])
     units = join_lookup(components, numbers, ["space", "component"]).selectExpr("space", "node AS unit", "number")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.density.points import MIN_POINTS, Points, Space
 from tallyloom.operators.joins import join_lookup, spread_join
-from tallyloom.workspace import materialise
+from tallyloom.workspace import materialise, parallelism
 
 # Keeps floating-point error from pushing a point across a border that the geometry relies on.
 _MARGIN = 1e-6
@@ -48,39 +48,38 @@ class Grid:
     def cell_key(self) -> list[str]:
         return ["space", *self.points.axes("c#")]
 
-    def cells_near(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
-        """Pair boxes (lo#, hi#) with the cells whose box comes within the radius; cell columns get the prefix to_.
+    @property
+    def region_width(self) -> int:
+        """The side, in cells, of the regions on which nearby cells are joined."""
+        return math.isqrt(self.points.dimensions) + 2
 
-        The join is on regions a few cells wide, so each key matches a bounded number of cells.
-        """
-        points = self.points
-        width = math.isqrt(points.dimensions) + 2
+    def loose_points(self) -> DataFrame:
+        """The points outside dense cells, as boxes without extent: space, id, c#, lo# and hi#."""
+        sparse = self.cells.filter("NOT dense").select(*self.cell_key)
+        loose = join_lookup(self.rows, sparse, self.cell_key, stored=True)
+        return loose.selectExpr("space", "id", *self.points.axes("c#", "x# AS lo#", "x# AS hi#"))
+
+    def cells_near(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
+        """Pair boxes (lo#, hi#) with the cells whose box comes within the radius; cell columns get the prefix to_."""
+        points, width = self.points, self.region_width
         side, reach = points.constant(cell_side), points.constant(lambda space: space.radius * (1 + _MARGIN))
         first, last = (f"floor(floor(({edge}) / {side}) / {width})" for edge in (f"lo# - {reach}", f"hi# + {reach}"))
         for regions in points.axes(f"explode(sequence({first}, {last})) AS region#"):
             boxes = boxes.selectExpr("*", regions)
-        targets = cells.selectExpr(
-            "space",
-            *points.axes(f"floor(c# / {width}) AS region#"),
-            *(f"{name} AS to_{name}" for name in cells.columns if name != "space"),
-        )
-        return boxes.join(targets, ["space", *points.axes("region#")]).filter(boxes_may_touch(points))
+        return self._join_regions(boxes, cells).filter(boxes_may_touch(points))
 
-    def contacts(self) -> DataFrame:
-        """For each loose point (``id``): every ``unit`` with a point in its radius, and its total ``n_neighbours``."""
+    def contacts(self, loose: DataFrame) -> DataFrame:
+        """For each of the ``loose`` points (id): every ``unit`` with a point in its radius, and its n_neighbours."""
         points = self.points
-        loose = join_lookup(self.rows, self.cells.filter("NOT dense").select(*self.cell_key), self.cell_key)
-        covers_cell = points.within_radius("greatest(to_hi# - lo#, hi# - to_lo#)")
-        near = materialise(
-            self.cells_near(loose.selectExpr("space", "id", *points.axes("x# AS lo#", "x# AS hi#")), self.cells).selectExpr(
-                *("space", "id AS seeker", "to_cell", "to_n", "to_dense"),
-                *points.axes("lo# AS seeker_x#", "to_c# AS c#"),
-                f"(to_dense OR to_n = 1) AND {covers_cell} AS settled",
-            )
+        near = self.cells_near(loose, self.cells).selectExpr(
+            *("space", "id AS seeker", "to_cell", "to_n", "to_dense"),
+            *points.axes("lo# AS seeker_x#", "to_c# AS c#"),
+            f"(to_dense OR to_n = 1) AND {_box_is_covered(points)} AS settled",
         )
+        near = materialise(near)
         settled = near.filter("settled").selectExpr("space", "seeker", "to_cell AS unit", "to_n AS count")
         counted = (
-            join_lookup(self.rows, near.filter("NOT settled").drop("to_n", "settled"), self.cell_key)
+            join_lookup(self.rows, near.filter("NOT settled").drop("to_n", "settled"), self.cell_key, stored=True)
             .filter(points.within_radius("x# - seeker_x#"))
             .groupBy("space", "seeker", F.expr("if(to_dense, to_cell, id) AS unit"))
             .count()
@@ -98,12 +97,34 @@ class Grid:
     def non_core_points(self) -> DataFrame:
         """space, id, n_neighbours and ``kind``, 'border' or 'noise'."""
         return (
-            self.with_core_flags(self.contacts())
+            self.with_core_flags(self.contacts(self._maybe_not_core(self.loose_points())))
             .filter("NOT is_core")
             .groupBy("space", "id", "n_neighbours")
             .agg(F.when(F.bool_or("unit_is_core"), "border").otherwise("noise").alias("kind"))
         )
 
+    def _maybe_not_core(self, loose: DataFrame) -> DataFrame:
+        """Leave out the points whose own region already shows enough neighbours. In many dimensions that is most."""
+        points = self.points
+        at_home = loose.selectExpr("*", *points.axes(f"floor(c# / {self.region_width}) AS region#"))
+        return (
+            self._join_regions(at_home, self.cells)
+            .filter(points.within_radius("lo# - to_w#"))
+            .groupBy("space", "id", *points.axes("lo#", "hi#"))
+            .agg(F.expr(f"sum(if({_box_is_covered(points)}, to_n, 1)) AS at_least"))
+            .filter(F.col("at_least") < self.min_points)
+            .repartition(parallelism(loose.sparkSession))
+        )
+
+    def _join_regions(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
+        """A region holds a bounded number of cells and of loose points, so no key of this join is hot."""
+        targets = cells.selectExpr(
+            "space",
+            *self.points.axes(f"floor(c# / {self.region_width}) AS region#"),
+            *(f"{name} AS to_{name}" for name in cells.columns if name != "space"),
+        )
+        return boxes.join(targets, ["space", *self.points.axes("region#")])
+
 
 def boxes_of(points: Points, rows: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
     """Per group of ``rows``: the bounding box lo#, hi#, and the point of least id as witness w#."""
@@ -116,6 +137,10 @@ def boxes_may_touch(points: Points) -> str:
     return points.within_radius("greatest(to_lo# - hi#, lo# - to_hi#, 0D)")
 
 
+def _box_is_covered(points: Points) -> str:
+    return points.within_radius("greatest(to_hi# - lo#, hi# - to_lo#)")
+
+
 def non_core_points(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
     """The border and noise points: space, id, n_neighbours and kind. Unlike cluster labels this needs no loop."""
     return Grid.of(points, min_points).non_core_points()

@@ -38,6 +38,11 @@ def build(low: np.ndarray, high: np.ndarray, weights: np.ndarray, leaf_size: int
     return grow(np.arange(low.shape[1]))
 
 
+def leaves(root: Node) -> list[Node]:
+    """All leaves, in an order that keeps neighbours together."""
+    return [leaf for child in root.children for leaf in leaves(child)] or [root]
+
+
 def home_leaves(root: Node, points: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
     """Each leaf with the indices of the points that fall on its side of every split."""
     pending = [(root, np.arange(points.shape[1]))]

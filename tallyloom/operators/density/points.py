@@ -1,14 +1,12 @@
 """Rows of a table as points in several feature spaces, so that one job can analyse all the spaces together."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.features import standardise
-
 RADIUS = 0.5
 MIN_POINTS = 5
 
@@ -42,7 +40,7 @@ class Points:
 
     def constant(self, of: Callable[[Space], float]) -> str:
         """SQL for a number that depends on the row's space."""
-        return f"array({', '.join(f'{float(of(space))!r}D' for space in self.spaces)})[space]"
+        return _per_space(float(of(space)) for space in self.spaces)
 
     def within_radius(self, difference: str) -> str:
         """SQL: whether a vector, given as a template for its part along each axis, is no longer than the radius."""
@@ -65,9 +63,29 @@ def points_in(df: DataFrame, id_column: str, spaces: Sequence[Space], scale: boo
     Ids must be unique whole numbers. ``df`` is read several times: materialise it first if it is costly.
     """
     axes = Points(df, spaces).axes("x#")
-    placements = []
-    for number, space in enumerate(spaces):
-        values = [f"double(`{name}`)" for name in space.features] + ["0D"] * len(axes)
-        placements.append(f"struct({number} AS space, {', '.join(f'{v} AS {axis}' for v, axis in zip(values, axes))})")
-    rows = df.selectExpr(f"bigint(`{id_column}`) AS id", f"inline(array({', '.join(placements)}))")
-    return Points(standardise(rows, axes, ["space"]) if scale else rows.dropna(subset=axes), spaces)
+    features = sorted({name for space in spaces for name in space.features})
+    # Each axis picks from an array of the row's features, which ends in a 0 for the axes that a space lacks.
+    picks = [[*map(features.index, space.features), *[len(features)] * len(axes)] for space in spaces]
+    rows = (
+        df.select(F.col(id_column).cast("bigint").alias("id"), F.array(*features, F.lit(0.0)).alias("values"))
+        .withColumn("space", F.explode(F.sequence(F.lit(0), F.lit(len(spaces) - 1))))
+        .selectExpr("id", "space", *(f"values[{_per_space(pick)}] AS {axis}" for axis, pick in zip(axes, zip(*picks))))
+        .dropna(subset=axes)
+    )
+    return Points(_standardised(rows, axes, len(spaces)) if scale else rows, spaces)
+
+
+def _standardised(rows: DataFrame, axes: list[str], n_spaces: int) -> DataFrame:
+    """Like ``features.standardise`` per space, with the few statistics as constants to spare each pass a join."""
+    found = rows.groupBy("space").agg(*(F.array(F.avg(axis), F.stddev_pop(axis)).alias(axis) for axis in axes))
+    scales = {row.space: row for row in found.collect()}
+    scaled = []
+    for axis in axes:
+        means, deviations = zip(*(scales[space][axis] if space in scales else (0.0, 0.0) for space in range(n_spaces)))
+        scaled.append(f"coalesce(try_divide({axis} - {_per_space(means)}, {_per_space(deviations)}), 0D) AS {axis}")
+    return rows.selectExpr("id", "space", *scaled)
+
+
+def _per_space(numbers: Iterable[int | float]) -> str:
+    literals = (f"double('{number!r}')" if isinstance(number, float) else str(number) for number in numbers)
+    return f"array({', '.join(literals)})[space]"

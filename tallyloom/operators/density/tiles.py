@@ -46,7 +46,8 @@ class _Tiling:
     def route(self, searches: DataFrame, count_covered: bool) -> DataFrame:
         """Copy each search (x#, squared_reach, home) to every ``tile`` whose box it reaches.
 
-        With ``count_covered``, tiles wholly in reach are left out, and one row without a tile has their ``weight``.
+        With ``count_covered``, tiles wholly in reach are left out, and a row for the home tile that reaches
+        nothing has their ``weight``.
         """
         axes, names, tree = self.axes, self.names, self.tree
 
@@ -58,7 +59,7 @@ class _Tiling:
                     for tile in names[leaf.members]:
                         yield _extended(batch.take(chosen), tile=np.full(len(chosen), tile), weight=0 * chosen)
                 if count_covered:
-                    yield _extended(batch, tile=pa.nulls(len(batch), pa.int64()), weight=covered)
+                    yield _extended(batch, squared_reach=0 * reach - 1, tile=batch["home"], weight=covered)
 
         schema = f"{self.site_schema}, squared_reach double, home bigint, tile bigint, weight bigint"
         return searches.select(*axes, "squared_reach", "home").mapInArrow(to_tiles, schema)
@@ -72,16 +73,9 @@ def neighbour_counts(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
         return points.rows.selectExpr("id", "0L AS n_neighbours", "'noise' AS kind")
 
     searches = tiling.sites.withColumns({"squared_reach": F.lit(float(space.radius) ** 2), "home": F.col("tile")})
-    routed = tiling.route(searches, count_covered=True)
-    counted = probe_groups(
-        tiling.sites,
-        routed.filter(F.isnotnull("tile")),
-        "tile",
-        lambda sites: _counter(sites, axes),
-        f"{tiling.site_schema}, weight bigint",
-    )
-    covered = routed.filter(F.isnull("tile")).select(*axes, "weight")
-    totals = counted.union(covered).groupBy(*axes).agg(F.sum("weight").alias("n_neighbours"))
+    routed, schema = tiling.route(searches, count_covered=True), f"{tiling.site_schema}, weight bigint"
+    counted = probe_groups(tiling.sites, routed, "tile", lambda sites: _counter(sites, axes), schema)
+    totals = counted.groupBy(*axes).agg(F.sum("weight").alias("n_neighbours"))
     rows = materialise(join_lookup(points.rows, totals, axes))
 
     # A point that is not core has a core neighbour unless all its neighbours are, like itself, not core.
@@ -123,17 +117,18 @@ def _tile(points: Points) -> _Tiling | None:
     wanted = min(max(2 * parallelism(spark), n // USUAL_TILE_SITES), n // MIN_TILE_SITES + 1, MAX_TILES // 2)
     sample = _coordinates(sites.sample(min(1.0, (wanted + 4) * _SAMPLES_PER_TILE / n), seed=0).toArrow(), axes)
     splits = kdtree.build(sample, sample, np.ones(sample.shape[1]), math.ceil(sample.shape[1] / wanted))
+    numbers = {leaf.members[0]: number for number, leaf in enumerate(kdtree.leaves(splits))}
 
     def with_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = np.empty(len(batch), np.int64)
             for leaf, chosen in kdtree.home_leaves(splits, _coordinates(batch, axes)):
-                tiles[chosen] = leaf.members[0]
+                tiles[chosen] = numbers[leaf.members[0]]
             yield _extended(batch, tile=tiles)
 
     tiled = sites.mapInArrow(with_tile, f"{sites.schema.toDDL()}, tile bigint")
     # Sorted by tile, the sites of a batch lie close together and take the same few paths through a tree.
-    tiled = materialise(tiled.repartition(parallelism(spark), "tile").sortWithinPartitions("tile"))
+    tiled = materialise(tiled.repartitionById(parallelism(spark), F.col("tile").cast("int")).sortWithinPartitions("tile"))
     box = map(F.expr, [*points.axes("min(x#) AS lo#", "max(x#) AS hi#"), "sum(weight) AS weight"])
     boxes = tiled.groupBy("tile").agg(*box).toArrow()
     low, high = (_coordinates(boxes, points.axes(corner)) for corner in ("lo#", "hi#"))
@@ -147,7 +142,7 @@ def _counter(sites: pa.RecordBatch, axes: list[str]) -> Answer:
 
     def answer(searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         centres, reach = _coordinates(searches, axes), searches["squared_reach"].to_numpy()
-        found = np.zeros(len(searches), np.int64)
+        found = searches["weight"].to_numpy().copy()
         for leaf, chosen in kdtree.leaves_in_reach(tree, centres, reach, covered=found):
             inside = kdtree.squared_distances(centres[:, chosen], places[:, leaf.members]) <= reach[chosen, None]
             found[chosen] += inside @ weights[leaf.members]

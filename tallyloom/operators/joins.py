@@ -17,18 +17,21 @@ from tallyloom.workspace import materialise, parallelism
 BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_TILE = ["_left_part", "_right_part", "_task"]
 _GRID_SCHEMA = pa.schema([("_key", pa.int64()), ("_left_parts", pa.int32()), ("_right_parts", pa.int32())])
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join on ``keys``, which appear once in the result.
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", plain_keys: Sequence[str] = ()
+) -> DataFrame:
+    """An inner or left equi-join on ``keys`` and never-null ``plain_keys``, which appear once in the result.
 
     Without keys, ``right`` must be a whole-table aggregate of one row, whose values are added as constants.
     """
     if not keys:
         return with_constants(left, right)
-    twins = {key: f"_right_{key}" for key in keys}
-    same = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
+    twins = {key: f"_other_{key}" for key in (*keys, *plain_keys)}
+    same = F.expr(" AND ".join(f"`{key}` {'<=>' if key in keys else '='} `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
@@ -38,15 +41,17 @@ def with_constants(df: DataFrame, aggregate: DataFrame) -> DataFrame:
     return df.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(aggregate.schema, row)})
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` that has few rows per key, such as statistics of the same facts.
 
-    The lookup is computed once and measured. If it is small it is broadcast and the facts are not shuffled;
-    otherwise the two meet in a ``spread_join``.
+    The lookup is materialised, unless it is ``stored`` already, and measured. If it is small it is broadcast and
+    the facts are not shuffled; otherwise the two meet in a ``spread_join``.
     """
     if not keys:
         return with_constants(facts, lookup)
-    lookup = materialise(lookup)
+    lookup = lookup if stored else materialise(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return join_groups(facts, F.broadcast(lookup), keys, how)
     return spread_join(facts, lookup, keys, how)
@@ -62,10 +67,8 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"A spread join is 'inner' or 'left', not {how!r}.")
     tasks = parallelism(left.sparkSession)
     grids = F.broadcast(_heavy_key_grids(left, right, keys, 2 * tasks, cut_right=how == "inner"))
-    tile = [*keys, "_left_part", "_right_part"]
-    left = _deal(left, grids, keys, "_left", "_right").repartition(tasks, *tile)
-    right = _deal(right, grids, keys, "_right", "_left").repartition(tasks, *tile)
-    return join_groups(left, right, tile, how).drop("_left_part", "_right_part")
+    left, right = _deal(left, grids, keys, "_left", "_right", tasks), _deal(right, grids, keys, "_right", "_left", tasks)
+    return join_groups(left, right, keys, how, plain_keys=_TILE).drop(*_TILE)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -97,11 +100,13 @@ def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], til
     return left.sparkSession.createDataFrame(pa.Table.from_pylist(grids, _GRID_SCHEMA))
 
 
-def _deal(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row into one part of its own side, and copy it to every part of the other side."""
-    own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
-    return df.join(grids, F.xxhash64(*keys) == F.col("_key"), "left").select(
-        *df.columns,
-        F.pmod(F.hash(*df.columns), own_parts).alias(f"{own}_part"),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-    )
+def _deal(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str, tasks: int) -> DataFrame:
+    """Put each row into one part of its own side, and copy it to every part of the other side.
+
+    The tiles of a key go to consecutive tasks, since hashing would let several of them collide in one.
+    """
+    rows = df.join(grids, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, ["_left_parts", "_right_parts"])
+    rows = rows.withColumn(f"{own}_part", F.pmod(F.hash(*df.columns), f"{own}_parts"))
+    rows = rows.withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
+    task = F.pmod(F.hash(*keys) + F.expr("bigint(_left_part) * _right_parts + _right_part"), F.lit(tasks))
+    return rows.withColumn("_task", task.cast("int")).select(*df.columns, *_TILE).repartitionById(tasks, "_task")

@@ -26,16 +26,18 @@ def complete_phrases(lines: DataFrame, max_words: int = 10) -> DataFrame:
     """
     first_steps = _best_followers(materialise(transition_counts(lines)), 1, "left")
     step = F.struct(F.col("w2").alias("word"), "p")
-    walks = first_steps.select(F.col("w1").alias("word"), F.array_repeat(step, F.isnotnull("w2").cast("int")).alias("steps"))
-    length = 1
-    while length < max_words - 1:
-        walks = _doubled(materialise(walks), max_words - 1 - length)
-        length *= 2
-
-    repeats = "transform(words, (word, at) -> array_position(words, word) <= at)"
+    steps = F.array_repeat(step, F.isnotnull("w2").cast("int"))
+    starts = materialise(first_steps.select(F.col("w1").alias("word"), steps.alias("steps")))
+    # After the first step a walk only meets words that are some word's best follower, and those are far fewer.
+    onward, length = materialise(starts.join(starts.select(F.inline("steps")).select("word").distinct(), "word")), 1
+    while length < max_words - 2:
+        onward, length = materialise(_continued(onward, onward)), 2 * length
+    walks = _continued(starts, onward)
+
+    # A word has one best follower, so a walk that meets a word again never reaches a new one.
     return (
         walks.withColumn("words", F.expr(f"slice(concat(array(word), steps.word), 1, {max_words})"))
-        .withColumn("n_words", F.expr(f"int(array_position(concat({repeats}, array(true)), true)) - 1"))
+        .withColumn("n_words", F.size(F.array_distinct("words")))
         .selectExpr(
             "word",
             "array_join(slice(words, 1, n_words), ' ') AS phrase",
@@ -81,8 +83,9 @@ def _best_followers(counts: DataFrame, k: int, how: str) -> DataFrame:
     return token_totals(counts).join(best, "w1", how).withColumn("p", F.col("n") / F.col("n_w1"))
 
 
-def _doubled(walks: DataFrame, more_steps: int) -> DataFrame:
-    """Continue each walk with at most ``more_steps`` of the walk that starts at its last word."""
-    onward = walks.select(F.col("word").alias("end"), F.slice("steps", 1, more_steps).alias("onward"))
-    ended = walks.withColumn("end", F.coalesce(F.try_element_at("steps", F.lit(-1))["word"], "word"))
-    return join_lookup(ended, onward, ["end"]).select("word", F.concat("steps", "onward").alias("steps"))
+def _continued(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    """Continue each walk with the stored ``onward`` walk that starts at its last word."""
+    ended = walks.withColumn("end", F.try_element_at("steps", F.lit(-1))["word"])
+    onward = onward.select(F.col("word").alias("end"), F.col("steps").alias("onward"))
+    joined = join_lookup(ended, onward, ["end"], "left", stored=True)
+    return joined.select("word", F.coalesce(F.concat("steps", "onward"), "steps").alias("steps"))

@@ -21,7 +21,7 @@ def probe_groups(
 
     ``prepare`` gets all targets of a key, whose number the caller must bound, and returns a function that answers
     one batch of probes with rows of ``schema``. Any number of probes can stream through it. Probes of a key
-    without targets give nothing.
+    without targets give nothing. Consecutive keys go to different tasks.
     """
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,11 +36,9 @@ def probe_groups(
     # In slot order, the targets of a key come just before its probes.
     slot = F.col(key).cast("bigint") * 2
     both = targets.withColumn("_slot", slot).unionByName(probes.withColumn("_slot", slot + 1), allowMissingColumns=True)
-    return (
-        both.repartition(parallelism(targets.sparkSession), key)
-        .sortWithinPartitions("_slot")
-        .mapInArrow(answer_all, schema)
-    )
+    tasks = parallelism(targets.sparkSession)
+    dealt = both.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("_slot").mapInArrow(answer_all, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import statistics
-from tallyloom.functions.columns import count_leading
 from tallyloom.functions.numbers import TOLERANCE
 from tallyloom.operators.joins import join_groups, join_lookup
 from tallyloom.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
@@ -127,17 +126,19 @@ def histogram(df: DataFrame, value: str, keys: Sequence[str] = (), bins: int = B
     extremes = values.groupBy(*keys).agg((F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high"))
     ranges = materialise(extremes.dropna(subset="_low"))
 
-    def low_edge(bin_no: Column) -> Column:
-        return bin_no * ((F.col("_high") - F.col("_low")) / bins) + F.col("_low")
+    def low_edge(bin_no: str) -> str:
+        return f"({bin_no}) * ((_high - _low) / {bins}) + _low"
 
-    bin_of_value = count_leading(bins - 1, lambda index: low_edge(index + 1) <= F.col(value))
-    counts = join_lookup(values, ranges, keys).groupBy(*keys, bin_of_value.alias("bin_no")).count()
+    # A binary search for the last bin whose low edge the value reaches.
+    binned = join_lookup(values, ranges, keys, stored=True).withColumn("bin_no", F.lit(0))
+    for bit in reversed(range((bins - 1).bit_length())):
+        later = f"bin_no + {2**bit}"
+        binned = binned.withColumn("bin_no", F.expr(f"if({later} < {bins} AND {low_edge(later)} <= `{value}`, {later}, bin_no)"))
     all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    bin_no = F.col("bin_no")
-    return join_groups(all_bins, counts, [*keys, "bin_no"], "left").select(
+    return join_groups(all_bins, binned.groupBy(*keys, "bin_no").count(), [*keys, "bin_no"], "left").select(
         *keys,
         "bin_no",
-        low_edge(bin_no).alias("low_edge"),
-        F.when(bin_no == bins - 1, F.col("_high")).otherwise(low_edge(bin_no + 1)).alias("high_edge"),
+        F.expr(f"{low_edge('bin_no')} AS low_edge"),
+        F.expr(f"if(bin_no = {bins - 1}, _high, {low_edge('bin_no + 1')}) AS high_edge"),
         F.coalesce("count", F.lit(0)).alias("n"),
     )

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here large groups are cut
-into blocks by value, the blocks are counted, and only those that hold a wanted position are shuffled and sorted.
+Spark's ``percentile`` holds all distinct values of a group in the memory of one task. It is used only for
+a table that has been counted and found small. Otherwise large groups are cut into blocks by value, the blocks are
+counted, and only those that hold a wanted position are shuffled and sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,9 @@ from tallyloom.operators.blocks import BLOCK, cut_into_blocks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# The most values that are left to one task's memory.
+IN_MEMORY_VALUES = 500_000
+
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -24,13 +28,31 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], k
     """
     if not all(0 <= q <= 1 for q in quantiles.values()):
         raise ValueError(f"Quantiles lie between 0 and 1: {dict(quantiles)}")
+    values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+    if df.count() > IN_MEMORY_VALUES:
+        return _quantiles_by_blocks(values, quantiles, keys)
+    return _named(values.groupBy(*keys).agg(F.percentile("_value", list(quantiles.values()))), quantiles)
+
+
+def approximate_quantiles(
+    df: DataFrame, value: str, quantiles: Mapping[str, float], keys: Sequence[str] = (), accuracy: int = 10_000
+) -> DataFrame:
+    """Like ``exact_quantiles`` in a single pass: each is a value within ``count / accuracy`` of its position."""
+    sketch = F.percentile_approx(value, list(quantiles.values()), accuracy)
+    return _named(df.dropna(subset=value).groupBy(*keys).agg(sketch), quantiles)
+
+
+def _named(found: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    *keys, _ = found.columns
+    return found.toDF(*keys, "_found").select(*keys, *(F.get("_found", at).alias(name) for at, name in enumerate(quantiles)))
+
+
+def _quantiles_by_blocks(values: DataFrame, quantiles: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
     positions = {name: f"((_total - 1) * {float(q)!r}D)" for name, q in quantiles.items()}
     # A span is a run of `_size` sorted values, with `_start` of the group's `_total` values before it.
     span_is_wanted = F.expr(
         " OR ".join(f"(_start <= ceil({at}) AND floor({at}) < _start + _size)" for at in positions.values())
     )
-
-    values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
     blocks = cut_into_blocks(values, keys, ["_value"])
     block_spans = blocks.pieces(F.count("*").alias("_size")).withColumns(
         {
@@ -59,12 +81,3 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], k
         for name, at in positions.items()
     ]
     return value_spans.filter(span_is_wanted).groupBy(*keys).agg(*interpolated)
-
-
-def approximate_quantiles(
-    df: DataFrame, value: str, quantiles: Mapping[str, float], keys: Sequence[str] = (), accuracy: int = 10_000
-) -> DataFrame:
-    """Like ``exact_quantiles`` in a single pass: each is a value within ``count / accuracy`` of its position."""
-    sketch = F.percentile_approx(value, list(quantiles.values()), accuracy)
-    found = df.dropna(subset=value).groupBy(*keys).agg(sketch.alias("_found"))
-    return found.select(*keys, *(F.get("_found", index).alias(name) for index, name in enumerate(quantiles)))

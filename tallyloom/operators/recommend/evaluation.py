@@ -1,6 +1,6 @@
 """Judging recommenders on ratings that were hidden from them, and choosing their settings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.recommend.cells import RATING, USER
 from tallyloom.operators.recommend.factors import latent_factors
-from tallyloom.operators.recommend.scoring import ENSEMBLE, HIDDEN, score_held_out, with_ensemble
-from tallyloom.operators.recommend.selection import binarise
+from tallyloom.operators.recommend.packed import as_matrix
+from tallyloom.operators.recommend.scoring import ENSEMBLE, HIDDEN, score_held_out
+from tallyloom.operators.recommend.selection import decisions
 
 _MEMBERS = [recommender.name for recommender in ENSEMBLE]
 
@@ -22,19 +23,19 @@ def cross_validate(cells: DataFrame, candidates: Sequence[int], folds: int = 5)
     A candidate is relevant if its hidden rating is positive.
     """
     methods = [*_MEMBERS, "ensemble"]
-    decided = with_ensemble(score_held_out(cells, candidates, ENSEMBLE, folds))
-    for method in methods:
-        decided = binarise(decided, method, len(candidates), method)
-    decided = decided.withColumn("liked", F.expr(f"array_compact(transform({HIDDEN}, (r, at) -> if(r > 0, at, NULL)))"))
-    tallies = ", ".join(
-        f"""struct(
-            '{method}' AS method,
-            coalesce(sum(size(array_remove({method}, 0))), 0) AS n_recommended,
-            coalesce(sum(size(liked)), 0) AS n_relevant,
-            coalesce(sum(aggregate(liked, 0, (hits, at) -> hits + {method}[at])), 0) AS n_hits)"""
-        for method in methods
-    )
-    counts = decided.selectExpr(f"array({tallies}) AS tallies").select(F.inline("tallies"))
+    tallies = ["n_recommended", "n_relevant", "n_hits"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, relevant = [as_matrix(batch[name]) for name in _MEMBERS], as_matrix(batch[HIDDEN]) > 0
+            chosen = [decisions(method_scores) for method_scores in (*scores, sum(scores) / len(scores))]
+            sums = np.array([(flags.sum(), relevant.sum(), (flags & relevant).sum()) for flags in chosen])
+            yield pa.record_batch([methods, *sums.T], ["method", *tallies])
+
+    schema = ", ".join(["method string", *(f"{name} bigint" for name in tallies)])
+    zeros = cells.sparkSession.range(1).select(F.explode(F.lit(methods)), *(F.lit(0) for _ in tallies))
+    parts = score_held_out(cells, candidates, ENSEMBLE, folds).mapInArrow(tally, schema).union(zeros)
+    counts = parts.groupBy("method").agg(*(F.sum(name).alias(name) for name in tallies))
     return counts.withColumns(
         {
             "precision_score": ratio_or_zero("n_hits", "n_recommended"),

@@ -38,9 +38,9 @@ class Block:
         rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
         return cls(batch[USER].to_numpy(), rows, *(batch[name].flatten().to_numpy() for name in ("items", "ratings")))
 
-    def dense(self, index: np.ndarray) -> np.ndarray:
+    def dense(self, index: np.ndarray, spare_columns: int = 0) -> np.ndarray:
         """One row per user and one column per item of the sorted ``index``. Other items are left out."""
-        matrix = np.zeros((len(self.users), len(index)))
+        matrix = np.zeros((len(self.users), len(index) + spare_columns))
         if len(index):
             columns = np.minimum(np.searchsorted(index, self.items), len(index) - 1)
             listed = index[columns] == self.items
@@ -101,7 +101,7 @@ def map_blocks(rows: DataFrame, width: int, names: Iterable[str], compute: Calla
 
     def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, width):
-            yield pa.record_batch([block.users, *map(_row_lists, compute(block))], [USER, *names])
+            yield pa.record_batch([block.users, *map(as_lists, compute(block))], [USER, *names])
 
     return rows.mapInArrow(map_task, ", ".join([f"{USER} bigint", *(f"{name} array<double>" for name in names)]))
 
@@ -111,7 +111,14 @@ def divided(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return numerator * np.divide(1.0, denominator, out=np.zeros_like(denominator), where=denominator != 0)
 
 
-def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix; null entries become NaN."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 

@@ -1,15 +1,20 @@
-"""From a user's array of candidate scores to lists and decisions. Each works within a row, without a shuffle."""
+"""From a user's array of candidate scores to lists and decisions. Each works within a row, without a shuffle.
+
+Spark interprets its array functions element by element, so the sorting is done by NumPy on whole batches.
+"""
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, id_array
-from tallyloom.functions.numbers import millionths, part_way
+from tallyloom.functions.numbers import TOLERANCE
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.recommend.cells import ITEM
+from tallyloom.operators.recommend.packed import as_lists, as_matrix
 
 LIST_LENGTH = 5
 DECISION_QUANTILE = 0.95
@@ -17,37 +22,74 @@ DECISION_QUANTILE = 0.95
 
 def score_rows(df: DataFrame, scores: str, candidates: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """One row per candidate: the ``keep`` columns, item_id and score."""
-    pairs = F.arrays_zip(id_array(candidates), scores)
-    return df.select(*keep, F.inline(pairs).alias(ITEM, "score"))
+    rows = df.select(*keep, F.posexplode(scores).alias("_at", "score"))
+    return rows.select(*keep, id_array(candidates)[F.col("_at")].alias(ITEM), "score")
 
 
 def top_candidates(
     df: DataFrame, scores: str, candidates: Sequence[int], keep: Sequence[str], k: int = LIST_LENGTH
 ) -> DataFrame:
     """The ``k`` best of each row: rank_no, item_id and score. Scores equal to six decimals favour the higher id."""
-    ranked = F.sort_array(F.arrays_zip(F.transform(scores, millionths), id_array(candidates), scores), asc=False)
-    best = F.slice(ranked, 1, k).cast(f"array<struct<key: double, {ITEM}: bigint, score: double>>")
-    return df.select(*keep, F.posexplode(best)).selectExpr(*keep, "pos + 1 AS rank_no", f"col.{ITEM}", "col.score")
-
-
-def quantile_of(scores: ColumnOrName, size: int, q: float = DECISION_QUANTILE) -> Column:
-    """The linearly interpolated quantile of an array of ``size`` scores."""
-    position = max(size - 1, 0) * q
-    around = F.slice(F.sort_array(scores), math.floor(position) + 1, 2)
-    between = F.transform(F.array(around), lambda ends: part_way(F.array_min(ends), F.array_max(ends), position % 1))
-    return between[0]
-
-
-def binarise(df: DataFrame, scores: str, size: int, flags: str, q: float = DECISION_QUANTILE) -> DataFrame:
-    """Add ``flags``: 1 for each score that, to six decimals, is strictly above the row's ``q`` quantile, else 0."""
-    return (
-        df.withColumn(flags, F.transform(scores, millionths))
-        .withColumn("_threshold", quantile_of(flags, size, q))
-        .withColumn(flags, F.transform(flags, lambda key: F.when(key > F.col("_threshold"), 1).otherwise(0)))
-        .drop("_threshold")
+
+    @F.arrow_udf("array<bigint>")
+    def best_places(rows: pa.Array) -> pa.Array:
+        return as_lists(np.argsort(_millionths(as_matrix(rows)), axis=1, kind="stable")[:, ::-1][:, :k])
+
+    at = F.col("_at").cast("int")
+    return df.select(*keep, scores, F.posexplode(best_places(scores)).alias("_better", "_at")).select(
+        *keep, (F.col("_better") + 1).alias("rank_no"), id_array(candidates)[at].alias(ITEM), F.col(scores)[at].alias("score")
     )
 
 
+def average(*scores: ColumnOrName) -> Column:
+    """The plain average of several arrays of scores. Where one of them is null, it is NaN."""
+
+    @F.arrow_udf("array<double>")
+    def average_scores(*terms: pa.Array) -> pa.Array:
+        return as_lists(snapped(sum(map(as_matrix, terms)) / len(terms)))
+
+    return average_scores(*scores)
+
+
+def quantile_of(scores: ColumnOrName, q: float = DECISION_QUANTILE) -> Column:
+    """The linearly interpolated quantile of an array of scores."""
+
+    @F.arrow_udf("double")
+    def quantile(rows: pa.Array) -> pa.Array:
+        return pa.array(_row_quantiles(as_matrix(rows), q))
+
+    return quantile(scores)
+
+
+def binarise(scores: ColumnOrName, q: float = DECISION_QUANTILE) -> Column:
+    """The array of ``decisions`` on an array of scores, as 0 and 1."""
+
+    @F.arrow_udf("array<int>")
+    def flags(rows: pa.Array) -> pa.Array:
+        return as_lists(decisions(as_matrix(rows), q).astype(np.int32))
+
+    return flags(scores)
+
+
 def attach_names(df: DataFrame, catalogue: DataFrame, item: str = ITEM) -> DataFrame:
-    """Add the other columns of a catalogue that is keyed by ``item``. Items outside it are dropped."""
-    return join_lookup(df, catalogue, [item])
+    """Add the other columns of a stored catalogue that is keyed by ``item``. Items outside it are dropped."""
+    return join_lookup(df, catalogue, [item], stored=True)
+
+
+def decisions(scores: np.ndarray, q: float = DECISION_QUANTILE) -> np.ndarray:
+    """Whether each score, to six decimals, is strictly above its row's ``q`` quantile. A row with NaN has none."""
+    keys = _millionths(scores)
+    return keys > _row_quantiles(keys, q)[:, None]
+
+
+def snapped(scores: np.ndarray) -> np.ndarray:
+    """Scores with those that are 0 but for floating-point error made exactly 0."""
+    return np.where(np.abs(scores) <= TOLERANCE, 0.0, scores)
+
+
+def _millionths(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * 1e6)
+
+
+def _row_quantiles(scores: np.ndarray, q: float) -> np.ndarray:
+    return np.quantile(scores, q, axis=1) if scores.size else np.zeros(len(scores))

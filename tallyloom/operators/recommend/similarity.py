@@ -50,9 +50,9 @@ def item_products(cells: DataFrame) -> DataFrame:
 def item_similarity(cells: DataFrame) -> DataFrame:
     """``item_products`` with the ``cosine`` between the two whole columns."""
     pairs = products = materialise(item_products(cells))
+    lengths = materialise(products.filter("item_a = item_b").select("item_a", F.sqrt("dot_product")))
     for end in ("item_a", "item_b"):
-        lengths = products.filter("item_a = item_b").select(end, F.sqrt("dot_product").alias(f"{end}_length"))
-        pairs = join_lookup(pairs, lengths, [end])
+        pairs = join_lookup(pairs, lengths.toDF(end, f"{end}_length"), [end], stored=True)
     cosine = ratio_or_zero("dot_product", F.col("item_a_length") * F.col("item_b_length"))
     bounded = F.when(F.col("item_a") == F.col("item_b"), 1.0).otherwise(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
     return pairs.select(*products.columns, bounded.alias("cosine"))

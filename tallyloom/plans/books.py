@@ -49,8 +49,10 @@ def fenced_values(books: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def box_plots(fenced: DataFrame) -> DataFrame:
-    """From ``fenced_values``: the figures of each feature's box plot."""
-    return profile.box_figures(fenced, "feature_value", ["feature"])
+    """From ``fenced_values``: the figures of each feature's box plot, even if there are no books."""
+    features = fenced.sparkSession.range(1).select(F.explode(F.lit(list(NUMERIC_FIELDS))).alias("feature"))
+    figures = profile.box_figures(fenced, "feature_value", ["feature"])
+    return features.join(figures, "feature", "left").fillna(0, ["n", "n_null", "n_outliers"])
 
 
 def univariate_outliers(fenced: DataFrame) -> DataFrame:
@@ -118,6 +120,15 @@ def neighbour_counts(books: DataFrame, features: Sequence[str] = ("number_of_pag
     return density.neighbour_counts(points).toDF(ID, "n_neighbours", "point_kind")
 
 
+def outlier_companions(features: DataFrame) -> DataFrame:
+    """Every two books that are noise in all five features yet near each other, which hints at a shared cause."""
+    points = density.points_in(features, ID, [density.Space(FEATURES)])
+    noise = density.non_core_points(points).filter("kind = 'noise'")
+    outliers = density.Points(materialise(points.rows.join(noise, "id", "left_semi")), points.spaces)
+    pairs = density.radius_neighbours(outliers).filter("id < neighbour")
+    return pairs.selectExpr(f"id AS {ID}", "neighbour AS companion_id", "distance")
+
+
 def core_distances(books: DataFrame, features: Sequence[str] = ("price", "number_of_pages", "rating")) -> DataFrame:
     """The least radius at which each book would be a core point in the given features."""
     points = density.points_in(books, ID, [density.Space(tuple(features))])

@@ -58,7 +58,7 @@ def named_lists(
 def recommend_members(ratings: DataFrame, businesses: DataFrame, method: str) -> DataFrame:
     """A named list for every training user, by one of the methods ``FOR_MEMBERS``."""
     cells, candidates = training_cells(ratings), candidates_of(businesses)
-    return named_lists(scoring.score(cells, cells, candidates, FOR_MEMBERS[method]), method, candidates, businesses)
+    return named_lists(scoring.score_members(cells, candidates, FOR_MEMBERS[method]), method, candidates, businesses)
 
 
 def member_report(ratings: DataFrame, businesses: DataFrame, user: int | None) -> DataFrame:
@@ -90,7 +90,7 @@ def ensemble_scores(ratings: DataFrame, new_ratings: DataFrame, businesses: Data
     """The ensemble's score for every new user and candidate, and the user's ``threshold`` for recommending."""
     candidates = candidates_of(businesses)
     scores = scoring.score_ensemble(training_cells(ratings), new_cells(new_ratings), candidates)
-    scores = scores.withColumn("threshold", selection.quantile_of("ensemble", len(candidates)))
+    scores = scores.withColumn("threshold", selection.quantile_of("ensemble"))
     return _new_user_rows(scores, "ensemble", candidates, "threshold")
 
 
@@ -100,7 +100,7 @@ def recommend_ensemble(
     """Per new user, the array ``flags``: the ensemble's 0/1 decision on each candidate, in id order."""
     candidates = candidates_of(businesses)
     scores = scoring.score_ensemble(training_cells(ratings), new_cells(new_ratings), candidates, positional)
-    return selection.binarise(scores, "ensemble", len(candidates), "flags").select(F.col(USER).alias(NEW_USER), "flags")
+    return scores.select(F.col(USER).alias(NEW_USER), selection.binarise("ensemble").alias("flags"))
 
 
 def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: int | None = 5) -> DataFrame:
@@ -124,7 +124,7 @@ def business_similarity(ratings: DataFrame) -> DataFrame:
 
 def similar_businesses(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
     """For each catalogued business, the five catalogued ones whose raters are most like its own."""
-    catalogued = join_lookup(ratings, businesses.select(BUSINESS), [BUSINESS])
+    catalogued = join_lookup(ratings, businesses.select(BUSINESS), [BUSINESS], stored=True)
     names = businesses.selectExpr(f"{BUSINESS} AS similar_id", "business_name AS similar_name")
     named = selection.attach_names(similarity.similar_items(training_cells(catalogued)), names, "similar_id")
     return named.select(F.col(ITEM).alias(BUSINESS), "rank_no", "similar_id", "similar_name", "cosine")

@@ -142,6 +142,14 @@ def rank_imputations(fills: DataFrame, seed: int, benchmark: Benchmark = Benchma
     return ranked.select(F.posexplode("methods")).selectExpr("col.*", "pos + 1 AS rank_no").drop("distance")
 
 
+def perceived_fills(participants: DataFrame, seed: int) -> DataFrame:
+    """The self-reported time with -1 replaced by the median, the mean and one draw of the same phone system."""
+    times, by = participants.select(ID, "phone_system", PERCEIVED), ["phone_system"]
+    times = impute.impute_median(times, PERCEIVED, "filled_median", by)
+    times = impute.impute_mean(times, PERCEIVED, "filled_mean", by)
+    return impute.impute_random(times, PERCEIVED, "filled_random", seed, by).drop(PERCEIVED)
+
+
 def group_fill(participants: DataFrame) -> DataFrame:
     """Fill with the median of the same age and phone system, or else of everyone; ``origin`` tells which."""
     times = participants.select(ID, "age", "phone_system", ACTUAL)

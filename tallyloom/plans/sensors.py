@@ -156,6 +156,12 @@ def locations_by_time(readings: DataFrame) -> DataFrame:
     return series.interpolate(locations, ["latitude", "longitude"], [SUBJECT], ORDER, time="ts")
 
 
+def battery_levels_held(readings: DataFrame) -> DataFrame:
+    """Battery levels in which a gap holds the last known level, and a leading gap the first."""
+    levels = series.forward_fill(readings.select(*IDENTITY, "battery_level"), ["battery_level"], [SUBJECT], ORDER)
+    return series.backward_fill(materialise(levels), ["battery_level"], [SUBJECT], ORDER)
+
+
 def cleaned_latitudes(readings: DataFrame) -> DataFrame:
     """Latitudes with each subject's outliers taken out and interpolated like gaps; ``status`` tells which."""
     fenced = profile.with_fences(materialise(_latitudes(readings).distinct()), "latitude", [SUBJECT])

@@ -58,9 +58,13 @@ def phone_columns(records: DataFrame, keys: Mapping[str, str] = PHONE_KEYS) -> D
 
 
 def interview_cells(interviews: DataFrame) -> DataFrame:
-    """Per cell, nulls included: n_interview records, of which n_diabetic report diabetes. Works on a stream."""
-    counts = F.count("*").alias("n_interview"), F.count_if(_has_diabetes()).alias("n_diabetic")
-    return harmonise(interviews).groupBy(*CELL).agg(*counts)
+    """Per cell, nulls included: n_interview records, of which n_diabetic report diabetes.
+
+    Equal answers are counted first, so their text is parsed once rather than once per record.
+    """
+    answers = harmonise(interviews.groupBy(*INTERVIEW_FIELDS).count())
+    diabetic = F.when(_field_number("dibev1") == HAS_DIABETES, F.col("count")).otherwise(0)
+    return answers.groupBy(*CELL).agg(F.sum("count").alias("n_interview"), F.sum(diabetic).alias("n_diabetic"))
 
 
 def phone_cells(phones: DataFrame) -> DataFrame:
@@ -134,7 +138,8 @@ def pair_count(interviews: DataFrame, phones: DataFrame, within: Sequence[str] =
 
 def outcome_tests(interviews: DataFrame) -> DataFrame:
     """For each dimension, a chi-square test of whether diabetes is independent of it."""
-    cells = harmonise(interviews).groupBy(*CELL, _has_diabetes().alias("diabetic")).count()
+    outcomes = "stack(2, true, n_diabetic, false, n_interview - n_diabetic) AS (diabetic, count)"
+    cells = interview_cells(interviews).selectExpr(*CELL, outcomes).filter("count > 0")
     return chi_square(_by_dimension(cells).dropna(subset="code"), "code", "diabetic", ["dimension"], weight="count")
 
 
@@ -166,10 +171,6 @@ def _field_number(field: str) -> Column:
     return plain_number(field) if field == "sex" else whole_number(field)
 
 
-def _has_diabetes() -> Column:
-    return _field_number("dibev1").eqNullSafe(HAS_DIABETES)
-
-
 def _by_dimension(cells: DataFrame) -> DataFrame:
     return cells.unpivot([name for name in cells.columns if name not in CELL], CELL, "dimension", "code")
 

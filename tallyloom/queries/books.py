@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs import books as jobs
+from tallyloom.operators import profile
 from tallyloom.plans import books
 from tallyloom.sources.tables import load, table_path
 from tallyloom.workspace import fresh_path
@@ -22,6 +23,11 @@ def book_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.type_codes(load(spark, data_dir, "books"))
 
 
+def book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, centre, spread and skewness of each numeric feature."""
+    return profile.summary(books.feature_values(_parsed(spark, data_dir)), "feature_value", ["feature"])
+
+
 def book_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind a box plot of each numeric feature."""
     return books.box_plots(books.fenced_values(_parsed(spark, data_dir)))
@@ -58,6 +64,11 @@ def book_noise_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.all_feature_outliers(_features(spark, data_dir))
 
 
+def book_outlier_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlying books that lie near each other in all five features."""
+    return books.outlier_companions(_features(spark, data_dir))
+
+
 def book_outlier_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicious books, ranked by how many of the 24 outlier checks flag them."""
     return books.outlier_votes(load(spark, data_dir, "books"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from tallyloom.queries.statistics_sql import fences, finite, outside_fences
+from tallyloom.queries.statistics_sql import fences, finite, outside_fences, skewness
 
 _NUMERIC = ["rating", "reviews", "number_of_pages", "price"]
 _FEATURES = ["price", "number_of_pages", "rating", "reviews", "type_code"]
@@ -102,6 +102,13 @@ BOOK_CSV_LOAD = f"""
     FROM parsed
 """
 
+BOOK_SUMMARY = f"""
+    WITH {_PARSED}
+    SELECT feature, count(x) AS n, count(*) - count(x) AS n_null, avg(x) AS mean, min(x) AS minimum, max(x) AS maximum,
+        stddev_samp(x) AS std, {skewness("x")} AS skewness, median(x) AS median
+    FROM stacked GROUP BY feature
+"""
+
 BOOK_BOX_STATS = f"""
     WITH {_PARSED}
     SELECT feature, count(x) AS n, count(book_id) - count(x) AS n_null, q1, median, q3, low_fence, high_fence,
@@ -138,6 +145,12 @@ BOOK_NOISE_ALL_FEATURES = f"""
     FROM kinds JOIN parsed USING (book_id) WHERE kind = 'noise'
 """
 
+BOOK_OUTLIER_COMPANIONS = f"""
+    WITH {_kinds([_FEATURES])}, noise AS (SELECT book_id FROM kinds WHERE kind = 'noise')
+    SELECT book_id, other AS companion_id, distance FROM distances
+    WHERE distance <= 0.5 AND book_id < other AND book_id IN (FROM noise) AND other IN (FROM noise)
+"""
+
 BOOK_OUTLIER_VOTES = f"""
     WITH flags AS (
         SELECT book_id, 1 AS size FROM ({BOOK_IQR_OUTLIERS})

@@ -28,6 +28,12 @@ def matrix_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_jobs.matrix_ingest(spark, *tables, fresh_path(spark, "matrix"))
 
 
+def matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new users' cells after export to a dense matrix file and loading, numbered by position."""
+    tables = table_path(data_dir, "new_user_ratings"), table_path(data_dir, "businesses")
+    return rating_jobs.matrix_export(spark, *tables, fresh_path(spark, "dense-matrix"))
+
+
 def ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix after all edits, each cell with the edit that set it."""
     tables = table_path(data_dir, "ratings"), table_path(data_dir, "rating_changes")

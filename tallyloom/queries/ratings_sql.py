@@ -73,6 +73,13 @@ MATRIX_LOAD = r"""
         AND rating <> 0
 """
 
+MATRIX_EXPORT = f"""
+    SELECT row_no, column_no, rating
+    FROM (SELECT *, dense_rank() OVER (ORDER BY new_user_id) - 1 AS row_no FROM new_user_ratings)
+    JOIN (SELECT business_id, (row_number() OVER (ORDER BY business_id) - 1)::INT AS column_no FROM businesses)
+    USING (business_id) WHERE {finite("rating")} <> 0
+"""
+
 RATINGS_MERGE = f"""
     SELECT user_id, business_id, rating, change_id
     FROM (SELECT * FROM rating_changes WHERE business_id IS NOT NULL UNION ALL BY NAME SELECT * FROM ratings)

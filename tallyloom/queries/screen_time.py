@@ -60,6 +60,11 @@ def screen_time_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.screen_time_imputation(spark, table_path(data_dir, "participants"), fresh_path(spark, "imputation"))
 
 
+def perceived_time_filled(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Self-reported screen time with -1 filled in three ways from the users of the same phone system."""
+    return screen_time.perceived_fills(_participants(spark, data_dir), seed)
+
+
 def screen_time_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured screen time with -1 replaced by the median for the same age and phone system."""
     return screen_time.group_fill(_participants(spark, data_dir))

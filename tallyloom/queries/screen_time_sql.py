@@ -1,5 +1,6 @@
 """The screen time queries in DuckDB SQL."""
 
+from tallyloom.operators.impute import uniform_draw
 from tallyloom.queries.statistics_sql import chi_square, fences, outside_fences, skewness, student_p
 
 _TIMES = """
@@ -91,6 +92,14 @@ IMPUTATION_HISTOGRAMS = f"""
     JOIN (SELECT method, {skewness("x")} AS skewness FROM versions GROUP BY method) USING (method)
 """
 
+PERCEIVED_TIME_FILLED = f"""
+    WITH {_TIMES}
+    SELECT participant_id, phone_system, if(raw = -1, median(x) OVER same, x) AS filled_median,
+        if(raw = -1, avg(x) OVER same, x) AS filled_mean,
+        if(raw = -1, min(x) OVER same + {uniform_draw(0)} * (max(x) OVER same - min(x) OVER same), x) AS filled_random
+    FROM times WHERE measure = 'perceived' WINDOW same AS (PARTITION BY phone_system)
+"""
+
 SCREEN_TIME_GROUP_FILL = f"""
     WITH {_TIMES},
     medians AS (

@@ -59,6 +59,11 @@ def location_time_interpolation(spark: SparkSession, data_dir: str) -> DataFrame
     return sensors.locations_by_time(_readings(spark, data_dir))
 
 
+def battery_level_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery levels filled forwards, and backwards at the start of a series."""
+    return sensors.battery_levels_held(_readings(spark, data_dir))
+
+
 def latitude_clean_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitudes with each subject's outliers removed, and interpolated along with the gaps."""
     return sensors.cleaned_latitudes(_readings(spark, data_dir))

@@ -120,6 +120,14 @@ LOCATION_TIME_INTERPOLATION = f"""
     FROM readings
 """
 
+BATTERY_LEVEL_FILLED = f"""
+    WITH {_READINGS}
+    SELECT reading_id, subject_uuid, ts, coalesce(
+        battery_level, {_nearest("ASC", "battery_level", "battery_level")},
+        {_nearest("DESC", "battery_level", "battery_level")}) AS battery_level
+    FROM readings
+"""
+
 LATITUDE_CLEAN_AND_FILL = f"""
     WITH {_READINGS},
     judged AS (

@@ -8,6 +8,10 @@ APPLICATION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # There is only one session, and a class loader of its own would slow down the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs and streams run the same stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Streaming state on disk rather than on the heap. Applied unless the deployment has made its own choice.

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import finite
-from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import top_k
-from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sources.versioned import KeyedTable
 from tallyloom.workspace import materialise
 
 CELL = ["user_id", "business_id"]
@@ -48,7 +47,7 @@ class RatingStore:
             *CELL, F.coalesce(finite("rating"), F.lit(0.0)).alias("rating"), "change_id", "changed_at"
         )
         latest = materialise(top_k(accepted, CELL, [F.desc("changed_at"), F.desc("change_id")], 1).drop("rank_no"))
-        stored = join_lookup(self.cells.read(before=version), latest.select(*CELL), CELL)
+        stored = self.cells.read(before=version).join(latest, CELL, "left_semi")
         edits = materialise(
             latest.join(stored.toDF(*CELL, "old_rating", "old_change_id", "old_changed_at"), CELL, "left")
             .filter("old_change_id IS NULL OR (changed_at, change_id) > (old_changed_at, old_change_id)")

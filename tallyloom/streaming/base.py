@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyloom.sources.keyed_table import KeyedTable
+from tallyloom.sources.versioned import KeyedTable, VersionedTable
 
 
 class StreamJob(ABC):
@@ -34,13 +34,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        """One of this job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
 
 def once_per_batch(
-    stream: DataFrame, last_written: KeyedTable, apply: Callable[[DataFrame, int], None], mode: str = "update"
+    stream: DataFrame, last_written: VersionedTable, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """Call ``apply(batch, version)`` with versions from 1, unless the table that it writes last has the version."""
 
@@ -56,7 +52,7 @@ def once_per_batch(
 
 def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the rows that each batch changes in a streaming aggregate."""
-    return once_per_batch(stream, table, table.upsert)
+    return once_per_batch(stream, table, table.upsert, "update")
 
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.profile import fence_side, iqr_fences
 from tallyloom.plans import books
+from tallyloom.sources.versioned import KeyedTable
 from tallyloom.streaming.base import StreamJob, append_to
 
 
@@ -15,7 +16,7 @@ class OutlierAlerts(StreamJob):
         """The fences come from the listing ``history`` on the first start, and are kept from then on."""
         super().__init__(spark, folder)
         self.history = history
-        self.fences = self.table("fences", "feature string, low_fence double, high_fence double", "feature")
+        self.fences = KeyedTable(spark, f"{folder}/fences", "feature string, low_fence double, high_fence double", ["feature"])
         self.alerts_path = f"{folder}/alerts"
 
     def writer(self, stream):

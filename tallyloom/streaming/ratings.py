@@ -10,9 +10,9 @@ from tallyloom.operators.recommend.cells import ITEM, USER, is_candidate
 from tallyloom.operators.recommend.recommenders import ItemItem
 from tallyloom.plans import recommendations
 from tallyloom.plans.recommendations import BUSINESS, NEW_USER
-from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.rating_store import RatingStore
 from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sources.versioned import KeyedTable, TallyTable
 from tallyloom.streaming.base import StreamJob, once_per_batch
 from tallyloom.workspace import materialise
 
@@ -25,13 +25,14 @@ class BusinessTotals(StreamJob):
         super().__init__(spark, folder)
         self.ratings = ratings
         self.store = RatingStore(spark, folder)
-        self.totals = self.table("totals", "business_id bigint, n_raters bigint, rating_sum double, n_changed bigint", BUSINESS)
+        schema = "business_id bigint, n_raters bigint, rating_sum double, n_changed bigint"
+        self.totals = TallyTable(spark, f"{folder}/totals", schema, [BUSINESS], "n_raters")
 
     def writer(self, stream):
         self.store.load(self.ratings)
-        sums = F.count("*").alias("n_raters"), F.sum("rating").alias("rating_sum"), F.lit(0).alias("n_changed")
-        self.totals.replace(self.store.matrix(before=1).groupBy(BUSINESS).agg(*sums), 0)
-        return once_per_batch(stream, self.totals, self._apply, "append")
+        first = self.store.matrix(before=1)
+        self.totals.add(first.selectExpr(BUSINESS, "1 AS n_raters", "rating AS rating_sum", "0 AS n_changed"), 0)
+        return once_per_batch(stream, self.totals, self._apply)
 
     def result(self):
         return self.totals.read()
@@ -43,7 +44,7 @@ class BusinessTotals(StreamJob):
             "rating - old_rating AS rating_sum",
             "int(rating != 0) - int(old_rating != 0 AND old_change_id IS NOT NULL) AS n_changed",
         )
-        _add_to(self.totals, differences, version, count="n_raters")
+        self.totals.add(differences, version)
 
 
 class SimilarityModel(StreamJob):
@@ -59,21 +60,23 @@ class SimilarityModel(StreamJob):
         self.ratings = ratings
         self.candidates = recommendations.candidates_of(businesses)
         self.store = RatingStore(spark, folder)
-        self.products = self.table("products", "a bigint, b bigint, n_shared bigint, dot double", "a", "b")
+        schema = "a bigint, b bigint, n_shared bigint, dot double"
+        self.products = TallyTable(spark, f"{folder}/products", schema, ["a", "b"], "n_shared")
 
     def writer(self, stream):
         self.store.load(self.ratings)
         if not self.products.has(0):
             cells = self.store.matrix().selectExpr(USER, f"{BUSINESS} AS {ITEM}", "0D AS old", "rating AS new")
-            _add_to(self.products, self._differences(cells), 0, count="n_shared")
-        return once_per_batch(stream, self.products, self._apply, "append")
+            self.products.add(self._differences(cells), 0)
+        return once_per_batch(stream, self.products, self._apply)
 
     def cosines(self, before: int | None = None) -> DataFrame:
         """The non-zero cosines now, or just ``before`` a version: candidate_id, profile_id and cosine."""
         products = materialise(self.products.read(before))
         pairs = products.filter("a != b")
         for end in "ab":
-            pairs = join_lookup(pairs, products.filter("a = b").select(end, F.sqrt("dot").alias(f"length_{end}")), [end])
+            lengths = products.filter("a = b").select(end, F.sqrt("dot").alias(f"length_{end}"))
+            pairs = join_lookup(pairs, lengths, [end], stored=True)
         cosine = snap_to_zero(ratio_or_zero("dot", F.col("length_a") * F.col("length_b")))
         return pairs.select("a", "b", cosine).toDF("candidate_id", "profile_id", "cosine").filter("cosine != 0")
 
@@ -85,13 +88,13 @@ class SimilarityModel(StreamJob):
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         edits = self.store.merge(changes, version).filter("rating != old_rating")
-        before = join_lookup(self.store.matrix(before=version), edits.select(USER).distinct(), [USER])
+        before = self.store.matrix(before=version).join(edits.select(USER).distinct(), USER, "left_semi")
         cells = (
             before.selectExpr(USER, BUSINESS, "rating AS old")
             .join(edits.selectExpr(USER, BUSINESS, "rating AS new"), [USER, BUSINESS], "full")
             .selectExpr(USER, f"{BUSINESS} AS {ITEM}", "coalesce(old, 0) AS old", "coalesce(new, old) AS new")
         )
-        _add_to(self.products, self._differences(materialise(cells)), version, count="n_shared")
+        self.products.add(self._differences(materialise(cells)), version)
 
     def _differences(self, cells: DataFrame) -> DataFrame:
         """What the products gain when whole rows of cells go from their ``old`` to their ``new`` values."""
@@ -118,9 +121,9 @@ class NewUserLists(StreamJob):
         super().__init__(spark, folder)
         self.ratings = ratings
         self.businesses = businesses
-        self.cells = self.table("cells", SCHEMAS["new_user_ratings"], NEW_USER, BUSINESS)
+        self.cells = KeyedTable(spark, f"{folder}/cells", SCHEMAS["new_user_ratings"], [NEW_USER, BUSINESS])
         schema = "new_user_id bigint, rank_no int, business_id bigint, business_name string, score double"
-        self.lists = self.table("lists", schema, NEW_USER, "rank_no")
+        self.lists = KeyedTable(spark, f"{folder}/lists", schema, [NEW_USER, "rank_no"])
 
     def writer(self, stream):
         candidates = recommendations.candidates_of(self.businesses)
@@ -128,20 +131,12 @@ class NewUserLists(StreamJob):
 
         def refresh(batch: DataFrame, version: int) -> None:
             self.cells.upsert(batch.dropDuplicates([NEW_USER, BUSINESS]), version)
-            rows = join_lookup(self.cells.read(), batch.select(NEW_USER).distinct(), [NEW_USER])
+            rows = self.cells.read().join(batch.select(NEW_USER).distinct(), NEW_USER, "left_semi")
             scores = score(recommendations.new_cells(rows))
             lists = recommendations.named_lists(scores, ItemItem.name, candidates, self.businesses)
             self.lists.upsert(lists.withColumnRenamed(USER, NEW_USER), version)
 
-        return once_per_batch(stream, self.lists, refresh, "append")
+        return once_per_batch(stream, self.lists, refresh)
 
     def result(self):
         return self.lists.read()
-
-
-def _add_to(table: KeyedTable, differences: DataFrame, version: int, count: str) -> None:
-    """Add ``differences`` to a table of sums. A row whose ``count`` falls to 0 goes, and its drift with it."""
-    sums = [F.sum(name).alias(name) for name in differences.columns if name not in table.keys]
-    net = materialise(differences.groupBy(*table.keys).agg(*sums))
-    stored = join_lookup(table.read(), net.select(*table.keys), table.keys)
-    table.upsert(stored.unionByName(net).groupBy(*table.keys).agg(*sums), version, delete_where=F.col(count) == 0)

@@ -8,6 +8,7 @@ from tallyloom.operators import series
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans import sensors
 from tallyloom.plans.sensors import IDENTITY, ORDER, SUBJECT
+from tallyloom.sources.versioned import KeyedTable
 from tallyloom.streaming.base import StreamJob, append_to, once_per_batch, upsert_into
 from tallyloom.workspace import materialise
 
@@ -39,7 +40,7 @@ class LowBatteryWatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "subject_uuid string, n_low bigint, n_missing bigint, last_low_ts timestamp_ntz, always_missing boolean"
-        self.status = self.table("status", schema, SUBJECT)
+        self.status = KeyedTable(spark, f"{folder}/status", schema, [SUBJECT])
 
     def writer(self, stream):
         return upsert_into(sensors.low_battery_status(sensors.clean(stream)), self.status)
@@ -54,7 +55,7 @@ class HourlyHealth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = ", ".join(f"n_{name} bigint" for name in ("readings", "missing", "low", "low_missing", "late"))
-        self.hours = self.table("hours", f"hour_start timestamp_ntz, {counts}", "hour_start")
+        self.hours = KeyedTable(spark, f"{folder}/hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def writer(self, stream):
         return upsert_into(sensors.hourly_health(sensors.clean(stream)), self.hours)
@@ -73,11 +74,11 @@ class LowBatteryEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "subject_uuid string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_readings bigint, location_off boolean"
-        self.episodes = self.table("episodes", schema, SUBJECT, "start_ts")
+        self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, [SUBJECT, "start_ts"])
 
     def writer(self, stream):
         low = sensors.clean(stream).filter(sensors.is_low()).select(*IDENTITY, sensors.is_unlocated().alias("unlocated"))
-        return once_per_batch(low.dropDuplicates(["reading_id"]), self.episodes, self._extend, "append")
+        return once_per_batch(low.dropDuplicates(["reading_id"]), self.episodes, self._extend)
 
     def result(self):
         return self.episodes.read()
@@ -126,11 +127,11 @@ class LatitudeForwardFill(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.filled = self.table("filled", f"{_IDENTITY_SCHEMA}, latitude double, source_reading_id bigint", "reading_id")
+        self.filled = KeyedTable(spark, f"{folder}/filled", f"{_IDENTITY_SCHEMA}, latitude double, source_reading_id bigint", ["reading_id"])
 
     def writer(self, stream):
         readings = sensors.clean(stream).select(*IDENTITY, F.col("raw_latitude").alias("latitude"))
-        return once_per_batch(readings, self.filled, self._fill, "append")
+        return once_per_batch(readings, self.filled, self._fill)
 
     def result(self):
         return self.filled.read()

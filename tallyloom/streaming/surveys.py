@@ -3,28 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import surveys
+from tallyloom.sources.versioned import KeyedTable, TallyTable
 from tallyloom.streaming.base import StreamJob, once_per_batch
 from tallyloom.workspace import materialise
 
 
 class PrevalenceReport(StreamJob):
-    """Diabetes prevalence against a fixed phone survey. The state is two counts per demographic cell."""
+    """Diabetes prevalence against a fixed phone survey. Two stored counts per demographic cell stand for all records."""
 
     def __init__(self, spark: SparkSession, folder: str, phones: DataFrame, count_type: str = "bigint"):
         super().__init__(spark, folder)
         self.phones = phones
         self.count_type = count_type
+        schema = "sex double, ageg5yr double, imprace double, n_interview bigint, n_diabetic bigint"
+        self.cells = TallyTable(spark, f"{folder}/cells", schema, surveys.CELL, "n_interview")
         schema = f"dimension string, code double, n_pairs {count_type}, n_positive {count_type}, prevalence double"
-        self.report = self.table("report", schema, "dimension", "code")
+        self.report = KeyedTable(spark, f"{folder}/report", schema, ["dimension", "code"])
 
     def writer(self, stream):
         phone_counts = materialise(surveys.phone_cells(self.phones))
 
-        def refresh(interview_counts: DataFrame, version: int) -> None:
-            pairs = surveys.paired_cells(materialise(interview_counts), phone_counts)
+        def refresh(interviews: DataFrame, version: int) -> None:
+            self.cells.add(surveys.interview_cells(interviews), version)
+            pairs = surveys.paired_cells(self.cells.read(), phone_counts)
             self.report.replace(surveys.prevalence(pairs, self.count_type), version)
 
-        return once_per_batch(surveys.interview_cells(stream), self.report, refresh, "complete")
+        return once_per_batch(stream, self.report, refresh)
 
     def result(self):
         return self.report.read()

@@ -1,10 +1,10 @@
 """Word and bigram counts over a stream of lines."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.operators import ngrams
-from tallyloom.streaming.base import StreamJob, upsert_into
+from tallyloom.sources.versioned import TallyTable
+from tallyloom.streaming.base import StreamJob, once_per_batch
 from tallyloom.workspace import materialise
 
 
@@ -13,11 +13,12 @@ class WordCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = self.table("counts", "word string, n bigint, first_line_id bigint", "word")
+        schema = "word string, n bigint, first_line_id bigint"
+        self.counts = TallyTable(spark, f"{folder}/counts", schema, ["word"], "n", {"first_line_id": "min"})
 
     def writer(self, stream):
-        words = ngrams.raw_words(stream, keep=["line_id"]).groupBy("word")
-        return upsert_into(words.agg(F.count("*").alias("n"), F.min("line_id").alias("first_line_id")), self.counts)
+        words = ngrams.raw_words(stream, keep=["line_id"]).selectExpr("word", "1 AS n", "line_id AS first_line_id")
+        return once_per_batch(words, self.counts, self.counts.add)
 
     def result(self):
         return self.counts.read()
@@ -32,10 +33,10 @@ class BigramModel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = self.table("counts", "w1 string, w2 string, n bigint", "w1", "w2")
+        self.counts = TallyTable(spark, f"{folder}/counts", "w1 string, w2 string, n bigint", ["w1", "w2"], "n")
 
     def writer(self, stream):
-        return upsert_into(ngrams.transition_counts(stream), self.counts)
+        return once_per_batch(ngrams.transitions(stream).selectExpr("*", "1 AS n"), self.counts, self.counts.add)
 
     def result(self):
         return ngrams.attach_unigrams(materialise(self.counts.read()))

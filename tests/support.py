@@ -1,5 +1,7 @@
 """Comparing results, and building small tables."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -11,9 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.session import APPLICATION_SETTINGS
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 
+def start_spark(spare_checkpoint_dir: str) -> SparkSession:
+    """A local session in a time zone with clock changes, which no result may depend on."""
+    spark = (
+        SparkSession.builder.master("local[*]")
+        .config(map=APPLICATION_SETTINGS)
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    if spark.conf.get("spark.checkpoint.dir", None) is None:
+        spark.sparkContext.setCheckpointDir(spare_checkpoint_dir)
+    return spark
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -31,6 +50,17 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a folder that Spark wrote, in file order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
