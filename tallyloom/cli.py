@@ -63,10 +63,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_command(commands, function: Callable[..., DataFrame], names: Sequence[str] | None = None) -> None:
     description = inspect.getdoc(function)
-    parser = commands.add_parser(function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+    command, summary = function.__name__.replace("_", "-"), description.splitlines()[0]
+    parser = commands.add_parser(command, help=summary, description=description)
     parser.set_defaults(command=function)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
-        kind, option = (*typing.get_args(parameter.annotation), parameter.annotation)[0], parameter.name.replace("_", "-")
+        kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+        option = parameter.name.replace("_", "-")
         if parameter.default is inspect.Parameter.empty:
             parser.add_argument(parameter.name, type=kind, choices=names if parameter.name == "name" else None)
         elif kind is bool:

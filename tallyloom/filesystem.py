@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
@@ -22,19 +23,19 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
@@ -45,7 +46,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     Earlier output stays whole until the new one is complete, so a failed run loses nothing and a job may read
     what it replaces. The earlier output is kept beside ``path``, in a hidden folder named ``.<name>.replaced-*``.
     """
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     if not filesystem.exists(target):
         yield path
         return
@@ -54,10 +55,11 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     staged = f"{beside}.staged-{run}"
     yield staged
     for source, destination in ((path, f"{beside}.replaced-{run}"), (staged, path)):
-        if not filesystem.rename(_locate(spark, source)[1], _locate(spark, destination)[1]):
+        if not filesystem.rename(locate(spark, source)[1], locate(spark, destination)[1]):
             raise OSError(f"Could not move {source} to {destination}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as its methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

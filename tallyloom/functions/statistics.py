@@ -17,16 +17,31 @@ _GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
 
 
+def is_constant(value: ColumnOrName) -> Column:
+    """Aggregate: whether all values are equal. Moments cannot tell, since merging tasks' parts leaves tiny errors."""
+    return F.min(value) == F.max(value)
+
+
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean, which for equal values is exactly that value."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+    return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
+
+
+def sample_deviation(value: ColumnOrName) -> Column:
+    """Aggregate: the sample standard deviation. It is null below two values and exactly 0 if all are equal."""
+    return F.stddev_samp(value) * (~is_constant(value)).cast("int")
+
+
+def population_deviation(value: ColumnOrName) -> Column:
+    """Aggregate: the population standard deviation, exactly 0 if all values are equal."""
+    return F.when(is_constant(value), 0.0).otherwise(F.stddev_pop(value))
 
 
 def sample_skewness(value: ColumnOrName) -> Column:
     """Aggregate: the bias-corrected skewness. It is null below three values and 0 if all are equal."""
     n = F.count(value).cast("double")
-    corrected = F.coalesce(F.skewness(value), F.lit(0.0)) * F.try_divide(F.sqrt(n * (n - 1)), n - 2)
-    return F.when(n >= 3, snap_to_zero(corrected, _SKEWNESS_NOISE))
+    corrected = snap_to_zero(F.skewness(value) * F.try_divide(F.sqrt(n * (n - 1)), n - 2), _SKEWNESS_NOISE)
+    return F.when(n < 3, None).when(is_constant(value), 0.0).otherwise(corrected)
 
 
 def skew_direction(skewness: ColumnOrName) -> Column:

@@ -34,8 +34,8 @@ def book_fence_outliers(spark: SparkSession, listing_path: str, output_folder: s
 def book_density_outliers(spark: SparkSession, listing_path: str, output_folder: str) -> DataFrame:
     """List the books of a CSV listing that are noise in a pair or triple of features, and save the type_codes."""
     parsed = books.parsed(_read_listing(spark, listing_path))
-    write_parquet(books.type_codes(parsed), f"{output_folder}/type_codes")
-    return books.subset_outliers(books.with_type_code(parsed))
+    codes = write_parquet(books.type_codes(parsed), f"{output_folder}/type_codes")
+    return books.subset_outliers(books.with_type_code(parsed, codes))
 
 
 def book_clusters(spark: SparkSession, book_table: str, output_folder: str, size: int = 3) -> DataFrame:

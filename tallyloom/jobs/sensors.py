@@ -17,7 +17,9 @@ def sensor_store(spark: SparkSession, readings_table: str, store_path: str) -> D
 
 def low_battery_locations(spark: SparkSession, readings_table: str, limit: float = sensors.LOW_BATTERY) -> DataFrame:
     """Find the subjects whose phones never give a location on low battery, and count the minutes lost."""
-    return sensors.always_missing(_readings(spark, readings_table), limit)
+    # Filtering before cleaning lets the comparison reach the files.
+    low = series_store.read_series(spark, readings_table, _SCHEMA).filter(sensors.is_low(limit))
+    return sensors.always_missing(sensors.clean(low), limit)
 
 
 def latitude_fill(spark: SparkSession, readings_table: str, subject: str | None = None) -> DataFrame:

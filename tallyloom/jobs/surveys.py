@@ -10,7 +10,7 @@ from tallyloom.sources import deliveries
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.tables import read_as
 from tallyloom.sources.writers import write_csv, write_parquet
-from tallyloom.workspace import materialise
+from tallyloom.workspace import materialise, materialise_bulk
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,10 @@ def survey_prevalence(
     interviews = interviews.select(*(F.col(name).cast("string").alias(name) for name in surveys.INTERVIEW_FIELDS))
     phones = surveys.phone_columns(read_table(spark, phone_path, phone_format, _PHONE_SCHEMA, multiLine=multi_line))
     if output_folder:
-        pairs = surveys.join_surveys(materialise(surveys.harmonise(interviews)), materialise(phones))
+        # The files have no ids, and without any the equal records of a large cell could not be shared out.
+        sides = {"interview_id": surveys.harmonise(interviews), "phone_id": phones}
+        numbered = (side.withColumn(name, F.monotonically_increasing_id()) for name, side in sides.items())
+        pairs = surveys.join_surveys(*map(materialise_bulk, numbered))
         write_csv(pairs.select("llcpwt", "sex", "dibev1", "imprace", "ageg5yr"), output_folder)
     return _prevalence(interviews, phones, count_type)
 
@@ -44,7 +47,7 @@ def survey_prevalence(
 def survey_pairs(spark: SparkSession, interview_table: str, phone_table: str, output_folder: str) -> DataFrame:
     """Join each extract's interviews to its own phone records, and save every pair as CSV in place of earlier ones."""
     interviews = surveys.harmonise(read_as(spark, interview_table, "interview_survey"))
-    interviews = materialise(interviews.withColumnRenamed("record_id", "interview_id"))
+    interviews = materialise_bulk(interviews.withColumnRenamed("record_id", "interview_id"))
     phones = read_as(spark, phone_table, "phone_survey").withColumnRenamed("record_id", "phone_id")
     pairs = surveys.join_surveys(interviews, phones, within=["extract_id"])
     pairs = pairs.select("interview_id", "phone_id", "extract_id", "llcpwt", "sex", "dibev1", "imprace", "ageg5yr")
@@ -79,7 +82,9 @@ def phone_ingest(spark: SparkSession, lines_table: str, output_folder: str) -> D
     return _land(deliveries.parse_json_lines(lines, surveys.PHONE_KEYS), output_folder)
 
 
-def delivery_prevalence(spark: SparkSession, lines_table: str, output_folder: str, count_type: str = "bigint") -> DataFrame:
+def delivery_prevalence(
+    spark: SparkSession, lines_table: str, output_folder: str, count_type: str = "bigint"
+) -> DataFrame:
     """Report diabetes prevalence straight from delivered lines, and save the files left out to refused_files."""
     lines = read_as(spark, lines_table, "survey_lines")
     _report_refused(lines, output_folder)
@@ -101,6 +106,7 @@ def _report_refused(lines: DataFrame, output_folder: str) -> None:
 
 
 def _land(parsed: DataFrame, output_folder: str) -> DataFrame:
-    parsed = materialise(parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text"))))
-    write_parquet(parsed.filter("NOT well_formed").select("file_name", "line_no", "line_text"), f"{output_folder}/quarantine")
+    parsed = materialise_bulk(parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text"))))
+    malformed = parsed.filter("NOT well_formed").select("file_name", "line_no", "line_text")
+    write_parquet(malformed, f"{output_folder}/quarantine")
     return write_parquet(parsed.drop("line_text"), f"{output_folder}/records")

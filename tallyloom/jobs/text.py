@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.filesystem import require_absent
 from tallyloom.functions.text import quoted, tuple_text
 from tallyloom.operators import ngrams
-from tallyloom.sources.filesystem import require_absent
 from tallyloom.sources.readers import read_lines
 from tallyloom.sources.writers import write_text
 from tallyloom.workspace import materialise, use_all_cores

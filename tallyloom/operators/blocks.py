@@ -55,15 +55,18 @@ class Blocks:
         return join_groups(rows, F.broadcast(carried), [*self.keys, BLOCK], "left")
 
 
-def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False) -> Blocks:
+def cut_into_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False, n_rows: int | None = None
+) -> Blocks:
     """Divide ``df`` along ``keys`` and then ``order``, both ascending.
 
     The cut points become constants of the plan, so a task that is run again puts its rows into the same blocks.
     They decide only how even the blocks are, never a result. ``df`` is read several times: materialise it first
     if it is costly. With ``drop_copies``, rows equal in keys and order count as copies and one of them is kept.
+    Passing ``n_rows`` saves counting them.
     """
     columns = [*keys, *order]
-    cuts = _cut_points(df.select(*columns), keys)
+    cuts = _cut_points(df.select(*columns), keys, df.count() if n_rows is None else n_rows)
     cut_groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in cuts}))
     in_cut_group = F.expr(f"{_group_hash(keys)} IN ({cut_groups})" if cuts else "false")
 
@@ -97,9 +100,8 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
-def _cut_points(sort_keys: DataFrame, keys: Sequence[str]) -> list[Row]:
+def _cut_points(sort_keys: DataFrame, keys: Sequence[str], n: int) -> list[Row]:
     """Evenly spaced points of the sort order, as JSON, each with the hash of the group it falls into."""
-    n = sort_keys.count()
     blocks = min(n // MIN_BLOCK_ROWS, _BLOCKS_PER_TASK * parallelism(sort_keys.sparkSession), MAX_BLOCKS)
     if blocks < 2:
         return []

@@ -18,6 +18,9 @@ from tallyloom.workspace import materialise, parallelism
 # Keeps floating-point error from pushing a point across a border that the geometry relies on.
 _MARGIN = 1e-6
 
+# Beyond this, a cell is so small a part of a neighbourhood that most loose points are core.
+_FEW_DIMENSIONS = 3
+
 
 def cell_side(space: Space) -> float:
     """The side of the largest cube in which all points are neighbours of each other."""
@@ -96,15 +99,18 @@ class Grid:
 
     def non_core_points(self) -> DataFrame:
         """space, id, n_neighbours and ``kind``, 'border' or 'noise'."""
+        loose = self.loose_points()
+        if self.points.dimensions > _FEW_DIMENSIONS:
+            loose = self._maybe_not_core(loose)
         return (
-            self.with_core_flags(self.contacts(self._maybe_not_core(self.loose_points())))
+            self.with_core_flags(self.contacts(loose))
             .filter("NOT is_core")
             .groupBy("space", "id", "n_neighbours")
             .agg(F.when(F.bool_or("unit_is_core"), "border").otherwise("noise").alias("kind"))
         )
 
     def _maybe_not_core(self, loose: DataFrame) -> DataFrame:
-        """Leave out the points whose own region already shows enough neighbours. In many dimensions that is most."""
+        """Leave out the points whose own region already shows enough neighbours."""
         points = self.points
         at_home = loose.selectExpr("*", *points.axes(f"floor(c# / {self.region_width}) AS region#"))
         return (

@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.statistics import population_deviation
+
 RADIUS = 0.5
 MIN_POINTS = 5
 
@@ -77,7 +79,7 @@ def points_in(df: DataFrame, id_column: str, spaces: Sequence[Space], scale: boo
 
 def _standardised(rows: DataFrame, axes: list[str], n_spaces: int) -> DataFrame:
     """Like ``features.standardise`` per space, with the few statistics as constants to spare each pass a join."""
-    found = rows.groupBy("space").agg(*(F.array(F.avg(axis), F.stddev_pop(axis)).alias(axis) for axis in axes))
+    found = rows.groupBy("space").agg(*(F.array(F.avg(axis), population_deviation(axis)).alias(axis) for axis in axes))
     scales = {row.space: row for row in found.collect()}
     scaled = []
     for axis in axes:

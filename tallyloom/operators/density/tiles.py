@@ -103,7 +103,8 @@ def core_distances(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
     searches = at_home.withColumns({"squared_reach": F.array_max("nearest"), "home": F.col("tile")})
     abroad = nearest_to(tiling.route(searches, count_covered=False).filter("tile != home"))
     squared = F.sort_array(F.flatten(F.collect_list("nearest")))[min_points - 1]
-    distances = at_home.union(abroad).groupBy(*axes).agg(F.when(squared < math.inf, F.sqrt(squared)).alias("core_distance"))
+    core_distance = F.when(squared < math.inf, F.sqrt(squared)).alias("core_distance")
+    distances = at_home.union(abroad).groupBy(*axes).agg(core_distance)
     return join_lookup(points.rows, distances, axes).select("id", "core_distance")
 
 
@@ -127,8 +128,9 @@ def _tile(points: Points) -> _Tiling | None:
             yield _extended(batch, tile=tiles)
 
     tiled = sites.mapInArrow(with_tile, f"{sites.schema.toDDL()}, tile bigint")
+    tiled = tiled.repartitionById(parallelism(spark), F.col("tile").cast("int"))
     # Sorted by tile, the sites of a batch lie close together and take the same few paths through a tree.
-    tiled = materialise(tiled.repartitionById(parallelism(spark), F.col("tile").cast("int")).sortWithinPartitions("tile"))
+    tiled = materialise(tiled.sortWithinPartitions("tile"))
     box = map(F.expr, [*points.axes("min(x#) AS lo#", "max(x#) AS hi#"), "sum(weight) AS weight"])
     boxes = tiled.groupBy("tile").agg(*box).toArrow()
     low, high = (_coordinates(boxes, points.axes(corner)) for corner in ("lo#", "hi#"))

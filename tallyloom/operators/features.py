@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.statistics import population_deviation
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import with_position
 from tallyloom.workspace import materialise
@@ -32,8 +33,8 @@ def standardise(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     """
     complete = df.dropna(subset=list(columns))
     scales = complete.groupBy(*keys).agg(
-        *(F.expr(f"avg(`{name}`) AS `_mean_{name}`") for name in columns),
-        *(F.expr(f"stddev_pop(`{name}`) AS `_std_{name}`") for name in columns),
+        *(F.avg(name).alias(f"_mean_{name}") for name in columns),
+        *(population_deviation(name).alias(f"_std_{name}") for name in columns),
     )
     scaled = {name: F.expr(f"coalesce(try_divide(`{name}` - `_mean_{name}`, `_std_{name}`), 0D)") for name in columns}
     return join_lookup(complete, scales, keys).withColumns(scaled).select(*df.columns)

@@ -91,18 +91,18 @@ def linear_prediction(df: DataFrame, target: str, predictors: Sequence[str]) ->
     if the fit is not unique.
     """
     names = [*predictors, target]
-    means, covariances = (
+    means, deviations, covariances = (
         df.dropna(subset=names)
         .agg(
             F.array(*(F.avg(name) for name in names)),
+            F.array(*map(statistics.population_deviation, predictors)),
             F.array(*(F.array(*(F.covar_pop(row, column) for column in names)) for row in predictors)),
         )
         .first()
     )
     covariances = np.array(covariances, dtype=float)
     among, with_target = covariances[:, :-1], covariances[:, -1]
-    spread = np.sqrt(np.diag(among))
-    if not np.all(spread > 0) or np.linalg.eigvalsh(among / np.outer(spread, spread))[0] < _COLLINEAR:
+    if not all(deviations) or np.linalg.eigvalsh(among / np.outer(deviations, deviations))[0] < _COLLINEAR:
         return F.lit(None).cast("double")
     slopes = np.linalg.solve(among, with_target).tolist()
     return sum(((F.col(name) - mean) * slope for name, mean, slope in zip(predictors, means, slopes)), F.lit(means[-1]))

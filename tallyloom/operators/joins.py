@@ -3,10 +3,8 @@
 Keys match as they do in ``groupBy``: null equals null. Drop null keys first where they must not match.
 """
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -17,8 +15,8 @@ from tallyloom.workspace import materialise, parallelism
 BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_VARYING_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 _TILE = ["_left_part", "_right_part", "_task"]
-_GRID_SCHEMA = pa.schema([("_key", pa.int64()), ("_left_parts", pa.int32()), ("_right_parts", pa.int32())])
 
 
 def join_groups(
@@ -57,47 +55,49 @@ def join_lookup(
     return spread_join(facts, lookup, keys, how)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small. For joins that have no hot key."""
+    return F.broadcast(stored) if _size_in_bytes(stored) <= BROADCAST_BYTES else stored
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join, many-to-many if need be, in which no task gets a heavy key to itself.
 
     A heavy key's rows are cut into parts on both sides, and each pair of parts is joined by a task of its own.
     Only rows of heavy keys are copied, and every match is made exactly once.
+
+    A row's part follows from its content, so give equal rows an id, and materialise floating-point aggregates,
+    which a task that is run again might not reproduce to the last bit.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A spread join is 'inner' or 'left', not {how!r}.")
     tasks = parallelism(left.sparkSession)
     grids = F.broadcast(_heavy_key_grids(left, right, keys, 2 * tasks, cut_right=how == "inner"))
-    left, right = _deal(left, grids, keys, "_left", "_right", tasks), _deal(right, grids, keys, "_right", "_left", tasks)
+    left = _deal(left, grids, keys, "_left", "_right", tasks)
+    right = _deal(right, grids, keys, "_right", "_left", tasks)
     return join_groups(left, right, keys, how, plain_keys=_TILE).drop(*_TILE)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return df.agg(F.sum(size)).first()[0] or 0
+    varying = (field.name for field in df.schema if isinstance(field.dataType, _VARYING_SIZE))
+    parts = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.columns)), *(f"nvl(octet_length(string(`{v}`)), 0)" for v in varying)]
+    return df.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 
 def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tiles: int, cut_right: bool) -> DataFrame:
-    """Into how many parts to cut each side, for at most ``tiles`` keys. Any other key is under one tile's work."""
+    """Into how many parts to cut each side, for the keys with over one tile's work: fewer than ``tiles`` rows."""
     key = F.xxhash64(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    heaviest = (
-        sides.groupBy("_key")
-        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
-        .withColumn("work", F.expr("double(m) * n + m + n"))
-        .orderBy(F.desc("work"))
-        .take(tiles)
+    counts = sides.groupBy("_key").agg(F.expr("count_if(is_left) AS m"), F.expr("count_if(NOT is_left) AS n"))
+    sizes = counts.selectExpr("*", "double(m) * n + m + n AS work")
+    # Tiles that are about square copy the fewest rows.
+    right_parts = "greatest(least(round(sqrt(wanted * n / greatest(m, 1))), wanted, n), 1)" if cut_right else "1"
+    return materialise(
+        sizes.withColumn("wanted", F.ceil(F.col("work") * tiles / sizes.agg(F.sum("work")).scalar()))
+        .filter("wanted > 1")
+        .withColumn("_right_parts", F.expr(f"int({right_parts})"))
+        .selectExpr("_key", "int(greatest(least(ceil(wanted / _right_parts), m), 1)) AS _left_parts", "_right_parts")
     )
-    work_per_tile = sum(row.work for row in heaviest) / tiles
-    grids = []
-    for key_hash, m, n, work in heaviest:
-        wanted = math.ceil(work / work_per_tile)
-        right_parts = max(1, min(round(math.sqrt(wanted * n / max(m, 1))), wanted, n)) if cut_right else 1
-        left_parts = max(1, min(math.ceil(wanted / right_parts), m))
-        grids.append({"_key": key_hash, "_left_parts": left_parts, "_right_parts": right_parts})
-    return left.sparkSession.createDataFrame(pa.Table.from_pylist(grids, _GRID_SCHEMA))
 
 
 def _deal(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str, tasks: int) -> DataFrame:
@@ -105,8 +105,13 @@ def _deal(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other:
 
     The tiles of a key go to consecutive tasks, since hashing would let several of them collide in one.
     """
-    rows = df.join(grids, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, ["_left_parts", "_right_parts"])
-    rows = rows.withColumn(f"{own}_part", F.pmod(F.hash(*df.columns), f"{own}_parts"))
-    rows = rows.withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
-    task = F.pmod(F.hash(*keys) + F.expr("bigint(_left_part) * _right_parts + _right_part"), F.lit(tasks))
-    return rows.withColumn("_task", task.cast("int")).select(*df.columns, *_TILE).repartitionById(tasks, "_task")
+    own_part = F.pmod(F.hash(*df.columns), F.expr(f"nvl({own}_parts, 1)")).alias(f"{own}_part")
+    tile = F.expr("bigint(_left_part) * nvl(_right_parts, 1) + _right_part")
+    return (
+        df.withColumn("_key", F.xxhash64(*keys))
+        .join(grids, "_key", "left")
+        .select("*", own_part, F.expr(f"explode(sequence(0, nvl({other}_parts, 1) - 1)) AS {other}_part"))
+        .withColumn("_task", F.pmod(F.hash("_key") + tile, F.lit(tasks)).cast("int"))
+        .select(*df.columns, *_TILE)
+        .repartitionById(tasks, "_task")
+    )

@@ -40,7 +40,7 @@ def moment_aggregates(value: str) -> list[Column]:
         statistics.mean(value).alias("mean"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
-        F.stddev_samp(value).alias("std"),
+        statistics.sample_deviation(value).alias("std"),
         statistics.sample_skewness(value).alias("skewness"),
     ]
 
@@ -105,7 +105,7 @@ def box_stats(
 
 def with_sigma_threshold(df: DataFrame, value: str, keys: Sequence[str] = (), sigmas: float = 1.0) -> DataFrame:
     """Add ``threshold``: the group's mean plus ``sigmas`` sample deviations, null below two values."""
-    threshold = statistics.mean(value) + F.stddev_samp(value) * sigmas
+    threshold = statistics.mean(value) + statistics.sample_deviation(value) * sigmas
     return join_lookup(df, df.groupBy(*keys).agg(threshold.alias("threshold")), keys)
 
 
@@ -133,7 +133,8 @@ def histogram(df: DataFrame, value: str, keys: Sequence[str] = (), bins: int = B
     binned = join_lookup(values, ranges, keys, stored=True).withColumn("bin_no", F.lit(0))
     for bit in reversed(range((bins - 1).bit_length())):
         later = f"bin_no + {2**bit}"
-        binned = binned.withColumn("bin_no", F.expr(f"if({later} < {bins} AND {low_edge(later)} <= `{value}`, {later}, bin_no)"))
+        reached = f"{later} < {bins} AND {low_edge(later)} <= `{value}`"
+        binned = binned.withColumn("bin_no", F.expr(f"if({reached}, {later}, bin_no)"))
     all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return join_groups(all_bins, binned.groupBy(*keys, "bin_no").count(), [*keys, "bin_no"], "left").select(
         *keys,

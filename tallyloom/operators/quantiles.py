@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import part_way
-from tallyloom.operators.blocks import BLOCK, cut_into_blocks
+from tallyloom.operators.blocks import BLOCK, Blocks, cut_into_blocks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,8 +29,8 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], k
     if not all(0 <= q <= 1 for q in quantiles.values()):
         raise ValueError(f"Quantiles lie between 0 and 1: {dict(quantiles)}")
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    if df.count() > IN_MEMORY_VALUES:
-        return _quantiles_by_blocks(values, quantiles, keys)
+    if (n := values.count()) > IN_MEMORY_VALUES:
+        return _quantiles_by_blocks(cut_into_blocks(values, keys, ["_value"], n_rows=n), quantiles)
     return _named(values.groupBy(*keys).agg(F.percentile("_value", list(quantiles.values()))), quantiles)
 
 
@@ -44,16 +44,17 @@ def approximate_quantiles(
 
 def _named(found: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     *keys, _ = found.columns
-    return found.toDF(*keys, "_found").select(*keys, *(F.get("_found", at).alias(name) for at, name in enumerate(quantiles)))
+    columns = (F.get("_found", at).alias(name) for at, name in enumerate(quantiles))
+    return found.toDF(*keys, "_found").select(*keys, *columns)
 
 
-def _quantiles_by_blocks(values: DataFrame, quantiles: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
+def _quantiles_by_blocks(blocks: Blocks, quantiles: Mapping[str, float]) -> DataFrame:
+    keys = blocks.keys
     positions = {name: f"((_total - 1) * {float(q)!r}D)" for name, q in quantiles.items()}
     # A span is a run of `_size` sorted values, with `_start` of the group's `_total` values before it.
     span_is_wanted = F.expr(
         " OR ".join(f"(_start <= ceil({at}) AND floor({at}) < _start + _size)" for at in positions.values())
     )
-    blocks = cut_into_blocks(values, keys, ["_value"])
     block_spans = blocks.pieces(F.count("*").alias("_size")).withColumns(
         {
             "_start": F.sum("_size").over(blocks.across) - F.col("_size"),

@@ -19,10 +19,11 @@ MAX_CANDIDATES = 100_000
 def rating_cells(df: DataFrame, user: str = USER, item: str = ITEM, rating: str = RATING) -> DataFrame:
     """The cells of a table with one row per user and item. Null and non-finite ratings are 0.
 
-    Zeros are kept, because a user who has nothing else must still get an answer.
+    Zeros are kept, because a user who has nothing else must still get an answer. A row without both ids is no cell.
     """
     value = F.coalesce(finite(F.col(rating).cast("double")), F.lit(0.0))
-    return df.select(F.col(user).cast("bigint").alias(USER), F.col(item).cast("bigint").alias(ITEM), value.alias(RATING))
+    cells = df.select(F.col(user).cast("bigint"), F.col(item).cast("bigint"), value).toDF(USER, ITEM, RATING)
+    return cells.filter(F.isnotnull(USER) & F.isnotnull(ITEM))
 
 
 def candidate_ids(items: DataFrame) -> list[int]:

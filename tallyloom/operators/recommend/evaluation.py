@@ -57,7 +57,8 @@ def blend_weights(cells: DataFrame, candidates: Sequence[int], folds: int = 5) -
     weights = np.linalg.pinv(products[:-1, :-1], rcond=1e-14, hermitian=True) @ products[:-1, -1]
     error = np.append(weights, -1.0)
     rmse = np.sqrt(max(error @ products @ error, 0.0) / max(n, 1))
-    return cells.sparkSession.createDataFrame(pa.table({"method": _MEMBERS, "weight": weights, "rmse": [rmse] * len(weights)}))
+    table = {"method": _MEMBERS, "weight": weights, "rmse": [rmse] * len(weights)}
+    return cells.sparkSession.createDataFrame(pa.table(table))
 
 
 def rank_errors(cells: DataFrame, max_rank: int = 20) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each training user is filed under the nearest of about √n sampled *pivot* users, and a new user is compared only
 with those under its own nearest pivots. How many pivots to try is not fixed: it is measured, on a sample of new
-users, against an exact scan. Whoever is still short of neighbours afterwards gets an exact search. Reported
-cosines are always exact.
+users, against an exact scan. Whoever is still short of neighbours afterwards gets an exact search, and so does
+anyone whose profile is too long to be held in one row. Reported cosines are always exact.
 """
 
 import math
@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import TOLERANCE, millionths
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.probing import Answer, probe_groups
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.recommend import packed
-from tallyloom.operators.recommend.cells import ITEM, RATING, USER, matmul, split_ratings, transposed
+from tallyloom.operators.recommend.cells import ITEM, RATING, USER, matmul, split_ratings, transposed, unit_length
 from tallyloom.workspace import materialise
 
 MAX_PIVOTS = 4096
 SHARD_USERS = 2048
+MAX_ROW_ITEMS = 8192
 
 # Pivots see a row with its item ids folded into this many columns, so their size is the same for any catalogue.
 _FOLDED_COLUMNS = 2039
 _TRIAL_USERS = 256
 _TRIAL_DEPTH = 10
+_ROWS = "user_id bigint, items array<bigint>, ratings array<double>"
 _MATCHES = "seeker bigint, user_id bigint, cosine double"
 
 
@@ -38,41 +41,65 @@ def similar_users(
 
     The cosines found add up to about ``quality`` of what the true nearest ``k`` would give, or more.
     """
-    # Of any number of users with equal profiles, only the k highest ids can ever be on a list.
-    members = top_k(_unit_profiles(train, candidates), ["items", "ratings"], [F.desc(USER)], k).drop("rank_no")
-    members, seekers = materialise(members), materialise(_unit_profiles(test, candidates))
-    n = members.count()
-    if n == 0 or seekers.isEmpty():
-        return _best(_exact_matches(seekers, members), k)
-
-    pivots = _folded(_sample(members, min(math.isqrt(n), MAX_PIVOTS)))
-    members = materialise(_under_pivots(members, pivots, 1))
-    tries = _pivots_to_try(_sample(seekers, _TRIAL_USERS), members, pivots, k, quality)
-    found = materialise(_best(_matches_under_pivots(_under_pivots(seekers, pivots, tries), members, k), k))
-
-    served = found.filter(F.col("rank_no") == k).select("seeker")
-    short = materialise(seekers.join(served.withColumnRenamed("seeker", USER), USER, "left_anti"))
+    train, test = (split_ratings(cells, candidates)[0] for cells in (train, test))
+    (members, long_members), (seekers, _) = _split_by_length(train), _split_by_length(test)
+    matches = _matches_by_pivots(_unit_rows(seekers), _unit_rows(members, max_equal=k), k, quality)
+    if long_members is not None:
+        matches = matches.union(_exact_matches(seekers, long_members))
+    found = materialise(_best(matches, k))
+
+    served = broadcast_if_small(found.filter(F.col("rank_no") == k).select("seeker"))
+    short = materialise(test.join(served.toDF(USER), USER, "left_anti"))
     if short.isEmpty():
         return found
-    return found.join(served, "seeker", "left_semi").unionByName(_best(_exact_matches(short, members), k))
+    return found.join(served, "seeker", "left_semi").unionByName(_best(_exact_matches(short, train), k))
+
+
+def _split_by_length(cells: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The cells of users whose profile fits in a row, and those of the others if there are any."""
+    long_users = materialise(cells.groupBy(USER).count().filter(F.col("count") > MAX_ROW_ITEMS).drop("count"))
+    if long_users.isEmpty():
+        return cells, None
+    long_users = broadcast_if_small(long_users)
+    return cells.join(long_users, USER, "left_anti"), cells.join(long_users, USER, "left_semi")
+
 
+def _unit_rows(cells: DataFrame, max_equal: int | None = None) -> DataFrame:
+    """Stored packed rows of length 1. Of equal rows, only the ``max_equal`` highest ids can ever be on a list."""
+    rows = cells.repartition(USER).groupBy(USER).agg(F.sort_array(F.collect_list(F.struct(ITEM, RATING))).alias("row"))
+    if max_equal:
+        rows = top_k(rows, ["row"], [F.desc(USER)], max_equal)
 
-def _unit_profiles(cells: DataFrame, candidates: Sequence[int]) -> DataFrame:
-    rows = (
-        split_ratings(cells, candidates)[0]
-        .groupBy(USER)
-        .agg(F.sort_array(F.collect_list(F.struct(ITEM, RATING))).alias("cells"), F.expr("sum(rating * rating) AS squares"))
-    )
-    scaled = F.transform(f"cells.{RATING}", lambda rating: rating / F.sqrt("squares"))
-    return rows.filter("squares > 0").select(USER, F.col(f"cells.{ITEM}").alias("items"), scaled.alias("ratings"))
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = packed.Block.of(batch)
+            lengths = np.sqrt(np.bincount(block.rows, block.ratings**2))
+            starts = np.searchsorted(block.rows, np.arange(len(batch) + 1)).astype(np.int32)
+            scaled = pa.ListArray.from_arrays(starts, packed.divided(block.ratings, lengths[block.rows]))
+            yield batch.set_column(2, "ratings", scaled)
+
+    rows = rows.selectExpr(USER, f"row.{ITEM} AS items", f"row.{RATING} AS ratings")
+    return materialise(rows.mapInArrow(scale, _ROWS))
+
+
+def _matches_by_pivots(seekers: DataFrame, members: DataFrame, k: int, quality: float) -> DataFrame:
+    n_seekers, n_members = seekers.count(), members.count()
+    if n_seekers == 0 or n_members == 0:
+        return seekers.sparkSession.createDataFrame([], _MATCHES)
+    pivots = _folded(_sample(members, n_members, min(math.isqrt(n_members), MAX_PIVOTS)))
+    members = materialise(_under_pivots(members, pivots, 1))
+    tries = _pivots_to_try(_sample(seekers, n_seekers, _TRIAL_USERS), members, pivots, k, quality)
+    return _matches_under_pivots(_under_pivots(seekers, pivots, tries), members, k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["seeker"], [millionths("cosine").desc(), F.desc(USER)], k)
 
 
-def _sample(rows: DataFrame, size: int) -> packed.Block:
-    return packed.Block.of(pa.concat_batches(rows.orderBy(F.xxhash64(USER)).limit(size).toArrow().to_batches()))
+def _sample(rows: DataFrame, n_rows: int, size: int) -> packed.Block:
+    """At most ``size`` random rows, from a draw that is generous enough never to come out empty."""
+    drawn = rows.sample(min(1.0, (2 * size + 100) / n_rows), seed=0).orderBy(F.xxhash64(USER)).limit(size)
+    return packed.Block.of(pa.concat_batches(drawn.toArrow().to_batches()))
 
 
 def _folded(block: packed.Block) -> np.ndarray:
@@ -91,7 +118,7 @@ def _under_pivots(rows: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
             for pivot in nearest.T:
                 yield batch.append_column("pivot", pa.array(pivot))
 
-    return rows.mapInArrow(file_rows, f"{USER} bigint, items array<bigint>, ratings array<double>, pivot bigint")
+    return rows.mapInArrow(file_rows, f"{_ROWS}, pivot bigint")
 
 
 def _pivots_to_try(trial: packed.Block, members: DataFrame, pivots: np.ndarray, k: int, quality: float) -> int:
@@ -154,6 +181,6 @@ def _nearest(seekers: packed.Block, members: packed.Block, k: int) -> tuple[np.n
 
 
 def _exact_matches(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """All positive cosines, found through the items that two users share."""
-    left, right = (rows.select(USER, F.inline(F.arrays_zip("items", "ratings"))) for rows in (seekers, members))
+    """All positive cosines between the users of two tables of cells, found through the items that they share."""
+    left, right = unit_length(seekers, USER), unit_length(members, USER)
     return matmul(left, transposed(right)).toDF("seeker", USER, "cosine").filter(F.col("cosine") > TOLERANCE)

@@ -7,7 +7,7 @@ and a popular item is no hotter than any other.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,15 +50,16 @@ class Block:
 
 def pack(cells: DataFrame) -> DataFrame:
     """One row per user, with the parallel arrays ``items`` and ``ratings``. A row is no longer than the catalogue."""
-    rows = cells.groupBy(USER).agg(F.collect_list(F.struct(ITEM, RATING)).alias("cells"))
-    return rows.selectExpr(USER, f"cells.{ITEM} AS items", f"cells.{RATING} AS ratings")
+    # Gathering before the shuffle would make nothing smaller, and would sort the cells twice.
+    users = cells.repartition(USER).groupBy(USER)
+    return users.agg(F.collect_list(ITEM).alias("items"), F.collect_list(RATING).alias("ratings"))
 
 
 def item_index(cells: DataFrame, numbers_per_item: int) -> np.ndarray | None:
     """The sorted distinct items, or None if a model with that many numbers for each would be too large."""
     limit = MAX_MODEL_CELLS // max(numbers_per_item, 1)
-    items = cells.select(ITEM).distinct().limit(limit + 1).toArrow()[ITEM].to_numpy()
-    return np.sort(items) if len(items) <= limit else None
+    items = cells.select(ITEM).distinct().take(limit + 1)
+    return np.array(sorted(item for (item,) in items), np.int64) if len(items) <= limit else None
 
 
 def fits(*shape: int) -> bool:
@@ -74,7 +75,9 @@ def blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
             yield Block.of(batch.slice(start, size))
 
 
-def sum_blocks(rows: DataFrame, width: int, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]) -> np.ndarray:
+def sum_blocks(
+    rows: DataFrame, width: int, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]
+) -> np.ndarray:
     """An array of ``shape``, starting from zeros, after ``add(array, block)`` for all blocks of ``rows``.
 
     The tasks' arrays are cut into stripes and summed by a shuffle, so only the one total is collected.
@@ -84,20 +87,24 @@ def sum_blocks(rows: DataFrame, width: int, shape: tuple[int, ...], add: Callabl
         total = np.zeros(shape)
         for block in blocks(batches, width):
             add(total, block)
-        flat = total.ravel()
-        yield from _stripes({start: flat[start : start + _STRIPE_CELLS] for start in range(0, flat.size, _STRIPE_CELLS)})
+        starts = range(0, total.size, _STRIPE_CELLS)
+        yield from _stripes({start: total.ravel()[start : start + _STRIPE_CELLS] for start in starts})
+
+    def sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _stripes(_summed(batches))
 
     schema = "start bigint, numbers binary"
-    stripes = rows.mapInArrow(sum_task, schema).repartition("start").mapInArrow(lambda it: _stripes(_summed(it)), schema)
+    stripes = rows.mapInArrow(sum_task, schema).repartition("start").mapInArrow(sum_stripes, schema)
     total = np.zeros(math.prod(shape))
     for start, numbers in _summed(stripes.toArrow().to_batches()).items():
         total[start : start + len(numbers)] = numbers
     return total.reshape(shape)
 
 
-def map_blocks(rows: DataFrame, width: int, names: Iterable[str], compute: Callable[[Block], list[np.ndarray]]) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, width: int, names: Sequence[str], compute: Callable[[Block], list[np.ndarray]]
+) -> DataFrame:
     """One row per user, with an array column for each of ``names``; ``compute`` gives a matrix for each."""
-    names = list(names)
 
     def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, width):

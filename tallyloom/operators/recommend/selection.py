@@ -35,10 +35,9 @@ def top_candidates(
     def best_places(rows: pa.Array) -> pa.Array:
         return as_lists(np.argsort(_millionths(as_matrix(rows)), axis=1, kind="stable")[:, ::-1][:, :k])
 
-    at = F.col("_at").cast("int")
-    return df.select(*keep, scores, F.posexplode(best_places(scores)).alias("_better", "_at")).select(
-        *keep, (F.col("_better") + 1).alias("rank_no"), id_array(candidates)[at].alias(ITEM), F.col(scores)[at].alias("score")
-    )
+    best = df.select(*keep, scores, F.posexplode(best_places(scores)).alias("_better", "_at"))
+    at, rank_no = F.col("_at").cast("int"), (F.col("_better") + 1).alias("rank_no")
+    return best.select(*keep, rank_no, id_array(candidates)[at].alias(ITEM), F.col(scores)[at].alias("score"))
 
 
 def average(*scores: ColumnOrName) -> Column:

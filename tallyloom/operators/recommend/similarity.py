@@ -41,7 +41,8 @@ def item_products(cells: DataFrame) -> DataFrame:
             dots += ratings.T @ ratings
             shared += rated.T @ rated
         a, b = np.nonzero(np.triu(shared))
-        yield pa.record_batch({"item_a": index[a], "item_b": index[b], "n": shared[a, b].astype(np.int64), "dot": dots[a, b]})
+        n = shared[a, b].astype(np.int64)
+        yield pa.record_batch({"item_a": index[a], "item_b": index[b], "n": n, "dot": dots[a, b]})
 
     parts = packed.pack(cells).mapInArrow(multiply, "item_a bigint, item_b bigint, n bigint, dot double")
     return parts.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_shared"), F.sum("dot").alias("dot_product"))
@@ -54,8 +55,8 @@ def item_similarity(cells: DataFrame) -> DataFrame:
     for end in ("item_a", "item_b"):
         pairs = join_lookup(pairs, lengths.toDF(end, f"{end}_length"), [end], stored=True)
     cosine = ratio_or_zero("dot_product", F.col("item_a_length") * F.col("item_b_length"))
-    bounded = F.when(F.col("item_a") == F.col("item_b"), 1.0).otherwise(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
-    return pairs.select(*products.columns, bounded.alias("cosine"))
+    bounded = F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
+    return pairs.select(*products.columns, F.when(F.expr("item_a = item_b"), 1.0).otherwise(bounded).alias("cosine"))
 
 
 def similar_items(cells: DataFrame, k: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.statistics import chi_square_tail, student_two_sided
@@ -32,6 +32,7 @@ def chi_square(df: DataFrame, a: str, b: str, keys: Sequence[str] = (), weight:
 
     The table has the levels that occur in the group, null included. At one degree of freedom Yates' correction
     applies; at none, chi2 is 0 and p is 1. ``weight`` names a column of counts for rows that are already totals.
+    A group's table is handled as one row, so ``a`` and ``b`` must be categories rather than ids or measurements.
     """
     return _tested_tables(df, a, b, keys, weight).select(*keys, "n", "chi2", "dof", "p")
 

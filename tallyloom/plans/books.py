@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import snap_to_zero, to_number
 from tallyloom.operators import density, profile
 from tallyloom.operators.features import category_codes, encode_category, standardise
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import with_rank
-from tallyloom.workspace import materialise, use_all_cores
+from tallyloom.workspace import materialise, materialise_bulk, use_all_cores
 
 ID = "book_id"
 NUMERIC_FIELDS = ("rating", "reviews", "number_of_pages", "price")
@@ -24,7 +25,7 @@ def with_numbers(listing: DataFrame) -> DataFrame:
 
 def parsed(listing: DataFrame) -> DataFrame:
     """The id, type and numbers of each book, parsed once and stored for the plans below."""
-    return materialise(with_numbers(use_all_cores(listing.select(ID, "book_type", *NUMERIC_FIELDS))))
+    return materialise_bulk(with_numbers(use_all_cores(listing.select(ID, "book_type", *NUMERIC_FIELDS))))
 
 
 def type_codes(books: DataFrame) -> DataFrame:
@@ -33,9 +34,13 @@ def type_codes(books: DataFrame) -> DataFrame:
     return codes.withColumnsRenamed({"first_seen": "first_book_id", "n": "n_books"})
 
 
-def with_type_code(books: DataFrame) -> DataFrame:
-    """All five ``FEATURES`` of each parsed book, stored for the plans below."""
-    return materialise(encode_category(books, "book_type", ID, "type_code").select(ID, *FEATURES))
+def with_type_code(books: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """All five ``FEATURES`` of each parsed book, stored for the plans below. ``codes`` are stored ``type_codes``."""
+    if codes is None:
+        coded = encode_category(books, "book_type", ID, "type_code")
+    else:
+        coded = join_lookup(books, codes, ["book_type"], stored=True)
+    return materialise_bulk(coded.select(ID, *FEATURES))
 
 
 def feature_values(books: DataFrame) -> DataFrame:
@@ -43,9 +48,9 @@ def feature_values(books: DataFrame) -> DataFrame:
     return books.unpivot(ID, list(NUMERIC_FIELDS), "feature", "feature_value")
 
 
-def fenced_values(books: DataFrame, exact: bool = True) -> DataFrame:
+def fenced_values(books: DataFrame) -> DataFrame:
     """``feature_values`` with the feature's quartiles and fences, and the side on which a value is an outlier."""
-    return profile.with_fences(feature_values(books), "feature_value", ["feature"], exact=exact)
+    return profile.with_fences(feature_values(books), "feature_value", ["feature"])
 
 
 def box_plots(fenced: DataFrame) -> DataFrame:

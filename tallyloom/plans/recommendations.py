@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import millionths
 from tallyloom.functions.text import format_score
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.recommend import scoring, selection, similarity
@@ -104,7 +105,7 @@ def recommend_ensemble(
 
 
 def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: int | None = 5) -> DataFrame:
-    """Every user's five best candidates under the weighted factor model.
+    """Every user's five best candidates under the weighted factor model, with scores to six decimals.
 
     The candidate ratings of users whose id is a multiple of ``hold_out_every`` are hidden from the model, so that
     their lists can be judged against them.
@@ -113,7 +114,8 @@ def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: in
     if hold_out_every:
         cells = hide_candidates(cells, candidates, F.col(USER) % hold_out_every == 0)
     scores = ImplicitModel().score(cells, candidates)
-    return selection.top_candidates(scores, SCORES, candidates, [USER]).withColumnRenamed(ITEM, BUSINESS)
+    lists = selection.top_candidates(scores, SCORES, candidates, [USER])
+    return lists.withColumnRenamed(ITEM, BUSINESS).withColumn("score", millionths("score") / 1e6)
 
 
 def business_similarity(ratings: DataFrame) -> DataFrame:

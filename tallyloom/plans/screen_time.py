@@ -91,7 +91,8 @@ def missingness_test(participants: DataFrame) -> DataFrame:
 
 def system_tests(participants: DataFrame) -> DataFrame:
     """For each measure, t-tests of the mean between every two phone systems."""
-    tests = significance.t_test(valid_times(participants, ("phone_system",)), "screen_time", "phone_system", ["measure"])
+    times = valid_times(participants, ("phone_system",))
+    tests = significance.t_test(times, "screen_time", "phone_system", ["measure"])
     return tests.withColumnsRenamed({"sample_a": "system_a", "sample_b": "system_b"})
 
 
@@ -126,7 +127,11 @@ def rank_imputations(fills: DataFrame, seed: int, benchmark: Benchmark = Benchma
         profile.stack(fills, versions, "method", keep=["was_filled"])
         .select("method", "was_filled", "value.*")
         .groupBy("method")
-        .agg(F.max("fill").alias("fill_value"), F.count_if("was_filled").alias("n_filled"), *profile.moment_aggregates("time"))
+        .agg(
+            F.max("fill").alias("fill_value"),
+            F.count_if("was_filled").alias("n_filled"),
+            *profile.moment_aggregates("time"),
+        )
     )
     sample_side = {"n_a": sample.size, "mean_a": float(sample.mean()), "std_a": float(sample.std(ddof=1))}
     tested = significance.with_t_test(

@@ -12,7 +12,7 @@ from tallyloom.functions.numbers import finite
 from tallyloom.operators import profile, series
 from tallyloom.operators.ranking import with_position
 from tallyloom.operators.significance import chi_square
-from tallyloom.workspace import materialise
+from tallyloom.workspace import materialise, materialise_bulk
 
 SUBJECT = "subject_uuid"
 ORDER = ["ts", "reading_id"]
@@ -80,7 +80,8 @@ def low_battery_tests(readings: DataFrame) -> DataFrame:
     flags = _once(readings.dropna(subset="battery_level"), SUBJECT, is_low().alias("low"), is_unlocated().alias("gap"))
     cells = materialise(flags.groupBy(SUBJECT, "low", "gap").count())
     conditions = {"n_low": "low", "n_missing": "gap", "n_both": "low AND gap"}
-    margins = cells.groupBy(SUBJECT).agg(*(F.expr(f"sum(if({c}, count, 0)) AS {name}") for name, c in conditions.items()))
+    totals = (F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in conditions.items())
+    margins = cells.groupBy(SUBJECT).agg(*totals)
     tests = chi_square(cells, "low", "gap", [SUBJECT], weight="count")
     return tests.join(margins, SUBJECT).select(SUBJECT, "n", *conditions, "chi2", "dof", "p")
 
@@ -109,7 +110,7 @@ def missing_by_battery(readings: DataFrame, participants: DataFrame) -> DataFram
 
 def subject_summary(readings: DataFrame) -> DataFrame:
     """Per subject and measure: known and missing values, centre and spread."""
-    once = materialise(_once(readings, SUBJECT, *MEASURES).drop("reading_id"))
+    once = materialise_bulk(_once(readings, SUBJECT, *MEASURES).drop("reading_id"))
     values = once.unpivot(SUBJECT, MEASURES, "measure", "value")
     return profile.summary(values, "value", [SUBJECT, "measure"]).selectExpr(
         SUBJECT, "measure", "n AS n_known", "n_null AS n_missing", "mean", "median", "minimum", "maximum", "std"
@@ -159,15 +160,16 @@ def locations_by_time(readings: DataFrame) -> DataFrame:
 def battery_levels_held(readings: DataFrame) -> DataFrame:
     """Battery levels in which a gap holds the last known level, and a leading gap the first."""
     levels = series.forward_fill(readings.select(*IDENTITY, "battery_level"), ["battery_level"], [SUBJECT], ORDER)
-    return series.backward_fill(materialise(levels), ["battery_level"], [SUBJECT], ORDER)
+    return series.backward_fill(materialise_bulk(levels), ["battery_level"], [SUBJECT], ORDER)
 
 
 def cleaned_latitudes(readings: DataFrame) -> DataFrame:
     """Latitudes with each subject's outliers taken out and interpolated like gaps; ``status`` tells which."""
-    fenced = profile.with_fences(materialise(_latitudes(readings).distinct()), "latitude", [SUBJECT])
+    fenced = profile.with_fences(materialise_bulk(_latitudes(readings).distinct()), "latitude", [SUBJECT])
     status = F.when(F.isnull("latitude"), "missing").when(F.isnull("side"), "kept").otherwise("outlier")
-    kept = fenced.select(*IDENTITY, status.alias("status"), F.when(F.isnull("side"), F.col("latitude")).alias("latitude"))
-    return series.interpolate(materialise(kept), ["latitude"], [SUBJECT], ORDER).drop("ts")
+    inside = F.when(F.isnull("side"), F.col("latitude"))
+    kept = fenced.select(*IDENTITY, status.alias("status"), inside.alias("latitude"))
+    return series.interpolate(kept, ["latitude"], [SUBJECT], ORDER).drop("ts")
 
 
 def location_gaps(readings: DataFrame) -> DataFrame:

@@ -155,9 +155,10 @@ def field_statuses(interviews: DataFrame) -> DataFrame:
             .when(F.trim(field) != "", "not_numeric")
             .otherwise("missing")
         )
-        checks.append(F.struct(F.lit(field).alias("field_name"), F.col(field).alias("raw_value"), status.alias("status")))
+        checks += [F.lit(field), F.col(field), status]
     numbers = {f"_{field}": _field_number(field) for field in CODE_BOOK}
-    return interviews.withColumns(numbers).select("record_id", F.inline(F.array(*checks)))
+    per_field = F.stack(F.lit(len(CODE_BOOK)), *checks).alias("field_name", "raw_value", "status")
+    return interviews.withColumns(numbers).select("record_id", per_field)
 
 
 def status_counts(statuses: DataFrame) -> DataFrame:

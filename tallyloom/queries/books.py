@@ -35,7 +35,8 @@ def book_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences from approximate quartiles, and the exact number of values outside them."""
-    plots = books.box_plots(books.fenced_values(_parsed(spark, data_dir), exact=False))
+    values = books.feature_values(_parsed(spark, data_dir))
+    plots = profile.box_stats(values, "feature_value", ["feature"], exact=False)
     return plots.filter("n > 0").drop("n_null", "low_whisker", "high_whisker")
 
 

@@ -63,7 +63,8 @@ def _kinds(subsets: Iterable[Sequence[str]], radius: float = 0.5) -> str:
     crowds AS MATERIALIZED (SELECT features, book_id, count(*) AS n_neighbours FROM near GROUP BY ALL),
     kinds AS MATERIALIZED (
         SELECT near.features, near.book_id, count(*) AS n_neighbours,
-            CASE WHEN count(*) >= 5 THEN 'core' WHEN max(crowds.n_neighbours) >= 5 THEN 'border' ELSE 'noise' END AS kind
+            CASE WHEN count(*) >= 5 THEN 'core'
+                WHEN max(crowds.n_neighbours) >= 5 THEN 'border' ELSE 'noise' END AS kind
         FROM near JOIN crowds ON crowds.features = near.features AND crowds.book_id = near.other GROUP BY 1, 2)
     """
 

@@ -42,7 +42,8 @@ def ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_similarity(spark: SparkSession, data_dir: str, user: int | None = None) -> DataFrame:
     """Every other user's cosine with one user over the profile businesses."""
-    return similarity.user_similarity(_cells(spark, data_dir), _user(spark, data_dir, user), _candidates(spark, data_dir))
+    target = _user(spark, data_dir, user)
+    return similarity.user_similarity(_cells(spark, data_dir), target, _candidates(spark, data_dir))
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def _all_scores(sparse: str, table: str, user: str) -> str:
 
 def _top_five(scores: str, user: str) -> str:
     return f"""
-    SELECT {user}, row_number() OVER (PARTITION BY {user} ORDER BY round(score, 6) DESC, business_id DESC)::INT AS rank_no,
+    SELECT {user},
+        row_number() OVER (PARTITION BY {user} ORDER BY round(score, 6) DESC, business_id DESC)::INT AS rank_no,
         business_id, business_name, score
     FROM ({scores}) JOIN businesses USING (business_id) QUALIFY rank_no <= 5
     """
@@ -83,7 +84,8 @@ MATRIX_EXPORT = f"""
 RATINGS_MERGE = f"""
     SELECT user_id, business_id, rating, change_id
     FROM (SELECT * FROM rating_changes WHERE business_id IS NOT NULL UNION ALL BY NAME SELECT * FROM ratings)
-    QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+            PARTITION BY user_id, business_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
         AND {finite("rating")} <> 0
 """
 
@@ -102,7 +104,8 @@ USER_SIMILARITY = f"""
 """
 
 ITEM_SIMILARITY = f"""
-    WITH {_MATRICES} SELECT a AS business_a, b AS business_b, n_shared, dot AS dot_product, cosine FROM columns WHERE a <= b
+    WITH {_MATRICES}
+    SELECT a AS business_a, b AS business_b, n_shared, dot AS dot_product, cosine FROM columns WHERE a <= b
 """
 
 SIMILAR_BUSINESSES = f"""

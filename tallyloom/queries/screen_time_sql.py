@@ -42,7 +42,8 @@ SCREEN_TIME_REPORT = f"""
 """
 
 SCREEN_TIME_MISSING = f"""
-    WITH {_TIMES} SELECT participant_id, measure, if(raw = -1, 'sentinel', 'absent') AS reason FROM times WHERE x IS NULL
+    WITH {_TIMES}
+    SELECT participant_id, measure, if(raw = -1, 'sentinel', 'absent') AS reason FROM times WHERE x IS NULL
 """
 
 SCREEN_TIME_HISTOGRAM = f"WITH {_TIMES} SELECT * FROM ({_histogram('times', 'measure')})"

@@ -61,7 +61,9 @@ LOW_BATTERY_STATUS = f"""
     FROM readings WHERE low GROUP BY subject_uuid
 """
 
-LOW_BATTERY_LOCATIONS = f"SELECT subject_uuid, n_low AS missing_minutes FROM ({LOW_BATTERY_STATUS}) WHERE always_missing"
+LOW_BATTERY_LOCATIONS = f"""
+    SELECT subject_uuid, n_low AS missing_minutes FROM ({LOW_BATTERY_STATUS}) WHERE always_missing
+"""
 
 LOW_BATTERY_CHI_SQUARE = f"""
     WITH {_READINGS},
@@ -76,7 +78,8 @@ LOW_BATTERY_CHI_SQUARE = f"""
 LOCATION_MISSING_BY_BATTERY = f"""
     WITH {_READINGS}
     SELECT phone_system,
-        CASE WHEN battery_level IS NOT NULL THEN least(greatest(floor(10 * battery_level), 0), 9)::INT END AS battery_band,
+        CASE WHEN battery_level IS NOT NULL
+            THEN least(greatest(floor(10 * battery_level), 0), 9)::INT END AS battery_band,
         count(*) AS n_readings, count(DISTINCT subject_uuid) AS n_subjects, count(*) FILTER (missing) AS n_missing,
         n_missing / n_readings AS missing_share
     FROM readings LEFT JOIN participants USING (subject_uuid) GROUP BY 1, 2
@@ -132,7 +135,8 @@ LATITUDE_CLEAN_AND_FILL = f"""
     WITH {_READINGS},
     judged AS (
         SELECT *,
-            CASE WHEN missing THEN 'missing' WHEN {outside_fences("raw_latitude")} THEN 'outlier' ELSE 'kept' END AS status,
+            CASE WHEN missing THEN 'missing'
+                WHEN {outside_fences("raw_latitude")} THEN 'outlier' ELSE 'kept' END AS status,
             CASE WHEN status = 'kept' THEN raw_latitude END AS kept
         FROM readings JOIN ({fences("readings", "raw_latitude", "subject_uuid")}) USING (subject_uuid))
     SELECT reading_id, subject_uuid, status, {_interpolated("kept")} AS latitude FROM judged
@@ -160,7 +164,8 @@ LOW_BATTERY_EPISODES = f"""
         FROM readings WHERE low),
     numbered AS (
         SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY subject_uuid ORDER BY row_no) AS episode FROM marked)
-    SELECT subject_uuid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings, bool_and(missing) AS location_off
+    SELECT subject_uuid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
+        bool_and(missing) AS location_off
     FROM numbered GROUP BY subject_uuid, episode
 """
 

@@ -137,7 +137,8 @@ SURVEY_CSV_INGEST = """
 
 
 def _json_number(key: str) -> str:
-    return f"CASE WHEN json_type(body, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (body ->> '$.{key}')::DOUBLE END"
+    is_number = f"json_type(body, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN (body ->> '$.{key}')::DOUBLE END"
 
 
 SURVEY_JSON_INGEST = f"""

@@ -38,7 +38,9 @@ BIGRAM_DISTRIBUTION_WITH_TOTALS = f"WITH {_model(_CORPUS)} SELECT w1, w2, n, n_w
 
 BIGRAM_MODEL_BY_LANGUAGE = f"WITH {_model(_DOCUMENTS)} SELECT lang, w1, w2, n, p FROM model"
 
-NEXT_WORD_TOP_FIVE = f"WITH {_model(_CORPUS)} SELECT w1, rank_no::INT AS rank_no, w2, n, p FROM model WHERE rank_no <= 5"
+NEXT_WORD_TOP_FIVE = f"""
+    WITH {_model(_CORPUS)} SELECT w1, rank_no::INT AS rank_no, w2, n, p FROM model WHERE rank_no <= 5
+"""
 
 LINE_TOKEN_CHUNKS = f"""
     WITH tokenised AS (SELECT line_id, {_TOKENS} AS tokens FROM corpus_lines),

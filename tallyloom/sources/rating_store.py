@@ -31,9 +31,9 @@ class RatingStore:
         untouched = {"change_id": F.lit(None), "changed_at": F.lit(None)}
         self.cells.replace(ratings.filter(finite("rating") != 0).withColumns(untouched), 0)
 
-    def matrix(self, before: int | None = None) -> DataFrame:
+    def matrix(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The non-zero cells: user_id, business_id, rating, and the change_id that set it, if any did."""
-        return self.cells.read(before).filter(F.col("rating") != 0).drop("changed_at")
+        return self.cells.read(before, within).filter(F.col("rating") != 0).drop("changed_at")
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply ``changes`` as the next version, or as ``version`` unless the store already has it.
@@ -47,7 +47,7 @@ class RatingStore:
             *CELL, F.coalesce(finite("rating"), F.lit(0.0)).alias("rating"), "change_id", "changed_at"
         )
         latest = materialise(top_k(accepted, CELL, [F.desc("changed_at"), F.desc("change_id")], 1).drop("rank_no"))
-        stored = self.cells.read(before=version).join(latest, CELL, "left_semi")
+        stored = self.cells.read(before=version, within=latest.select(*CELL))
         edits = materialise(
             latest.join(stored.toDF(*CELL, "old_rating", "old_change_id", "old_changed_at"), CELL, "left")
             .filter("old_change_id IS NULL OR (changed_at, change_id) > (old_changed_at, old_change_id)")

@@ -1,7 +1,7 @@
 """A Parquet store of many keyed series, from which one can be loaded without reading the rest.
 
-Series are filed in a fixed number of bucket folders by a checksum of their key, and sorted within the files. A
-lookup therefore opens one folder and skips row groups by their key range, however many series there are.
+Series are filed in bucket folders by a checksum of their key, and sorted within the files. A lookup therefore
+opens one folder and skips row groups by their key range, however many series there are.
 """
 
 import zlib
@@ -11,31 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources.writers import write_parquet
+from tallyloom.workspace import parallelism
 
-BUCKETS = 16
+# The folders name the number of buckets too, so that a reader needs to know nothing about a store.
+_FOLDERS = ["n_buckets", "bucket"]
 
-_BUCKET = "bucket"
 
+def write_series(df: DataFrame, path: str, key: str, order: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Store ``df`` in place of any earlier store, and return it as stored.
 
-def write_series(df: DataFrame, path: str, key: str, order: Sequence[str]) -> DataFrame:
-    """Store ``df`` in place of any earlier store, and return it as stored. A long series spans many files."""
-    layout = [_BUCKET, key, *order]
-    filed = df.withColumn(_BUCKET, (F.crc32(F.col(key).cast("string")) % BUCKETS).cast("int"))
-    return write_parquet(filed.repartitionByRange(*layout).sortWithinPartitions(*layout), path, [_BUCKET]).drop(_BUCKET)
+    There is one bucket per task unless told otherwise. A long series is written by many tasks.
+    """
+    buckets = buckets or parallelism(df.sparkSession)
+    bucket = (F.crc32(F.col(key).cast("string")) % buckets).cast("int")
+    layout = [*_FOLDERS, key, *order]
+    filed = df.withColumns({"n_buckets": F.lit(buckets), "bucket": bucket}).repartitionByRange(*layout)
+    return write_parquet(filed.sortWithinPartitions(*layout), path, _FOLDERS).drop(*_FOLDERS)
 
 
 def read_series(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All series of a store or of a plain Parquet table, with their stored types."""
-    return _scan(spark, path, schema).drop(_BUCKET)
+    return spark.read.load(path, "parquet", schema).drop(*_FOLDERS)
 
 
 def select_series(spark: SparkSession, path: str, key: str, value: str | int, schema: str | None = None) -> DataFrame:
     """The one series whose ``key`` is ``value``. Of a store, only that series' bucket is read."""
-    rows = _scan(spark, path, schema).filter(F.col(key) == value)
-    if _BUCKET not in rows.columns:
+    rows = spark.read.load(path, "parquet", schema).filter(F.col(key) == value)
+    if "n_buckets" not in rows.columns:
         return rows
-    return rows.filter(F.col(_BUCKET) == zlib.crc32(str(value).encode()) % BUCKETS).drop(_BUCKET)
-
-
-def _scan(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    return spark.read.load(path, "parquet", schema)
+    return rows.filter(F.col("bucket") == zlib.crc32(str(value).encode()) % F.col("n_buckets")).drop(*_FOLDERS)

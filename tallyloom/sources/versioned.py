@@ -7,7 +7,7 @@ replayed batch is harmless. A table has one writer at a time.
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom import filesystem
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.ranking import top_k
-from tallyloom.sources import filesystem
 
 # A table is compacted when a reader would have to merge more folders than this.
 MAX_FOLDERS = 12
@@ -50,9 +51,18 @@ class VersionedTable(ABC):
         """Whether the table has reached ``version``."""
         return version < self.next_version()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from just ``before`` a version. Filters on the keys reach the files."""
-        return self._merged(self._current(before)).filter(self._is_live()).drop(_DELETED)
+    def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from just ``before`` a version.
+
+        ``within`` is a stored table of columns that never change for a key. Only rows that match it are merged.
+        """
+        wanted = None if within is None else broadcast_if_small(within)
+
+        def scan(folders: list[_Folder]) -> DataFrame:
+            rows = self._scan(folders)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+        return self._merged(self._current(before), scan).filter(self._is_live()).drop(_DELETED)
 
     def superseded(self) -> list[str]:
         """The folders that only hold history, for a retention job to clear. Readers and replays need none of them."""
@@ -60,7 +70,7 @@ class VersionedTable(ABC):
         return [folder.path for folder in self._folders() if folder not in needed]
 
     @abstractmethod
-    def _merged(self, folders: list[_Folder]) -> DataFrame:
+    def _merged(self, folders: list[_Folder], scan: Callable[[list[_Folder]], DataFrame]) -> DataFrame:
         """One row per key from folders that are given oldest first."""
 
     @abstractmethod
@@ -77,9 +87,9 @@ class VersionedTable(ABC):
         # The oldest folder is rewritten only once the rest are as large, which bounds the cost per row.
         oldest, *later = (filesystem.size_in_bytes(self.spark, folder.path) for folder in current)
         if sum(later) >= oldest:
-            self._commit(self._merged(current).filter(self._is_live()), 0, version)
+            self._commit(self._merged(current, self._scan).filter(self._is_live()), 0, version)
         else:
-            self._commit(self._merged(current[1:]), current[1].first, version)
+            self._commit(self._merged(current[1:], self._scan), current[1].first, version)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         path = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
@@ -122,12 +132,12 @@ class KeyedTable(VersionedTable):
     def _is_live(self):
         return ~F.col(_DELETED)
 
-    def _merged(self, folders):
+    def _merged(self, folders, scan):
         # The oldest folder, usually by far the largest, is only probed by the rest and need not be shuffled.
-        oldest = self._scan(folders[:1])
+        oldest = scan(folders[:1])
         if len(folders) <= 1:
             return oldest
-        changes = reduce(DataFrame.union, (self._scan([f]).withColumn("_version", F.lit(f.last)) for f in folders[1:]))
+        changes = reduce(DataFrame.union, (scan([f]).withColumn("_version", F.lit(f.last)) for f in folders[1:]))
         changed_keys = changes.selectExpr(*(f"`{key}` AS `_changed_{key}`" for key in self.keys))
         is_changed = F.expr(" AND ".join(f"`{key}` <=> `_changed_{key}`" for key in self.keys))
         latest = top_k(changes, self.keys, [F.desc("_version")], 1, "_recency") if len(folders) > 2 else changes
@@ -161,8 +171,8 @@ class TallyTable(VersionedTable):
     def _is_live(self):
         return F.col(self._count) != 0
 
-    def _merged(self, folders):
-        return self._totals(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+    def _merged(self, folders, scan):
+        return self._totals(scan(folders)) if len(folders) > 1 else scan(folders)
 
     def _totals(self, amounts: DataFrame) -> DataFrame:
         totals = (F.expr(f"{aggregate}(`{name}`) AS `{name}`") for name, aggregate in self._combine.items())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.filesystem import replacing
+from tallyloom.filesystem import replacing
 
 # Standard CSV that keeps every field as it is; by default Spark trims fields and escapes quotes with a backslash.
 _VERBATIM_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}

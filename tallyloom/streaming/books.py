@@ -16,7 +16,8 @@ class OutlierAlerts(StreamJob):
         """The fences come from the listing ``history`` on the first start, and are kept from then on."""
         super().__init__(spark, folder)
         self.history = history
-        self.fences = KeyedTable(spark, f"{folder}/fences", "feature string, low_fence double, high_fence double", ["feature"])
+        schema = "feature string, low_fence double, high_fence double"
+        self.fences = KeyedTable(spark, f"{folder}/fences", schema, ["feature"])
         self.alerts_path = f"{folder}/alerts"
 
     def writer(self, stream):

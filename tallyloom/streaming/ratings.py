@@ -70,29 +70,26 @@ class SimilarityModel(StreamJob):
             self.products.add(self._differences(cells), 0)
         return once_per_batch(stream, self.products, self._apply)
 
-    def cosines(self, before: int | None = None) -> DataFrame:
-        """The non-zero cosines now, or just ``before`` a version: candidate_id, profile_id and cosine."""
-        products = materialise(self.products.read(before))
-        pairs = products.filter("a != b")
-        for end in "ab":
-            lengths = products.filter("a = b").select(end, F.sqrt("dot").alias(f"length_{end}"))
-            pairs = join_lookup(pairs, lengths, [end], stored=True)
-        cosine = snap_to_zero(ratio_or_zero("dot", F.col("length_a") * F.col("length_b")))
-        return pairs.select("a", "b", cosine).toDF("candidate_id", "profile_id", "cosine").filter("cosine != 0")
-
     def result(self):
-        """The old_cosine of the first matrix beside the new_cosine, wherever either is not 0."""
-        old = self.cosines(before=1).withColumnRenamed("cosine", "old_cosine")
-        new = self.cosines().withColumnRenamed("cosine", "new_cosine")
-        return old.join(new, ["candidate_id", "profile_id"], "full").fillna(0.0, ["old_cosine", "new_cosine"])
+        """Per candidate_id and profile_id: the first matrix's old_cosine and the new_cosine, unless both are 0."""
+        old = self.products.read(before=1).selectExpr("a", "b", "dot AS old", "0D AS new")
+        new = self.products.read().selectExpr("a", "b", "0D", "dot")
+        products = materialise(old.union(new).groupBy("a", "b").sum("old", "new").toDF(*old.columns))
+        pairs, lengths = products.filter("a != b"), products.filter("a = b").selectExpr("a", "sqrt(old)", "sqrt(new)")
+        for end in "ab":
+            pairs = join_lookup(pairs, lengths.toDF(end, f"old_{end}", f"new_{end}"), [end], stored=True)
+        cosines = (snap_to_zero(ratio_or_zero(when, F.expr(f"{when}_a * {when}_b"))) for when in ("old", "new"))
+        named = pairs.select("a", "b", *cosines).toDF("candidate_id", "profile_id", "old_cosine", "new_cosine")
+        return named.filter("old_cosine != 0 OR new_cosine != 0")
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         edits = self.store.merge(changes, version).filter("rating != old_rating")
-        before = self.store.matrix(before=version).join(edits.select(USER).distinct(), USER, "left_semi")
+        before = self.store.matrix(before=version, within=edits.select(USER))
         cells = (
-            before.selectExpr(USER, BUSINESS, "rating AS old")
-            .join(edits.selectExpr(USER, BUSINESS, "rating AS new"), [USER, BUSINESS], "full")
-            .selectExpr(USER, f"{BUSINESS} AS {ITEM}", "coalesce(old, 0) AS old", "coalesce(new, old) AS new")
+            before.selectExpr(USER, f"{BUSINESS} AS {ITEM}", "rating AS old", "NULL AS new")
+            .union(edits.select(USER, BUSINESS, "old_rating", "rating"))
+            .groupBy(USER, ITEM)
+            .agg(F.expr("max(old) AS old"), F.expr("coalesce(max(new), max(old)) AS new"))
         )
         self.products.add(self._differences(materialise(cells)), version)
 
@@ -100,7 +97,8 @@ class SimilarityModel(StreamJob):
         """What the products gain when whole rows of cells go from their ``old`` to their ``new`` values."""
         chosen = is_candidate(self.candidates)
         left, right = ([f"{ITEM} AS {end}", f"old AS old_{end}", f"new AS new_{end}"] for end in "ab")
-        across = spread_join(cells.filter(chosen).selectExpr(USER, *left), cells.filter(~chosen).selectExpr(USER, *right), [USER])
+        of_candidates, of_profile = cells.filter(chosen), cells.filter(~chosen)
+        across = spread_join(of_candidates.selectExpr(USER, *left), of_profile.selectExpr(USER, *right), [USER])
         return (
             across.unionByName(cells.selectExpr(USER, *left, *right))
             .filter("old_a != new_a OR old_b != new_b")
@@ -131,7 +129,7 @@ class NewUserLists(StreamJob):
 
         def refresh(batch: DataFrame, version: int) -> None:
             self.cells.upsert(batch.dropDuplicates([NEW_USER, BUSINESS]), version)
-            rows = self.cells.read().join(batch.select(NEW_USER).distinct(), NEW_USER, "left_semi")
+            rows = self.cells.read(within=batch.select(NEW_USER))
             scores = score(recommendations.new_cells(rows))
             lists = recommendations.named_lists(scores, ItemItem.name, candidates, self.businesses)
             self.lists.upsert(lists.withColumnRenamed(USER, NEW_USER), version)

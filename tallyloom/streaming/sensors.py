@@ -31,7 +31,8 @@ class Ingest(StreamJob):
 
     def result(self):
         measures = ", ".join(f"{name} double" for name in sensors.MEASURES)
-        return self.spark.read.schema(f"{_IDENTITY_SCHEMA}, {measures}, delay_seconds bigint").parquet(self.readings_path)
+        schema = f"{_IDENTITY_SCHEMA}, {measures}, delay_seconds bigint"
+        return self.spark.read.schema(schema).parquet(self.readings_path)
 
 
 class LowBatteryWatch(StreamJob):
@@ -39,7 +40,7 @@ class LowBatteryWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "subject_uuid string, n_low bigint, n_missing bigint, last_low_ts timestamp_ntz, always_missing boolean"
+        schema = f"{SUBJECT} string, n_low bigint, n_missing bigint, last_low_ts timestamp_ntz, always_missing boolean"
         self.status = KeyedTable(spark, f"{folder}/status", schema, [SUBJECT])
 
     def writer(self, stream):
@@ -73,12 +74,14 @@ class LowBatteryEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "subject_uuid string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_readings bigint, location_off boolean"
+        span = "start_ts timestamp_ntz, end_ts timestamp_ntz"
+        schema = f"{SUBJECT} string, {span}, n_readings bigint, location_off boolean"
         self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, [SUBJECT, "start_ts"])
 
     def writer(self, stream):
-        low = sensors.clean(stream).filter(sensors.is_low()).select(*IDENTITY, sensors.is_unlocated().alias("unlocated"))
-        return once_per_batch(low.dropDuplicates(["reading_id"]), self.episodes, self._extend)
+        low = sensors.clean(stream).filter(sensors.is_low())
+        unseen = low.select(*IDENTITY, sensors.is_unlocated().alias("unlocated")).dropDuplicates(["reading_id"])
+        return once_per_batch(unseen, self.episodes, self._extend)
 
     def result(self):
         return self.episodes.read()
@@ -95,8 +98,10 @@ class LowBatteryEpisodes(StreamJob):
             .drop("slot")
         )
         pause = F.expr(f"INTERVAL {EPISODE_PAUSE_SECONDS} SECONDS")
-        reach = slots.groupBy(SUBJECT).agg((F.min("start_ts") - pause).alias("since"), (F.max("end_ts") + pause).alias("until"))
-        nearby = join_lookup(self.episodes.read(), reach, [SUBJECT]).filter("end_ts >= since AND start_ts <= until")
+        limits = (F.min("start_ts") - pause).alias("since"), (F.max("end_ts") + pause).alias("until")
+        reach = materialise(slots.groupBy(SUBJECT).agg(*limits))
+        stored = join_lookup(self.episodes.read(within=reach.select(SUBJECT)), reach, [SUBJECT], stored=True)
+        nearby = stored.filter("end_ts >= since AND start_ts <= until")
         pieces = slots.unionByName(nearby.withColumn("stored_as", F.col("start_ts")), allowMissingColumns=True)
 
         in_order = Window.partitionBy(SUBJECT).orderBy("start_ts")
@@ -127,7 +132,8 @@ class LatitudeForwardFill(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.filled = KeyedTable(spark, f"{folder}/filled", f"{_IDENTITY_SCHEMA}, latitude double, source_reading_id bigint", ["reading_id"])
+        schema = f"{_IDENTITY_SCHEMA}, latitude double, source_reading_id bigint"
+        self.filled = KeyedTable(spark, f"{folder}/filled", schema, ["reading_id"])
 
     def writer(self, stream):
         readings = sensors.clean(stream).select(*IDENTITY, F.col("raw_latitude").alias("latitude"))
@@ -137,9 +143,10 @@ class LatitudeForwardFill(StreamJob):
         return self.filled.read()
 
     def _fill(self, batch: DataFrame, version: int) -> None:
-        since = batch.groupBy(SUBJECT).agg(F.min("ts").alias("since"))
+        since = materialise(batch.groupBy(SUBJECT).agg(F.min("ts").alias("since")))
         measured = F.when(F.col("source_reading_id") == F.col("reading_id"), F.col("latitude"))
-        stored = join_lookup(self.filled.read().withColumn("latitude", measured), since, [SUBJECT])
+        stored = self.filled.read(within=since.select(SUBJECT)).withColumn("latitude", measured)
+        stored = join_lookup(stored, since, [SUBJECT], stored=True)
         anchors = (
             stored.filter("ts < since AND latitude IS NOT NULL")
             .groupBy(SUBJECT)
@@ -147,7 +154,7 @@ class LatitudeForwardFill(StreamJob):
             .select(SUBJECT, "last.*")
         )
         context = stored.filter("ts >= since").select(*batch.columns).unionByName(anchors)
-        rows = materialise(batch.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False))))
+        rows = materialise(batch.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false")))
         changed = (
             series.with_neighbours(rows, ["latitude"], [SUBJECT], ORDER, carry=["reading_id", "is_new"])
             .filter("is_new OR (latitude IS NULL AND latitude_before.is_new)")

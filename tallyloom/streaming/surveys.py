@@ -9,7 +9,7 @@ from tallyloom.workspace import materialise
 
 
 class PrevalenceReport(StreamJob):
-    """Diabetes prevalence against a fixed phone survey. Two stored counts per demographic cell stand for all records."""
+    """Diabetes prevalence against a fixed phone survey. Two counts per demographic cell stand for all records."""
 
     def __init__(self, spark: SparkSession, folder: str, phones: DataFrame, count_type: str = "bigint"):
         super().__init__(spark, folder)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.filesystem import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -34,6 +36,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialise_bulk(df: DataFrame) -> DataFrame:
+    """Like ``materialise`` for results as large as the input: Parquet is several times smaller and read by column.
+
+    The files are this run's own, and go when the application ends.
+    """
+    path = fresh_path(df.sparkSession, "bulk")
+    df.write.parquet(path)
+    filesystem, location = locate(df.sparkSession, path)
+    filesystem.deleteOnExit(location)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

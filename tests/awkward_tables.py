@@ -13,7 +13,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     businesses = _businesses()
     return {
         "corpus_lines": _corpus_lines(rng),
-        "documents": [(1, "A b\nb a\r\nc", "en"), (2, None, "en"), (3, "a b a", None), (4, "a b a", None), (5, "", "fr")],
+        "documents": [
+            (1, "A b\nb a\r\nc", "en"), (2, None, "en"), (3, "a b a", None), (4, "a b a", None), (5, "", "fr")
+        ],
         "interview_survey": _interviews(rng),
         "phone_survey": _phones(rng),
         "survey_lines": _survey_lines(),
@@ -33,7 +35,9 @@ def _corpus_lines(rng):
     lines += [" ".join(["a"] * n) for n in (1, 99, 100, 101, 201)]
     lines += ["k l m n o p q r s t u v w", "loop back again loop"]
     lines += [" ".join(rng.choices(["the", "The", "cat", "sat", "on", "mat."], k=rng.randrange(9))) for _ in range(40)]
-    return [(at - 9, "hot.txt" if at % 3 else "other.txt", line) for at, line in enumerate(lines)] + [(99, "bare", "12 !")]
+    return [(at - 9, "hot.txt" if at % 3 else "other.txt", line) for at, line in enumerate(lines)] + [
+        (99, "bare", "12 !")
+    ]
 
 
 def _interviews(rng):
@@ -57,11 +61,17 @@ def _phones(rng):
 def _survey_lines():
     record = '"SEX":1,"_LLCPWT":2.5e1,"_AGEG5YR":1.0,"_IMPRACE":1'
     files = {
-        ("a", "CSV"): ["SEX,MRACBPI2,HISPAN_I,AGE_P,DIBEV1", "1,1,12,20,1", "", "  ", "\t", "1,1", "1,1,12,20,2,x", ",,,,"],
+        ("a", "CSV"): [
+            "SEX,MRACBPI2,HISPAN_I,AGE_P,DIBEV1", "1,1,12,20,1", "", "  ", "\t", "1,1", "1,1,12,20,2,x", ",,,,"
+        ],
         ("b", "csv"): ['note,"Age_P",sex,SEX, dibev1', '"a, ""b""", 20 ,"",2,1', '"""",",","1","",', "junk"],
         ("c", "Csv"): ["", "1,1,12,20,1", "one"],
-        ("d", "json"): [f"{{{record}}}", f"  {{{record}}},  ", f"{{{record}", f"{{{record}}} x", f"{{{record}}},,", "{}"],
-        ("e", "JSON"): ['{"sex":1,"_LLCPWT":"2","_AGEG5YR":[1],"_IMPRACE":-0.5}', '{"x":{"SEX":2},"SEX":null}', "7", " "],
+        ("d", "json"): [
+            f"{{{record}}}", f"  {{{record}}},  ", f"{{{record}", f"{{{record}}} x", f"{{{record}}},,", "{}"
+        ],
+        ("e", "JSON"): [
+            '{"sex":1,"_LLCPWT":"2","_AGEG5YR":[1],"_IMPRACE":-0.5}', '{"x":{"SEX":2},"SEX":null}', "7", " "
+        ],
         ("f", "json"): [f"[{{{record}}}]", "{'SEX':1}", "{}{}", "{},{}", '{"SEX":{"a":1},"_LLCPWT":true,"_IMPRACE":2}'],
         ("g", " csv"): ["SEX", "1"],
         ("h", None): ["SEX", "1"],
@@ -105,7 +115,9 @@ def _books(rng):
 
     def book(at):
         scale = rng.choice([1, 1, 1, 1, 4])
-        numbers = round(rng.gauss(4, 0.3), 1), int(rng.expovariate(0.02)), int(rng.gauss(300, 60) * scale), rng.gauss(40, 8) * scale
+        numbers = round(rng.gauss(4, 0.3), 1), int(rng.expovariate(0.02)), int(
+            rng.gauss(300, 60) * scale
+        ), rng.gauss(40, 8) * scale
         numbers = (4.0, 10, 300, 40.0) if at % 3 == 0 else numbers
         rating, reviews, pages, price = (rng.choice(odd) if rng.random() < 0.03 else f"{n:,}" for n in numbers)
         kind = rng.choice(["Paperback", "Paperback", "Paperback", "paperback", "Hard ", None])
@@ -130,14 +142,18 @@ def _rating_changes(rng):
     def change(at):
         when = datetime(2024, 5, 1) + timedelta(hours=rng.randrange(6))
         user, business = (1, 3) if at % 3 == 0 else (rng.randrange(-7, 80, 5), rng.choice([None, 0, 1, 2, 3, 29, 500]))
-        return at, user, business, rng.choice([1.0, 1.0, 0.1, -1.0, 0.0, None, nan]), when, when + timedelta(days=rng.random())
+        return at, user, business, rng.choice([1.0, 1.0, 0.1, -1.0, 0.0, None, nan]), when, when + timedelta(
+            days=rng.random()
+        )
 
     rows = [change(at) for at in range(150)] + [(150, 2**40, 29, None, datetime(2024, 6, 1), datetime(2024, 6, 1))]
     return rows + rows[::7]
 
 
 def _matrix_lines(width):
-    starts = [["1"], ["0"], ["", " 2 ", "-1.5", "+.5", "1.", "0.0", "-0", "00", "10", " "], ["?"], ["1e0"], ["0", "1 1"]]
+    starts = [
+        ["1"], ["0"], ["", " 2 ", "-1.5", "+.5", "1.", "0.0", "-0", "00", "10", " "], ["?"], ["1e0"], ["0", "1 1"]
+    ]
     lines = [",".join(cells + ["0"] * (width - len(cells))) for cells in starts]
     lines += ["", " ", "1,1", lines[0] + ",1", lines[0], lines[0][::-1], "," * (width - 1)]
     return [(name, 2 * at, line) for name in ("b", "é", "B", "a10", "a9") for at, line in enumerate(lines, 1)]

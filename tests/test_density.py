@@ -81,7 +81,9 @@ def test_labels_when_nothing_fits_one_machine(spark, no_broadcast, small_graphs,
 @pytest.mark.parametrize("coordinates", [blobs(2), blobs(3).round(0) / 4], ids=["scattered", "on a lattice"])
 def test_counts_and_core_distances(spark, small_pieces, coordinates):
     points, apart = points_of(spark, coordinates), distances(coordinates)
-    kinds = ["core" if core else "noise" if label < 0 else "border" for _, label, core in brute_force_labels(coordinates)]
+    kinds = [
+        "core" if core else "noise" if label < 0 else "border" for _, label, core in brute_force_labels(coordinates)
+    ]
     assert_rows(density.neighbour_counts(points), zip(range(len(apart)), (apart <= 0.5).sum(axis=1), kinds))
     assert_rows(density.core_distances(points), enumerate(np.sort(apart)[:, 4]))
 

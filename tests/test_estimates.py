@@ -80,7 +80,9 @@ def test_fills_and_their_ranking(spark, awkward_dir):
         assert_rows([row[2:7] + row[9:]], [(*figures, t, dof, p, rank_no)])
         assert (row.sample_mean, row.sample_std) == pytest.approx((3.85, 1.25), abs=0.25)
 
-    columns = pd.concat([times == -1, *(times.replace(-1, fills[name]) for name in ("median", "mean", "random"))], axis=1)
+    columns = pd.concat(
+        [times == -1, *(times.replace(-1, fills[name]) for name in ("median", "mean", "random"))], axis=1
+    )
     expected = columns.astype(object).where(columns.notna(), None).itertuples()
     assert_rows(screen_time.screen_time_filled(spark, awkward_dir), expected)
 
@@ -88,5 +90,9 @@ def test_fills_and_their_ranking(spark, awkward_dir):
 def test_fills_without_a_valid_value_are_null(spark, tmp_path):
     data_dir = write_tables(tmp_path, participants=[(1, "s", 20, "a", -1.0, 2.0)])
     assert_rows(screen_time.screen_time_filled(spark, data_dir), [(1, True, None, None, None)])
-    ranking = screen_time.screen_time_imputation(spark, data_dir).select("method", "fill_value", "n", "t", "p", "rank_no")
-    assert_rows(ranking, [(method, None, 0, None, None, at) for at, method in enumerate(["mean", "median", "random"], 1)])
+    ranking = screen_time.screen_time_imputation(spark, data_dir).select(
+        "method", "fill_value", "n", "t", "p", "rank_no"
+    )
+    assert_rows(
+        ranking, [(method, None, 0, None, None, at) for at, method in enumerate(["mean", "median", "random"], 1)]
+    )

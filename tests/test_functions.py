@@ -41,7 +41,9 @@ def test_scores_are_printed_to_three_decimals(evaluate):
 
 def test_to_number_takes_commas_and_exponents_only(evaluate):
     assert evaluate(numbers.to_number("x"), ["1,234", " -2.5e1 ", ".5", "3."]) == [1234, -25, 0.5, 3]
-    assert set(evaluate(numbers.to_number("x"), ["1d", "abc", "NaN", "1e999", "$5", "", ".", "1\n", "\t1", None])) == {None}
+    assert set(
+        evaluate(numbers.to_number("x"), ["1d", "abc", "NaN", "1e999", "$5", "", ".", "1\n", "\t1", None])
+    ) == {None}
 
 
 def test_whole_number_cuts_towards_zero(evaluate):
@@ -60,7 +62,9 @@ def test_the_first_matching_band_wins(evaluate):
 
 def test_hours_ignore_clock_changes_and_go_down_before_1970(evaluate):
     times = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 500000)]
-    assert evaluate(clock.hour_start("x"), times, "timestamp_ntz") == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
+    assert evaluate(clock.hour_start("x"), times, "timestamp_ntz") == [
+        datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)
+    ]
 
 
 def test_chi_square_tails_match_closed_forms(evaluate):
@@ -86,7 +90,9 @@ def test_csv_fields_of_any_length(evaluate):
 
 def test_only_one_whole_object_is_json(evaluate):
     # The broken lines are made up for the test.
-    lines = ['{"a":1,"a":2}', ' {"a":"}"} , ', '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":1}]}', '{"a":1},"x"', '"{"', ","]
+    lines = [
+        '{"a":1,"a":2}', ' {"a":"}"} , ', '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":1}]}', '{"a":1},"x"', '"{"', ","
+    ]
     lines += ['{"a":"', '{"a":[{}', "{} {}", "null", '{"a":{"b":[1,{"c":null}]}}', '{"a":1}],"items":[{}']
 
     def is_object(line):

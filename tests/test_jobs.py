@@ -138,9 +138,12 @@ def test_a_listing_without_ids_names_books_by_position(spark, awkward_dir, tmp_p
     listing.rename(columns={"book_type": "Type", "price": "Price"}).to_csv(path, index=False, quoting=csv.QUOTE_ALL)
 
     def by_position(sql, column="book_id"):
-        return f"SELECT * REPLACE ((SELECT count(*) FROM books b WHERE b.book_id < t.{column}) AS {column}) FROM ({sql}) t"
+        position = f"SELECT count(*) FROM books b WHERE b.book_id < t.{column}"
+        return f"SELECT * REPLACE (({position}) AS {column}) FROM ({sql}) t"
 
-    assert_matches_sql(books.book_fence_outliers(spark, path, str(out)), by_position(books_sql.BOOK_IQR_OUTLIERS), awkward_dir)
+    assert_matches_sql(
+        books.book_fence_outliers(spark, path, str(out)), by_position(books_sql.BOOK_IQR_OUTLIERS), awkward_dir
+    )
     assert_matches_sql(spark.read.parquet(str(out / "box_plots")), books_sql.BOOK_BOX_STATS, awkward_dir)
     noise = books.book_density_outliers(spark, path, str(out))
     assert_matches_sql(noise, by_position(books_sql.BOOK_SUBSET_OUTLIERS), awkward_dir)
@@ -149,8 +152,12 @@ def test_a_listing_without_ids_names_books_by_position(spark, awkward_dir, tmp_p
 
 
 def test_bad_matrix_lines_are_quarantined(spark, awkward_dir, out):
-    ratings.matrix_ingest(spark, table_path(awkward_dir, "matrix_lines"), table_path(awkward_dir, "businesses"), str(out))
-    reasons = {8: "not_numeric", 10: "not_numeric", 12: "not_numeric", 16: "wrong_width", 18: "wrong_width", 20: "wrong_width"}
+    ratings.matrix_ingest(
+        spark, table_path(awkward_dir, "matrix_lines"), table_path(awkward_dir, "businesses"), str(out)
+    )
+    reasons = {
+        8: "not_numeric", 10: "not_numeric", 12: "not_numeric", 16: "wrong_width", 18: "wrong_width", 20: "wrong_width"
+    }
     quarantine = spark.read.parquet(str(out / "quarantine"))
     assert_rows(quarantine.filter("file_name = 'b'").select("line_no", "reason"), reasons.items())
 
@@ -159,7 +166,9 @@ def test_edits_may_be_merged_newest_first_and_twice(spark, awkward_dir, out):
     store, changes = RatingStore(spark, str(out)), load(spark, awkward_dir, "rating_changes")
     store.load(load(spark, awkward_dir, "ratings"))
     store.merge(changes.filter("hour(changed_at) >= 3"))
-    merged = ratings.ratings_merge(spark, *(table_path(awkward_dir, n) for n in ("ratings", "rating_changes")), str(out))
+    merged = ratings.ratings_merge(
+        spark, *(table_path(awkward_dir, n) for n in ("ratings", "rating_changes")), str(out)
+    )
     assert_matches_sql(merged, ratings_sql.RATINGS_MERGE, awkward_dir)
     assert store.merge(changes).count() == 0
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators.recommend import cells, factors, packed, scoring, selection
+from tallyloom.operators.recommend import cells, factors, neighbours, packed, scoring, selection
 from tallyloom.operators.recommend.recommenders import ItemItem, ItemItemWithoutSelf, Latent, UserUser
 from tallyloom.plans import recommendations
 from tallyloom.queries import ratings as queries
@@ -91,10 +91,16 @@ def test_new_users_scores_and_decisions(spark, data):
     scores = dense.new_user_scores(dense.train, dense.test)
 
     def rows(method):
-        return [(user, item, s, row) for user, row in zip(dense.new_users, scores[method]) for item, s in zip(dense.candidates, row)]
+        return [
+            (user, item, s, row)
+            for user, row in zip(dense.new_users, scores[method])
+            for item, s in zip(dense.candidates, row)
+        ]
 
     assert_rows(queries.score_latent(spark, data_dir), [row[:3] for row in rows("latent")])
-    assert_rows(queries.score_ensemble(spark, data_dir), [(*row[:3], np.quantile(row[3], 0.95)) for row in rows("ensemble")])
+    assert_rows(
+        queries.score_ensemble(spark, data_dir), [(*row[:3], np.quantile(row[3], 0.95)) for row in rows("ensemble")]
+    )
     decided = zip(dense.new_users, flags(scores["ensemble"]).astype(int))
     assert_rows(queries.ensemble_submission(spark, data_dir), [(u, ",".join(map(str, f)), f.sum()) for u, f in decided])
 
@@ -166,7 +172,13 @@ def test_new_users_are_scored_even_without_training_users(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.score_user_user, queries.score_item_item, queries.recommend_user_user, queries.recommend_item_item, queries.item_similarity],
+    [
+        queries.score_user_user,
+        queries.score_item_item,
+        queries.recommend_user_user,
+        queries.recommend_item_item,
+        queries.item_similarity,
+    ],
 )
 def test_joins_give_the_same_results_for_a_wide_catalogue(spark, awkward_dir, wide_catalogue, query):
     assert_matches_sql(query(spark, awkward_dir), getattr(ratings_sql, query.__name__.upper()), awkward_dir)
@@ -199,8 +211,13 @@ def test_folds_scored_one_by_one_equal_folds_scored_together(spark, awkward_dir,
     assert_rows(held_out(), together)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "larger_sample_dir"])
-def test_similar_users_are_nearly_the_nearest(spark, request, folder):
+@pytest.mark.parametrize(
+    "folder, limits",
+    [("awkward_dir", {}), ("larger_sample_dir", {}), ("larger_sample_dir", {"MAX_ROW_ITEMS": 30, "SHARD_USERS": 40})],
+)
+def test_similar_users_are_nearly_the_nearest(spark, request, monkeypatch, folder, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(neighbours, name, limit)
     data_dir = request.getfixturevalue(folder)
     dense = DenseRatings(data_dir)
     truth = cosines(dense.test[:, ~dense.chosen], dense.train[:, ~dense.chosen])
@@ -225,7 +242,9 @@ def test_the_implicit_model_finds_hidden_likes(spark, larger_sample_dir, monkeyp
     plain = zip(dense.users, (visible @ projector(visible))[:, dense.chosen])
     plain_hits = liked & {(user, entry[1]) for user, scores in plain for entry in dense.top_five(scores)}
 
-    offered = {(row.user_id, row.business_id) for row in queries.implicit_factor_recommend(spark, larger_sample_dir).collect()}
+    offered = {
+        (row.user_id, row.business_id) for row in queries.implicit_factor_recommend(spark, larger_sample_dir).collect()
+    }
     assert len(offered) == 5 * len(dense.users)
     assert len(liked & offered) >= 0.8 * len(plain_hits)
 
@@ -234,4 +253,7 @@ def test_hidden_ratings_do_not_reach_the_implicit_model(spark, awkward_dir):
     ratings, businesses = load(spark, awkward_dir, "ratings"), load(spark, awkward_dir, "businesses")
     hidden = "user_id % 5 = 0 AND business_id % 3 = 0 AND business_id < 24"
     flipped = ratings.selectExpr("user_id", "business_id", f"if({hidden}, 1 - rating, rating) AS rating")
-    assert_rows(recommendations.implicit_lists(flipped, businesses), recommendations.implicit_lists(ratings, businesses).collect())
+    assert_rows(
+        recommendations.implicit_lists(flipped, businesses),
+        recommendations.implicit_lists(ratings, businesses).collect(),
+    )

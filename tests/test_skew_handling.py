@@ -62,7 +62,9 @@ def test_spread_join_makes_every_match_once(spark, how):
     right = [(rng.choice(["hot", "hot", "a", None, "right only"]), rng.randrange(30)) for _ in range(70)]
     expected = [(key, x, y) for key, x in left for other, y in right if key == other]
     expected += [(key, x, None) for key, x in left if key == "left only" and how == "left"]
-    joined = joins.spread_join(frame(spark, left, "k string, x int"), frame(spark, right, "k string, y int"), ["k"], how)
+    joined = joins.spread_join(
+        frame(spark, left, "k string, x int"), frame(spark, right, "k string, y int"), ["k"], how
+    )
     assert_rows(joined, expected)
 
 
@@ -94,7 +96,9 @@ def test_quantiles_by_blocks_equal_numpy(spark, small_pieces, rows):
 def _path_and_star(spark):
     order = random.Random(3).sample(range(100, 160), 60)
     edges = [(0, a, b) for a, b in zip(order, order[1:])] + [(0, 7, 7), (0, 9, 8)] + [(1, 130, n) for n in range(5, 30)]
-    expected = [(0, n, 100) for n in order] + [(0, 7, 7), (0, 8, 8), (0, 9, 8)] + [(1, n, 5) for n in [130, *range(5, 30)]]
+    expected = [(0, n, 100) for n in order] + [(0, 7, 7), (0, 8, 8), (0, 9, 8)] + [
+        (1, n, 5) for n in [130, *range(5, 30)]
+    ]
     return frame(spark, edges, "graph int, a bigint, b bigint"), expected
 
 

@@ -1,5 +1,6 @@
 import csv
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -52,7 +53,9 @@ def test_any_name_survives_the_catalogue_file(spark, tmp_path):
     rng = random.Random(5)
     names = ["".join(rng.choices('a ,"\\\n\r\t#\'é', k=rng.randrange(5))) for _ in range(3000)]
     path = str(tmp_path / "names")
-    writers.write_csv(writers.in_file_order(frame(spark, enumerate(names), "id int, name string"), "id"), path, header=False)
+    writers.write_csv(
+        writers.in_file_order(frame(spark, enumerate(names), "id int, name string"), "id"), path, header=False
+    )
     assert_rows(readers.read_catalogue(spark, path, "\n"), [(at, name or None) for at, name in enumerate(names)])
 
 
@@ -83,7 +86,7 @@ def test_one_series_is_read_from_one_bucket(spark, tmp_path):
     series_store.write_series(spark.range(200).selectExpr("concat('é/', id % 50) AS key", "id"), path, "key", ["id"])
     one = series_store.select_series(spark, path, "key", "é/7")
     assert_rows(one, [("é/7", n) for n in range(7, 200, 50)])
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(one) and "EqualTo(key," in plan_of(one)
+    assert re.search(r"PartitionFilters: .*\(bucket", plan_of(one)) and "EqualTo(key," in plan_of(one)
     assert series_store.read_series(spark, path).count() == 200
 
 
@@ -108,7 +111,9 @@ def test_compaction_keeps_updates_deletions_and_totals(spark, tmp_path, monkeypa
     tally = TallyTable(spark, str(tmp_path / "tally"), schema, ["id"], "n")
     latest, totals = {}, {}
     for version in range(6):
-        batch = {key: rng.choice([-1, 1]) for key in (rng.sample([None, *range(5)], 4) if version else range(first_size))}
+        batch = {
+            key: rng.choice([-1, 1]) for key in (rng.sample([None, *range(5)], 4) if version else range(first_size))
+        }
         keyed.upsert(frame(spark, batch.items(), schema), version, delete_where=F.col("n") < 0)
         tally.add(frame(spark, batch.items(), schema), version)
         latest |= batch

@@ -43,6 +43,13 @@ def test_equal_values_all_reach_their_own_mean(spark):
     assert profile.above_sigma(column(spark, [0.1]), "x").count() == 0
 
 
+def test_a_constant_column_stays_constant_across_tasks(spark):
+    df = spark.range(0, 700, numPartitions=7).selectExpr("id", "id % 37 AS k", "0.1D * (id % 37 + 1) AS x")
+    assert_rows(profile.moments(df, "x", ["k"]).select("std", "skewness").filter("std != 0 OR skewness != 0"), [])
+    assert_rows(features.standardise(df, ["x"], ["k"]).select("x").distinct(), [(0.0,)])
+    assert profile.above_sigma(df, "x", ["k"]).count() == 700
+
+
 def test_categories_are_numbered_by_first_appearance(spark):
     df = frame(spark, enumerate(["b", None, "a", "b"]), "id int, kind string")
     assert_rows(features.encode_category(df, "kind", "id").select("id", "code"), enumerate([0, 1, 2, 0]))
@@ -69,7 +76,9 @@ def test_only_the_sentinel_is_imputed(spark):
 
 
 def test_a_linear_fit_must_be_unique(spark):
-    df = spark.range(12).selectExpr("id * 0.1D AS a", "id % 5 AS b", "id * 0.3D + 1 AS twin", "2 + id * 0.3D - id % 5 AS y")
+    df = spark.range(12).selectExpr(
+        "id * 0.1D AS a", "id % 5 AS b", "id * 0.3D + 1 AS twin", "2 + id * 0.3D - id % 5 AS y"
+    )
     assert_rows(df.select(impute.linear_prediction(df, "y", ["a", "b"])), df.select("y").collect())
     assert_rows(df.select(impute.linear_prediction(df, "y", ["a", "twin"])), [(None,)] * 12)
 
@@ -80,11 +89,15 @@ def test_t_test_pools_the_variance(spark):
 
 
 def test_chi_square_corrects_for_continuity_at_one_degree_of_freedom(spark):
-    tables = {"2x2": [[10, 20], [30, 40]], "close": [[10, 10], [10, 11]], "2x3": [[4, 0, 4], [0, 4, 4]], "row": [[3, 4]]}
+    tables = {
+        "2x2": [[10, 20], [30, 40]], "close": [[10, 10], [10, 11]], "2x3": [[4, 0, 4], [0, 4, 4]], "row": [[3, 4]]
+    }
     cells = [(k, a, b, n) for k, rows in tables.items() for a, row in enumerate(rows) for b, n in enumerate(row) if n]
     tests = significance.chi_square(frame(spark, cells, "k string, a int, b int, w int"), "a", "b", ["k"], weight="w")
     corrected = ("2x2", 100, 25 / 56, 1, math.erfc(math.sqrt(25 / 112)))
-    assert_rows(tests, [corrected, ("close", 41, 0.0, 1, 1.0), ("2x3", 16, 8.0, 2, math.exp(-4)), ("row", 7, 0.0, 0, 1.0)])
+    assert_rows(
+        tests, [corrected, ("close", 41, 0.0, 1, 1.0), ("2x3", 16, 8.0, 2, math.exp(-4)), ("row", 7, 0.0, 0, 1.0)]
+    )
 
 
 def test_a_contingency_table_lists_its_empty_cells(spark):
@@ -94,7 +107,9 @@ def test_a_contingency_table_lists_its_empty_cells(spark):
 
 
 def test_fills_at_the_ends_of_a_series(spark):
-    rows = [(datetime(2024, 1, 1, 0, minute), x) for minute, x in zip([0, 1, 2, 10, 11, 12], [None, 1, None, None, 4, None])]
+    rows = [
+        (datetime(2024, 1, 1, 0, minute), x) for minute, x in zip([0, 1, 2, 10, 11, 12], [None, 1, None, None, 4, None])
+    ]
     df = frame(spark, rows, "ts timestamp_ntz, x double")
 
     def trace(fill, **options):
@@ -115,4 +130,6 @@ def test_gaps_that_span_many_blocks_are_filled_as_pandas_does(spark, small_piece
         x = pd.Series([value for k, _, value in rows if k == key], dtype=float)
         traces = pd.concat([x, x.ffill(), x.bfill(), x.interpolate()], axis=1).astype(object)
         expected += [(key, *row) for row in traces.where(traces.notna(), None).itertuples()]
-    assert_rows(series.compare_fills(frame(spark, rows + rows[::5], "k string, at int, x double"), "x", ["k"], ["at"]), expected)
+    assert_rows(
+        series.compare_fills(frame(spark, rows + rows[::5], "k string, at int, x double"), "x", ["k"], ["at"]), expected
+    )

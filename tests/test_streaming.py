@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom import filesystem
 from tallyloom.queries import books_sql, ratings_sql, sensors_sql, surveys_sql, text_sql
-from tallyloom.sources import filesystem
 from tallyloom.sources.tables import load, stream_as, table_path
 from tallyloom.streaming.catalogue import STREAMS
 from tests.support import assert_matches_sql
@@ -65,7 +65,9 @@ def test_a_stream_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch, sma
 
     assert_matches_sql(job.result(), FINAL_RESULTS[name], awkward_dir)
     if hasattr(job, "store"):
-        assert_matches_sql(job.store.rejected.read(), "SELECT DISTINCT * FROM rating_changes WHERE business_id IS NULL", awkward_dir)
+        assert_matches_sql(
+            job.store.rejected.read(), "SELECT DISTINCT * FROM rating_changes WHERE business_id IS NULL", awkward_dir
+        )
 
 
 @pytest.mark.parametrize("name", STREAMS)
