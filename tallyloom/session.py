@@ -14,20 +14,8 @@ APPLICATION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Streaming state on disk rather than on the heap. Applied unless the deployment has made its own choice.
-STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(app_name: str = "tallyloom") -> SparkSession:
-    """The running session or a new one, with the settings above."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        spark = SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS).getOrCreate()
-        for key, value in STREAMING_DEFAULTS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    """The running session, or a new one with the settings above."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS).getOrCreate()

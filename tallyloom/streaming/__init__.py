@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored results current.
 
 Results do not depend on batch sizes or arrival order, and no row is dropped for being late. That rules out
-watermarks, so state grows with the keys seen: use the RocksDB state store, as ``tallyloom.session`` does.
+watermarks, so the ids seen so far are state for good; it is kept on disk, in RocksDB.
 """

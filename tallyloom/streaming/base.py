@@ -1,13 +1,23 @@
 """What all streaming jobs share: a folder for their tables and progress, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.sources.versioned import KeyedTable, VersionedTable
 
+# State on disk rather than on the heap, unless the session has made its own choice.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that can be stopped at any time. Started again on the same ``folder``, it goes on where it was."""
@@ -27,7 +37,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a batch ``every`` interval, such as '1 minute'; without one, stop after what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        # A query copies the session's settings when it starts.
+        with _default_settings(self.spark, _STATE_STORE_DEFAULTS):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""
@@ -58,3 +71,15 @@ def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table, whose own log shows each batch to Spark's readers exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
