@@ -23,7 +23,7 @@ def tokenise(line: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit("[a-z]+"), 0)
 
 
-def chunk(tokens: ColumnOrName, size: int = CHUNK_SIZE) -> Column:
+def chunk(tokens: ColumnOrName, size: Column | int = CHUNK_SIZE) -> Column:
     """Consecutive slices of ``size`` tokens; only the last may be shorter, and no tokens give no slice.
 
     Pass a column that already holds the tokens: an expression would be evaluated again for every slice.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.components import NotSettledError, connected_components
-from tallyloom.operators.density.grid import Grid, boxes_may_touch, boxes_of, cell_side
+from tallyloom.operators.density.grid import Grid, boxes_of, cell_side
 from tallyloom.operators.density.points import MIN_POINTS, Points
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import with_position
@@ -44,10 +44,9 @@ def _core_components(grid: Grid, contacts: DataFrame, max_passes: int) -> DataFr
     Two dense cells are surely linked if their witnesses are neighbours. That connects the bulk of each cluster,
     and leaves only the few nearby cells of different components to be looked at point by point.
     """
-    dense = grid.cells.filter("dense")
     cell_pairs = materialise(
-        grid.cells_near(dense, dense)
-        .filter("cell <= to_cell")
+        grid.cells_around(grid.cells.filter("dense"))
+        .filter(f"to_dense AND cell <= to_cell AND {_boxes_may_touch(grid.points)}")
         .selectExpr("space", "cell AS a", "to_cell AS b", f"{_witnesses_touch(grid.points)} AS linked")
     )
     loose_links = contacts.filter("is_core AND unit_is_core").select("space", "id", "unit")
@@ -91,7 +90,7 @@ def _links_on_a_closer_look(grid: Grid, cell_pairs: DataFrame, max_passes: int)
         close = materialise(
             open_boxes.join(boxes.withColumnRenamed("cell", "a"), ["space", "a", "parent"])
             .join(to_boxes, ["space", "b", "to_parent"])
-            .filter(boxes_may_touch(points))
+            .filter(_boxes_may_touch(points))
             .selectExpr(*pair, "box AS parent", "to_box AS to_parent", f"{_witnesses_touch(points)} AS linked")
         )
         proven = close.filter("linked").select(*pair).distinct()
@@ -102,5 +101,9 @@ def _links_on_a_closer_look(grid: Grid, cell_pairs: DataFrame, max_passes: int)
     raise NotSettledError(f"The links between cells have not settled after {max_passes} passes.")
 
 
+def _boxes_may_touch(points: Points) -> str:
+    return points.within_radius("greatest(to_lo# - hi#, lo# - to_hi#, 0D)")
+
+
 def _witnesses_touch(points: Points) -> str:
     return points.within_radius("w# - to_w#")

@@ -5,14 +5,17 @@ One aggregation thus settles nearly all points. The others are *loose*: there ar
 they search their surroundings. The points themselves are never shuffled while the loose ones fit a broadcast.
 """
 
+import json
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.density.points import MIN_POINTS, Points, Space
-from tallyloom.operators.joins import join_lookup, spread_join
+from tallyloom.operators.joins import broadcast_if_small, join_lookup
 from tallyloom.workspace import materialise, parallelism
 
 # Keeps floating-point error from pushing a point across a border that the geometry relies on.
@@ -43,43 +46,43 @@ class Grid:
     @classmethod
     def of(cls, points: Points, min_points: int) -> "Grid":
         rows = points.rows.selectExpr("*", *points.axes(f"floor(x# / {points.constant(cell_side)}) AS c#"))
-        cells = boxes_of(points, rows, ["space", *points.axes("c#")], "min(id) AS cell", "count(*) AS n")
-        dense = f"n >= {min_points} AND {points.within_radius('hi# - lo#')} AS dense"
-        return cls(points, min_points, rows, materialise(cells.selectExpr("*", dense)))
+        dense = f"count(*) >= {min_points} AND {points.within_radius('max(x#) - min(x#)')} AS dense"
+        cells = boxes_of(points, rows, ["space", *points.axes("c#")], "min(id) AS cell", "count(*) AS n", dense)
+        return cls(points, min_points, rows, materialise(cells))
 
     @property
     def cell_key(self) -> list[str]:
         return ["space", *self.points.axes("c#")]
 
     @property
-    def region_width(self) -> int:
-        """The side, in cells, of the regions on which nearby cells are joined."""
-        return math.isqrt(self.points.dimensions) + 2
+    def region(self) -> str:
+        """A template for a cell's region, which is just wide enough for neighbours to lie in adjacent regions."""
+        return f"floor(c# / {math.isqrt(self.points.dimensions) + 1})"
 
     def loose_points(self) -> DataFrame:
-        """The points outside dense cells, as boxes without extent: space, id, c#, lo# and hi#."""
+        """The ``rows`` outside dense cells, stored."""
         sparse = self.cells.filter("NOT dense").select(*self.cell_key)
-        loose = join_lookup(self.rows, sparse, self.cell_key, stored=True)
-        return loose.selectExpr("space", "id", *self.points.axes("c#", "x# AS lo#", "x# AS hi#"))
-
-    def cells_near(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
-        """Pair boxes (lo#, hi#) with the cells whose box comes within the radius; cell columns get the prefix to_."""
-        points, width = self.points, self.region_width
-        side, reach = points.constant(cell_side), points.constant(lambda space: space.radius * (1 + _MARGIN))
-        first, last = (f"floor(floor(({edge}) / {side}) / {width})" for edge in (f"lo# - {reach}", f"hi# + {reach}"))
-        for regions in points.axes(f"explode(sequence({first}, {last})) AS region#"):
-            boxes = boxes.selectExpr("*", regions)
-        return self._join_regions(boxes, cells).filter(boxes_may_touch(points))
+        return materialise(join_lookup(self.rows, sparse, self.cell_key, stored=True))
+
+    def cells_around(self, seekers: DataFrame) -> DataFrame:
+        """Pair points or cells with every cell that might be within the radius, whose columns get the prefix to_."""
+        return self._join_regions(_in_adjacent_regions(self.points, seekers, self.region))
 
     def contacts(self, loose: DataFrame) -> DataFrame:
-        """For each of the ``loose`` points (id): every ``unit`` with a point in its radius, and its n_neighbours."""
+        """For each of the ``loose`` points (id): every ``unit`` with a point in its radius, and its n_neighbours.
+
+        A unit that lies wholly within the radius is settled by its box. Other cells are counted point by point.
+        """
         points = self.points
-        near = self.cells_near(loose, self.cells).selectExpr(
-            *("space", "id AS seeker", "to_cell", "to_n", "to_dense"),
-            *points.axes("lo# AS seeker_x#", "to_c# AS c#"),
-            f"(to_dense OR to_n = 1) AND {_box_is_covered(points)} AS settled",
+        near = materialise(
+            self.cells_around(loose)
+            .filter(points.within_radius("greatest(to_lo# - x#, x# - to_hi#, 0D)"))
+            .selectExpr(
+                *("space", "id AS seeker", "to_cell", "to_n", "to_dense"),
+                *points.axes("x# AS seeker_x#", "to_c# AS c#"),
+                f"(to_dense OR to_n = 1) AND {_box_is_covered(points)} AS settled",
+            )
         )
-        near = materialise(near)
         settled = near.filter("settled").selectExpr("space", "seeker", "to_cell AS unit", "to_n AS count")
         counted = (
             join_lookup(self.rows, near.filter("NOT settled").drop("to_n", "settled"), self.cell_key, stored=True)
@@ -112,24 +115,25 @@ class Grid:
     def _maybe_not_core(self, loose: DataFrame) -> DataFrame:
         """Leave out the points whose own region already shows enough neighbours."""
         points = self.points
-        at_home = loose.selectExpr("*", *points.axes(f"floor(c# / {self.region_width}) AS region#"))
-        return (
-            self._join_regions(at_home, self.cells)
-            .filter(points.within_radius("lo# - to_w#"))
-            .groupBy("space", "id", *points.axes("lo#", "hi#"))
+        at_home = loose.selectExpr("*", *points.axes(f"{self.region} AS region#"))
+        undecided = (
+            self._join_regions(at_home)
+            .filter(points.within_radius("x# - to_w#"))
+            .groupBy("space", "id")
             .agg(F.expr(f"sum(if({_box_is_covered(points)}, to_n, 1)) AS at_least"))
             .filter(F.col("at_least") < self.min_points)
-            .repartition(parallelism(loose.sparkSession))
         )
+        return join_lookup(loose, undecided.drop("at_least"), ["space", "id"])
 
-    def _join_regions(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
+    def _join_regions(self, seekers: DataFrame) -> DataFrame:
         """A region holds a bounded number of cells and of loose points, so no key of this join is hot."""
-        targets = cells.selectExpr(
-            "space",
-            *self.points.axes(f"floor(c# / {self.region_width}) AS region#"),
-            *(f"{name} AS to_{name}" for name in cells.columns if name != "space"),
-        )
-        return boxes.join(targets, ["space", *self.points.axes("region#")])
+        return seekers.join(self._cells_by_region, ["space", *self.points.axes("region#")])
+
+    @cached_property
+    def _cells_by_region(self) -> DataFrame:
+        renamed = (f"{name} AS to_{name}" for name in self.cells.columns if name != "space")
+        regions = self.points.axes(f"{self.region} AS region#")
+        return broadcast_if_small(self.cells.selectExpr("space", *regions, *renamed))
 
 
 def boxes_of(points: Points, rows: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
@@ -138,13 +142,18 @@ def boxes_of(points: Points, rows: DataFrame, keys: list[str], *aggregates: str)
     return rows.groupBy(*keys).agg(*map(F.expr, [*aggregates, *box]))
 
 
-def boxes_may_touch(points: Points) -> str:
-    """SQL: whether a box and its to_ box come within the radius of each other."""
-    return points.within_radius("greatest(to_lo# - hi#, lo# - to_hi#, 0D)")
+def _in_adjacent_regions(points: Points, rows: DataFrame, region: str) -> DataFrame:
+    """Copy each row to its own ``region`` and all that touch it, as region#."""
+    moves = F.from_json(F.lit(json.dumps(list(product((-1, 0, 1), repeat=points.dimensions)))), "array<array<int>>")
+    return (
+        rows.selectExpr("*", *points.axes(f"{region} AS home#"))
+        .withColumn("move", F.explode(moves))
+        .selectExpr(*rows.columns, *points.axes("home# + move[#] AS region#"))
+    )
 
 
 def _box_is_covered(points: Points) -> str:
-    return points.within_radius("greatest(to_hi# - lo#, hi# - to_lo#)")
+    return points.within_radius("greatest(to_hi# - x#, x# - to_lo#)")
 
 
 def non_core_points(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
@@ -177,11 +186,9 @@ def radius_neighbours(points: Points) -> DataFrame:
     The result grows with the square of the local density, so this is for sparse points. ``neighbour_counts``
     counts the pairs without listing them.
     """
-    side = points.constant(lambda space: space.radius * (1 + _MARGIN))
-    seekers = points.rows
-    for cells in points.axes(f"explode(sequence(floor(x# / {side}) - 1, floor(x# / {side}) + 1)) AS c#"):
-        seekers = seekers.selectExpr("*", cells)
-    others = points.rows.selectExpr("space", "id AS neighbour", *points.axes("x# AS y#", f"floor(x# / {side}) AS c#"))
+    region = f"floor(x# / {points.constant(lambda space: space.radius * (1 + _MARGIN))})"
+    seekers = _in_adjacent_regions(points, points.rows, region)
+    others = points.rows.selectExpr("space", "id AS neighbour", *points.axes("x# AS y#", f"{region} AS region#"))
     distance = f"sqrt({' + '.join(points.axes('pow(x# - y#, 2)'))}) AS distance"
-    pairs = spread_join(seekers, others, ["space", *points.axes("c#")]).filter(points.within_radius("x# - y#"))
-    return pairs.selectExpr("space", "id", "neighbour", distance)
+    pairs = join_lookup(seekers, others, ["space", *points.axes("region#")], stored=True)
+    return pairs.filter(points.within_radius("x# - y#")).selectExpr("space", "id", "neighbour", distance)

@@ -66,24 +66,30 @@ def leaves_in_reach(
     pending = [(root, np.arange(points.shape[1]))]
     while pending:
         node, chosen = pending.pop()
-        below, above = node.low - points[:, chosen], points[:, chosen] - node.high
-        enters = _squared_length(np.maximum(np.maximum(below, above), 0)) <= squared_reach[chosen]
+        centres, reach = points.take(chosen, axis=1), squared_reach[chosen]
+        below, above = node.low - centres, centres - node.high
+        enters = _squared_length(np.maximum(np.maximum(below, above), 0)) <= reach
         if covered is not None:
-            covers = _squared_length(np.minimum(below, above)) <= squared_reach[chosen]
+            covers = _squared_length(np.minimum(below, above)) <= reach
             covered[chosen[covers]] += node.weight
             enters &= ~covers
-        if not enters.any():
+        entering = chosen[enters]
+        if not len(entering):
             continue
         if node.children:
-            pending += [(child, chosen[enters]) for child in node.children]
+            pending += [(child, entering) for child in node.children]
         else:
-            yield node, chosen[enters]
+            yield node, entering
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One row per point and one column per other point."""
-    return _squared_length(points[:, :, None] - others[:, None, :])
+def squared_distances(points: np.ndarray, chosen: np.ndarray, others: np.ndarray, leaf: Node) -> np.ndarray:
+    """One row per member of a leaf of ``others``, and one column per chosen point."""
+    return _squared_length(others.take(leaf.members, axis=1)[:, :, None] - points.take(chosen, axis=1)[:, None, :])
 
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
-    return sum(part * part for part in vectors)
+    """Sums the squares along the first axis, in place."""
+    total, *rest = np.square(vectors, out=vectors)
+    for part in rest:
+        total += part
+    return total

@@ -27,7 +27,7 @@ MIN_TILE_SITES = 256
 USUAL_TILE_SITES = 200_000
 
 _SAMPLES_PER_TILE = 32
-_LEAF_SITES = 32
+_LEAF_SITES = 64
 
 
 @dataclass(frozen=True)
@@ -146,8 +146,8 @@ def _counter(sites: pa.RecordBatch, axes: list[str]) -> Answer:
         centres, reach = _coordinates(searches, axes), searches["squared_reach"].to_numpy()
         found = searches["weight"].to_numpy().copy()
         for leaf, chosen in kdtree.leaves_in_reach(tree, centres, reach, covered=found):
-            inside = kdtree.squared_distances(centres[:, chosen], places[:, leaf.members]) <= reach[chosen, None]
-            found[chosen] += inside @ weights[leaf.members]
+            inside = kdtree.squared_distances(centres, chosen, places, leaf) <= reach[chosen]
+            found[chosen] += np.einsum("m,mc->c", weights[leaf.members], inside)
         yield _extended(searches.select(axes), weight=found)
 
     return answer
@@ -163,7 +163,7 @@ def _finder(sites: pa.RecordBatch, axes: list[str], k: int) -> Answer:
         best = np.full((len(searches), k), np.inf)
 
         def closest(leaf: kdtree.Node, chosen: np.ndarray) -> np.ndarray:
-            distances = kdtree.squared_distances(centres[:, chosen], places[:, leaf.members])
+            distances = kdtree.squared_distances(centres, chosen, places, leaf).T
             merged = np.partition(np.hstack([best[chosen], distances]), k - 1, axis=1)[:, :k]
             reach[chosen] = np.minimum(reach[chosen], merged[:, -1])
             return merged

@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import CHUNK_SIZE, chunk, split_lines, split_words, tokenise, with_followers
+from tallyloom.functions.text import (
+    CHUNK_SIZE,
+    adjacent_pairs,
+    chunk,
+    split_lines,
+    split_words,
+    tokenise,
+    with_followers,
+)
 from tallyloom.operators.joins import join_lookup
 from tallyloom.workspace import materialise
 
@@ -42,11 +50,12 @@ def unigram_counts(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(tokenise(TEXT)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def token_chunks(lines: DataFrame, keep: Sequence[str], chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def token_chunks(lines: DataFrame, keep: Sequence[str] = (), chunk_size: int | None = CHUNK_SIZE) -> DataFrame:
     """One row per chunk of each line: chunk_no from 0, tokens and n_bigrams."""
+    chunks = chunk("_tokens", chunk_size or F.greatest(F.size("_tokens"), F.lit(1)))
     return (
         lines.select(*keep, tokenise(TEXT).alias("_tokens"))
-        .select(*keep, F.posexplode(chunk("_tokens", chunk_size)).alias("chunk_no", "tokens"))
+        .select(*keep, F.posexplode(chunks).alias("chunk_no", "tokens"))
         .withColumn("n_bigrams", F.size("tokens") - 1)
     )
 
@@ -71,7 +80,8 @@ def transition_counts(lines: DataFrame, keys: Sequence[str] = (), chunk_size: in
 
 def bigram_counts(lines: DataFrame, keys: Sequence[str] = (), chunk_size: int | None = CHUNK_SIZE) -> DataFrame:
     """Each bigram (w1, w2) and its number of occurrences, ``n``."""
-    return transition_counts(lines, keys, chunk_size).filter(F.isnotnull("w2"))
+    bigrams = token_chunks(lines, keys, chunk_size).select(*keys, F.inline(adjacent_pairs("tokens")))
+    return bigrams.groupBy(*keys, "w1", "w2").agg(F.count("*").alias("n"))
 
 
 def token_totals(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

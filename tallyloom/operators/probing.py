@@ -1,7 +1,7 @@
 """A cogroup in which only one side has to fit in memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,6 +13,9 @@ from tallyloom.workspace import parallelism
 
 Answer = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
+# Answering several Arrow batches at once spreads the fixed cost of an answer over more probes.
+_BATCHES_PER_ANSWER = 8
+
 
 def probe_groups(
     targets: DataFrame, probes: DataFrame, key: str, prepare: Callable[[pa.RecordBatch], Answer], schema: str
@@ -30,8 +33,8 @@ def probe_groups(
             if slot % 2 == 0:
                 awaited, answer = slot + 1, prepare(pa.concat_batches([run for _, run in runs]))
             elif slot == awaited:
-                for _, run in runs:
-                    yield from answer(run)
+                for some in batched((run for _, run in runs), _BATCHES_PER_ANSWER):
+                    yield from answer(pa.concat_batches(some))
 
     # In slot order, the targets of a key come just before its probes.
     slot = F.col(key).cast("bigint") * 2

@@ -33,68 +33,71 @@ class ImplicitModel:
     passes: int = 8
     seed: int = 0
 
-    def score(self, cells: DataFrame, candidates: Sequence[int]) -> DataFrame:
-        """Fit by alternating least squares, and give every user an array ``implicit`` of candidate scores.
-
-        While the item factors fit, each pass solves the users inside their tasks and only sums the items' normal
-        equations, so no task has to gather the raters of a popular item. Beyond that, Spark ML's ALS takes over.
-        """
-        items = packed.item_index(cells, self.rank * (self.rank + 1))
-        if items is None:
-            return self._score_with_spark_ml(cells, candidates)
-        index = np.union1d(items, np.array(candidates, np.int64))
-        rows = materialise(packed.pack(cells))
-        factors = np.random.default_rng(self.seed).standard_normal((len(index), self.rank))
-        for _ in range(self.passes):
-            factors = self._better_item_factors(rows, index, factors)
-        gram, of_candidates = factors.T @ factors, factors[np.searchsorted(index, candidates)]
-
-        def predict(block: packed.Block) -> list[np.ndarray]:
-            at, liked = _liked(block, index)
-            return [self._solve(gram, liked @ _moments(factors[at])) @ of_candidates.T]
-
-        return packed.map_blocks(rows, len(index), [SCORES], predict)
-
-    def _better_item_factors(self, rows: DataFrame, index: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        gram = factors.T @ factors
-
-        def add_users(total: np.ndarray, block: packed.Block) -> None:
-            at, liked = _liked(block, index)
-            users = _moments(self._solve(gram, liked @ _moments(factors[at])))
-            total[at] += liked.T @ users
-            total[-1] += users.sum(axis=0)
-
-        # One row of moments per item, over the users who like it, and a last row over all users.
-        totals = packed.sum_blocks(rows, len(index), (len(index) + 1, self.rank * (self.rank + 1)), add_users)
-        return self._solve(totals[-1, self.rank :].reshape(self.rank, self.rank), totals[:-1])
-
-    def _solve(self, gram: np.ndarray, liked_moments: np.ndarray) -> np.ndarray:
+    def solve(self, gram: np.ndarray, liked_moments: np.ndarray) -> np.ndarray:
         """The best factors of one side, from the other side's Gram matrix and its moments over the liked cells."""
         sums, products = liked_moments[:, : self.rank], liked_moments[:, self.rank :].reshape(-1, self.rank, self.rank)
         weighted = gram + self.confidence * products + self.penalty * np.eye(self.rank)
         return np.linalg.solve(weighted, (1 + self.confidence) * sums[:, :, None])[:, :, 0]
 
-    def _score_with_spark_ml(self, cells: DataFrame, candidates: Sequence[int]) -> DataFrame:
-        liked = cells.filter(F.col(RATING) > 0).withColumn(RATING, F.lit(1.0))
-        # ALS takes 32-bit ids, so users and items go by their positions.
-        users, items = (
-            materialise(with_position(materialise(liked.select(side).distinct()), [side], f"{side}_no"))
-            for side in (USER, ITEM)
-        )
-        model = (
-            ALS(rank=self.rank, maxIter=self.passes, alpha=self.confidence, regParam=self.penalty, seed=self.seed)
-            .setParams(implicitPrefs=True, userCol=f"{USER}_no", itemCol=f"{ITEM}_no", checkpointInterval=2)
-            .setNumBlocks(parallelism(cells.sparkSession))
-            .fit(join_lookup(join_lookup(liked, users, [USER]), items, [ITEM]))
-        )
-
-        def loadings(factors: DataFrame, numbered: DataFrame, side: str) -> DataFrame:
-            named = factors.join(numbered.withColumnRenamed(f"{side}_no", "id"), "id")
-            return materialise(named.select(side, F.posexplode(F.col("features").cast("array<double>"))))
-
-        of_candidates = loadings(model.itemFactors, items.filter(is_candidate(candidates)), ITEM)
-        scores = matmul(loadings(model.userFactors, users, USER), transposed(of_candidates))
-        return as_arrays(cells, candidates, {SCORES: scores})
+
+def score_implicit(cells: DataFrame, candidates: Sequence[int], model: ImplicitModel = ImplicitModel()) -> DataFrame:
+    """Fit by alternating least squares, and give every user an array ``implicit`` of candidate scores.
+
+    While the item factors fit, each pass solves the users inside their tasks and only sums the items' normal
+    equations, so no task has to gather the raters of a popular item. Beyond that, Spark ML's ALS takes over.
+    """
+    items = packed.item_index(cells, model.rank * (model.rank + 1))
+    if items is None:
+        return _score_with_spark_ml(cells, candidates, model)
+    index = np.union1d(items, np.array(candidates, np.int64))
+    rows = packed.pack_for_passes(cells)
+    factors = np.random.default_rng(model.seed).standard_normal((len(index), model.rank))
+    for _ in range(model.passes):
+        factors = _better_item_factors(rows, index, factors, model)
+    gram, of_candidates = factors.T @ factors, factors[np.searchsorted(index, candidates)]
+
+    def predict(block: packed.Block) -> list[np.ndarray]:
+        at, liked = _liked(block, index)
+        return [model.solve(gram, liked @ _moments(factors[at])) @ of_candidates.T]
+
+    return packed.map_blocks(rows, len(index), [SCORES], predict)
+
+
+def _better_item_factors(rows: DataFrame, index: np.ndarray, factors: np.ndarray, model: ImplicitModel) -> np.ndarray:
+    gram, rank = factors.T @ factors, model.rank
+
+    def add_users(total: np.ndarray, block: packed.Block) -> None:
+        at, liked = _liked(block, index)
+        users = _moments(model.solve(gram, liked @ _moments(factors[at])))
+        total[at] += liked.T @ users
+        total[-1] += users.sum(axis=0)
+
+    # One row of moments per item, over the users who like it, and a last row over all users.
+    totals = packed.sum_blocks(rows, len(index), (len(index) + 1, rank * (rank + 1)), add_users)
+    return model.solve(totals[-1, rank:].reshape(rank, rank), totals[:-1])
+
+
+def _score_with_spark_ml(cells: DataFrame, candidates: Sequence[int], model: ImplicitModel) -> DataFrame:
+    liked = cells.filter(F.col(RATING) > 0).withColumn(RATING, F.lit(1.0))
+    # ALS takes 32-bit ids, so users and items go by their positions.
+    users, items = (
+        materialise(with_position(materialise(liked.select(side).distinct()), [side], f"{side}_no"))
+        for side in (USER, ITEM)
+    )
+    fitted = (
+        ALS(rank=model.rank, maxIter=model.passes, alpha=model.confidence, regParam=model.penalty, seed=model.seed)
+        .setParams(implicitPrefs=True, userCol=f"{USER}_no", itemCol=f"{ITEM}_no", checkpointInterval=2)
+        .setNumBlocks(parallelism(cells.sparkSession))
+        .fit(join_lookup(join_lookup(liked, users, [USER], stored=True), items, [ITEM], stored=True))
+    )
+
+    def loadings(factors: DataFrame, numbered: DataFrame, side: str) -> DataFrame:
+        named = factors.join(numbered.withColumnRenamed(f"{side}_no", "id"), "id")
+        return materialise(named.select(side, F.posexplode(F.col("features").cast("array<double>"))))
+
+    of_candidates = loadings(fitted.itemFactors, items.filter(is_candidate(candidates)), ITEM)
+    scores = matmul(loadings(fitted.userFactors, users, USER), transposed(of_candidates))
+    return as_arrays(cells, candidates, {SCORES: scores})
 
 
 def _liked(block: packed.Block, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -68,7 +68,7 @@ def _unit_rows(cells: DataFrame, max_equal: int | None = None) -> DataFrame:
     """Stored packed rows of length 1. Of equal rows, only the ``max_equal`` highest ids can ever be on a list."""
     rows = cells.repartition(USER).groupBy(USER).agg(F.sort_array(F.collect_list(F.struct(ITEM, RATING))).alias("row"))
     if max_equal:
-        rows = top_k(rows, ["row"], [F.desc(USER)], max_equal)
+        rows = top_k(rows.withColumn("digest", F.xxhash64("row")), ["digest"], [F.desc(USER)], max_equal)
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

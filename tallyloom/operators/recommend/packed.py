@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.recommend.cells import ITEM, RATING, USER
+from tallyloom.workspace import materialise, use_all_cores
 
 # The most numbers in a model that is summed in tasks or sent to them. Larger models are kept as tables.
 MAX_MODEL_CELLS = 1 << 24
@@ -55,9 +56,16 @@ def pack(cells: DataFrame) -> DataFrame:
     return users.agg(F.collect_list(ITEM).alias("items"), F.collect_list(RATING).alias("ratings"))
 
 
-def item_index(cells: DataFrame, numbers_per_item: int) -> np.ndarray | None:
-    """The sorted distinct items, or None if a model with that many numbers for each would be too large."""
-    limit = MAX_MODEL_CELLS // max(numbers_per_item, 1)
+def pack_for_passes(cells: DataFrame) -> DataFrame:
+    """Stored packed rows for an iterative job, spread over all cores even if they are few."""
+    rows = materialise(pack(cells))
+    spread = use_all_cores(rows)
+    return rows if spread is rows else materialise(spread)
+
+
+def item_index(cells: DataFrame, numbers_per_item: int | None = None) -> np.ndarray | None:
+    """The sorted distinct items, or None if a model would be too large. By default it is one of items by items."""
+    limit = MAX_MODEL_CELLS // numbers_per_item if numbers_per_item else math.isqrt(MAX_MODEL_CELLS)
     items = cells.select(ITEM).distinct().take(limit + 1)
     return np.array(sorted(item for (item,) in items), np.int64) if len(items) <= limit else None
 

@@ -25,24 +25,32 @@ from tallyloom.operators.recommend.cells import (
 from tallyloom.workspace import materialise
 
 
-def item_products(cells: DataFrame) -> DataFrame:
-    """The upper triangle of RᵀR: item_a <= item_b, n_shared raters and dot_product, for items that share one."""
+def item_products(cells: DataFrame, candidates: Sequence[int] | None = None) -> DataFrame:
+    """Entries of RᵀR for items with a rater in common: item_a, item_b, n_shared and dot_product.
+
+    These are all with item_a <= item_b, or, given ``candidates``, those of a candidate and a profile item.
+    """
     cells = non_zero(cells)
-    index = packed.item_index(cells, numbers_per_item=2 * int(packed.MAX_MODEL_CELLS**0.5))
+    index = packed.item_index(cells)
     if index is None:
-        product = matmul(transposed(cells), cells, count_terms=True).filter("row <= column")
-        return product.selectExpr("row AS item_a", "column AS item_b", "terms AS n_shared", "value AS dot_product")
+        right, left = (cells, cells) if candidates is None else split_ratings(cells, candidates)
+        product = matmul(transposed(left), right, count_terms=True)
+        wanted = product.filter("row <= column") if candidates is None else product
+        return wanted.selectExpr("row AS item_a", "column AS item_b", "terms AS n_shared", "value AS dot_product")
+
+    chosen = slice(None) if candidates is None else np.isin(index, candidates)
+    firsts = index[chosen]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dots, shared = np.zeros((2, len(index), len(index)))
+        dots, shared = np.zeros((2, len(firsts), len(index)))
         for block in packed.blocks(batches, len(index)):
             ratings = block.dense(index)
             rated = (ratings != 0).astype(np.float32)
-            dots += ratings.T @ ratings
-            shared += rated.T @ rated
-        a, b = np.nonzero(np.triu(shared))
+            dots += ratings[:, chosen].T @ ratings
+            shared += rated[:, chosen].T @ rated
+        a, b = np.nonzero(np.triu(shared) if candidates is None else shared * ~chosen)
         n = shared[a, b].astype(np.int64)
-        yield pa.record_batch({"item_a": index[a], "item_b": index[b], "n": n, "dot": dots[a, b]})
+        yield pa.record_batch({"item_a": firsts[a], "item_b": index[b], "n": n, "dot": dots[a, b]})
 
     parts = packed.pack(cells).mapInArrow(multiply, "item_a bigint, item_b bigint, n bigint, dot double")
     return parts.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_shared"), F.sum("dot").alias("dot_product"))

@@ -15,7 +15,7 @@ from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.recommend import scoring, selection, similarity
 from tallyloom.operators.recommend.cells import ITEM, USER, candidate_ids, hide_candidates, rating_cells
 from tallyloom.operators.recommend.factors import Factors
-from tallyloom.operators.recommend.implicit import SCORES, ImplicitModel
+from tallyloom.operators.recommend.implicit import SCORES, score_implicit
 from tallyloom.operators.recommend.neighbours import similar_users
 from tallyloom.operators.recommend.recommenders import ItemItemWithoutSelf, Latent, Recommender, UserUser
 
@@ -113,7 +113,7 @@ def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: in
     cells, candidates = training_cells(ratings), candidates_of(businesses)
     if hold_out_every:
         cells = hide_candidates(cells, candidates, F.col(USER) % hold_out_every == 0)
-    scores = ImplicitModel().score(cells, candidates)
+    scores = score_implicit(cells, candidates)
     lists = selection.top_candidates(scores, SCORES, candidates, [USER])
     return lists.withColumnRenamed(ITEM, BUSINESS).withColumn("score", millionths("score") / 1e6)
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import is_sentinel, measured
+from tallyloom.functions.numbers import finite, is_sentinel, measured
 from tallyloom.functions.statistics import skew_direction
 from tallyloom.operators import impute, profile, significance
 from tallyloom.operators.quantiles import QUARTILES
@@ -73,7 +73,7 @@ def outliers(participants: DataFrame) -> DataFrame:
 
 def intense_users(participants: DataFrame) -> DataFrame:
     """The participants whose measured time is at least one sample deviation above the mean."""
-    times = participants.select(ID, "subject_uuid", measured(ACTUAL).alias("screen_time"))
+    times = impute.drop_sentinel(participants, ACTUAL).select(ID, "subject_uuid", finite(ACTUAL).alias("screen_time"))
     return profile.above_sigma(times, "screen_time")
 
 

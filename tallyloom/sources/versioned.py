@@ -54,7 +54,7 @@ class VersionedTable(ABC):
     def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from just ``before`` a version.
 
-        ``within`` is a stored table of columns that never change for a key. Only rows that match it are merged.
+        ``within`` is a stored table of non-null columns that never change for a key. Only its rows are read.
         """
         wanted = None if within is None else broadcast_if_small(within)
 
@@ -166,7 +166,8 @@ class TallyTable(VersionedTable):
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add ``amounts``, which may be negative and have any number of rows per key."""
-        self._append(self._totals(amounts), version)
+        changes_something = " OR ".join(f"`{name}` != 0" for name in self._combine)
+        self._append(self._totals(amounts).filter(changes_something), version)
 
     def _is_live(self):
         return F.col(self._count) != 0

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio_or_zero, snap_to_zero
-from tallyloom.operators.joins import join_lookup, spread_join
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.recommend import scoring
-from tallyloom.operators.recommend.cells import ITEM, USER, is_candidate
+from tallyloom.operators.recommend.cells import ITEM, RATING, USER, non_zero
 from tallyloom.operators.recommend.recommenders import ItemItem
+from tallyloom.operators.recommend.similarity import item_products
 from tallyloom.plans import recommendations
 from tallyloom.plans.recommendations import BUSINESS, NEW_USER
 from tallyloom.sources.rating_store import RatingStore
@@ -16,6 +17,8 @@ from tallyloom.sources.versioned import KeyedTable, TallyTable
 from tallyloom.streaming.base import StreamJob, once_per_batch
 from tallyloom.workspace import materialise
 
+_PAIR = ["item_a", "item_b"]
+
 
 class BusinessTotals(StreamJob):
     """Merges edits into the stored matrix, and keeps each business's n_raters, rating_sum and n_changed."""
@@ -60,55 +63,48 @@ class SimilarityModel(StreamJob):
         self.ratings = ratings
         self.candidates = recommendations.candidates_of(businesses)
         self.store = RatingStore(spark, folder)
-        schema = "a bigint, b bigint, n_shared bigint, dot double"
-        self.products = TallyTable(spark, f"{folder}/products", schema, ["a", "b"], "n_shared")
+        schema = "item_a bigint, item_b bigint, n_shared bigint, dot_product double"
+        self.first_products = KeyedTable(spark, f"{folder}/first_products", schema, _PAIR)
+        self.products = TallyTable(spark, f"{folder}/products", schema, _PAIR, "n_shared")
 
     def writer(self, stream):
         self.store.load(self.ratings)
         if not self.products.has(0):
-            cells = self.store.matrix().selectExpr(USER, f"{BUSINESS} AS {ITEM}", "0D AS old", "rating AS new")
-            self.products.add(self._differences(cells), 0)
+            self.first_products.replace(self._products_of(self.ratings), 0)
+            self.products.add(self.first_products.read(), 0)
         return once_per_batch(stream, self.products, self._apply)
 
     def result(self):
         """Per candidate_id and profile_id: the first matrix's old_cosine and the new_cosine, unless both are 0."""
-        old = self.products.read(before=1).selectExpr("a", "b", "dot AS old", "0D AS new")
-        new = self.products.read().selectExpr("a", "b", "0D", "dot")
-        products = materialise(old.union(new).groupBy("a", "b").sum("old", "new").toDF(*old.columns))
-        pairs, lengths = products.filter("a != b"), products.filter("a = b").selectExpr("a", "sqrt(old)", "sqrt(new)")
+        old = self.first_products.read().selectExpr(*_PAIR, "dot_product AS old", "0D AS new")
+        new = self.products.read().selectExpr(*_PAIR, "0D", "dot_product")
+        products = materialise(old.union(new).groupBy(*_PAIR).sum("old", "new").toDF(*old.columns))
+        lengths = products.filter("item_a = item_b").selectExpr("item_a", "sqrt(old)", "sqrt(new)")
+        pairs = products.filter("item_a != item_b")
         for end in "ab":
-            pairs = join_lookup(pairs, lengths.toDF(end, f"old_{end}", f"new_{end}"), [end], stored=True)
+            named = lengths.toDF(f"item_{end}", f"old_{end}", f"new_{end}")
+            pairs = join_lookup(pairs, named, [f"item_{end}"], stored=True)
         cosines = (snap_to_zero(ratio_or_zero(when, F.expr(f"{when}_a * {when}_b"))) for when in ("old", "new"))
-        named = pairs.select("a", "b", *cosines).toDF("candidate_id", "profile_id", "old_cosine", "new_cosine")
-        return named.filter("old_cosine != 0 OR new_cosine != 0")
+        both = pairs.select(*_PAIR, *cosines).toDF("candidate_id", "profile_id", "old_cosine", "new_cosine")
+        return both.filter("old_cosine != 0 OR new_cosine != 0")
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         edits = self.store.merge(changes, version).filter("rating != old_rating")
-        before = self.store.matrix(before=version, within=edits.select(USER))
-        cells = (
-            before.selectExpr(USER, f"{BUSINESS} AS {ITEM}", "rating AS old", "NULL AS new")
+        rows = materialise(
+            self.store.matrix(before=version, within=edits.select(USER))
+            .selectExpr(USER, BUSINESS, "rating AS old", "NULL AS new")
             .union(edits.select(USER, BUSINESS, "old_rating", "rating"))
-            .groupBy(USER, ITEM)
+            .groupBy(USER, BUSINESS)
             .agg(F.expr("max(old) AS old"), F.expr("coalesce(max(new), max(old)) AS new"))
         )
-        self.products.add(self._differences(materialise(cells)), version)
-
-    def _differences(self, cells: DataFrame) -> DataFrame:
-        """What the products gain when whole rows of cells go from their ``old`` to their ``new`` values."""
-        chosen = is_candidate(self.candidates)
-        left, right = ([f"{ITEM} AS {end}", f"old AS old_{end}", f"new AS new_{end}"] for end in "ab")
-        of_candidates, of_profile = cells.filter(chosen), cells.filter(~chosen)
-        across = spread_join(of_candidates.selectExpr(USER, *left), of_profile.selectExpr(USER, *right), [USER])
-        return (
-            across.unionByName(cells.selectExpr(USER, *left, *right))
-            .filter("old_a != new_a OR old_b != new_b")
-            .selectExpr(
-                "a",
-                "b",
-                "int(new_a != 0 AND new_b != 0) - int(old_a != 0 AND old_b != 0) AS n_shared",
-                "new_a * new_b - old_a * old_b AS dot",
-            )
-        )
+        lost, gained = (self._products_of(rows.withColumnRenamed(when, "rating")) for when in ("old", "new"))
+        self.products.add(gained.union(lost.selectExpr(*_PAIR, "-n_shared", "-dot_product")), version)
+
+    def _products_of(self, ratings: DataFrame) -> DataFrame:
+        """What some users' whole rows add to the model."""
+        cells = non_zero(recommendations.training_cells(ratings))
+        own = cells.groupBy(ITEM).agg(F.count("*").alias("n"), F.sum(F.col(RATING) * F.col(RATING)).alias("squares"))
+        return item_products(cells, self.candidates).union(own.select(ITEM, ITEM, "n", "squares"))
 
 
 class NewUserLists(StreamJob):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators.recommend import cells, factors, neighbours, packed, scoring, selection
+from tallyloom.operators.recommend import cells, factors, neighbours, packed, scoring, selection, similarity
 from tallyloom.operators.recommend.recommenders import ItemItem, ItemItemWithoutSelf, Latent, UserUser
 from tallyloom.plans import recommendations
 from tallyloom.queries import ratings as queries
@@ -184,6 +184,11 @@ def test_joins_give_the_same_results_for_a_wide_catalogue(spark, awkward_dir, wi
     assert_matches_sql(query(spark, awkward_dir), getattr(ratings_sql, query.__name__.upper()), awkward_dir)
 
 
+def test_candidate_products_for_a_wide_catalogue(spark, wide_catalogue):
+    products = similarity.item_products(cells_of(spark, [(1, 2, 0), (3, -1, 5)]), candidates=[1])
+    assert_rows(products, [(1, 0, 2, -1.0), (1, 2, 1, -5.0)])
+
+
 def test_latent_scores_for_a_wide_catalogue(spark, awkward_dir, wide_catalogue):
     dense = DenseRatings(awkward_dir)
     scores = zip(dense.new_users, dense.new_user_scores(dense.train, dense.test)["latent"])
@@ -207,7 +212,7 @@ def test_folds_scored_one_by_one_equal_folds_scored_together(spark, awkward_dir,
         return [(user, *predicted, *hidden) for user, predicted, hidden in scores.collect()]
 
     together = held_out()
-    monkeypatch.setattr(packed, "MAX_MODEL_CELLS", 150)
+    monkeypatch.setattr(packed, "MAX_MODEL_CELLS", 1)
     assert_rows(held_out(), together)
 
 
