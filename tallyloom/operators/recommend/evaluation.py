@@ -16,6 +16,9 @@ from tallyloom.operators.recommend.selection import decisions
 
 _MEMBERS = [recommender.name for recommender in ENSEMBLE]
 
+# Columns of length 1 count as collinear along an eigenvalue below this.
+_COLLINEAR = 1e-12
+
 
 def cross_validate(cells: DataFrame, candidates: Sequence[int], folds: int = 5) -> DataFrame:
     """Precision, recall and F1 of each recommender's 0/1 decisions, and of the ensemble's, over all folds.
@@ -54,13 +57,28 @@ def blend_weights(cells: DataFrame, candidates: Sequence[int], folds: int = 5) -
     pairs = score_held_out(cells, candidates, ENSEMBLE, folds).select(F.inline(F.arrays_zip(*names)))
     n, *sums = pairs.selectExpr("count(*)", *(f"coalesce(sum({a} * {b}), 0)" for a in names for b in names)).first()
     products = np.reshape(sums, (len(names), len(names)))
-    weights = np.linalg.pinv(products[:-1, :-1], rcond=1e-14, hermitian=True) @ products[:-1, -1]
+    weights = shortest_least_squares(products[:-1, :-1], products[:-1, -1])
     error = np.append(weights, -1.0)
     rmse = np.sqrt(max(error @ products @ error, 0.0) / max(n, 1))
     table = {"method": _MEMBERS, "weight": weights, "rmse": [rmse] * len(weights)}
     return cells.sparkSession.createDataFrame(pa.table(table))
 
 
+def shortest_least_squares(among: np.ndarray, with_target: np.ndarray) -> np.ndarray:
+    """The shortest solution of normal equations whose columns may differ in scale by many orders of magnitude.
+
+    User-based scores grow with the number of users and the others do not. Unless the columns are first brought to
+    one scale, the small ones are mistaken for floating-point error.
+    """
+    scale = np.sqrt(np.diag(among))
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(among / np.outer(scale, scale))
+    directions, matters = vectors / scale[:, None], values > _COLLINEAR
+    solution = directions[:, matters] @ (directions[:, matters].T @ with_target / values[matters])
+    idle = np.linalg.qr(directions[:, ~matters]).Q
+    return solution - idle @ (idle.T @ solution)
+
+
 def rank_errors(cells: DataFrame, max_rank: int = 20) -> DataFrame:
     """Per number of factors: the last sigma, the share of the squared cells explained, and the rmse over all cells."""
     factors = latent_factors(cells, max_rank)

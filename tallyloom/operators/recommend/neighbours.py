@@ -97,8 +97,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, n_rows: int, size: int) -> packed.Block:
-    """At most ``size`` random rows, from a draw that is generous enough never to come out empty."""
-    drawn = rows.sample(min(1.0, (2 * size + 100) / n_rows), seed=0).orderBy(F.xxhash64(USER)).limit(size)
+    """The ``size`` users of least hash. A generous filter comes first, so that few rows reach the sort."""
+    draw = F.xxhash64(USER) / 2.0**64 + 0.5
+    drawn = rows.filter(draw <= (2 * size + 100) / n_rows).orderBy(draw).limit(size)
     return packed.Block.of(pa.concat_batches(drawn.toArrow().to_batches()))
 
 
@@ -174,7 +175,8 @@ def _nearest(seekers: packed.Block, members: packed.Block, k: int) -> tuple[np.n
         items = shared[start : start + _FOLDED_COLUMNS]
         cosines += seekers.dense(items) @ members.dense(items).T
     k = min(k, len(members.users))
-    member = np.argpartition(-cosines, k - 1, axis=1)[:, :k].ravel()
+    preference = np.rint(cosines * 1e6) + members.users.argsort().argsort() / len(members.users)
+    member = np.argpartition(-preference, k - 1, axis=1)[:, :k].ravel()
     seeker = np.repeat(np.arange(len(seekers.users)), k)
     positive = cosines[seeker, member] > TOLERANCE
     return seeker[positive], member[positive], cosines[seeker, member][positive]

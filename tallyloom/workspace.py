@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tallyloom-")
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if in_use is not None and (named is None or f"{PurePosixPath(urlparse(named).path)}/" in in_use):
+        return in_use
+    if named is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators.recommend import cells, factors, neighbours, packed, scoring, selection, similarity
+from tallyloom.operators.recommend import cells, evaluation, factors, neighbours, packed, scoring, selection, similarity
 from tallyloom.operators.recommend.recommenders import ItemItem, ItemItemWithoutSelf, Latent, UserUser
 from tallyloom.plans import recommendations
 from tallyloom.queries import ratings as queries
@@ -120,6 +120,17 @@ def test_cross_validation_and_blend_weights(spark, data):
     assert_rows(queries.ensemble_blend_weights(spark, data_dir), [(*pair, rmse) for pair in zip(members, weights)])
 
 
+def test_blend_weights_survive_very_unequal_and_collinear_scores():
+    columns = np.random.default_rng(0).random((50, 3))
+    unequal, weights = columns * [1e9, 1, 0.01], np.array([2e-9, -1, 30])
+    assert evaluation.shortest_least_squares(
+        unequal.T @ unequal, unequal.T @ unequal @ weights
+    ) == pytest.approx(weights)
+    collinear, target = columns[:, [0, 0, 1]] * [1, 3, 0], columns[:, 2]
+    shortest = evaluation.shortest_least_squares(collinear.T @ collinear, collinear.T @ target)
+    assert shortest == pytest.approx(np.linalg.lstsq(collinear, target)[0])
+
+
 def test_factors_and_their_errors(spark, data):
     data_dir, dense = data
     matrix = dense.train[:, dense.rated]
