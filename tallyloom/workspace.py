@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
@@ -10,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.filesystem import locate
 
+# For each open ``temporary_results`` block, innermost last, the folders that were materialised in it.
+_MADE: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -34,21 +40,42 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be read again even if executors are lost."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if blocks := _MADE.get():
+        blocks[-1].append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
-def materialise_bulk(df: DataFrame) -> DataFrame:
+def materialise_bulk(df: DataFrame, outlive: bool = False) -> DataFrame:
     """Like ``materialise`` for results as large as the input: Parquet is several times smaller and read by column.
 
-    The files are this run's own, and go when the application ends.
+    The files are this run's own, and go when the application ends, or with the enclosing ``temporary_results``
+    block unless they are to ``outlive`` it.
     """
     path = fresh_path(df.sparkSession, "bulk")
     df.write.parquet(path)
-    filesystem, location = locate(df.sparkSession, path)
-    filesystem.deleteOnExit(location)
+    if blocks := _MADE.get()[: -1 if outlive else None]:
+        blocks[-1].append(path)
+    else:
+        filesystem, location = locate(df.sparkSession, path)
+        filesystem.deleteOnExit(location)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove what was materialised in it. Those DataFrames cannot be read afterwards."""
+    made: list[str] = []
+    token = _MADE.set((*_MADE.get(), made))
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+        for path in made:
+            filesystem, location = locate(spark, path)
+            filesystem.delete(location, True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
