@@ -102,3 +102,11 @@ def byte_strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
     """The bytes of ``data`` cut into strings at the element positions ``bounds``, without a copy."""
     offsets = pa.py_buffer(bounds.astype(np.int64) * data.itemsize)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of never-null strings in a row, and the strings' bounds among them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -13,8 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import byte_bpe, language, token_shards, toxicity
+from tallyloom.llm import (
+    byte_bpe,
+    decontamination,
+    inner_products,
+    jaccard,
+    language,
+    line_dedup,
+    personal_data,
+    repeats,
+    token_shards,
+    toxicity,
+)
 from tallyloom.llm.batches import column_function
+from tallyloom.llm.personal_kinds import KINDS
+from tallyloom.llm.tables import document_key
 from tallyloom.sources.tables import table_path
 from tallyloom.workspace import fresh_path
 
@@ -34,6 +47,25 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, with each match as item_id:start:end."""
+    docs = read(spark, data_dir, "documents")
+    found = decontamination.find_contamination(docs, read(spark, data_dir, "benchmark")).groupBy("document")
+    found = found.agg(
+        F.count("*").alias("n_items"),
+        F.max("similarity").alias("similarity"),
+        F.expr("array_join(sort_array(collect_list(concat_ws(':', item_id, start, end))), ',') AS matches"),
+    )
+    report = docs.select("doc_id", document_key().alias("document")).join(found, "document", "left")
+    report = report.fillna({"n_items": 0, "similarity": 0.0, "matches": ""})
+    return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "similarity", "matches")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and how many those were."""
+    return line_dedup.dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the ``held_out`` quarter."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(4, 2).alias("held_out"))
@@ -41,6 +73,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("doc_id", "held_out", "lang_pred", "score", "size(segments) AS n_segments")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, with a digest of what is left."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), 200).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of the kinds that rules decide."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_span_model(docs))
+    by_rule = tuple(kind.name for kind in KINDS if kind.by_rule)
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in by_rule),
+        f"sha2({listed(f'filter(spans, s -> s.kind IN {by_rule})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where links join 3-word shingle sets that overlap by 90%."""
+    groups = jaccard.similar_documents(read(spark, data_dir, "documents"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the highest integer inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return inner_products.top_inner_products(vectors.filter("vec_id % 20 = 0"), vectors, k=20, scale=64)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token shards, and report each one's place, length and checksum as read back."""
     folder = fresh_path(spark, "tokens")

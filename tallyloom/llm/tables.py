@@ -1,6 +1,6 @@
 """Table steps that several corpus operators share. All are plain DataFrame operations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_k
@@ -23,6 +23,13 @@ def store(df: DataFrame, outlive: bool = False) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_counted(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
+    """``store``, and from the same pass the sum of ``amount``, by default the number of rows."""
+    observed = Observation()
+    stored = store(df.observe(observed, F.expr(f"sum({amount}) AS total")))
+    return stored, observed.get.get("total") or 0
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -39,23 +46,23 @@ def document_key() -> Column:
     return digest(F.concat_ws(":", doc_id, "text"))
 
 
-def rows_per_task(df: DataFrame, total: int) -> int:
-    """The number of rows, out of ``total``, beyond which one key would hold up a shuffle."""
-    return max(total // (2 * parallelism(df.sparkSession)) + 1, MIN_HOT_ROWS)
+def document_order() -> list[Column]:
+    """The order in which documents claim what they share: by ``doc_id`` with null last, then by ``document`` key."""
+    return [F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.col("document")]
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, count: str, spread_by: Column) -> DataFrame:
-    """An inner join to a stored ``lookup`` with one row per ``key``, whose ``count`` is that key's number of facts.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], count: str, total: int, spread_by: Column) -> DataFrame:
+    """An inner join to a stored ``lookup`` with one row per key, whose ``count`` is that key's number of facts.
 
-    The facts of a hot key are dealt to several tasks by ``spread_by``. There are fewer hot keys than twice the
-    number of tasks, which bounds their broadcast.
+    The facts of a hot key are dealt to several tasks by ``spread_by``. The counts must add up to ``total`` at most.
+    Then there are fewer hot keys than twice the number of tasks, which bounds their broadcast.
     """
-    share = rows_per_task(lookup, lookup.agg(F.sum(count)).first()[0] or 0)
-    parts = F.ceil(F.col(count) / share).cast("int")
-    hot = lookup.filter(F.col(count) > share).select(key, parts.alias("_parts"))
-    salt = F.pmod(F.hash(spread_by), F.coalesce("_parts", F.lit(1)))
-    dealt = facts.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_parts")
-    return dealt.join(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))), [key, "_salt"]).drop("_salt")
+    share = max(total // (2 * parallelism(facts.sparkSession)) + 1, MIN_HOT_ROWS)
+    parts = F.expr(f"int(ceil({count} / {share}))")
+    hot = lookup.filter(f"{count} > {share}").select(*keys, parts.alias("_parts"))
+    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), F.expr("nvl(_parts, 1)")))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copied, [*keys, "_salt"]).drop("_salt")
 
 
 def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, rows_per_label: int | None = None) -> DataFrame:

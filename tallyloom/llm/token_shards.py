@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyloom.filesystem import locate, require_absent
-from tallyloom.llm.batches import PIECE_BYTES, bounds_of, byte_strings, even_cuts, lists, text_cuts
+from tallyloom.llm.batches import PIECE_BYTES, bounds_of, byte_strings, bytes_of, even_cuts, lists, text_cuts
 from tallyloom.llm.seekable import FrameReader, FrameWriter
 from tallyloom.llm.tables import store, text_or_empty
 from tallyloom.operators.joins import broadcast_if_small
@@ -182,7 +182,7 @@ class _WordwiseEncoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of ``texts`` with the space before them, and the bounds of the texts among them."""
-        data, text_bounds = _bytes_of(texts)
+        data, text_bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & self.starts_word.take(data[1:])
         is_cut[text_bounds] = True
@@ -191,7 +191,7 @@ class _WordwiseEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Runs of words are encoded as one text, and the lengths of the tokens tell which belong to which word."""
-        data, bounds = _bytes_of(words)
+        data, bounds = bytes_of(words)
         starts, padded = bounds[:-1], np.append(data, np.uint8(0))
         joinable = (np.diff(bounds) > 1) & (padded[starts] == ord(" ")) & self.starts_word[padded[starts + 1]]
         calls = [*starts[~joinable | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)].tolist(), len(data)]
@@ -204,10 +204,3 @@ class _WordwiseEncoder:
         if token_bounds[-1] != len(data):
             raise ValueError("The tokenizer is byte-level, but its tokens do not spell the text.")
         return lists(np.searchsorted(token_bounds, bounds), ids)
-
-
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -1,12 +1,13 @@
 """The words of many texts as arrays, so that tasks need no Python loop over them."""
 
+import itertools
 import unicodedata
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import xxhash
 
-from tallyloom.llm.batches import bounds_of, byte_strings
+from tallyloom.llm.batches import bounds_of, byte_strings, ranges
 
 _SPACE = ord(" ")
 
@@ -69,6 +70,26 @@ def letters_and_digits(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
 
 
+def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text between ``bounds``, the distinct hashes of ``width`` words in a row, ascending; and their bounds.
+
+    A text with fewer words is one shingle, and a text without words has none.
+    """
+    sizes = np.diff(bounds)
+    padded = np.insert(hashes, np.repeat(bounds[1:], width), 0)
+    factors = scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1
+    mixed = sum(padded[at : len(padded) - width + at] * factor for at, factor in enumerate(factors))
+    counts = np.maximum(sizes - width + 1, sizes > 0)
+    shingles = scramble(mixed[ranges(bounds[:-1] + width * np.arange(len(sizes)), counts)]).view(np.int64)
+    bounds = bounds_of(counts)
+    for start, end in itertools.pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    is_new = np.diff(shingles, prepend=0, append=0) != 0
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return shingles[kept], np.searchsorted(kept, bounds)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
