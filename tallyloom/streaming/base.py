@@ -1,13 +1,13 @@
 """What all streaming jobs share: a folder for their tables and progress, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.sources.versioned import KeyedTable, VersionedTable
+from tallyloom.workspace import default_settings
 
 # State on disk rather than on the heap, unless the session has made its own choice.
 _STATE_STORE_DEFAULTS = {
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with _default_settings(self.spark, _STATE_STORE_DEFAULTS):
+        with default_settings(self.spark, _STATE_STORE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -71,15 +71,3 @@ def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table, whose own log shows each batch to Spark's readers exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
