@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyloom.llm.tables import salted_join, store, store_counted
 from tallyloom.workspace import temporary_results
 
+# The late passes have few edges, which are not worth a task and a file in every shuffle partition.
+_EDGES_PER_TASK = 20_000
+
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """From undirected edges (a, b) between bigints: each linked ``node`` with its ``component``, one of its nodes."""
@@ -18,15 +21,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
         merges = []
         while remaining:
             # An order serves two passes: the first moves a star's centre to the front, the second gathers its leaves.
-            seed = len(merges) // 2
+            seed, tasks = len(merges) // 2, remaining // _EDGES_PER_TASK + 1
             offer = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS offer"
             offers = edges.selectExpr(offer, "explode(array(a, b)) AS node").groupBy("node")
-            merge = store(offers.agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS into"), F.expr("count(*) AS degree")))
+            into = F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS into")
+            merge = store(offers.agg(into, F.expr("count(*) AS degree")).coalesce(tasks))
             for end, other in ("ab", "ba"):
                 targets = merge.toDF(end, f"new_{end}", "degree")
                 edges = salted_join(edges, targets, [end], "degree", 2 * remaining, F.col(other)).drop("degree")
             edges = edges.filter("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            edges, remaining = store_counted(edges.distinct())
+            edges, remaining = store_counted(edges.distinct().coalesce(tasks))
             merges.append(merge)
 
         if not merges:

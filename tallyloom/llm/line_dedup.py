@@ -1,14 +1,17 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark's own functions only.
 
-A line's normal form is its lower-case words. Its fingerprint is a SimHash of four 32-bit blocks, and each word votes
-in one block, chosen by its hash. By the pigeonhole principle two lines share a block if their fingerprints differ in
-at most three bits, and also if up to three words are added or lost, which an ordinary SimHash of so few words would
-scatter over all blocks. A block with too few voters to tell lines apart hears all words of the line instead.
+A line's normal form is its lower-case words. Its fingerprint is a SimHash of four 32-bit blocks. Each word belongs to
+one block, by its hash, and a block is the majority vote of its words; of the 15 with the least hashes if there are
+more, so that the many edits of a long line leave most votes as they are. By the pigeonhole principle two lines share a
+block if their fingerprints differ in at most three bits, and also if up to three words are added or lost, which an
+ordinary SimHash would scatter over all blocks. A block with too few words to tell lines apart draws on the whole line.
 
 Lines that share a block are candidates, and edit distance decides. Buckets are never expanded into all pairs: lines
 are first compared with a leader, and afterwards only lines that are not yet connected are compared with each other.
 """
 
+import itertools
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +24,20 @@ from tallyloom.workspace import temporary_results
 
 # Longer lines are compared in aligned pieces of this many characters, which keeps the work linear in their length.
 PIECE_CHARS = 2048
-MIN_VOTERS = 3
-
-_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
-_BLOCKS = range(4)
-_EVERY_BYTE, _SIGN = 0x0101010101010101, -(1 << 63)
-# A block is the low halves of eight bytes. Two blocks are interleaved in each of the columns high and low.
-_BUCKETS = "array({})".format(
-    ", ".join(f"(shiftright({('high', 'low')[b // 2]}, {b % 2 * 4}) & {0x0F * _EVERY_BYTE}L) | {b << 4}" for b in _BLOCKS)
+MIN_VOTERS, MAX_VOTERS = 3, 15
+
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+# Java tests a spelled-out list of characters several times faster than a Unicode class.
+_WORDS_AND_SPACES = f"(?:[ {string.ascii_lowercase}]++|{_WORD_CHARACTER})++"
+
+# The hashes at which one block's words end and the next one's begin.
+_BORDERS = (-(1 << 62), 0, 1 << 62)
+_BLOCKS = range(len(_BORDERS) + 1)
+_EVERY_NIBBLE, _SIGN = 0x1111111111111111, -(1 << 63)
+# A block is two bits of each of 16 nibbles. Two blocks are interleaved in each of the columns high and low.
+_BUCKETS = ", ".join(
+    f"(shiftright({column}, {shift}) & {3 * _EVERY_NIBBLE}L) | {block << 2}"
+    for block, (column, shift) in enumerate(itertools.product(("high", "low"), (0, 2)))
 )
 
 
@@ -44,8 +53,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 28
     summed over pieces, which can only overstate it. Lines are told apart by a 64-bit hash.
     """
     marked, marks = _with_repeats_marked(docs, similarity, max_distance)
-    count = F.coalesce(F.size(F.filter(marks, lambda mark: mark)), F.lit(0))
-    removed = F.when(F.isnull(marks), 0).otherwise(count)
+    removed = F.when(F.isnull(marks), 0).otherwise(F.size(F.array_remove(marks, False)))
     return marked.withColumns({"text": _without(marks), "n_lines_removed": removed}).drop(marks)
 
 
@@ -53,39 +61,50 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_distance:
     """Like ``dedup_lines``, but no column is added, and documents that lose all their words go."""
     marked, marks = _with_repeats_marked(docs, similarity, max_distance)
     cleaned = marked.withColumn("text", _without(marks))
-    return cleaned.filter(F.isnull(marks) | F.col("text").rlike(f"[{_WORD_CHARACTER}]")).drop(marks)
-
-
-def normal_form(line: Column) -> Column:
-    """The lower-case words of ``line`` with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTER}]+", " "))
+    return cleaned.filter(F.isnull(marks) | F.col("text").rlike(_WORD_CHARACTER)).drop(marks)
 
 
 def with_fingerprint(lines: DataFrame) -> DataFrame:
-    """Add the SimHash of the normal form ``line`` as two bigints, ``high`` and ``low``."""
-    voters = [f"if(size(own{b}) < {MIN_VOTERS}, words, own{b}) AS voters{b}" for b in _BLOCKS]
-    blocks = [_majority(f"voters{b}") for b in _BLOCKS]
+    """Add ``key``, a hash of the normal form of ``line``, and its SimHash as two bigints, ``high`` and ``low``."""
+    borders = f"array({', '.join(f'{border}L' for border in _BORDERS)})"
+    places = ["0", *(f"int(array_position(hashes, {border}L))" for border in _BORDERS), "size(hashes) + 1"]
+    anyone = f"slice(array_except(hashes, {borders}), 1, {MAX_VOTERS})"
+    voters = []
+    for block in _BLOCKS:
+        count = f"place{block + 1} - place{block} - 1"
+        own = f"slice(hashes, place{block} + 1, least({count}, {MAX_VOTERS}))"
+        voters.append(f"if({count} < {MIN_VOTERS}, {anyone}, {own}) AS voters{block}")
+    high, low = (f"{_majority(f'voters{block}')} | shiftleft({_majority(f'voters{block + 1}')}, 2)" for block in (0, 2))
     return (
-        lines.withColumn("words", F.expr("array_distinct(transform(split(line, ' '), word -> xxhash64(word)))"))
-        .selectExpr("*", *(f"filter(words, word -> (word & 48L) = {b << 4}L) AS own{b}" for b in _BLOCKS))
-        .selectExpr(*lines.columns, *voters)
-        .selectExpr(*lines.columns, "{} | shiftleft({}, 4) AS high".format(*blocks[:2]), "{} | shiftleft({}, 4) AS low".format(*blocks[2:]))
+        lines.withColumn("words", _word_hashes())
+        .selectExpr(*lines.columns, "xxhash64(words) AS key", f"sort_array(array_union(words, {borders})) AS hashes")
+        .selectExpr("*", *(f"{place} AS place{number}" for number, place in enumerate(places)))
+        .selectExpr(*lines.columns, "key", *voters)
+        .selectExpr(*lines.columns, "key", f"{high} AS high", f"{low} AS low")
     )
 
 
+def _words_and_blanks() -> Column:
+    runs = F.regexp_extract_all(F.lower("line"), F.lit(_WORDS_AND_SPACES), 0)
+    return F.split(F.array_join(runs, " "), " ")
+
+
+def _word_hashes() -> Column:
+    return F.array_remove(F.transform(_words_and_blanks(), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+
+
 def _majority(voters: str) -> str:
-    """The bits of a block that most ``voters`` have.
+    """The bits of a block that most ``voters`` have. The sums are spelled out, as Spark compiles no lambdas.
 
-    Up to 255 votes fit a byte, so one sum counts eight bits at once. Each byte starts at the value from which a
+    Up to 15 votes fit a nibble, so one sum counts 16 bits at once. Each nibble starts at the value from which a
     majority carries into its top bit, and the whole sum starts below zero so that it cannot overflow.
     """
-    start = f"(127 - size({voters}) DIV 2) * {_EVERY_BYTE}L + ({_SIGN}L)"
-    sums = (f"aggregate({voters}, {start}, (n, word) -> n + (shiftright(word, {bit}) & {_EVERY_BYTE}L))" for bit in range(4))
-    by_bytes = " | ".join(f"shiftleft(shiftright({n} ^ ({_SIGN}L), 7) & {_EVERY_BYTE}L, {bit})" for bit, n in enumerate(sums))
-    bits = ", ".join(str(bit) for bit in range(64) if bit % 8 < 4)
-    wins = f"2 * size(filter({voters}, word -> getbit(word, bit) = 1)) > size({voters})"
-    by_bits = f"aggregate(array({bits}), 0L, (block, bit) -> block | shiftleft(bigint({wins}), bit))"
-    return f"if(size({voters}) <= 255, {by_bytes}, {by_bits})"
+    halves = []
+    for bit in range(2):
+        votes = (f"(shiftright(nvl(get({voters}, {at}), 0L), {bit}) & {_EVERY_NIBBLE}L)" for at in range(MAX_VOTERS))
+        total = " + ".join([f"((7 - size({voters}) DIV 2) * {_EVERY_NIBBLE}L ^ ({_SIGN}L))", *votes])
+        halves.append(f"shiftleft(shiftright(({total}) ^ ({_SIGN}L), 3) & {_EVERY_NIBBLE}L, {bit})")
+    return f"({' | '.join(halves)})"
 
 
 def _with_repeats_marked(docs: DataFrame, similarity: float, max_distance: int) -> tuple[DataFrame, str]:
@@ -93,22 +112,24 @@ def _with_repeats_marked(docs: DataFrame, similarity: float, max_distance: int)
     texts = docs.select("doc_id", "text", document_key().alias("document"))
     with temporary_results(docs.sparkSession):
         occurrences, total = store_counted(_occurrences(texts))
-        first = F.min(F.struct(*document_order(), "line_no")).alias("first")
-        lines = store(occurrences.groupBy("key", "length", "high", "low").agg(first, F.count("*").alias("copies")))
-        groups = _fuzzy_groups(lines, total, texts, similarity, max_distance)
-        repeated = store(lines.join(groups, "key", "left").filter("copies > 1 OR component IS NOT NULL"))
-        staying = repeated.groupBy(F.coalesce("component", "key")).agg(F.min("first").alias("first")).select("first.*")
+        lines = store(occurrences.groupBy("key", "high", "low").agg(F.count("*").alias("copies")))
+        members, n_members = _bucket_members(lines, total)
+        spelled = store(_spellings(occurrences.join(members, "key", "left_semi"), texts))
+        groups = _fuzzy_groups(members, n_members, spelled, similarity, max_distance)
+
+        repeated = lines.join(groups, "key", "left").filter("copies > 1 OR component IS NOT NULL")
+        repeated = store(repeated.selectExpr("key", "copies", "nvl(component, key) AS component"))
         place = ["document", "line_no"]
-        going = salted_join(occurrences, repeated.select("key", "copies"), ["key"], "copies", total, F.struct(*place))
-        marks = store(_marks(going.join(staying, place, "left_anti")), outlive=True)
+        rivals = store(salted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place)))
+        staying = rivals.groupBy("component").agg(F.min(F.struct(*document_order(), "line_no")).alias("first"))
+        marks = store(_marks(rivals.join(staying.select("first.*"), place, "left_anti")), outlive=True)
     key, name = spare_name(), spare_name()
     return docs.withColumn(key, document_key()).join(marks.toDF(key, name), key, "left").drop(key), name
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     raw = texts.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = raw.filter(F.col("line").rlike(f"[{_WORD_CHARACTER}]")).withColumn("line", normal_form(F.col("line")))
-    return with_fingerprint(lines).withColumns({"key": F.xxhash64("line"), "length": F.length("line")}).drop("line")
+    return with_fingerprint(raw.filter(F.col("line").rlike(_WORD_CHARACTER))).drop("line")
 
 
 def _marks(places: DataFrame) -> DataFrame:
@@ -123,23 +144,23 @@ def _without(marks: str) -> Column:
     return F.when(F.isnull(marks), F.col("text")).otherwise(F.array_join(kept, "\n"))
 
 
-def _fuzzy_groups(lines: DataFrame, total: int, texts: DataFrame, similarity: float, max_distance: int) -> DataFrame:
-    """The ``component`` of each distinct line, by its ``key``, that is linked to another."""
-    entries = lines.selectExpr(f"explode({_BUCKETS}) AS bucket", "key", "copies", "length", "high", "low")
+def _bucket_members(lines: DataFrame, total: int) -> tuple[DataFrame, int]:
+    """A row for each distinct line in each ``bucket``, a block's value, that it shares with another; and their number."""
+    entries = lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", "*")
     shared = store(entries.groupBy("bucket").count().filter("count > 1"))
-    members = salted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key"))
-    members, total = store_counted(members.drop("count"))
-    spelled = store(_spellings(lines.join(members, "key", "left_semi"), texts))
-    line = F.struct("copies", "key", "length", "high", "low")
+    return store_counted(salted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count"))
+
+
+def _fuzzy_groups(members: DataFrame, total: int, spelled: DataFrame, similarity: float, max_distance: int) -> DataFrame:
+    """The ``component`` of each distinct line, by its ``key``, that is linked to another."""
+    line = F.struct("copies", "key", "high", "low")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        close = f"bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}"
-        allowed = f"int(floor(greatest(x.length, y.length) * (1 - {similarity:.6f}BD)))"
-        pairs = pairs.filter(f"x.key != y.key AND {close} AND abs(x.length - y.length) <= {allowed}")
-        return _verified(pairs.selectExpr("x.key AS a", "y.key AS b", f"{allowed} AS allowed").distinct(), spelled)
+        close = pairs.filter(f"x.key != y.key AND bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}")
+        return _verified(close.selectExpr("x.key AS a", "y.key AS b").distinct(), spelled, similarity)
 
     # Each bucket has a leader, and so has each pair of buckets, in case several families of lines share one.
-    circles = members.select("bucket", line.alias("y"), F.expr(f"explode({_BUCKETS}) AS other")).filter("other >= bucket")
+    circles = members.select("bucket", line.alias("y"), F.expr(f"explode(array({_BUCKETS})) AS other")).filter("other >= bucket")
     circle = ["bucket", "other"]
     leaders = store(circles.groupBy(*circle).agg(F.max("y").alias("x"), F.count("*").alias("count")).filter("count > 1"))
     led = salted_join(circles, leaders, circle, "count", len(_BLOCKS) * total, F.col("y.key"))
@@ -154,22 +175,32 @@ def _fuzzy_groups(lines: DataFrame, total: int, texts: DataFrame, similarity: fl
     return component_labels(linked(apart).union(stars)).toDF("key", "component")
 
 
-def _spellings(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normal forms of ``lines``, from their first occurrences, so that those of all lines need not be kept."""
-    marked = texts.join(_marks(lines.select("first.*")), "document")
-    raw = F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.when(mark, line))
-    found = marked.select(F.explode(raw).alias("raw")).dropna().select(normal_form(F.col("raw")).alias("line"))
-    return found.distinct().select(F.xxhash64("line").alias("key"), "line")
+def _spellings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """The normal form of each ``key``, from one of its ``occurrences``, so that those of all lines need not be kept."""
+    places = occurrences.groupBy("key").agg(F.expr("min(struct(document, line_no)) AS place")).select("place.*")
+    listed = F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.when(mark, line))
+    lines = texts.join(_marks(places), "document").select(F.explode(listed).alias("line")).dropna().distinct()
+    normal_form = F.array_join(F.array_remove(_words_and_blanks(), ""), " ")
+    return lines.select(F.xxhash64(_word_hashes()).alias("key"), normal_form.alias("line"))
+
 
+def _verified(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose edit distance is within what ``similarity`` allows for the longer one.
 
-def _verified(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-    """The pairs (a, b) within their ``allowed`` edit distance. A narrow band settles most of them quickly."""
+    Most are settled in linear time: if the phrases that both lines have come in the same order, then deleting and
+    inserting all other characters turns one line into the other.
+    """
 
-    def within(band: str) -> str:
-        piece = f"levenshtein(substring(first, at, {PIECE_CHARS}), substring(second, at, {PIECE_CHARS}), {band})"
-        starts = f"sequence(1, greatest(length(first), length(second)), {PIECE_CHARS})"
-        # Beyond its band levenshtein gives -1, which the remainder turns into more than is allowed.
-        return f"aggregate({starts}, 0L, (edits, at) -> edits + pmod({piece}, allowed + 2)) <= allowed"
+    def by_phrases(letters: int) -> str:
+        first, second = (f"split({line}, ' (?=[^ ]{{{letters}}})')" for line in ("first", "second"))
+        others = "length(first) + length(second) - 2 * length(array_join(array_intersect(cut.a, cut.b), ' '))"
+        test = f"{others} <= allowed AND array_intersect(cut.a, cut.b) = array_intersect(cut.b, cut.a)"
+        return f"exists(array(struct({first} AS a, {second} AS b)), cut -> {test})"
 
+    piece = f"levenshtein(substring(first, at, {PIECE_CHARS}), substring(second, at, {PIECE_CHARS}), allowed)"
+    starts = f"sequence(1, greatest(length(first), length(second)), {PIECE_CHARS})"
+    # Beyond its limit levenshtein gives -1, which the remainder turns into more than is allowed.
+    by_characters = f"aggregate({starts}, 0L, (edits, at) -> edits + pmod({piece}, allowed + 2)) <= allowed"
     both = pairs.join(spelled.toDF("a", "first"), "a").join(spelled.toDF("b", "second"), "b")
-    return both.filter(f"{within('least(allowed, 24)')} OR allowed > 24 AND {within('allowed')}").select("a", "b")
+    both = both.withColumn("allowed", F.expr(f"int(greatest(length(first), length(second)) * (1 - {similarity:.6f}BD))"))
+    return both.filter(f"{by_phrases(4)} OR {by_phrases(8)} OR {by_characters}").select("a", "b")

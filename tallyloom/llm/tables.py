@@ -4,23 +4,23 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_k
-from tallyloom.workspace import materialise_bulk, parallelism
+from tallyloom.workspace import default_settings, materialise_bulk, parallelism
 
 # A key is worth splitting over tasks only if it has more rows than this.
 MIN_HOT_ROWS = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is written, the shuffle files that led to it are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM does not compile a longer method, so Spark had better split such code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def store(df: DataFrame, outlive: bool = False) -> DataFrame:
-    """Write a step to the shared folder, and let Spark drop the shuffle files that led to it at once."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write a step to the shared folder, as ``materialise_bulk`` does, with settings that suit a long job."""
+    with default_settings(df.sparkSession, _STEP_SETTINGS):
         return materialise_bulk(df, outlive)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_counted(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:

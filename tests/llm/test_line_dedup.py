@@ -30,7 +30,7 @@ def dedup_by_all_pairs(spark, rows) -> list[tuple]:
 
     def linked(a: str, b: str) -> bool:
         differences = [x ^ y for x, y in zip(prints[a], prints[b])]
-        share_block = any(d >> shift & 0x0F0F0F0F0F0F0F0F == 0 for d in differences for shift in (0, 4))
+        share_block = any(d >> shift & 0x3333333333333333 == 0 for d in differences for shift in (0, 2))
         return share_block and sum(map(int.bit_count, differences)) <= 28 and 5 * edit_distance(a, b) <= max(len(a), len(b))
 
     lines = sorted({normal(line) for _, text in rows for line in text.split("\n")} - {""})
@@ -49,16 +49,16 @@ def dedup_by_all_pairs(spark, rows) -> list[tuple]:
 
 def test_each_block_is_the_majority_of_its_voters(spark):
     draw = random.Random(0)
-    lines = [prose(draw, n) for n in (1, 2, 5, 12, 40, 500, 1020, 1100, 3000)]
+    lines = [prose(draw, n) for n in (1, 2, 5, 12, 40, 60, 70, 500, 1020, 1100, 3000)]
     hashed = frame(spark, [(line,) for line in lines], "line string").select("line", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
     found = fingerprints(spark, lines)
     for line, hashes in hashed.collect():
         blocks = []
         for block in range(4):
-            own = {value for value in hashes if value >> 4 & 3 == block}
-            voters = own if len(own) >= line_dedup.MIN_VOTERS else set(hashes)
-            blocks.append(sum(1 << bit for bit in range(64) if bit % 8 < 4 and 2 * sum(v >> bit & 1 for v in voters) > len(voters)))
-        assert found[line] == (blocks[0] | blocks[1] << 4, blocks[2] | blocks[3] << 4)
+            own = {value for value in hashes if (value >> 62) + 2 == block}
+            voters = sorted(own if len(own) >= line_dedup.MIN_VOTERS else set(hashes))[: line_dedup.MAX_VOTERS]
+            blocks.append(sum(1 << bit for bit in range(64) if bit % 4 < 2 and 2 * sum(v >> bit & 1 for v in voters) > len(voters)))
+        assert found[line] == (blocks[0] | blocks[1] << 2, blocks[2] | blocks[3] << 2)
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
