@@ -6,8 +6,7 @@ Vocabulary files come from the folder that the environment variable ``TOKENIZER_
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,8 +113,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token shards, and report each one's place, length and checksum as read back."""
     folder = fresh_path(spark, "tokens")
     token_shards.write_token_shards(read(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
-    checksum = _ids_digest(zlib.crc32, pa.int64(), "bigint").alias("ids_crc32")
-    return token_shards.read_token_shards(spark, folder).select("doc_id", "start", _n_tokens(), checksum)
+    stored = token_shards.read_token_shards(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,20 +130,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode(read(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    ids = _ids_digest(lambda data: hashlib.sha256(data).hexdigest(), pa.string(), "string").alias("ids_sha256")
-    decoded = F.sha2(byte_bpe.decoded_bytes(spark, F.col("token_ids"), vocabulary), 256).alias("decoded_sha256")
-    return encoded.select("doc_id", _n_tokens(), ids, decoded)
-
-
-def _n_tokens() -> Column:
-    return F.size("token_ids").cast("bigint").alias("n_tokens")
-
-
-def _ids_digest(digest: Callable, arrow_type: pa.DataType, spark_type: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        column_function(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded_bytes(spark, F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
 
-    def digest_rows(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in arrays:
-            yield pa.array([digest(ids.values.to_numpy().astype("<u4")) for ids in rows], arrow_type)
 
-    return column_function(digest_rows, spark_type)("token_ids")
+def _sha256_of_ids(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in arrays:
+        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())

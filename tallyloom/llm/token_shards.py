@@ -29,7 +29,7 @@ _PLACES = "doc_id bigint, shard int, position bigint, n_tokens bigint"
 _INDEX = f"{_PLACES}, start bigint, id_bytes int"
 
 # The text whose distinct words go to the tokenizer together, and how much of them goes in one call.
-_GROUP_BYTES, _CALL_BYTES = 16 << 20, 4 << 10
+_GROUP_BYTES, _CALL_BYTES = 20 << 20, 1 << 10
 
 # First bytes of the UTF-8 characters that are white space.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -96,11 +96,12 @@ def write_token_shards(
         index.write.parquet(f"{folder}/index")
 
 
-def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
     """The documents of a folder, or those whose ``doc_id`` is ``wanted``: doc_id, start and token_ids.
 
-    ``start`` is the number of ids of all documents before, and ``token_ids`` includes the end id. Only the frames
-    that hold the documents are decompressed. A frame that fails its checksum fails the job.
+    ``start`` is the number of ids of all documents before. ``token_ids`` includes the end id; it is an array, or if
+    ``packed`` the bytes of little-endian 32-bit integers, as a training loader takes them. Only the frames that hold
+    the documents are decompressed. A frame that fails its checksum fails the job.
     """
     index, uri = spark.read.schema(_INDEX).parquet(f"{folder}/index"), _shards_uri(spark, folder)
     if wanted is not None:
@@ -111,19 +112,20 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
         for batch in batches:
             for shard, first, count in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
                 with filesystem.open_input_file(_shard_file(path, shard)) as file:
-                    yield from _documents_in(FrameReader(file), batch.slice(first, count))
+                    yield from _documents_in(FrameReader(file), batch.slice(first, count), packed)
 
     order = ["shard", "position"]
     places = index.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
-    return places.mapInArrow(read_documents, "doc_id bigint, start bigint, token_ids array<int>")
+    return places.mapInArrow(read_documents, f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}")
 
 
-def _documents_in(reader: FrameReader, places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _documents_in(reader: FrameReader, places: pa.RecordBatch, packed: bool) -> Iterator[pa.RecordBatch]:
     width, sizes = places["id_bytes"][0].as_py(), places["n_tokens"].to_numpy()
     for cut in even_cuts(sizes, PIECE_BYTES):
         spans = zip(places["position"][cut].to_pylist(), sizes[cut].tolist())
         ids = np.frombuffer(b"".join(reader.read(at * width, size * width) for at, size in spans), f"<u{width}")
-        token_ids = lists(bounds_of(sizes[cut]), ids.astype(np.int32))
+        bounds, ids = bounds_of(sizes[cut]), ids.astype("<i4")
+        token_ids = byte_strings(bounds, ids).cast(pa.binary()) if packed else lists(bounds, ids)
         yield places[cut].select(["doc_id", "start"]).append_column("token_ids", token_ids)
 
 
@@ -139,8 +141,9 @@ def _shard_file(path: str, shard: int) -> str:
 class _WordwiseEncoder:
     """Gives the tokenizer's own ids, but shows it each distinct word of a group of texts only once.
 
-    A plain byte-level tokenizer always splits before a space that is followed by something other than white space,
-    so texts can be cut there, and the parts joined in any order. Any other tokenizer is given whole texts.
+    Whatever stands further off, a plain byte-level tokenizer splits before a space that is followed by something other
+    than white space, and between a letter and what is not one. Texts are cut at those places that the bytes give away.
+    Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool, id_type: str):
@@ -156,10 +159,16 @@ class _WordwiseEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added.values())
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
         )
-        self.starts_word = np.ones(256, bool)
-        self.starts_word[[*_WHITE_SPACE_LEADS, *(content[0] for content in self.added_bytes.values())]] = False
+        # Whether there is a split after the first of two bytes, and whether there is one before a space and a byte.
+        is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        self.splits_between, self.starts_word = np.outer(is_letter, ~is_letter & (np.arange(256) < 128)), np.ones(256, bool)
+        self.starts_word[[*_WHITE_SPACE_LEADS]] = False
+        for content in self.added_bytes.values():
+            self.splits_between[[*content[:-1]], [*content[1:]]] = False
+            self.starts_word[[part[0] for part in content.split()]] = False
+            self.can_cut &= content == content.strip()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where each text's ids end."""
@@ -167,6 +176,8 @@ class _WordwiseEncoder:
             encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
         pieces = [self._cut(texts[cut]) for cut in text_cuts(texts)]
+        if not any(len(words) for words, _ in pieces):
+            return np.empty(0, self.id_type), np.zeros(len(texts), np.int64)
         encoded = pa.chunked_array([words for words, _ in pieces]).dictionary_encode().combine_chunks()
         ids_of_word, done = self._encode_words(encoded.dictionary), 0
         ids, sizes = [], []
@@ -180,11 +191,17 @@ class _WordwiseEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
 
+    def _splits(self, data: np.ndarray) -> np.ndarray:
+        """For each place in ``data``, both ends included, whether the tokenizer is sure to split there."""
+        splits = np.zeros(len(data) + 1, bool)
+        splits[1:-1] = self.splits_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        splits[:-2] |= (data[:-1] == ord(" ")) & self.starts_word.take(data[1:])
+        return splits
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of ``texts`` with the space before them, and the bounds of the texts among them."""
         data, text_bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self.starts_word.take(data[1:])
+        is_cut = self._splits(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         return byte_strings(cuts, data), np.searchsorted(cuts, text_bounds)
@@ -192,9 +209,8 @@ class _WordwiseEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Runs of words are encoded as one text, and the lengths of the tokens tell which belong to which word."""
         data, bounds = bytes_of(words)
-        starts, padded = bounds[:-1], np.append(data, np.uint8(0))
-        joinable = (np.diff(bounds) > 1) & (padded[starts] == ord(" ")) & self.starts_word[padded[starts + 1]]
-        calls = [*starts[~joinable | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)].tolist(), len(data)]
+        starts = bounds[:-1]
+        calls = [*starts[~self._splits(data)[starts] | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)].tolist(), len(data)]
         runs = [self._ids(data[a:b].tobytes().decode()) for a, b in itertools.pairwise(calls)]
         ids = np.concatenate([np.empty(0, self.id_type), *runs])
         lengths = np.bincount(ids)

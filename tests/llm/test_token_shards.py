@@ -12,7 +12,7 @@ from tallyloom.llm import seekable
 from tallyloom.llm.queries import tokenizer_file
 from tallyloom.llm.token_shards import read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
 def hard_rows() -> list[tuple]:
@@ -42,6 +42,12 @@ def test_the_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, as
     assert np.frombuffer(plain, "<u2" if end_id == 0 else "<u4").tolist() == stream
 
 
+def test_a_shard_of_empty_texts_holds_only_end_ids(spark, tmp_path):
+    folder = str(tmp_path / "tokens")
+    write_token_shards(documents(spark, [(1, ""), (2, None)]), folder, tokenizer_file("byte_bpe_50k.json"), end_id=7)
+    assert_rows(read_token_shards(spark, folder, packed=True), [(1, 0, b"\7\0\0\0"), (2, 1, b"\7\0\0\0")])
+
+
 def test_only_the_frames_of_wanted_documents_are_read(spark, tmp_path):
     draw, folder = random.Random(3), str(tmp_path / "tokens")
     docs = documents(spark, [(i, prose(draw, 200)) for i in range(20)])
