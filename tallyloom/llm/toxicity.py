@@ -32,10 +32,12 @@ _SENTENCE_ENDS = ".!?\n。！？؟।"
 _STEM_LETTERS = 5
 _VERDICT = "score double, toxic_sentences array<struct<start: int, end: int, score: double>>"
 
-# The fit: gradient steps, their size, and the penalty on a cue's weight that leaves chance cues at zero.
-_STEPS, _STEP_SIZE, _SPARSITY = 400, 0.15, 0.5
+_STEPS, _STEP_SIZE = 400, 0.15
+# Two pulls on a cue's weight: a fixed one towards what its counts alone suggest, which helps while examples are few,
+# and one towards zero for each toxic example, which drops the cues that only keep toxic words company.
+_PULL_TO_COUNTS, _PULL_TO_ZERO = 0.5, 0.001
 # The least likelihood-ratio statistic that makes a word a cue.
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 12.0
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ def train_toxicity(
         n_toxic, n_clean = sample.selectExpr("count_if(label)", "count_if(NOT label)").first()
         if not (n_toxic and n_clean):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), 5.0 if n_toxic else -20.0, 0.0)
-        cues = _find_cues(sample, n_toxic, n_clean, max_cues)
-        return _fit(cues, _bags(sample, cues).toArrow().sort_by("draw"))
+        cues, priors = _find_cues(sample, n_toxic, n_clean, max_cues)
+        return _fit(cues, priors, _bags(sample, cues).toArrow().sort_by("draw"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -111,7 +113,9 @@ class _Sentences:
         return np.searchsorted(self.word_bounds, at[word], "right") - 1, found[found >= 0]
 
 
-def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> np.ndarray:
+def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cues, each with a cautious estimate of how much likelier it is in a toxic text, as a logarithm."""
+
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cut in text_cuts(batch["text"]):
@@ -131,9 +135,15 @@ def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) ->
     cells = [(toxic, rate * n_toxic), (clean, rate * n_clean)]
     cells += [(n_toxic - toxic, (1 - rate) * n_toxic), (n_clean - clean, (1 - rate) * n_clean)]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    best = counts.filter(toxic * n_clean > clean * n_toxic).select("cue", evidence.alias("evidence"))
+    best = counts.filter(toxic * n_clean > clean * n_toxic).withColumn("evidence", evidence)
     best = best.filter(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").take(max_cues)
-    return np.sort(np.array([row.cue for row in best], np.int64))
+    cues, toxic, clean = np.array(sorted(row[:3] for row in best), np.int64).reshape(-1, 3).T
+    return cues, _cautious_log_ratio(toxic, clean, n_toxic, n_clean)
+
+
+def _cautious_log_ratio(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    error = np.sqrt(1 / toxic + 1 / (clean + 1))
+    return (np.log(toxic / n_toxic * (n_clean + 1) / (clean + 1)) - error).clip(0)
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -154,7 +164,7 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return sample.mapInArrow(describe, schema).filter("size > 0")
 
 
-def _fit(cues: np.ndarray, bags: pa.Table) -> ToxicityModel:
+def _fit(cues: np.ndarray, priors: np.ndarray, bags: pa.Table) -> ToxicityModel:
     """Maximise the penalised likelihood by Adam. A document's sentences without cues are one weighted instance."""
     toxic, sizes = bags["label"].to_numpy(), bags["size"].to_numpy()
     hits = bags["cues"].combine_chunks()
@@ -166,7 +176,7 @@ def _fit(cues: np.ndarray, bags: pa.Table) -> ToxicityModel:
     length = np.log(sizes)[owner]
 
     # The cue weights, then the bias and the length weight. At first a long text is no likelier to be toxic.
-    start = np.concatenate([np.zeros(len(cues)), [-3.0, -1.0]])
+    start = np.concatenate([priors, [-3.0, -1.0]])
     values, mean, square = start.copy(), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         odds = np.bincount(hit_instance, values[hit_cue], len(owner)) + values[-2] + values[-1] * length
@@ -174,7 +184,7 @@ def _fit(cues: np.ndarray, bags: pa.Table) -> ToxicityModel:
         total = np.bincount(owner, copies * hazard, len(sizes)).clip(1e-12, 500)
         blame = np.where(toxic, 1 / np.expm1(total), -1.0)[owner] * copies * -np.expm1(-hazard)
         slope = np.concatenate([np.bincount(hit_cue, blame[hit_instance], len(cues)), [blame.sum(), blame @ length]])
-        slope[:-2] -= _SPARSITY
+        slope[:-2] -= _PULL_TO_COUNTS * np.tanh(4 * (values[:-2] - priors)) + _PULL_TO_ZERO * toxic.sum()
         slope[-2:] -= values[-2:] - start[-2:]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         pace = _STEP_SIZE * min(1, 3 * (1 - step / _STEPS))
