@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyloom.llm.batches import PIECE_BYTES, bounds_of, column_function, even_cuts, lists, text_pieces
+from tallyloom.llm.batches import PIECE_BYTES, bounds_of, column_function, even_cuts, lists, structs, text_pieces, with_fields
 
 # The pattern that splits text for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,21 +67,27 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, verify: bool = False) -> DataFrame:
     """Add ``token_ids``: the BPE encoding of each match of ``pattern`` in ``text``, one after the other.
 
+    With ``verify`` the ids are decoded again in the same task, and ``round_trip`` tells whether that gave the text.
+
     There are no special tokens. Null and empty texts give no ids. Rows are encoded one by one and without a
     shuffle, so repeated rows stay repeated, and a text or a single match may have any length.
     """
-    shared = _share(docs.sparkSession, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.halves, vocabulary.shorter))
 
     def encode_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, encoder = regex.compile(pattern).findall, _Encoder(*shared.value)
+        tokens = _tokens_by_rank(encoder.ranks) if verify else None
         for texts in text_pieces(arrays):
             encoded = [b"".join(map(encoder.__getitem__, split(text))) for text in texts]
-            yield lists(bounds_of([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), np.int32))
+            ids = lists(bounds_of([len(packed) // 4 for packed in encoded]), np.frombuffer(b"".join(encoded), np.int32))
+            check = {"round_trip": pc.equal(_decoded(tokens, ids), pa.array(texts, pa.binary()))} if verify else {}
+            yield structs(token_ids=ids, **check)
 
-    return docs.withColumn("token_ids", column_function(encode_texts, "array<int>")("text"))
+    schema = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    return with_fields(docs, column_function(encode_texts, schema)("text"))
 
 
 def decoded_bytes(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -89,16 +95,10 @@ def decoded_bytes(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary
     shared = spark.sparkContext.broadcast(vocabulary.ranks)
 
     def decode_ids(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_rank = {rank: token.encode("latin-1") for token, rank in shared.value.items()}
-        unknown = max(by_rank) + 1
-        tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
+        tokens = _tokens_by_rank(shared.value)
         for rows in arrays:
-            sizes = pc.list_value_length(rows).fill_null(0).to_numpy()
-            for cut in even_cuts(sizes, PIECE_BYTES):
-                ids = rows[cut].flatten().fill_null(unknown).to_numpy()
-                parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                joined = pc.binary_join(lists(bounds_of(sizes[cut]), parts), b"")
-                yield pc.if_else(rows[cut].is_valid(), joined, None)
+            for cut in even_cuts(rows.value_lengths().fill_null(0).to_numpy(), PIECE_BYTES):
+                yield _decoded(tokens, rows[cut])
 
     return column_function(decode_ids, "binary")(token_ids)
 
@@ -108,8 +108,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded_bytes(encoded.sparkSession, encoded["token_ids"], vocabulary))
 
 
-def _share(spark: SparkSession, vocabulary: Vocabulary):
-    return spark.sparkContext.broadcast((vocabulary.ranks, vocabulary.halves, vocabulary.shorter))
+def _tokens_by_rank(ranks: dict[str, int]) -> pa.Array:
+    """The tokens' bytes, with null for an unused rank and one more null at the end."""
+    by_rank = {rank: token.encode("latin-1") for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
+def _decoded(tokens: pa.Array, rows: pa.ListArray) -> pa.Array:
+    ids, unknown = rows.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
+    parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    joined = pc.binary_join(lists(bounds_of(rows.value_lengths().fill_null(0).to_numpy()), parts), b"")
+    return pc.if_else(rows.is_valid(), joined, None)
 
 
 class _Encoder(dict):
@@ -117,15 +126,15 @@ class _Encoder(dict):
 
     def __init__(self, ranks: dict[str, int], halves: dict[int, tuple[int, int]], shorter: dict[int, int]):
         super().__init__()
-        self.ranks, self.halves, self.shorter = ranks, halves, shorter
-        self.merges = {pair: rank for rank, pair in halves.items()}
+        self.ranks, self.shorter = ranks, shorter
+        merges = {pair: rank for rank, pair in halves.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             if rank in shorter:
                 self.automaton.add_word(token, (len(token) - 1, rank))
         self.automaton.make_automaton()
-        self.compatible = functools.lru_cache(_MEMO_PAIRS)(functools.partial(_compatible, halves, self.merges))
+        self.compatible = functools.lru_cache(_MEMO_PAIRS)(functools.partial(_compatible, halves, merges))
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")

@@ -41,6 +41,11 @@ def test_the_longest_match_gives_way_to_an_earlier_merge(spark):
     assert [row.token_ids for row in coded.orderBy("doc_id").collect()] == [[97, 256], [258, 257], [259], [*b"xyzx"]]
 
 
+def test_verifying_notices_text_that_the_pattern_skips(spark):
+    coded = byte_bpe.encode(documents(spark, enumerate(["ab", "a b", None])), byte_bpe.Vocabulary(BYTES), r"\w+", verify=True)
+    assert [row.round_trip for row in coded.collect()] == [True, False, True]
+
+
 def test_what_cannot_be_decoded_gives_null(spark):
     ids = frame(spark, [([104, 105],), ([],), (None,), ([104, None],), ([-1],), ([999],), ([195],)], "token_ids array<int>")
     decoded = byte_bpe.decode(ids, byte_bpe.Vocabulary(BYTES)).collect()
