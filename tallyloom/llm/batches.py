@@ -59,7 +59,9 @@ def text_pieces(arrays: Iterable[pa.Array], limit: int = PIECE_BYTES) -> Iterato
             yield strings(texts[cut])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str], rows: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Re-cut batches that are sorted by ``keys`` into tables of about ``rows`` rows that split no group.
 
     Each table comes with the sizes of its groups.

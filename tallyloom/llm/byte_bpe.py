@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyloom.llm.batches import PIECE_BYTES, bounds_of, column_function, even_cuts, lists, structs, text_pieces, with_fields
+from tallyloom.llm.batches import (
+    PIECE_BYTES,
+    bounds_of,
+    column_function,
+    even_cuts,
+    lists,
+    structs,
+    text_pieces,
+    with_fields,
+)
 
 # The pattern that splits text for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +53,9 @@ class Vocabulary:
         self.halves = {rank: pair for token, rank in self.ranks.items() if (pair := self._last_merge(token))}
         reachable = {token: rank for token, rank in self.ranks.items() if len(token) == 1 or rank in self.halves}
         self.shorter = {
-            rank: next((reachable[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in reachable), _NO_TOKEN)
+            rank: next(
+                (reachable[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in reachable), _NO_TOKEN
+            )
             for token, rank in reachable.items()
         }
         if any(half in self.halves and half > rank for rank, pair in self.halves.items() for half in pair):

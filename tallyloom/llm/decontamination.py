@@ -30,7 +30,9 @@ _BLOCKS, _BLOCK_BITS, _WINDOWS_PER_ITEM = 3, 21, 3
 _SHORT_WORD = 3
 # The vote counts of this many windows stay in a processor's cache.
 _WINDOWS_AT_ONCE = 4096
-_MATCH = pa.schema({"document": pa.binary(), "item": pa.int64(), "start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
+_MATCH = pa.schema(
+    {"document": pa.binary(), "item": pa.int64(), "start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()}
+)
 
 
 def find_contamination(
@@ -59,7 +61,9 @@ def find_contamination(
             for number in [row.slice for row in items.select("slice").distinct().collect()] or [0]
         ]
         matches = functools.reduce(DataFrame.union, passes).join(items.select("item", "item_id"), "item")
-        best = matches.groupBy("document", "item_id").agg(F.expr("min(struct(-similarity, start, end, similarity)) AS best"))
+        best = matches.groupBy("document", "item_id").agg(
+            F.expr("min(struct(-similarity, start, end, similarity)) AS best")
+        )
         return store(best.select("document", "item_id", "best.start", "best.end", "best.similarity"), outlive=True)
 
 
@@ -71,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 
 def window_size(n_words: int) -> int:
-    """An item's size, rounded down to three binary digits. Its outer words are spared, as they may be glued to others."""
+    """An item's size without its outer words, which may be glued to others, rounded down to three binary digits."""
     inner = n_words - 2 if n_words > 8 else n_words
     dropped = max(inner.bit_length() - 3, 0)
     return inner >> dropped << dropped
@@ -106,13 +110,17 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        flipped = itertools.chain(*(itertools.combinations(range(_BLOCK_BITS), n) for n in range(radius // _BLOCKS + 1)))
+        flipped = itertools.chain(
+            *(itertools.combinations(range(_BLOCK_BITS), n) for n in range(radius // _BLOCKS + 1))
+        )
         flips = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.int32)
         for block in range(_BLOCKS):
             variants = (self._block(fingerprints, block)[:, None] ^ flips).ravel()
             order, is_listed = variants.argsort(), np.zeros(1 << _BLOCK_BITS, bool)
             is_listed[variants] = True
-            self.tables.append((np.packbits(is_listed, bitorder="little"), variants[order], (order // len(flips)).astype(np.int32)))
+            self.tables.append(
+                (np.packbits(is_listed, bitorder="little"), variants[order], (order // len(flips)).astype(np.int32))
+            )
 
     def within_radius(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The pairs of a probe's and a stored fingerprint's number."""
@@ -145,20 +153,29 @@ def _weighted_items(benchmark: DataFrame, width: int, radius: int, slice_bytes:
             for cut in text_cuts(batch["text"]):
                 words, hashes, votes = _read(strings(batch["text"][cut]))
                 shingles, bounds = shingle_sets(hashes, words.bounds, width)
-                columns = lists(words.bounds, hashes.view(np.int64)), lists(words.bounds, votes), lists(bounds, shingles)
-                yield pa.record_batch([batch["item_id"][cut], *columns], names=["item_id", "words", "votes", "shingles"])
+                by_word = [lists(words.bounds, values) for values in (hashes.view(np.int64), votes)]
+                columns = [*by_word, lists(bounds, shingles)]
+                yield pa.record_batch(
+                    [batch["item_id"][cut], *columns], names=["item_id", "words", "votes", "shingles"]
+                )
 
     id_type = benchmark.select("item_id").dtypes[0][1]
     schema = f"item_id {id_type}, words array<bigint>, votes array<tinyint>, shingles array<bigint>"
     items = benchmark.select("item_id", "text").distinct().mapInArrow(describe, schema)
     items, total = store_counted(items.withColumn("item", F.monotonically_increasing_id()), "size(shingles)")
     postings = items.selectExpr("item", "explode(shingles) AS shingle")
-    counted = salted_join(postings, store(postings.groupBy("shingle").count()), ["shingle"], "count", total, F.col("item"))
-    weighted = counted.groupBy("item").agg(F.expr("sort_array(collect_list(struct(shingle, 1 / count AS weight))) AS shingles"))
+    counted = salted_join(
+        postings, store(postings.groupBy("shingle").count()), ["shingle"], "count", total, F.col("item")
+    )
+    weighted = counted.groupBy("item").agg(
+        F.expr("sort_array(collect_list(struct(shingle, 1 / count AS weight))) AS shingles")
+    )
     items = store(items.drop("shingles").join(weighted, "item"))
     variants = _BLOCKS * sum(math.comb(_BLOCK_BITS, n) for n in range(radius // _BLOCKS + 1))
     footprint = F.expr(f"{8 * _WINDOWS_PER_ITEM * variants}L + 9L * size(words) + 16L * size(shingles)")
-    return with_total_before(items, footprint, ["item"], "before").withColumn("slice", F.expr(f"before DIV {slice_bytes}"))
+    return with_total_before(items, footprint, ["item"], "before").withColumn(
+        "slice", F.expr(f"before DIV {slice_bytes}")
+    )
 
 
 def _search(texts: DataFrame, items: pa.Table, similarity: float, width: int, radius: int) -> DataFrame:
@@ -206,9 +223,10 @@ class _Matcher:
                 length, own = len(self.items["words"][item]), words.bounds[row : row + 2]
                 # The passage may be longer than the item by what was put into it.
                 slack = max(length // 5, 1)
-                share = self._share_held(item, hashes[slice(*np.clip([at - slack, at + length + slack], *own))])
+                start, end = np.clip([at - slack, at + length + slack], *own)
+                share = self._share_held(item, hashes[start:end])
                 if share >= self.similarity - 1e-12 and share > so_far:
-                    best[row, item] = share, *self._extent(item, hashes, *np.clip([at - slack, at + length + slack], *own))
+                    best[row, item] = share, *self._extent(item, hashes, start, end)
         for (row, item), (share, first, last) in best.items():
             span = np.array([words.starts[first], words.ends[last]]) - words.text_starts[row]
             yield row, self.items["item"][item].as_py(), *_before_casefold(texts[row], span), share

@@ -58,7 +58,14 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
 
         def search(probes: pa.Table, vectors: pa.Table) -> pa.Table:
             probe, vec_id, score = _best(probes, vectors, probes["floor"].to_numpy(), k)
-            return pa.table({"row": probes["row"].take(probe), "query_id": probes["vec_id"].take(probe), "vec_id": vec_id, "score": score})
+            return pa.table(
+                {
+                    "row": probes["row"].take(probe),
+                    "query_id": probes["vec_id"].take(probe),
+                    "vec_id": vec_id,
+                    "score": score,
+                }
+            )
 
         sides = [
             side.join(tiles.toDF(f"{name}_block", f"{name}_band"), F.col(name) == F.col(f"{name}_{name}"))
@@ -66,7 +73,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
             .groupBy(f"{name}_block", f"{name}_band")
             for side, name in ((probes, "block"), (vectors, "band"))
         ]
-        found = sides[0].cogroup(sides[1]).applyInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint")
+        found = sides[0].cogroup(sides[1]).applyInArrow(
+            search, "row bigint, query_id bigint, vec_id bigint, score bigint"
+        )
         ranked = top_k(found, ["row"], [F.desc("score"), F.col("vec_id")], k, "rank")
         return store(ranked.select("query_id", "rank", "vec_id", "score"), outlive=True)
 
@@ -76,7 +85,9 @@ def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     floors = F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("double"))
     usable = vectors.filter("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
-    rows = usable.select(F.col("vec_id").cast("bigint"), floors.alias("vector"), F.monotonically_increasing_id().alias("row"))
+    rows = usable.select(
+        F.col("vec_id").cast("bigint"), floors.alias("vector"), F.monotonically_increasing_id().alias("row")
+    )
     return rows.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
 
 
@@ -93,7 +104,9 @@ def _with_floor(probes: DataFrame, longest: pa.Table, k: int) -> DataFrame:
                 block = batch.slice(at, BLOCK_QUERIES)
                 floor = np.full(len(block), _LEAST)
                 _raise_floor(floor, *_best(pa.table(block), longest, floor, k)[::2], k)
-                needed = np.divide(floor * (1 - _SLACK), block["length"].to_numpy(), out=np.zeros(len(block)), where=floor > 0)
+                needed = np.divide(
+                    floor * (1 - _SLACK), block["length"].to_numpy(), out=np.zeros(len(block)), where=floor > 0
+                )
                 yield block.append_column("floor", pa.array(floor)).append_column("needed", pa.array(needed))
 
     return probes.mapInArrow(add_floor, f"{probes.schema.toDDL()}, floor bigint, needed double")
@@ -156,7 +169,9 @@ def _raise_floor(floor: np.ndarray, probe: np.ndarray, score: np.ndarray, k: int
 def _buckets(vectors: _Vectors) -> Iterator[_Vectors]:
     vectors, start = vectors[np.argsort(-vectors.lengths)], 0
     while start < len(vectors.ids):
-        alike = np.count_nonzero(vectors.lengths[start : start + BUCKET_VECTORS] >= _BUCKET_RATIO * vectors.lengths[start])
+        alike = np.count_nonzero(
+            vectors.lengths[start : start + BUCKET_VECTORS] >= _BUCKET_RATIO * vectors.lengths[start]
+        )
         size = max(alike, _MIN_BUCKET)
         yield vectors[start : start + size]
         start += size

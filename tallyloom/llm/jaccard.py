@@ -50,9 +50,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         raise ValueError("Shingles need at least one word, and the threshold is a percentage above 0.")
     texts = docs.select("doc_id", document_key().alias("document"), "text")
     with temporary_results(docs.sparkSession):
-        rows, total = store_counted(_summaries(texts, width, percent).withColumn("row", F.monotonically_increasing_id()))
+        rows, total = store_counted(
+            _summaries(texts, width, percent).withColumn("row", F.monotonically_increasing_id())
+        )
         first = F.min(F.struct(*document_order())).alias("first")
-        sets = store(rows.groupBy("content", "size").agg(first, F.expr("min(row) AS set_id"), F.expr("count(*) AS copies")))
+        sets = store(
+            rows.groupBy("content", "size").agg(first, F.expr("min(row) AS set_id"), F.expr("count(*) AS copies"))
+        )
         ordered = _ordered_sets(_screened(rows, sets, percent), texts, width, percent)
         found = store(_search_tiles(ordered, percent))
 
@@ -104,7 +108,9 @@ def _summaries(texts: DataFrame, width: int, percent: int) -> DataFrame:
             sizes = np.diff(bounds)
             taken = sizes - sizes * max(percent - _SAMPLE_MARGIN, 0) // 100
             sample = lists(bounds_of(taken), shingles[ranges(bounds[:-1], taken)])
-            yield pa.record_batch([*rows.columns, pa.array(contents), sizes, sample], [*rows.schema.names, "content", "size", "sample"])
+            yield pa.record_batch(
+                [*rows.columns, pa.array(contents), sizes, sample], [*rows.schema.names, "content", "size", "sample"]
+            )
 
     added = "document binary, content binary, size bigint, sample array<bigint>"
     return texts.mapInArrow(summarise, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {added}")
@@ -132,12 +138,18 @@ def _ordered_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -
             yield rows.append_column("shingles", lists(bounds, shingles))
 
     chosen = texts.join(sets, "document").select("set_id", "text").dropDuplicates(["set_id"])
-    spelled, total = store_counted(chosen.mapInArrow(spell_out, "set_id bigint, shingles array<bigint>"), "size(shingles)")
+    spelled, total = store_counted(
+        chosen.mapInArrow(spell_out, "set_id bigint, shingles array<bigint>"), "size(shingles)"
+    )
     postings = spelled.selectExpr("set_id", "explode(shingles) AS shingle")
     facts = "count(*) AS holders", "bit_xor(xxhash64(set_id)) AS token", "min(set_id) AS route"
     shared = store(postings.groupBy("shingle").agg(*map(F.expr, facts)).filter("holders > 1"))
     tokens = salted_join(postings, shared, ["shingle"], "holders", total, F.col("set_id"))
-    tokens = tokens.groupBy("set_id", "holders", "token", "route").agg(F.count("*").alias("weight")).join(sets, "set_id")
+    tokens = (
+        tokens.groupBy("set_id", "holders", "token", "route")
+        .agg(F.count("*").alias("weight"))
+        .join(sets, "set_id")
+    )
     from_here_on = F.sum("weight").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("token")))
     tokens = tokens.withColumn("in_prefix", 100 * from_here_on >= percent * F.col("size"))
     ordered = tokens.groupBy("set_id", "size", "copies").agg(
@@ -154,8 +166,12 @@ def _search_tiles(ordered: DataFrame, percent: int) -> DataFrame:
     parts = f"int(least(ceil(greatest(count(*) / {TILE_SETS}, sum(length) / {TILE_TOKENS})), count(*))) AS parts"
     groups = store(entries.groupBy("route").agg(F.count("*").alias("count"), F.expr(parts)).filter("count > 1"))
     placed = salted_join(entries, groups, ["route"], "count", total, F.col("set_id"))
-    placed = placed.selectExpr("set_id", "route", "pmod(xxhash64(set_id), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-    placed = placed.selectExpr("set_id", "route", "part", "least(part, other) AS stored", "greatest(part, other) AS probing")
+    placed = placed.selectExpr(
+        "set_id", "route", "pmod(xxhash64(set_id), parts) AS part", "explode(sequence(0, parts - 1)) AS other"
+    )
+    placed = placed.selectExpr(
+        "set_id", "route", "part", "least(part, other) AS stored", "greatest(part, other) AS probing"
+    )
     tile = ["route", "stored", "probing"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +182,11 @@ def _search_tiles(ordered: DataFrame, percent: int) -> DataFrame:
             sets = {name: table[name].to_numpy() for name in table.column_names if name != "tokens"}
             sets["length"] = np.diff(token_bounds)
             found = [
-                _link_tile({k: v[a:b] for k, v in sets.items()}, {k: v[token_bounds[a] : token_bounds[b]] for k, v in tokens.items()}, percent)
+                _link_tile(
+                    {k: v[a:b] for k, v in sets.items()},
+                    {k: v[token_bounds[a] : token_bounds[b]] for k, v in tokens.items()},
+                    percent,
+                )
                 for a, b in itertools.pairwise(bounds_of(sizes).tolist())
             ]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["set_id", "root", "links"])
@@ -195,7 +215,7 @@ def _build_trie(paths: dict[int, list[int]], weight: np.ndarray, unshared: np.nd
         for _, group in itertools.groupby(members, lambda member: paths[member][depth]):
             below = list(group)
             first, last = paths[below[0]], paths[below[-1]]
-            end = len(first) if first is last else next((i for i in range(depth, len(first)) if first[i] != last[i]), len(first))
+            end = next((i for i in range(depth, len(first)) if first[i] != last[i]), len(first))
             ending = [member for member in below if len(paths[member]) == end]
             siblings.append(_Node(np.array(first[depth:end]), ending, weight[below].max(), unshared[below].min()))
             pending.append((siblings[-1].children, below[len(ending) :], end))
@@ -215,7 +235,7 @@ def _link_tile(sets: dict[str, np.ndarray], tokens: dict[str, np.ndarray], perce
 
 
 def _linked_pairs(sets: dict[str, np.ndarray], tokens: dict[str, np.ndarray], percent: int) -> np.ndarray:
-    """Walk the trie of the stored side with all probing sets at once. A pair belongs to its first common token's route."""
+    """Walk the stored side's trie with all probing sets at once. A pair belongs to its first common token's route."""
     _, sample, ranks = np.unique(tokens["token"], return_index=True, return_inverse=True)
     order = np.argsort(tokens["holders"][sample], kind="stable")
     sample, ranks = sample[order], np.argsort(order)[ranks]
@@ -227,7 +247,9 @@ def _linked_pairs(sets: dict[str, np.ndarray], tokens: dict[str, np.ndarray], pe
     holds[ranks, owners] = True
     places = owners * len(weights) + ranks
 
-    paths = {s: ranks[bounds[s] : bounds[s + 1]].tolist() for s in np.flatnonzero(sets["part"] == sets["stored"]).tolist()}
+    paths = {
+        s: ranks[bounds[s] : bounds[s + 1]].tolist() for s in np.flatnonzero(sets["part"] == sets["stored"]).tolist()
+    }
     probes, two_sided = np.flatnonzero(sets["part"] == sets["probing"]), sets["stored"][0] != sets["probing"][0]
     walks = [(node, 0, probes, np.zeros(len(probes), np.int64)) for node in _build_trie(paths, weight, sizes - weight)]
     pairs = [np.empty((2, 0), np.int64)]
@@ -237,14 +259,16 @@ def _linked_pairs(sets: dict[str, np.ndarray], tokens: dict[str, np.ndarray], pe
         gained = weights[node.edge] @ held
         belongs_here = (overlap > 0) | (gained == 0) | routed_here[node.edge[held.argmax(0)]]
         walked, overlap = walked + weights[node.edge].sum(), overlap + gained
-        ahead = weight_before[bounds[live + 1]] - weight_before[places.searchsorted(live * len(weights) + node.edge[-1], "right")]
+        next_token = places.searchsorted(live * len(weights) + node.edge[-1], "right")
+        ahead = weight_before[bounds[live + 1]] - weight_before[next_token]
         best_overlap = overlap + np.minimum(ahead, node.most_weight - walked)
         least_union = sizes[live] + node.least_unshared + walked - overlap
         hopeful = belongs_here & (100 * best_overlap >= percent * least_union)
         live, overlap = live[hopeful], overlap[hopeful]
         if len(live):
             for s in node.ending:
-                linked = live[(100 * overlap >= percent * (sizes[live] + sizes[s] - overlap)) & (two_sided | (live > s))]
+                is_similar = 100 * overlap >= percent * (sizes[live] + sizes[s] - overlap)
+                linked = live[is_similar & (two_sided | (live > s))]
                 pairs.append(np.stack([linked, np.full(len(linked), s)]))
             walks += [(child, walked, live, overlap) for child in node.children]
     return np.concatenate(pairs, axis=1)

@@ -32,7 +32,7 @@ _PIECE_CELLS = 4 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each hashed feature, then one for each word of ``lexicon``, then one for other words."""
+    """``weights`` has a row for each hashed feature, then for each word of ``lexicon``, then for other words."""
 
     languages: list[str]
     lexicon: np.ndarray
@@ -49,7 +49,9 @@ def train_languages(
     bounds. Without any example it knows no language and calls every text undetermined.
     """
     labelled = docs.selectExpr("text", "string(lang) AS label")
-    sample = sorted(training_sample(labelled, max_rows, max_bytes, rows_per_language).collect(), key=lambda row: row.draw)
+    sample = sorted(
+        training_sample(labelled, max_rows, max_bytes, rows_per_language).collect(), key=lambda row: row.draw
+    )
     languages = sorted({row.label for row in sample})
     runs = [(run, languages.index(row.label)) for row in sample for run in _runs(row.text)]
     sizes = np.array([len(run) for run, _ in runs], int)
@@ -193,5 +195,7 @@ def _label(model: LanguageModel, texts: list[str]) -> pa.StructArray:
     first, last = runs[:-1], runs[1:] - 1
     origin = words.text_starts[owners[first]]
     start, end = (words.starts[first] - origin).astype(np.int32), (words.ends[last] - origin).astype(np.int32)
-    segments = lists(np.searchsorted(first, words.bounds), structs(start=start, end=end, lang=names.take(labels[first])))
+    segments = lists(
+        np.searchsorted(first, words.bounds), structs(start=start, end=end, lang=names.take(labels[first]))
+    )
     return structs(lang_pred=names.take(best), score=score, segments=segments)

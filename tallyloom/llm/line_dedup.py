@@ -120,7 +120,9 @@ def _with_repeats_marked(docs: DataFrame, similarity: float, max_distance: int)
         repeated = lines.join(groups, "key", "left").filter("copies > 1 OR component IS NOT NULL")
         repeated = store(repeated.selectExpr("key", "copies", "nvl(component, key) AS component"))
         place = ["document", "line_no"]
-        rivals = store(salted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place)))
+        rivals = store(
+            salted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place))
+        )
         staying = rivals.groupBy("component").agg(F.min(F.struct(*document_order(), "line_no")).alias("first"))
         marks = store(_marks(rivals.join(staying.select("first.*"), place, "left_anti")), outlive=True)
     key, name = spare_name(), spare_name()
@@ -145,33 +147,48 @@ def _without(marks: str) -> Column:
 
 
 def _bucket_members(lines: DataFrame, total: int) -> tuple[DataFrame, int]:
-    """A row for each distinct line in each ``bucket``, a block's value, that it shares with another; and their number."""
+    """Each distinct line in each ``bucket``, a block's value, that it shares with another; and the number of rows."""
     entries = lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", "*")
     shared = store(entries.groupBy("bucket").count().filter("count > 1"))
-    return store_counted(salted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count"))
+    return store_counted(
+        salted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count")
+    )
 
 
-def _fuzzy_groups(members: DataFrame, total: int, spelled: DataFrame, similarity: float, max_distance: int) -> DataFrame:
+def _fuzzy_groups(
+    members: DataFrame, total: int, spelled: DataFrame, similarity: float, max_distance: int
+) -> DataFrame:
     """The ``component`` of each distinct line, by its ``key``, that is linked to another."""
     line = F.struct("copies", "key", "high", "low")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        close = pairs.filter(f"x.key != y.key AND bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}")
+        close = pairs.filter(
+            f"x.key != y.key AND bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}"
+        )
         return _verified(close.selectExpr("x.key AS a", "y.key AS b").distinct(), spelled, similarity)
 
     # Each bucket has a leader, and so has each pair of buckets, in case several families of lines share one.
-    circles = members.select("bucket", line.alias("y"), F.expr(f"explode(array({_BUCKETS})) AS other")).filter("other >= bucket")
+    circles = (
+        members.select("bucket", line.alias("y"), F.expr(f"explode(array({_BUCKETS})) AS other"))
+        .filter("other >= bucket")
+    )
     circle = ["bucket", "other"]
-    leaders = store(circles.groupBy(*circle).agg(F.max("y").alias("x"), F.count("*").alias("count")).filter("count > 1"))
+    leaders = store(
+        circles.groupBy(*circle).agg(F.max("y").alias("x"), F.count("*").alias("count")).filter("count > 1")
+    )
     led = salted_join(circles, leaders, circle, "count", len(_BLOCKS) * total, F.col("y.key"))
     stars = component_labels(linked(led)).toDF("key", "component")
 
-    members = store(members.join(stars, "key", "left").select("bucket", line.alias("y"), F.expr("nvl(component, key) AS star")))
+    members = store(
+        members.join(stars, "key", "left").select("bucket", line.alias("y"), F.expr("nvl(component, key) AS star"))
+    )
     sizes = members.groupBy("bucket", "star").count().groupBy("bucket")
     sizes = sizes.agg(F.expr("max_by(star, count) AS main"), F.expr("sum(count) AS count"), F.expr("count(*) AS stars"))
     mixed = store(salted_join(members, store(sizes.filter("stars > 1")), ["bucket"], "count", total, F.col("y.key")))
     outsiders = mixed.filter("star != main").selectExpr("bucket", "y AS x", "star AS own_star")
-    apart = spread_join(outsiders, mixed.select("bucket", "y", "star", "main"), ["bucket"]).filter("star = main OR star < own_star")
+    apart = spread_join(outsiders, mixed.select("bucket", "y", "star", "main"), ["bucket"]).filter(
+        "star = main OR star < own_star"
+    )
     return component_labels(linked(apart).union(stars)).toDF("key", "component")
 
 
@@ -202,5 +219,7 @@ def _verified(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFr
     # Beyond its limit levenshtein gives -1, which the remainder turns into more than is allowed.
     by_characters = f"aggregate({starts}, 0L, (edits, at) -> edits + pmod({piece}, allowed + 2)) <= allowed"
     both = pairs.join(spelled.toDF("a", "first"), "a").join(spelled.toDF("b", "second"), "b")
-    both = both.withColumn("allowed", F.expr(f"int(greatest(length(first), length(second)) * (1 - {similarity:.6f}BD))"))
+    both = both.withColumn(
+        "allowed", F.expr(f"int(greatest(length(first), length(second)) * (1 - {similarity:.6f}BD))")
+    )
     return both.filter(f"{by_phrases(4)} OR {by_phrases(8)} OR {by_characters}").select("a", "b")

@@ -42,7 +42,9 @@ def train_span_model(docs: DataFrame) -> SpanModel:
 
     Only counts of patterns leave the executors: at most kinds × 3^labelers × 2^traits rows, whatever the corpus.
     """
-    spans = _candidates(lambda kind, span: F.struct(F.lit(kind.name).alias("kind"), _evidence(kind, span).alias("evidence")))
+    spans = _candidates(
+        lambda kind, span: F.struct(F.lit(kind.name).alias("kind"), _evidence(kind, span).alias("evidence"))
+    )
     patterns = sorted(docs.select(F.inline(spans)).groupBy("kind", "evidence").count().collect())
     evidence = np.array([row.evidence for row in patterns], float).reshape(-1, len(LABELERS) + len(_TRAITS))
     kinds = np.array([[row.kind == kind.name for kind in KINDS] for row in patterns], float).reshape(-1, len(KINDS))
@@ -70,7 +72,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         else:
             terms = F.zip_with(_evidence(kind, span), F.lit(model.weights), lambda value, weight: value * weight)
             score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.biases[kind.name]), lambda a, b: a + b)))
-        return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
+        return F.struct(
+            F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score")
+        )
 
     return docs.withColumn("spans", F.filter(_candidates(judged), lambda span: span["score"] > 0.5))
 
@@ -119,7 +123,8 @@ def _evidence(kind: Kind, span: Column) -> Column:
     value, before = span["value"], span["before"]
 
     def mentions(text: Column, words: str, vote: int) -> Column:
-        return text.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})").cast("int") * vote if words else F.lit(0)
+        pattern = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})"
+        return text.rlike(pattern).cast("int") * vote if words else F.lit(0)
 
     return F.array(
         value.rlike(rf"\A(?:{kind.format})\z").cast("int") if kind.format else F.lit(0),
@@ -148,7 +153,10 @@ def _candidates(describe: Callable[[Kind, Column], Column]) -> Column:
         is_possible = text.rlike(kind.sign) if kind.sign else has_digit
         return F.when(is_possible, _bound(F.regexp_extract_all(text, F.lit(kind.finder), 0), located))
 
-    return _bound(text.rlike("[0-9]"), lambda has_digit: F.flatten(F.array_compact(F.array(*(of_kind(kind, has_digit) for kind in KINDS)))))
+    return _bound(
+        text.rlike("[0-9]"),
+        lambda has_digit: F.flatten(F.array_compact(F.array(*(of_kind(kind, has_digit) for kind in KINDS)))),
+    )
 
 
 def _part(gap: Column, value: Column) -> Column:
@@ -168,7 +176,9 @@ def _running_totals(lengths: Column) -> Column:
 
         def block(first: Column) -> Column:
             before = F.array(F.aggregate(F.slice(lengths, 1, first - 1), F.lit(0), lambda a, b: a + b))
-            sums = F.aggregate(F.slice(lengths, first, size), before, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+            sums = F.aggregate(
+                F.slice(lengths, first, size), before, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+            )
             return F.slice(sums, 2, size)
 
         return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lengths), size), block))

@@ -16,9 +16,13 @@ GIVEN_NAMES = """
 STREET_TYPES = "ave avenue blvd boulevard court drive lane place rd road square st street terrace way"
 MAIL_HOSTS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
 # Words in a span that mark it as a stand-in, or as the name of something other than a person.
-PLACEHOLDERS = "changeme company corporation doe dummy example foundation inc license noreply sample test university xxxx"
+PLACEHOLDERS = """
+    changeme company corporation doe dummy example foundation inc license noreply sample test university xxxx
+"""
 # Words before a span that mark it as the number of a thing.
-NOT_PERSONAL_CUES = "build checksum commit digest doi ean hash invoice isbn order revision serial sha sku tracking version"
+NOT_PERSONAL_CUES = """
+    build checksum commit digest doi ean hash invoice isbn order revision serial sha sku tracking version
+"""
 
 _MAIL_CUES = "contact email mail mailto write"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
@@ -58,7 +62,9 @@ def _is_ip(value: Column) -> Column:
 def _is_card(value: Column) -> Column:
     """13 to 19 digits that pass the Luhn test, in which every second digit from the end counts double."""
     digits = F.split(F.reverse(_digits(value)), "")
-    terms = F.transform(digits, lambda d, i: F.when(i % 2 == 1, F.translate(d, "0123456789", "0246813579")).otherwise(d))
+    terms = F.transform(
+        digits, lambda d, i: F.when(i % 2 == 1, F.translate(d, "0123456789", "0246813579")).otherwise(d)
+    )
     luhn = F.aggregate(terms, F.lit(0), lambda total, term: total + term.cast("int"))
     return F.when(F.length(_digits(value)).between(13, 19), luhn % 10 == 0).otherwise(False)
 
@@ -110,9 +116,24 @@ KINDS = (
         cues=_PHONE_CUES,
         by_rule=True,
     ),
-    Kind("account", r"(?<![\w.+-])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19})(?![\w-])", format="(?:[0-9]{4}[ -]?){4}", cues=_PAYMENT_CUES),
-    Kind("address", r"(?<![\w.])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}", gazetteer=STREET_TYPES, cues="address deliver live lives ship"),
-    Kind("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", check=_is_iban, cues=_PAYMENT_CUES),
+    Kind(
+        "account",
+        r"(?<![\w.+-])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19})(?![\w-])",
+        format="(?:[0-9]{4}[ -]?){4}",
+        cues=_PAYMENT_CUES,
+    ),
+    Kind(
+        "address",
+        r"(?<![\w.])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}",
+        gazetteer=STREET_TYPES,
+        cues="address deliver live lives ship",
+    ),
+    Kind(
+        "iban",
+        r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        check=_is_iban,
+        cues=_PAYMENT_CUES,
+    ),
     Kind(
         "localphone",
         r"(?<![\w+(])(?<![0-9)][ .-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-][0-9]{2,8}){2,4}(?![\w-])",
@@ -129,7 +150,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Señor|Señora)(?: \p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Señor|Señora)"
+        r"(?: \p{Lu}\p{Ll}++){1,2}",
         sign=" ",
         gazetteer=GIVEN_NAMES,
         cues="dear dr frau herr madame monsieur mr mrs ms name patient señor señora signed",
@@ -140,5 +162,10 @@ KINDS = (
         format=r"(?:AKIA|gh[opsu]_|[ps]k[_-]|xox[abp]-)[\w-]++",
         cues="apikey authorization bearer key passwd password secret token",
     ),
-    Kind("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", format="(?!000|666|9)...-(?!00)..-(?!0000)....", cues="security social ssn"),
+    Kind(
+        "ssn",
+        r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        format="(?!000|666|9)...-(?!00)..-(?!0000)....",
+        cues="security social ssn",
+    ),
 )

@@ -108,7 +108,9 @@ def _suffixes_with_shared_seed(texts: DataFrame, lengths: _Lengths) -> DataFrame
             for row, start, count, elected in _elections(data, bounds, lengths):
                 seeds = sliding_window_view(data, lengths.seed)[elected] @ factors
                 small = (values.astype(np.int32) for values in (start - bounds[row], count, elected - start))
-                yield pa.record_batch([seeds, batch["text_id"].take(row), *small], ["seed", "text_id", "start", "count", "lead"])
+                yield pa.record_batch(
+                    [seeds, batch["text_id"].take(row), *small], ["seed", "text_id", "start", "count", "lead"]
+                )
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +131,9 @@ def _suffixes_with_shared_seed(texts: DataFrame, lengths: _Lengths) -> DataFrame
         sampled, total = store_counted(texts.mapInArrow(sample, f"seed bigint, {place}"))
         shared = store(sampled.groupBy("seed").agg(F.count("*").alias("size")).filter("size > 1"))
         kept = salted_join(sampled, shared, ["seed"], "size", total, F.struct("text_id", "start"))
-        places = store(kept.groupBy("text_id").agg(F.expr("collect_list(struct(start, count, lead)) AS places")), outlive=True)
+        places = store(
+            kept.groupBy("text_id").agg(F.expr("collect_list(struct(start, count, lead)) AS places")), outlive=True
+        )
     excerpts = texts.join(places, "text_id").mapInArrow(excerpt, f"{place}, prefix binary, flanks binary")
     return excerpts.withColumn("suffix", F.monotonically_increasing_id())
 
@@ -143,7 +147,9 @@ def _elections(data: np.ndarray, bounds: np.ndarray, lengths: _Lengths) -> Itera
         padded = np.append(data[at : at + n + lengths.threshold], np.zeros(8, np.uint8))
         grams = np.ndarray(n + lengths.rest, "<u8", padded, strides=1) << unused_bits
         # With the position in the low bits, the least value is the first place of the least hash.
-        least = (grams * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(grams), dtype=np.uint64)
+        least = (grams * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF << 32)) | np.arange(
+            len(grams), dtype=np.uint64
+        )
         while len(least) > n:
             step = min(len(grams) - len(least) + 1, len(least) - n)
             least = np.minimum(least[:-step], least[step:])
@@ -158,12 +164,16 @@ def _elections(data: np.ndarray, bounds: np.ndarray, lengths: _Lengths) -> Itera
 
 def _doubled_ranks(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
     """The ``rank`` of each suffix whose ranked prefix is not unique, and the ``size`` of that rank."""
-    offsets = suffixes.selectExpr("suffix", "prefix", f"explode(sequence(0, {lengths.ranked - 1}, {lengths.seed})) AS offset")
+    offsets = suffixes.selectExpr(
+        "suffix", "prefix", f"explode(sequence(0, {lengths.ranked - 1}, {lengths.seed})) AS offset"
+    )
     seeds = offsets.selectExpr("suffix", "offset", f"substring(prefix, offset + 1, {lengths.seed}) AS bytes")
     ranks, length = _reranked(seeds, ["bytes"]), lengths.seed
     while length < lengths.ranked:
         first = ranks.filter(f"offset % {2 * length} = 0").selectExpr("suffix", "offset", "rank AS first")
-        second = ranks.filter(f"offset % {2 * length} > 0").selectExpr("suffix", f"offset - {length} AS offset", "rank AS second")
+        second = ranks.filter(f"offset % {2 * length} > 0").selectExpr(
+            "suffix", f"offset - {length} AS offset", "rank AS second"
+        )
         ranks, length = _reranked(store(first.join(second, ["suffix", "offset"])), ["first", "second"]), 2 * length
     return ranks.drop("offset")
 
@@ -172,7 +182,9 @@ def _reranked(positions: DataFrame, keys: list[str]) -> DataFrame:
     """Sort the distinct ``keys``, and give each position the rank of its own, unless no other position has it."""
     with temporary_results(positions.sparkSession):
         repeated = positions.groupBy(*keys).agg(F.count("*").alias("size")).filter("size > 1")
-        ranked, total = store_counted(repeated.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()), "size")
+        ranked, total = store_counted(
+            repeated.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()), "size"
+        )
         ranks = salted_join(positions, ranked, keys, "size", total, F.col("suffix"))
         return store(ranks.select("suffix", "offset", "rank", "size"), outlive=True)
 
@@ -225,6 +237,8 @@ def _cut_runs(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             opens = (np.diff(owner, prepend=-1) > 0) | (start > np.roll(reach, 1))
             owner, start, end = owner[opens], start[opens], reach[np.roll(opens, -1)]
             run_bounds = np.searchsorted(owner, np.arange(len(runs) + 1))
-            kept = byte_strings(bounds - bounds_of(end - start)[run_bounds], np.delete(data, ranges(start, end - start)))
+            kept = byte_strings(
+                bounds - bounds_of(end - start)[run_bounds], np.delete(data, ranges(start, end - start))
+            )
             spans = structs(start=(start - bounds[owner]).astype(np.int32), end=(end - bounds[owner]).astype(np.int32))
             yield structs(removed=lists(run_bounds, spans), kept=kept.cast(pa.binary()))

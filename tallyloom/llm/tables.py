@@ -51,7 +51,9 @@ def document_order() -> list[Column]:
     return [F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.col("document")]
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], count: str, total: int, spread_by: Column) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], count: str, total: int, spread_by: Column
+) -> DataFrame:
     """An inner join to a stored ``lookup`` with one row per key, whose ``count`` is that key's number of facts.
 
     The facts of a hot key are dealt to several tasks by ``spread_by``. The counts must add up to ``total`` at most.
@@ -60,7 +62,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], count: str
     share = max(total // (2 * parallelism(facts.sparkSession)) + 1, MIN_HOT_ROWS)
     parts = F.expr(f"int(ceil({count} / {share}))")
     hot = lookup.filter(f"{count} > {share}").select(*keys, parts.alias("_parts"))
-    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), F.expr("nvl(_parts, 1)")))
+    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn(
+        "_salt", F.pmod(F.hash(spread_by), F.expr("nvl(_parts, 1)"))
+    )
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("_parts").join(copied, [*keys, "_salt"]).drop("_salt")
 
@@ -70,7 +74,9 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, rows_per
 
     Texts are taken whole or not at all. With ``rows_per_label`` the labels take turns, so that rare ones get in.
     """
-    drawn = labelled.filter("label IS NOT NULL AND text != ''").selectExpr("text", "label", "xxhash64(text, label) AS draw")
+    drawn = labelled.filter("label IS NOT NULL AND text != ''").selectExpr(
+        "text", "label", "xxhash64(text, label) AS draw"
+    )
     sizes = drawn.groupBy("draw", "label").agg(F.max(F.octet_length("text")).alias("size"))
     if rows_per_label:
         sizes = top_k(sizes, ["label"], [F.col("draw")], rows_per_label, "turn").orderBy("turn", "draw")
@@ -81,5 +87,7 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, rows_per
         if size <= max_bytes:
             chosen.append(draw)
             max_bytes -= size
-    draws = labelled.sparkSession.range(1).select(F.explode(F.from_json(F.lit(str(chosen)), "array<bigint>")).alias("draw"))
+    draws = labelled.sparkSession.range(1).select(
+        F.explode(F.from_json(F.lit(str(chosen)), "array<bigint>")).alias("draw")
+    )
     return drawn.join(F.broadcast(draws), "draw", "left_semi").dropDuplicates(["draw"])

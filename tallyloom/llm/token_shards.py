@@ -96,7 +96,9 @@ def write_token_shards(
         index.write.parquet(f"{folder}/index")
 
 
-def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
+def read_token_shards(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
+) -> DataFrame:
     """The documents of a folder, or those whose ``doc_id`` is ``wanted``: doc_id, start and token_ids.
 
     ``start`` is the number of ids of all documents before. ``token_ids`` includes the end id; it is an array, or if
@@ -116,7 +118,9 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
 
     order = ["shard", "position"]
     places = index.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
-    return places.mapInArrow(read_documents, f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}")
+    return places.mapInArrow(
+        read_documents, f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
+    )
 
 
 def _documents_in(reader: FrameReader, places: pa.RecordBatch, packed: bool) -> Iterator[pa.RecordBatch]:
@@ -163,7 +167,8 @@ class _WordwiseEncoder:
         )
         # Whether there is a split after the first of two bytes, and whether there is one before a space and a byte.
         is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
-        self.splits_between, self.starts_word = np.outer(is_letter, ~is_letter & (np.arange(256) < 128)), np.ones(256, bool)
+        self.splits_between = np.outer(is_letter, ~is_letter & (np.arange(256) < 128))
+        self.starts_word = np.ones(256, bool)
         self.starts_word[[*_WHITE_SPACE_LEADS]] = False
         for content in self.added_bytes.values():
             self.splits_between[[*content[:-1]], [*content[1:]]] = False
@@ -210,7 +215,9 @@ class _WordwiseEncoder:
         """Runs of words are encoded as one text, and the lengths of the tokens tell which belong to which word."""
         data, bounds = bytes_of(words)
         starts = bounds[:-1]
-        calls = [*starts[~self._splits(data)[starts] | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)].tolist(), len(data)]
+        calls = [
+            *starts[~self._splits(data)[starts] | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)].tolist(), len(data)
+        ]
         runs = [self._ids(data[a:b].tobytes().decode()) for a, b in itertools.pairwise(calls)]
         ids = np.concatenate([np.empty(0, self.id_type), *runs])
         lengths = np.bincount(ids)

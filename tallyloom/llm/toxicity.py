@@ -125,7 +125,9 @@ def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) ->
                     distinct, number = np.unique(features, return_inverse=True)
                     pairs = np.sort(number[words.ids] * len(toxic) + words.owners())
                     feature, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(toxic))
-                    counts = [np.bincount(feature[side], minlength=len(distinct)) for side in (toxic[owner], ~toxic[owner])]
+                    counts = [
+                        np.bincount(feature[side], minlength=len(distinct)) for side in (toxic[owner], ~toxic[owner])
+                    ]
                     yield pa.record_batch([distinct, *counts], names=["cue", "toxic", "clean"])
 
     counts = sample.mapInArrow(count_documents, "cue bigint, toxic bigint, clean bigint")

@@ -27,7 +27,10 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows, vocabulary = [*enumerate(hard_texts()), *ODD_ROWS], byte_bpe.read_vocabulary(tokenizer_file(name))
-    coded = byte_bpe.decode(byte_bpe.encode(with_clashing_columns(documents(spark, rows)), vocabulary), vocabulary).collect()
+    coded = (
+        byte_bpe.decode(byte_bpe.encode(with_clashing_columns(documents(spark, rows)), vocabulary), vocabulary)
+        .collect()
+    )
     assert Counter((row.doc_id, row.text) for row in coded) == Counter(rows)
     for row in coded:
         assert row.token_ids == library.encode_ordinary(row.text or "")
@@ -42,12 +45,16 @@ def test_the_longest_match_gives_way_to_an_earlier_merge(spark):
 
 
 def test_verifying_notices_text_that_the_pattern_skips(spark):
-    coded = byte_bpe.encode(documents(spark, enumerate(["ab", "a b", None])), byte_bpe.Vocabulary(BYTES), r"\w+", verify=True)
+    coded = byte_bpe.encode(
+        documents(spark, enumerate(["ab", "a b", None])), byte_bpe.Vocabulary(BYTES), r"\w+", verify=True
+    )
     assert [row.round_trip for row in coded.collect()] == [True, False, True]
 
 
 def test_what_cannot_be_decoded_gives_null(spark):
-    ids = frame(spark, [([104, 105],), ([],), (None,), ([104, None],), ([-1],), ([999],), ([195],)], "token_ids array<int>")
+    ids = frame(
+        spark, [([104, 105],), ([],), (None,), ([104, None],), ([-1],), ([999],), ([195],)], "token_ids array<int>"
+    )
     decoded = byte_bpe.decode(ids, byte_bpe.Vocabulary(BYTES)).collect()
     assert [row.decoded for row in decoded] == [b"hi", b"", None, None, None, None, b"\xc3"]
 

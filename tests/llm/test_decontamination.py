@@ -34,7 +34,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = [draw.getrandbits(64) for _ in range(30)] * 2
     probes = [value ^ sum(1 << bit for bit in draw.sample(range(64), n)) for value in stored for n in range(12)]
     found = decontamination.HammingIndex(np.array(stored, np.uint64), radius).within_radius(np.array(probes, np.uint64))
-    assert found == {(i, j) for i, a in enumerate(probes) for j, b in enumerate(stored) if (a ^ b).bit_count() <= radius}
+    assert found == {
+        (i, j) for i, a in enumerate(probes) for j, b in enumerate(stored) if (a ^ b).bit_count() <= radius
+    }
 
 
 @pytest.mark.parametrize("slice_bytes", [64 << 20, 600_000])
@@ -62,12 +64,16 @@ def test_edited_items_count_by_the_weight_of_their_shingles(spark):
         (8, "Maße: DIE GROSSE STRASSE,\nIST -- SEHR LANG!!"),
     ]
     found = matches(spark, rows, [(1, " ".join(item)), (2, "Die große Straße ist sehr lang."), *questions])
-    assert {key: share for key, (_, share) in found.items()} == pytest.approx({(1, 1): 0.95, (2, 1): 0.96, (3, 1): 0.98, (8, 2): 1})
+    assert {key: share for key, (_, share) in found.items()} == pytest.approx(
+        {(1, 1): 0.95, (2, 1): 0.96, (3, 1): 0.98, (8, 2): 1}
+    )
     assert found[8, 2][0] == "DIE GROSSE STRASSE,\nIST -- SEHR LANG"
 
 
 def test_odd_rows_and_items(spark):
-    items = [(1, None), (2, "..."), (3, "a row"), (None, "very same row stands here"), (None, "very same row stands here")]
+    items = [
+        (1, None), (2, "..."), (3, "a row"), (None, "very same row stands here"), (None, "very same row stands here")
+    ]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "A row.")]))
     kept = decontamination.drop_contaminated(docs, with_clashing_columns(frame(spark, items, ITEMS))).collect()
     assert_rows([row[:2] for row in kept], [row for row in ODD_ROWS if "same row" not in (row[1] or "")])

@@ -24,10 +24,18 @@ ODD_VECTORS = [
 
 
 def search_by_all_pairs(rows, k: int) -> list[tuple]:
-    usable = [(i, v) for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    usable = [
+        (i, v)
+        for i, v in rows
+        if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)
+    ]
     vectors, result = [(i, [math.floor(64 * x) for x in v]) for i, v in usable], []
     for query_id, query in (row for row in vectors if row[0] % 10 == 0):
-        scores = [(max(min(sum(x * y for x, y in zip(query, v)), 2**63 - 1), -(2**63)), i) for i, v in vectors if i != query_id]
+        scores = [
+            (max(min(sum(x * y for x, y in zip(query, v)), 2**63 - 1), -(2**63)), i)
+            for i, v in vectors
+            if i != query_id
+        ]
         best = sorted(scores, key=lambda found: (-found[0], found[1]))[:k]
         result += [(query_id, rank, i, score) for rank, (score, i) in enumerate(best, 1)]
     return result

@@ -10,15 +10,22 @@ from tests.support import assert_rows
 
 def join_by_all_pairs(rows, width: int, percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split
+    ]
     pairs = itertools.combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
     group = groups_of(len(rows), links)
-    least = {g: min((row[0] for row, own in zip(rows, group) if own == g and row[0] is not None), default=None) for g in set(group)}
+    least = {
+        g: min((row[0] for row, own in zip(rows, group) if own == g and row[0] is not None), default=None)
+        for g in set(group)
+    }
     return [(rows[i][0], len(sets[i]), least[group[i]], sum(i in link for link in links)) for i in range(len(rows))]
 
 
-@pytest.mark.parametrize("width, percent, tile_sets", [(3, 90, 384), (5, 80, 4), (1, 50, 16), (2, 7, 384), (1, 100, 384)])
+@pytest.mark.parametrize(
+    "width, percent, tile_sets", [(3, 90, 384), (5, 80, 4), (1, 50, 16), (2, 7, 384), (1, 100, 384)]
+)
 def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, tile_sets):
     monkeypatch.setattr(jaccard, "TILE_SETS", tile_sets)
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
@@ -27,12 +34,18 @@ def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark, monkeypa
         family = [prose(draw, length)]
         for _ in range(30):
             parent = draw.choice(family)
-            family.append(draw.choice([edited(draw, parent, 1), parent.rpartition(" ")[0], f"{prose(draw, 2)} {parent}", parent.upper()]))
+            family.append(
+                draw.choice(
+                    [edited(draw, parent, 1), parent.rpartition(" ")[0], f"{prose(draw, 2)} {parent}", parent.upper()]
+                )
+            )
         texts += family
     texts += [" ".join(draw.choices("abcdefgh", k=draw.randint(1, 12))) for _ in range(60)]
     rows = [*zip(draw.sample(range(1000), len(texts)), texts), *ODD_ROWS]
     found = jaccard.similar_documents(documents(spark, rows), width, percent)
-    assert_rows(found.select("doc_id", "n_shingles", "component_id", "n_links"), join_by_all_pairs(rows, width, percent))
+    assert_rows(
+        found.select("doc_id", "n_shingles", "component_id", "n_links"), join_by_all_pairs(rows, width, percent)
+    )
 
 
 def test_one_row_of_each_group_stays(spark):

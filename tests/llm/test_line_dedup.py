@@ -31,7 +31,8 @@ def dedup_by_all_pairs(spark, rows) -> list[tuple]:
     def linked(a: str, b: str) -> bool:
         differences = [x ^ y for x, y in zip(prints[a], prints[b])]
         share_block = any(d >> shift & 0x3333333333333333 == 0 for d in differences for shift in (0, 2))
-        return share_block and sum(map(int.bit_count, differences)) <= 28 and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        is_close = sum(map(int.bit_count, differences)) <= 28
+        return share_block and is_close and 5 * edit_distance(a, b) <= max(len(a), len(b))
 
     lines = sorted({normal(line) for _, text in rows for line in text.split("\n")} - {""})
     prints, pairs = fingerprints(spark, lines), itertools.combinations(enumerate(lines), 2)
@@ -50,14 +51,20 @@ def dedup_by_all_pairs(spark, rows) -> list[tuple]:
 def test_each_block_is_the_majority_of_its_voters(spark):
     draw = random.Random(0)
     lines = [prose(draw, n) for n in (1, 2, 5, 12, 40, 60, 70, 500, 1020, 1100, 3000)]
-    hashed = frame(spark, [(line,) for line in lines], "line string").select("line", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    hashed = frame(spark, [(line,) for line in lines], "line string").select(
+        "line", F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    )
     found = fingerprints(spark, lines)
     for line, hashes in hashed.collect():
         blocks = []
         for block in range(4):
             own = {value for value in hashes if (value >> 62) + 2 == block}
             voters = sorted(own if len(own) >= line_dedup.MIN_VOTERS else set(hashes))[: line_dedup.MAX_VOTERS]
-            blocks.append(sum(1 << bit for bit in range(64) if bit % 4 < 2 and 2 * sum(v >> bit & 1 for v in voters) > len(voters)))
+            blocks.append(
+                sum(
+                    1 << bit for bit in range(64) if bit % 4 < 2 and 2 * sum(v >> bit & 1 for v in voters) > len(voters)
+                )
+            )
         assert found[line] == (blocks[0] | blocks[1] << 2, blocks[2] | blocks[3] << 2)
 
 
@@ -80,7 +87,9 @@ def test_lines_that_differ_in_a_word_are_found_and_others_left_alone(spark):
     draw = random.Random(2)
     originals = [prose(draw, 25) for _ in range(200)] + [prose(draw, 30_000)]
     copies = [edited(draw, line, 1) for line in originals] + [f"{originals[0]} {number}" for number in range(2000)]
-    kept = {row.doc_id for row in line_dedup.drop_repeated_lines(documents(spark, enumerate(originals + copies))).collect()}
+    kept = {
+        row.doc_id for row in line_dedup.drop_repeated_lines(documents(spark, enumerate(originals + copies))).collect()
+    }
     assert kept >= set(range(201)) and len(kept) <= 205 and max(kept) < 401
 
 
@@ -88,5 +97,8 @@ def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9999, "A row that has no ID at all.\r\n\n***\n***"), (1, "again\n" * 50_000 + "end")]
     result = line_dedup.dedup_lines(with_clashing_columns(documents(spark, rows))).collect()
     changed = {"a row that has no id at all": ("", 1), rows[-1][1]: ("again\nend", 49_999)}
-    assert_rows([(row.doc_id, row.text, row.n_lines_removed) for row in result], [(i, *changed.get(text, (text, 0))) for i, text in rows])
+    assert_rows(
+        [(row.doc_id, row.text, row.n_lines_removed) for row in result],
+        [(i, *changed.get(text, (text, 0))) for i, text in rows],
+    )
     assert_extras_kept(result, "n_lines_removed")

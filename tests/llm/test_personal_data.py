@@ -32,24 +32,35 @@ LEARNED = {
     "Please call (555) 010-4477 today.": [("localphone", "(555) 010-4477")],
     "On 2024-01-31 we saw 1 200 300 birds.": [],
     "ssn: 123-45-6789": [("ssn", "123-45-6789")],
-    "Pay to GB82 WEST 1234 5698 7654 32, not to GB00 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32")],
+    "Pay to GB82 WEST 1234 5698 7654 32, not to GB00 WEST 1234 5698 7654 32.": [
+        ("iban", "GB82 WEST 1234 5698 7654 32")
+    ],
     "Bank account 12345678. That settles all of it but for order 87654321.": [("account", "12345678")],
     "Write to quill [at] nowhere [dot] org.": [("maskedmail", "quill [at] nowhere [dot] org")],
 }
 
 
 def spans_by_rule(text: str | None) -> list[tuple[str, int, int]]:
-    return [(kind, *m.span()) for kind, (pattern, check) in RULES.items() for m in re.finditer(pattern, text or "") if check(m[0])]
+    return [
+        (kind, *m.span())
+        for kind, (pattern, check) in RULES.items()
+        for m in re.finditer(pattern, text or "")
+        if check(m[0])
+    ]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return personal_data.train_span_model(with_clashing_columns(documents(spark, [*enumerate([*LEARNED] * 20), *ODD_ROWS])))
+    return personal_data.train_span_model(
+        with_clashing_columns(documents(spark, [*enumerate([*LEARNED] * 20), *ODD_ROWS]))
+    )
 
 
 def test_rules_find_what_the_plain_patterns_find(spark, model):
     draw = random.Random(1)
-    parts = [*"a.@-+ 019()😀\n_", "x@y.z", "10.0.0.1", "256.", "00000000000255.", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    parts = [
+        *"a.@-+ 019()😀\n_", "x@y.z", "10.0.0.1", "256.", "00000000000255.", "4111 1111 1111 1111", "+1 (555) 010-9999"
+    ]
     rows = [*((i, "".join(draw.choices(parts, k=draw.randint(1, 30)))) for i in range(1500)), *ODD_ROWS]
     result = personal_data.find_personal_data(with_clashing_columns(documents(spark, rows)), model)
     found = result.collect()
@@ -66,7 +77,9 @@ def test_the_classifier_adds_spans_by_their_evidence(spark, model):
 
 
 def test_very_long_runs_and_very_many_spans(spark, model):
-    texts = ["a" * 500_000 + " a@b.c", "1" * 300_000 + " x", "1 " * 100_000, "a@b" + ".c" * 100_000, "é a@b.cd, " * 20_000]
+    texts = [
+        "a" * 500_000 + " a@b.c", "1" * 300_000 + " x", "1 " * 100_000, "a@b" + ".c" * 100_000, "é a@b.cd, " * 20_000
+    ]
     found = personal_data.find_personal_data(documents(spark, enumerate(texts)), model).collect()
     expected = [[(500_001, 500_006)], [], [], [(0, 200_003)], [(at + 2, at + 8) for at in range(0, 200_000, 10)]]
     assert [[span[1:3] for span in row.spans] for row in found] == expected

@@ -73,7 +73,10 @@ def test_documents_that_quote_an_item_are_contaminated(spark, sample_dir, texts)
 def test_repeated_bytes(spark, sample_dir, texts):
     found = remove_by_counting(list(texts.values()), 200)
     sized = [(i, len(text.encode()), *found[text]) for i, text in texts.items()]
-    assert_rows(queries.repeated_bytes(spark, sample_dir), [(i, n, n - len(kept), len(runs), sha256(kept)) for i, n, runs, kept in sized])
+    assert_rows(
+        queries.repeated_bytes(spark, sample_dir),
+        [(i, n, n - len(kept), len(runs), sha256(kept)) for i, n, runs, kept in sized],
+    )
 
 
 def test_personal_spans(spark, sample_dir, texts):
@@ -91,8 +94,12 @@ def test_near_duplicate_groups(spark, sample_dir, texts):
 
 
 def test_nearest_embeddings(spark, sample_dir):
-    vectors = {i: np.floor(64 * np.array(v)) for i, v in column(sample_dir, "embeddings", "embedding", "vec_id").items()}
-    best = {q: sorted((-int(vectors[q] @ v), i) for i, v in vectors.items() if i != q)[:20] for q in vectors if q % 20 == 0}
+    vectors = {
+        i: np.floor(64 * np.array(v)) for i, v in column(sample_dir, "embeddings", "embedding", "vec_id").items()
+    }
+    best = {
+        q: sorted((-int(vectors[q] @ v), i) for i, v in vectors.items() if i != q)[:20] for q in vectors if q % 20 == 0
+    }
     expected = [(q, rank, i, -score) for q, found in best.items() for rank, (score, i) in enumerate(found, 1)]
     assert_rows(queries.nearest_embeddings(spark, sample_dir), expected)
 
@@ -100,20 +107,27 @@ def test_nearest_embeddings(spark, sample_dir):
 def test_token_digests(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     ids = {i: np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4") for i in sorted(texts)}
-    assert_rows(queries.bpe_round_trip(spark, sample_dir), [(i, len(own), sha256(own), sha256(texts[i].encode())) for i, own in ids.items()])
+    assert_rows(
+        queries.bpe_round_trip(spark, sample_dir),
+        [(i, len(own), sha256(own), sha256(texts[i].encode())) for i, own in ids.items()],
+    )
     starts = np.cumsum([0, *(len(own) + 1 for own in ids.values())])
-    expected = [(i, start, len(own) + 1, zlib.crc32(own.tobytes() + bytes(4))) for (i, own), start in zip(ids.items(), starts)]
+    expected = [
+        (i, start, len(own) + 1, zlib.crc32(own.tobytes() + bytes(4))) for (i, own), start in zip(ids.items(), starts)
+    ]
     assert_rows(queries.stored_tokens(spark, sample_dir), expected)
 
 
 def test_held_out_languages(spark, larger_sample_dir):
-    truth, rows = column(larger_sample_dir, "documents", "lang"), queries.document_languages(spark, larger_sample_dir).collect()
+    truth = column(larger_sample_dir, "documents", "lang")
+    rows = queries.document_languages(spark, larger_sample_dir).collect()
     assert_rows([row[:2] for row in rows], [(i, zlib.crc32(str(i).encode()) % 4 == 2) for i in truth])
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
 def test_held_out_toxicity(spark, larger_sample_dir):
-    truth, rows = column(larger_sample_dir, "labels", "toxic"), queries.document_toxicity(spark, larger_sample_dir).collect()
+    truth = column(larger_sample_dir, "labels", "toxic")
+    rows = queries.document_toxicity(spark, larger_sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) > 0.93
 
@@ -125,11 +139,16 @@ def test_each_stage_of_the_pipeline_takes_effect_and_keeps_clean_and_odd_rows(sp
     rows = [(i, text_with(draw, 2 * (i % 4 == 0))) for i in range(200)]
     rows += [(300, f"{original}\n{shared}"), (301, f"{shared}\nown line"), (302, shared), (303, rewrapped)]
     rows += [(304, f"{prose(draw, 100_000)} {item}"), (305, prose(draw, 100_000)), *ODD_ROWS]
-    tables = {"documents": [(*row, None, None, None) for row in rows], "labels": [(i, None, int(i % 4 == 0)) for i in range(200)]}
+    tables = {
+        "documents": [(*row, None, None, None) for row in rows],
+        "labels": [(i, None, int(i % 4 == 0)) for i in range(200)],
+    }
     folder = data_folder(tmp_path, benchmark=[(1, item)], **tables)
 
     docs, ids = with_clashing_columns(queries.read(spark, folder, "documents")), Counter(i for i, _ in rows)
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(0, 200, 4), [302], [303, 9005], [304], []], strict=True):
+    for (name, stage), dropped in zip(
+        corpus_pipeline.STAGES, [range(0, 200, 4), [302], [303, 9005], [304], []], strict=True
+    ):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         columns, docs, ids = docs.columns, spark.read.parquet(f"{folder}/{name}"), ids - Counter(dropped)
         kept = docs.collect()

@@ -26,12 +26,22 @@ def test_removed_bytes_are_those_of_counting_every_string(spark, monkeypatch, th
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
     draw = random.Random(threshold + part_suffixes)
     source, halves = prose(draw, 300, letters="abcdé東"), prose(draw, 100)[: 2 * threshold - 2]
-    texts = [prose(draw, draw.randint(0, 40)) + source[(at := draw.randrange(1500)) : at + draw.randint(0, 2 * threshold)] + prose(draw, draw.randint(0, 9)) for _ in range(50)]
+    quotes = [source[at : at + draw.randint(0, 2 * threshold)] for at in draw.choices(range(1500), k=50)]
+    texts = [prose(draw, draw.randint(0, 40)) + quote + prose(draw, draw.randint(0, 9)) for quote in quotes]
     for length in (threshold - 1, threshold, threshold + 1) * 5:
         passage = prose(draw, 100)[:length]
         texts += [passage, f"<{passage}>", f"{prose(draw, 50)}({passage})"]
     twice = prose(draw, 50)
-    texts += [f"{twice}1{twice}2", "z" * threshold, "y" * (threshold + 1), "xw" * 400, texts[0], halves, halves[: threshold - 1], halves[threshold - 1 :]]
+    texts += [
+        f"{twice}1{twice}2",
+        "z" * threshold,
+        "y" * (threshold + 1),
+        "xw" * 400,
+        texts[0],
+        halves,
+        halves[: threshold - 1],
+        halves[threshold - 1 :],
+    ]
     texts.append(prose(draw, 200 * threshold) + source[:400])
     rows = [*enumerate(texts), *ODD_ROWS]
 

@@ -43,6 +43,8 @@ def test_a_training_sample_keeps_its_bounds_whatever_the_partitions(spark):
 
 def test_groups_stay_whole_across_batches():
     keys = [[1, 1, 2], [2], [], [2, 3, 4, 4], [5]]
-    tables_and_sizes = batches.whole_groups((pa.record_batch({"key": pa.array(k, pa.int64())}) for k in keys), ["key"], 2)
+    tables_and_sizes = batches.whole_groups(
+        (pa.record_batch({"key": pa.array(k, pa.int64())}) for k in keys), ["key"], 2
+    )
     found = [(table["key"].to_pylist(), sizes.tolist()) for table, sizes in tables_and_sizes]
     assert found == [([1, 1], [2]), ([2, 2, 2], [3]), ([3], [1]), ([4, 4], [2]), ([5], [1])]

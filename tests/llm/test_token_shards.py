@@ -23,13 +23,17 @@ def hard_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "name, as_text, end_id", [("byte_bpe_50k.json", False, 0), ("byte_bpe_50k.json", True, 70_000), ("word_bpe_49k.json", False, 0)]
+    "name, as_text, end_id", [
+        ("byte_bpe_50k.json", False, 0), ("byte_bpe_50k.json", True, 70_000), ("word_bpe_49k.json", False, 0)
+    ]
 )
 def test_the_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, as_text, end_id):
     rows, folder, tokenizer = hard_rows(), tmp_path / "token shards", Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = as_text
     docs = with_clashing_columns(documents(spark, rows))
-    write_token_shards(docs, str(folder), tokenizer_file(name), end_id, shards=3, frame_tokens=500, special_strings_as_text=as_text)
+    write_token_shards(
+        docs, str(folder), tokenizer_file(name), end_id, shards=3, frame_tokens=500, special_strings_as_text=as_text
+    )
 
     expected, stream = [], []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode())):

@@ -23,7 +23,9 @@ def text_with(draw: random.Random, insults: int, sentences: int = 8) -> str:
 def model(spark):
     draw = random.Random(1)
     docs = documents(spark, [*((i, text_with(draw, int(i % 4 == 0))) for i in range(300)), *ODD_ROWS])
-    labels = [*((i, int(i % 4 == 0)) for i in range(300)), (0, 0), (1, None), (None, 1), (9001, 1), (9004, 1), (77_777, 1)]
+    labels = [
+        *((i, int(i % 4 == 0)) for i in range(300)), (0, 0), (1, None), (None, 1), (9001, 1), (9004, 1), (77_777, 1)
+    ]
     return toxicity.train_toxicity(with_clashing_columns(docs), frame(spark, labels, LABELS))
 
 
