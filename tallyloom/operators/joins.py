@@ -50,14 +50,19 @@ def join_lookup(
     if not keys:
         return with_constants(facts, lookup)
     lookup = lookup if stored else materialise(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if is_small(lookup):
         return join_groups(facts, F.broadcast(lookup), keys, how)
     return spread_join(facts, lookup, keys, how)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is small. For joins that have no hot key."""
-    return F.broadcast(stored) if _size_in_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Measure a stored table, and tell whether it may be broadcast."""
+    return _size_in_bytes(stored) <= BROADCAST_BYTES
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
