@@ -26,6 +26,7 @@ from tallyloom.llm.batches import bounds_of, lists, ranges, spare_name, strings,
 from tallyloom.llm.components import component_labels
 from tallyloom.llm.tables import document_key, document_order, salted_join, store, store_counted
 from tallyloom.llm.words import Words, shingle_sets
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.workspace import parallelism, temporary_results
 
 # One side of a tile holds about this many sets and tokens at most.
@@ -118,7 +119,8 @@ def _summaries(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _screened(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough of their sample with other samples to have a link."""
-    samples = rows.selectExpr("row AS set_id", "sample").join(sets, "set_id", "left_semi")
+    representatives = broadcast_if_small(sets.select("set_id"))
+    samples = rows.selectExpr("row AS set_id", "sample").join(representatives, "set_id", "left_semi")
     holders = samples.selectExpr("set_id", "explode(sample) AS shingle").groupBy("shingle")
     lone = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("count")).filter("count = 1")
     counted = sets.join(lone.groupBy("set_id").agg(F.count("*").alias("lone")), "set_id", "left")
@@ -137,7 +139,7 @@ def _ordered_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -
         for rows, shingles, bounds in _shingled(batches, width):
             yield rows.append_column("shingles", lists(bounds, shingles))
 
-    chosen = texts.join(sets, "document").select("set_id", "text").dropDuplicates(["set_id"])
+    chosen = texts.join(broadcast_if_small(sets), "document").select("set_id", "text").dropDuplicates(["set_id"])
     spelled, total = store_counted(
         chosen.mapInArrow(spell_out, "set_id bigint, shingles array<bigint>"), "size(shingles)"
     )

@@ -48,7 +48,7 @@ def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark, monkeypa
     )
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, no_broadcast):
     draw = random.Random(1)
     long, other_end = prose(draw, 100_000), prose(draw, 50_000)
     rows = [(5, long), (4, edited(draw, long, 50)), (None, long), (6, f"{long} {other_end}"), *ODD_ROWS]
