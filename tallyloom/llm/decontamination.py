@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import lists, ranges, spare_name, strings, text_cuts
 from tallyloom.llm.tables import document_key, salted_join, store, store_counted
 from tallyloom.llm.words import Words, letters_and_digits, shingle_sets
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.ranking import with_total_before
 from tallyloom.workspace import temporary_results
 
@@ -71,7 +72,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The rows, unchanged, in which ``find_contamination`` finds nothing with the given settings."""
     key = spare_name()
     found = find_contamination(docs, benchmark, **settings).select(F.col("document").alias(key))
-    return docs.withColumn(key, document_key()).join(found, key, "left_anti").drop(key)
+    return docs.withColumn(key, document_key()).join(broadcast_if_small(found), key, "left_anti").drop(key)
 
 
 def window_size(n_words: int) -> int:
