@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import spare_name
 from tallyloom.llm.components import component_labels
-from tallyloom.llm.tables import document_key, document_order, salted_join, store, store_counted
-from tallyloom.operators.joins import spread_join
+from tallyloom.llm.tables import counted_join, document_key, document_order, store, store_counted
+from tallyloom.operators.joins import broadcast_if_small, spread_join
 from tallyloom.workspace import temporary_results
 
 # Longer lines are compared in aligned pieces of this many characters, which keeps the work linear in their length.
@@ -114,14 +114,15 @@ def _with_repeats_marked(docs: DataFrame, similarity: float, max_distance: int)
         occurrences, total = store_counted(_occurrences(texts))
         lines = store(occurrences.groupBy("key", "high", "low").agg(F.count("*").alias("copies")))
         members, n_members = _bucket_members(lines, total)
-        spelled = store(_spellings(occurrences.join(members, "key", "left_semi"), texts))
+        in_buckets = occurrences.join(broadcast_if_small(members.select("key")), "key", "left_semi")
+        spelled = store(_spellings(in_buckets, texts))
         groups = _fuzzy_groups(members, n_members, spelled, similarity, max_distance)
 
         repeated = lines.join(groups, "key", "left").filter("copies > 1 OR component IS NOT NULL")
         repeated = store(repeated.selectExpr("key", "copies", "nvl(component, key) AS component"))
         place = ["document", "line_no"]
         rivals = store(
-            salted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place))
+            counted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place))
         )
         staying = rivals.groupBy("component").agg(F.min(F.struct(*document_order(), "line_no")).alias("first"))
         marks = store(_marks(rivals.join(staying.select("first.*"), place, "left_anti")), outlive=True)
@@ -151,7 +152,7 @@ def _bucket_members(lines: DataFrame, total: int) -> tuple[DataFrame, int]:
     entries = lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", "*")
     shared = store(entries.groupBy("bucket").count().filter("count > 1"))
     return store_counted(
-        salted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count")
+        counted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count")
     )
 
 
@@ -176,7 +177,7 @@ def _fuzzy_groups(
     leaders = store(
         circles.groupBy(*circle).agg(F.max("y").alias("x"), F.count("*").alias("count")).filter("count > 1")
     )
-    led = salted_join(circles, leaders, circle, "count", len(_BLOCKS) * total, F.col("y.key"))
+    led = counted_join(circles, leaders, circle, "count", len(_BLOCKS) * total, F.col("y.key"))
     stars = component_labels(linked(led)).toDF("key", "component")
 
     members = store(
@@ -184,7 +185,7 @@ def _fuzzy_groups(
     )
     sizes = members.groupBy("bucket", "star").count().groupBy("bucket")
     sizes = sizes.agg(F.expr("max_by(star, count) AS main"), F.expr("sum(count) AS count"), F.expr("count(*) AS stars"))
-    mixed = store(salted_join(members, store(sizes.filter("stars > 1")), ["bucket"], "count", total, F.col("y.key")))
+    mixed = store(counted_join(members, store(sizes.filter("stars > 1")), ["bucket"], "count", total, F.col("y.key")))
     outsiders = mixed.filter("star != main").selectExpr("bucket", "y AS x", "star AS own_star")
     apart = spread_join(outsiders, mixed.select("bucket", "y", "star", "main"), ["bucket"]).filter(
         "star = main OR star < own_star"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import is_small
 from tallyloom.operators.ranking import top_k
 from tallyloom.workspace import default_settings, materialise_bulk, parallelism
 
@@ -69,6 +70,15 @@ def salted_join(
     return dealt.drop("_parts").join(copied, [*keys, "_salt"]).drop("_salt")
 
 
+def counted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], count: str, total: int, spread_by: Column
+) -> DataFrame:
+    """``salted_join`` for a lookup that is often tiny beside its facts: it is measured, and broadcast if small."""
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), keys)
+    return salted_join(facts, lookup, keys, count, total, spread_by)
+
+
 def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, rows_per_label: int | None = None) -> DataFrame:
     """A repeatable random choice of distinct (text, label) rows, within ``max_rows`` and ``max_bytes`` of text.
 

@@ -68,7 +68,7 @@ def test_each_block_is_the_majority_of_its_voters(spark):
         assert found[line] == (blocks[0] | blocks[1] << 2, blocks[2] | blocks[3] << 2)
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
+def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
     draw, lines = random.Random(1), []
     for length in (6, 10, 15, 20, 25):
