@@ -16,7 +16,8 @@ def remove_by_counting(texts: list[str | None], n: int) -> dict[str | None, tupl
         for at in range(len(data) - n + 1):
             if counts[data[at : at + n]] > 1:
                 covered[at : at + n] = b"x" * n
-        result[text] = [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, gone in zip(data, covered) if not gone)
+        runs = [run.span() for run in re.finditer(b"x+", covered)]
+        result[text] = runs, bytes(b for b, gone in zip(data, covered) if not gone)
     return result
 
 
