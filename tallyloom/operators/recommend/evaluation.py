@@ -1,6 +1,6 @@
 """Judging recommenders on ratings that were hidden from them, and choosing their settings."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio_or_zero
+from tallyloom.operators.recommend.candidates import CandidateItems
 from tallyloom.operators.recommend.cells import RATING, USER
 from tallyloom.operators.recommend.factors import latent_factors
 from tallyloom.operators.recommend.packed import as_matrix
@@ -20,7 +21,7 @@ _MEMBERS = [recommender.name for recommender in ENSEMBLE]
 _COLLINEAR = 1e-12
 
 
-def cross_validate(cells: DataFrame, candidates: Sequence[int], folds: int = 5) -> DataFrame:
+def cross_validate(cells: DataFrame, candidates: CandidateItems, folds: int = 5) -> DataFrame:
     """Precision, recall and F1 of each recommender's 0/1 decisions, and of the ensemble's, over all folds.
 
     A candidate is relevant if its hidden rating is positive.
@@ -48,7 +49,7 @@ def cross_validate(cells: DataFrame, candidates: Sequence[int], folds: int = 5)
     )
 
 
-def blend_weights(cells: DataFrame, candidates: Sequence[int], folds: int = 5) -> DataFrame:
+def blend_weights(cells: DataFrame, candidates: CandidateItems, folds: int = 5) -> DataFrame:
     """The least-squares ``weight`` of each recommender against the hidden ratings, and the blend's ``rmse``.
 
     There is no intercept. Where several blends are equally good, the one with the shortest weights is taken.

@@ -4,23 +4,22 @@ This is the model of Hu, Koren and Volinsky, "Collaborative Filtering for Implic
 aims at 1 with weight ``1 + confidence`` if its rating is positive, and otherwise at 0 with weight 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.ranking import with_position
 from tallyloom.operators.recommend import packed
-from tallyloom.operators.recommend.cells import ITEM, RATING, USER, is_candidate, matmul, transposed
+from tallyloom.operators.recommend.candidates import CandidateItems, Candidates
+from tallyloom.operators.recommend.cells import ITEM, RATING, USER
 from tallyloom.operators.recommend.factors import RANK
-from tallyloom.operators.recommend.scoring import as_arrays
-from tallyloom.workspace import materialise, parallelism
-
-SCORES = "implicit"
+from tallyloom.operators.recommend.selection import LIST_LENGTH, top_candidates
+from tallyloom.operators.recommend.table_scores import FactorScores
+from tallyloom.workspace import materialise
 
 
 @dataclass(frozen=True)
@@ -40,27 +39,39 @@ class ImplicitModel:
         return np.linalg.solve(weighted, (1 + self.confidence) * sums[:, :, None])[:, :, 0]
 
 
-def score_implicit(cells: DataFrame, candidates: Sequence[int], model: ImplicitModel = ImplicitModel()) -> DataFrame:
-    """Fit by alternating least squares, and give every user an array ``implicit`` of candidate scores.
+def implicit_lists(
+    cells: DataFrame, candidates: CandidateItems, model: ImplicitModel = ImplicitModel(), k: int = LIST_LENGTH
+) -> DataFrame:
+    """Fit by alternating least squares, and list every user's ``k`` best candidates: rank_no, item_id and score.
 
-    While the item factors fit, each pass solves the users inside their tasks and only sums the items' normal
-    equations, so no task has to gather the raters of a popular item. Beyond that, Spark ML's ALS takes over.
+    Normal equations are sums, so no task has to gather the raters of a popular item. While the item factors fit they
+    are sent to the tasks, and beyond that both sides are tables. Start, steps and result are the same either way.
     """
-    items = packed.item_index(cells, model.rank * (model.rank + 1))
+    spark = cells.sparkSession
+    candidates = Candidates.of(spark, candidates)
+    items = None if candidates.ids is None else packed.item_index(cells, model.rank * (model.rank + 1))
     if items is None:
-        return _score_with_spark_ml(cells, candidates, model)
-    index = np.union1d(items, np.array(candidates, np.int64))
-    rows = packed.pack_for_passes(cells)
-    factors = np.random.default_rng(model.seed).standard_normal((len(index), model.rank))
+        return _fit_tables(cells, model).best(cells.select(USER).distinct(), candidates, k)
+    index, rows = np.union1d(items, candidates.ids), packed.pack_for_passes(cells)
+    start = _first_factors(spark.createDataFrame(pa.table({ITEM: items})), model).toArrow()
+    factors = np.zeros((len(index), model.rank))
+    if len(items):
+        factors[np.searchsorted(index, start[ITEM])] = packed.as_matrix(start["factors"].combine_chunks())
     for _ in range(model.passes):
         factors = _better_item_factors(rows, index, factors, model)
-    gram, of_candidates = factors.T @ factors, factors[np.searchsorted(index, candidates)]
+    gram, of_candidates = factors.T @ factors, factors[np.searchsorted(index, candidates.ids)]
 
     def predict(block: packed.Block) -> list[np.ndarray]:
         at, liked = _liked(block, index)
         return [model.solve(gram, liked @ _moments(factors[at])) @ of_candidates.T]
 
-    return packed.map_blocks(rows, len(index), [SCORES], predict)
+    return top_candidates(packed.map_blocks(rows, len(index), ["scores"], predict), "scores", candidates, [USER], k)
+
+
+def _first_factors(items: DataFrame, model: ImplicitModel) -> DataFrame:
+    """Draws of variance 1 that depend on nothing but the item and the seed."""
+    draws = (f"xxhash64({ITEM}, {at}, {model.seed}L) * sqrt(3) / pow(2, 63)" for at in range(model.rank))
+    return items.selectExpr(ITEM, f"array({', '.join(draws)}) AS factors")
 
 
 def _better_item_factors(rows: DataFrame, index: np.ndarray, factors: np.ndarray, model: ImplicitModel) -> np.ndarray:
@@ -77,27 +88,30 @@ def _better_item_factors(rows: DataFrame, index: np.ndarray, factors: np.ndarray
     return model.solve(totals[-1, rank:].reshape(rank, rank), totals[:-1])
 
 
-def _score_with_spark_ml(cells: DataFrame, candidates: Sequence[int], model: ImplicitModel) -> DataFrame:
-    liked = cells.filter(F.col(RATING) > 0).withColumn(RATING, F.lit(1.0))
-    # ALS takes 32-bit ids, so users and items go by their positions.
-    users, items = (
-        materialise(with_position(materialise(liked.select(side).distinct()), [side], f"{side}_no"))
-        for side in (USER, ITEM)
-    )
-    fitted = (
-        ALS(rank=model.rank, maxIter=model.passes, alpha=model.confidence, regParam=model.penalty, seed=model.seed)
-        .setParams(implicitPrefs=True, userCol=f"{USER}_no", itemCol=f"{ITEM}_no", checkpointInterval=2)
-        .setNumBlocks(parallelism(cells.sparkSession))
-        .fit(join_lookup(join_lookup(liked, users, [USER], stored=True), items, [ITEM], stored=True))
-    )
-
-    def loadings(factors: DataFrame, numbered: DataFrame, side: str) -> DataFrame:
-        named = factors.join(numbered.withColumnRenamed(f"{side}_no", "id"), "id")
-        return materialise(named.select(side, F.posexplode(F.col("features").cast("array<double>"))))
-
-    of_candidates = loadings(fitted.itemFactors, items.filter(is_candidate(candidates)), ITEM)
-    scores = matmul(loadings(fitted.userFactors, users, USER), transposed(of_candidates))
-    return as_arrays(cells, candidates, {SCORES: scores})
+def _fit_tables(cells: DataFrame, model: ImplicitModel) -> FactorScores:
+    liked = materialise(cells.filter(F.col(RATING) > 0).select(USER, ITEM))
+    items = materialise(_first_factors(cells.select(ITEM).distinct(), model))
+    for _ in range(model.passes):
+        items = _solve_side(liked, _solve_side(liked, items, model), model)
+    return FactorScores(_solve_side(liked, items, model), items, model.rank)
+
+
+def _solve_side(liked: DataFrame, fixed: DataFrame, model: ImplicitModel) -> DataFrame:
+    """From the stored factors of the users or of the items, those of the other side."""
+    given, _ = fixed.columns
+    solved, rank = USER if given == ITEM else ITEM, range(model.rank)
+    terms = [
+        *(f"factors[{i}]" for i in rank), *(f"factors[{min(i, j)}] * factors[{max(i, j)}]" for i in rank for j in rank)
+    ]
+    moments = F.expr(f"array({', '.join(f'nvl(sum({term}), 0D)' for term in terms)}) AS moments")
+    gram = np.reshape(fixed.agg(moments).first().moments[model.rank :], (model.rank, model.rank))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "factors", packed.as_lists(model.solve(gram, packed.as_matrix(batch["moments"]))))
+
+    sums = join_lookup(liked, fixed, [given], stored=True).groupBy(solved).agg(moments)
+    return materialise(sums.mapInArrow(solve, f"{solved} bigint, factors array<double>"))
 
 
 def _liked(block: packed.Block, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,14 @@
 """The most similar training users of many new users, without comparing all pairs.
 
-Each training user is filed under the nearest of about √n sampled *pivot* users, and a new user is compared only
-with those under its own nearest pivots. How many pivots to try is not fixed: it is measured, on a sample of new
-users, against an exact scan. Whoever is still short of neighbours afterwards gets an exact search, and so does
-anyone whose profile is too long to be held in one row. Reported cosines are always exact.
+Training users are filed in a tree: each node samples some of its users as *pivots*, and passes every user on to the
+nearest of them. The tree gets as many levels as keep its leaves small. A new user descends along its nearest pivots and
+is compared only with the users in those leaves. How many to follow is not fixed: it is measured, on a sample of new
+users, against an exact scan. Whoever is still short of neighbours is also compared with the few users in whose profiles
+its items weigh most. Reported cosines are always exact.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,53 +16,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import TOLERANCE, millionths
-from tallyloom.operators.joins import broadcast_if_small
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.probing import Answer, probe_groups
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.recommend import packed
-from tallyloom.operators.recommend.cells import ITEM, RATING, USER, matmul, split_ratings, transposed, unit_length
+from tallyloom.operators.recommend.candidates import CandidateItems, Candidates, split_ratings
+from tallyloom.operators.recommend.cells import ITEM, RATING, USER
 from tallyloom.workspace import materialise
 
-MAX_PIVOTS = 4096
-SHARD_USERS = 2048
-MAX_ROW_ITEMS = 8192
+# A node has at most so many pivots, and a leaf about so many users on average.
+FAN_OUT, LEAF_USERS = 512, 96
+# A task meets about so many users of a node with about so many of those that visit it.
+SHARD_USERS, PART_VISITORS = 2048, 8192
 
-# Pivots see a row with its item ids folded into this many columns, so their size is the same for any catalogue.
-_FOLDED_COLUMNS = 2039
-_TRIAL_USERS = 256
-_TRIAL_DEPTH = 10
+_ITEMS_AT_ONCE = 2048
+_TRIAL_USERS, _TRIAL_DEPTH, _FIRST_BEAM = 256, 10, 32
+# For a list of k, each item offers this many times k of its strongest raters.
+_STRONGEST_DEPTH = 3
 _ROWS = "user_id bigint, items array<bigint>, ratings array<double>"
 _MATCHES = "seeker bigint, user_id bigint, cosine double"
 
 
 def similar_users(
-    train: DataFrame, test: DataFrame, candidates: Sequence[int], k: int = 10, quality: float = 0.96
+    train: DataFrame, test: DataFrame, candidates: CandidateItems, k: int = 10, quality: float = 0.96
 ) -> DataFrame:
     """Up to ``k`` training users of positive profile cosine per test user: seeker, user_id, cosine and rank_no.
 
     The cosines found add up to about ``quality`` of what the true nearest ``k`` would give, or more.
     """
-    train, test = (split_ratings(cells, candidates)[0] for cells in (train, test))
-    (members, long_members), (seekers, _) = _split_by_length(train), _split_by_length(test)
-    matches = _matches_by_pivots(_unit_rows(seekers), _unit_rows(members, max_equal=k), k, quality)
-    if long_members is not None:
-        matches = matches.union(_exact_matches(seekers, long_members))
-    found = materialise(_best(matches, k))
-
-    served = broadcast_if_small(found.filter(F.col("rank_no") == k).select("seeker"))
-    short = materialise(test.join(served.toDF(USER), USER, "left_anti"))
+    candidates = Candidates.of(train.sparkSession, candidates)
+    members = _unit_rows(split_ratings(train, candidates)[0], max_equal=k)
+    seekers = _unit_rows(split_ratings(test, candidates)[0])
+    n_members = members.count()
+    if n_members == 0 or seekers.isEmpty():
+        return _best(train.sparkSession.createDataFrame([], _MATCHES), k)
+    levels, filed = _pivot_tree(members, n_members)
+    beam, leaves = _paths_to_follow(
+        materialise(seekers.orderBy(F.xxhash64(USER)).limit(_TRIAL_USERS)), levels, filed, k, quality
+    )
+    found = materialise(
+        _best(_meet(filed, _descend(seekers, levels, beam, leaves), k).filter(F.col("cosine") > TOLERANCE), k)
+    )
+
+    short = materialise(
+        seekers.join(found.filter(F.col("rank_no") == k).selectExpr(f"seeker AS {USER}"), USER, "left_anti")
+    )
     if short.isEmpty():
         return found
-    return found.join(served, "seeker", "left_semi").unionByName(_best(_exact_matches(short, train), k))
-
-
-def _split_by_length(cells: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The cells of users whose profile fits in a row, and those of the others if there are any."""
-    long_users = materialise(cells.groupBy(USER).count().filter(F.col("count") > MAX_ROW_ITEMS).drop("count"))
-    if long_users.isEmpty():
-        return cells, None
-    long_users = broadcast_if_small(long_users)
-    return cells.join(long_users, USER, "left_anti"), cells.join(long_users, USER, "left_semi")
+    matches = found.drop("rank_no").union(_matches_by_items(members, short, k)).filter(F.col("cosine") > TOLERANCE)
+    return _best(matches.groupBy("seeker", USER).agg(F.max("cosine").alias("cosine")), k)
 
 
 def _unit_rows(cells: DataFrame, max_equal: int | None = None) -> DataFrame:
@@ -82,77 +85,89 @@ def _unit_rows(cells: DataFrame, max_equal: int | None = None) -> DataFrame:
     return materialise(rows.mapInArrow(scale, _ROWS))
 
 
-def _matches_by_pivots(seekers: DataFrame, members: DataFrame, k: int, quality: float) -> DataFrame:
-    n_seekers, n_members = seekers.count(), members.count()
-    if n_seekers == 0 or n_members == 0:
-        return seekers.sparkSession.createDataFrame([], _MATCHES)
-    pivots = _folded(_sample(members, n_members, min(math.isqrt(n_members), MAX_PIVOTS)))
-    members = materialise(_under_pivots(members, pivots, 1))
-    tries = _pivots_to_try(_sample(seekers, n_seekers, _TRIAL_USERS), members, pivots, k, quality)
-    return _matches_under_pivots(_under_pivots(seekers, pivots, tries), members, k)
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, ["seeker"], [millionths("cosine").desc(), F.desc(USER)], k)
+def _pivot_tree(members: DataFrame, n_members: int) -> tuple[list[DataFrame], DataFrame]:
+    """The pivots of each level with their ``node``, and the members with their leaf. A node is named by its pivot."""
+    n_leaves = max(n_members / LEAF_USERS, 2)
+    depth = math.ceil(math.log(n_leaves, FAN_OUT))
+    levels, filed = [], members.selectExpr("*", "0L AS node")
+    for level in range(depth):
+        pivots = top_k(filed, ["node"], [F.xxhash64(USER, F.lit(level))], math.ceil(n_leaves ** (1 / depth)))
+        levels.append(materialise(pivots.drop("rank_no")))
+        filed = _step_down(members, filed, levels[-1], 1).drop("rank_no")
+    return levels, filed
 
 
-def _sample(rows: DataFrame, n_rows: int, size: int) -> packed.Block:
-    """The ``size`` users of least hash. A generous filter comes first, so that few rows reach the sort."""
-    draw = F.xxhash64(USER) / 2.0**64 + 0.5
-    drawn = rows.filter(draw <= (2 * size + 100) / n_rows).orderBy(draw).limit(size)
-    return packed.Block.of(pa.concat_batches(drawn.toArrow().to_batches()))
+def _step_down(rows: DataFrame, visits: DataFrame, pivots: DataFrame, count: int) -> DataFrame:
+    """Each of the ``rows`` in the nodes of its ``count`` nearest pivots, among those in the nodes it ``visits``."""
+    nearest = _best(_meet(pivots, visits, count), count).selectExpr(f"seeker AS {USER}", f"{USER} AS node", "rank_no")
+    return materialise(rows.join(nearest, USER))
 
 
-def _folded(block: packed.Block) -> np.ndarray:
-    folded = np.zeros((len(block.users), _FOLDED_COLUMNS), np.float32)
-    np.add.at(folded, (block.rows, block.items % _FOLDED_COLUMNS), block.ratings.astype(np.float32))
-    return folded
-
-
-def _under_pivots(rows: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    """Each row once for each of its ``count`` nearest pivots."""
-
-    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            closeness = (_folded(block) @ pivots.T for block in packed.blocks([batch], _FOLDED_COLUMNS))
-            nearest = np.vstack([np.argpartition(-part, count - 1, axis=1)[:, :count] for part in closeness])
-            for pivot in nearest.T:
-                yield batch.append_column("pivot", pa.array(pivot))
-
-    return rows.mapInArrow(file_rows, f"{_ROWS}, pivot bigint")
+def _descend(seekers: DataFrame, levels: list[DataFrame], beam: int, leaves: int) -> DataFrame:
+    visits = seekers.selectExpr("*", "0L AS node")
+    for pivots in levels:
+        visits = _step_down(seekers, visits, pivots, leaves if pivots is levels[-1] else beam)
+    return visits
 
 
-def _pivots_to_try(trial: packed.Block, members: DataFrame, pivots: np.ndarray, k: int, quality: float) -> int:
-    """The fewest nearest pivots with which the ``trial`` users reach ``quality``."""
-    depth = k * _TRIAL_DEPTH
+def _paths_to_follow(
+    trial: DataFrame, levels: list[DataFrame], filed: DataFrame, k: int, quality: float
+) -> tuple[int, int]:
+    """How many inner nodes per level, and then how many leaves, the ``trial`` users need to reach ``quality``."""
+    block, depth = packed.Block.of(pa.concat_batches(trial.toArrow().to_batches())), k * _TRIAL_DEPTH
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), SHARD_USERS):
                 shard = batch.slice(start, SHARD_USERS)
-                seeker, member, cosine = _nearest(trial, packed.Block.of(shard), depth)
-                yield pa.record_batch({"seeker": seeker, "pivot": shard["pivot"].take(member), "cosine": cosine})
-
-    scanned = members.mapInArrow(scan, "seeker bigint, pivot bigint, cosine double")
-    truth = top_k(scanned, ["seeker"], [F.desc("cosine")], depth).toArrow().to_pandas().sort_values("rank_no")
-    tried_before = np.argsort(np.argsort(-(_folded(trial) @ pivots.T), axis=1), axis=1)[truth["seeker"], truth["pivot"]]
-
-    def total(tries: int) -> float:
-        return truth[tried_before < tries].groupby("seeker").head(k)["cosine"].sum()
-
-    tries, goal = 1, quality * total(len(pivots))
-    while total(tries) < goal:
-        tries = math.ceil(tries * 1.25)
-    return min(tries, len(pivots))
-
-
-def _matches_under_pivots(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each seeker's ``k`` best in every shard of its pivots. A crowded pivot has many shards of bounded size."""
-    # There are at most MAX_PIVOTS rows to broadcast.
-    shards = F.broadcast(members.groupBy("pivot").agg(F.ceil(F.count("*") / SHARD_USERS).alias("shards")))
-    members = members.join(shards, "pivot").withColumn("part", F.pmod(F.hash(USER), "shards"))
-    seekers = seekers.join(shards, "pivot").withColumn("part", F.explode(F.expr("sequence(0, shards - 1)")))
-    columns = USER, "items", "ratings", f"part * {MAX_PIVOTS} + pivot AS shard"
+                seeker, member, cosine = _nearest(block, packed.Block.of(shard), depth)
+                yield pa.record_batch({USER: block.users[seeker], "node": shard["node"].take(member), "cosine": cosine})
+
+    scanned = filed.mapInArrow(scan, f"{USER} bigint, node bigint, cosine double").filter(F.col("cosine") > TOLERANCE)
+    truth = (
+        top_k(scanned, [USER], [F.desc("cosine")], depth, "true_rank")
+        .toArrow()
+        .to_pandas()
+        .sort_values("true_rank")
+    )
+    goal, beam = quality * truth.groupby(USER).head(k)["cosine"].sum(), _FIRST_BEAM
+    while True:
+        visited = _descend(trial, levels, beam, beam).select(USER, "node", "rank_no").toArrow().to_pandas()
+        reached = truth.merge(visited, on=[USER, "node"]).sort_values("true_rank")
+        for leaves in np.unique(np.geomspace(1, beam, 24).round().astype(int)).tolist():
+            if reached[reached["rank_no"] <= leaves].groupby(USER).head(k)["cosine"].sum() >= goal:
+                return beam, leaves
+        if len(reached) == len(truth):
+            return beam, beam
+        beam *= 4
+
+
+def _matches_by_items(members: DataFrame, seekers: DataFrame, k: int) -> DataFrame:
+    """Each seeker against the strongest raters of each of its items, those who agree with it on the item's sign."""
+
+    def by_item(rows: DataFrame) -> DataFrame:
+        cells = rows.select("*", F.inline(F.arrays_zip("items", "ratings")).alias(ITEM, RATING))
+        return cells.withColumn("node", F.xxhash64(ITEM, F.col(RATING) > 0))
+
+    weights = by_item(members).select("node", USER, RATING)
+    strongest = top_k(weights, ["node"], [F.abs(RATING).desc(), F.desc(USER)], _STRONGEST_DEPTH * k)
+    visits = by_item(seekers)
+    return _meet(materialise(members.join(strongest.join(visits, "node", "left_semi"), USER)), visits, k)
+
+
+def _meet(residents: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """Each visitor's ``k`` best in every shard of its ``node``. Crowded nodes are cut on both sides."""
+    sides = residents.selectExpr("node", "true AS resident").union(visits.selectExpr("node", "false"))
+    shards, parts = f"ceil(count_if(resident) / {SHARD_USERS})", f"ceil(count_if(NOT resident) / {PART_VISITORS})"
+    grids = sides.groupBy("node").agg(F.expr(f"{shards} AS shards"), F.expr(f"{parts} AS parts"))
+    grids = materialise(grids.filter("shards > 0 AND parts > 0"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = join_lookup(rows, grids, ["node"], stored=True)
+        rows = rows.selectExpr(
+            "*", f"pmod(xxhash64({USER}), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+        )
+        return rows.selectExpr(USER, "items", "ratings", "shiftrightunsigned(xxhash64(node, shard, part), 2) AS tile")
 
     def prepare(rows: pa.RecordBatch) -> Answer:
         shard = packed.Block.of(rows)
@@ -164,25 +179,22 @@ def _matches_under_pivots(seekers: DataFrame, members: DataFrame, k: int) -> Dat
 
         return answer
 
-    return probe_groups(members.selectExpr(*columns), seekers.selectExpr(*columns), "shard", prepare, _MATCHES)
+    return probe_groups(dealt(residents, "shard", "part"), dealt(visits, "part", "shard"), "tile", prepare, _MATCHES)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_k(matches, ["seeker"], [millionths("cosine").desc(), F.desc(USER)], k)
 
 
 def _nearest(seekers: packed.Block, members: packed.Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeker positions, member positions and cosines of each seeker's ``k`` best positive matches."""
+    """Seeker positions, member positions and cosines of each seeker's ``k`` best matches."""
     shared = np.intersect1d(seekers.items, members.items)
     cosines = np.zeros((len(seekers.users), len(members.users)))
-    for start in range(0, len(shared), _FOLDED_COLUMNS):
-        items = shared[start : start + _FOLDED_COLUMNS]
+    for start in range(0, len(shared), _ITEMS_AT_ONCE):
+        items = shared[start : start + _ITEMS_AT_ONCE]
         cosines += seekers.dense(items) @ members.dense(items).T
     k = min(k, len(members.users))
     preference = np.rint(cosines * 1e6) + members.users.argsort().argsort() / len(members.users)
     member = np.argpartition(-preference, k - 1, axis=1)[:, :k].ravel()
     seeker = np.repeat(np.arange(len(seekers.users)), k)
-    positive = cosines[seeker, member] > TOLERANCE
-    return seeker[positive], member[positive], cosines[seeker, member][positive]
-
-
-def _exact_matches(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """All positive cosines between the users of two tables of cells, found through the items that they share."""
-    left, right = unit_length(seekers, USER), unit_length(members, USER)
-    return matmul(left, transposed(right)).toDF("seeker", USER, "cosine").filter(F.col("cosine") > TOLERANCE)
+    return seeker, member, cosines[seeker, member]

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnOrName, id_array
+from tallyloom.functions.columns import ColumnOrName
 from tallyloom.functions.numbers import TOLERANCE
 from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.recommend.candidates import PLACE, CandidateItems, Candidates
 from tallyloom.operators.recommend.cells import ITEM
 from tallyloom.operators.recommend.packed import as_lists, as_matrix
 
@@ -20,24 +21,24 @@ LIST_LENGTH = 5
 DECISION_QUANTILE = 0.95
 
 
-def score_rows(df: DataFrame, scores: str, candidates: Sequence[int], keep: Sequence[str]) -> DataFrame:
+def score_rows(df: DataFrame, scores: str, candidates: CandidateItems, keep: Sequence[str]) -> DataFrame:
     """One row per candidate: the ``keep`` columns, item_id and score."""
-    rows = df.select(*keep, F.posexplode(scores).alias("_at", "score"))
-    return rows.select(*keep, id_array(candidates)[F.col("_at")].alias(ITEM), "score")
+    rows = df.select(*keep, F.posexplode(scores).alias(PLACE, "score"))
+    return Candidates.of(df.sparkSession, candidates).at_places(rows).select(*keep, ITEM, "score")
 
 
 def top_candidates(
-    df: DataFrame, scores: str, candidates: Sequence[int], keep: Sequence[str], k: int = LIST_LENGTH
+    df: DataFrame, scores: str, candidates: CandidateItems, keep: Sequence[str], k: int = LIST_LENGTH
 ) -> DataFrame:
     """The ``k`` best of each row: rank_no, item_id and score. Scores equal to six decimals favour the higher id."""
 
     @F.arrow_udf("array<bigint>")
-    def best_places(rows: pa.Array) -> pa.Array:
-        return as_lists(np.argsort(_millionths(as_matrix(rows)), axis=1, kind="stable")[:, ::-1][:, :k])
+    def places(rows: pa.Array) -> pa.Array:
+        return as_lists(best_places(as_matrix(rows), k))
 
-    best = df.select(*keep, scores, F.posexplode(best_places(scores)).alias("_better", "_at"))
-    at, rank_no = F.col("_at").cast("int"), (F.col("_better") + 1).alias("rank_no")
-    return best.select(*keep, rank_no, id_array(candidates)[at].alias(ITEM), F.col(scores)[at].alias("score"))
+    best = df.select(*keep, scores, F.posexplode(places(scores)).alias("_better", PLACE))
+    best = best.selectExpr(*keep, "_better + 1 AS rank_no", PLACE, f"`{scores}`[int({PLACE})] AS score")
+    return Candidates.of(df.sparkSession, candidates).at_places(best).select(*keep, "rank_no", ITEM, "score")
 
 
 def average(*scores: ColumnOrName) -> Column:
@@ -75,6 +76,11 @@ def attach_names(df: DataFrame, catalogue: DataFrame, item: str = ITEM) -> DataF
     return join_lookup(df, catalogue, [item], stored=True)
 
 
+def best_places(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` best scores. Scores equal to six decimals favour the later column."""
+    return np.argsort(_millionths(scores), axis=1, kind="stable")[:, ::-1][:, :k]
+
+
 def decisions(scores: np.ndarray, q: float = DECISION_QUANTILE) -> np.ndarray:
     """Whether each score, to six decimals, is strictly above its row's ``q`` quantile. A row with NaN has none."""
     keys = _millionths(scores)

@@ -1,6 +1,6 @@
 """Exact cosine similarity: between all items, and between one user and all others. Nothing is centred."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,35 +11,27 @@ from tallyloom.functions.numbers import TOLERANCE, millionths, ratio_or_zero, sn
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.recommend import packed
-from tallyloom.operators.recommend.cells import (
-    ITEM,
-    RATING,
-    USER,
-    is_candidate,
-    matmul,
-    non_zero,
-    split_ratings,
-    transposed,
-    unit_length,
-)
+from tallyloom.operators.recommend.candidates import IS_CANDIDATE, CandidateItems, Candidates, split_ratings
+from tallyloom.operators.recommend.cells import ITEM, RATING, USER, matmul, non_zero, transposed, unit_length
 from tallyloom.workspace import materialise
 
 
-def item_products(cells: DataFrame, candidates: Sequence[int] | None = None) -> DataFrame:
+def item_products(cells: DataFrame, candidates: CandidateItems | None = None) -> DataFrame:
     """Entries of RᵀR for items with a rater in common: item_a, item_b, n_shared and dot_product.
 
     These are all with item_a <= item_b, or, given ``candidates``, those of a candidate and a profile item.
     """
     cells = non_zero(cells)
-    index = packed.item_index(cells)
+    candidates = None if candidates is None else Candidates.of(cells.sparkSession, candidates)
+    index = packed.item_index(cells) if candidates is None or candidates.ids is not None else None
     if index is None:
         right, left = (cells, cells) if candidates is None else split_ratings(cells, candidates)
         product = matmul(transposed(left), right, count_terms=True)
         wanted = product.filter("row <= column") if candidates is None else product
         return wanted.selectExpr("row AS item_a", "column AS item_b", "terms AS n_shared", "value AS dot_product")
 
-    chosen = slice(None) if candidates is None else np.isin(index, candidates)
-    firsts = index[chosen]
+    chosen = slice(None) if candidates is None else np.isin(index, candidates.ids)
+    firsts, all_pairs = index[chosen], candidates is None
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dots, shared = np.zeros((2, len(firsts), len(index)))
@@ -48,7 +40,7 @@ def item_products(cells: DataFrame, candidates: Sequence[int] | None = None) ->
             rated = (ratings != 0).astype(np.float32)
             dots += ratings[:, chosen].T @ ratings
             shared += rated[:, chosen].T @ rated
-        a, b = np.nonzero(np.triu(shared) if candidates is None else shared * ~chosen)
+        a, b = np.nonzero(np.triu(shared) if all_pairs else shared * ~chosen)
         n = shared[a, b].astype(np.int64)
         yield pa.record_batch({"item_a": firsts[a], "item_b": index[b], "n": n, "dot": dots[a, b]})
 
@@ -69,19 +61,22 @@ def item_similarity(cells: DataFrame) -> DataFrame:
 
 def similar_items(cells: DataFrame, k: int = 5) -> DataFrame:
     """For each item the ``k`` others of greatest positive cosine: item_id, similar_id, cosine and rank_no."""
-    pairs = item_similarity(cells).filter((F.col("item_a") != F.col("item_b")) & (F.col("cosine") > TOLERANCE))
+    # Columns of length 1 give cosines straight away, so the pairs go on to the ranking without being stored.
+    pairs = item_products(unit_length(cells, ITEM)).withColumn("cosine", F.least("dot_product", F.lit(1.0)))
+    pairs = pairs.filter((F.col("item_a") != F.col("item_b")) & (F.col("cosine") > TOLERANCE))
     both_ways = pairs.selectExpr(f"stack(2, item_a, item_b, item_b, item_a) AS ({ITEM}, similar_id)", "cosine")
     return top_k(both_ways, [ITEM], [millionths("cosine").desc(), F.desc("similar_id")], k)
 
 
-def user_similarity(cells: DataFrame, target: int | None, candidates: Sequence[int]) -> DataFrame:
+def user_similarity(cells: DataFrame, target: int | None, candidates: CandidateItems) -> DataFrame:
     """Every other user's ``cosine`` with the ``target`` over profile items, and the ``n_shared`` that both rated."""
+    candidates = Candidates.of(cells.sparkSession, candidates)
     own, _ = split_ratings(cells.filter(F.col(USER) == target), candidates)
     direction = unit_length(own, USER).select(ITEM, F.col(RATING).alias("weight"))
-    rating = F.when(~is_candidate(candidates) & (F.col(RATING) != 0), F.col(RATING))
+    rating = F.when(~F.col(IS_CANDIDATE) & (F.col(RATING) != 0), F.col(RATING))
     cosine = ratio_or_zero(F.sum(rating * F.col("weight")), F.sqrt(F.sum(rating * rating)))
     return (
-        join_lookup(cells.filter(F.col(USER) != target), direction, [ITEM], "left")
+        join_lookup(candidates.mark(cells.filter(F.col(USER) != target)), direction, [ITEM], "left")
         .groupBy(USER)
         .agg(snap_to_zero(cosine).alias("cosine"), F.count(rating * F.col("weight")).alias("n_shared"))
     )

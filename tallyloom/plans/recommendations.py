@@ -4,18 +4,16 @@ The tables are ``ratings`` (user_id, business_id, rating), ``new_ratings`` (new_
 ``businesses`` (business_id, business_name, is_candidate).
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import millionths
 from tallyloom.functions.text import format_score
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.recommend import scoring, selection, similarity
-from tallyloom.operators.recommend.cells import ITEM, USER, candidate_ids, hide_candidates, rating_cells
-from tallyloom.operators.recommend.factors import Factors
-from tallyloom.operators.recommend.implicit import SCORES, score_implicit
+from tallyloom.operators.recommend import implicit, scoring, selection, similarity
+from tallyloom.operators.recommend.candidates import Candidates, hide_candidates
+from tallyloom.operators.recommend.cells import ITEM, USER, rating_cells
+from tallyloom.operators.recommend.factors import RANK, Factors
 from tallyloom.operators.recommend.neighbours import similar_users
 from tallyloom.operators.recommend.recommenders import ItemItemWithoutSelf, Latent, Recommender, UserUser
 
@@ -36,9 +34,9 @@ def new_cells(new_ratings: DataFrame) -> DataFrame:
     return rating_cells(new_ratings, user=NEW_USER, item=BUSINESS)
 
 
-def candidates_of(businesses: DataFrame) -> list[int]:
-    """The ids of the businesses that may be recommended, ascending."""
-    return candidate_ids(businesses.filter("is_candidate").withColumnRenamed(BUSINESS, ITEM))
+def candidates_of(businesses: DataFrame) -> Candidates:
+    """The businesses that may be recommended."""
+    return Candidates(businesses.filter("is_candidate").select(F.col(BUSINESS).alias(ITEM)))
 
 
 def user_at(ratings: DataFrame, row: int) -> int | None:
@@ -47,27 +45,25 @@ def user_at(ratings: DataFrame, row: int) -> int | None:
     return users[row][USER] if len(users) > row else None
 
 
-def named_lists(
-    scores: DataFrame, column: str, candidates: Sequence[int], businesses: DataFrame, keep: Sequence[str] = (USER,)
-) -> DataFrame:
-    """The five best candidates of each row of ``scores``: rank_no, business_id, business_name and score."""
-    best = selection.top_candidates(scores, column, candidates, keep).withColumnRenamed(ITEM, BUSINESS)
-    named = selection.attach_names(best, businesses.filter("is_candidate").drop("is_candidate"), BUSINESS)
-    return named.select(*keep, "rank_no", BUSINESS, "business_name", "score")
+def named(lists: DataFrame, businesses: DataFrame) -> DataFrame:
+    """From ``Model.lists``: method, user_id, rank_no, business_id, business_name and score."""
+    names = businesses.filter("is_candidate").drop("is_candidate")
+    lists = selection.attach_names(lists.withColumnRenamed(ITEM, BUSINESS), names, BUSINESS)
+    return lists.select("method", USER, "rank_no", BUSINESS, "business_name", "score")
 
 
 def recommend_members(ratings: DataFrame, businesses: DataFrame, method: str) -> DataFrame:
     """A named list for every training user, by one of the methods ``FOR_MEMBERS``."""
-    cells, candidates = training_cells(ratings), candidates_of(businesses)
-    return named_lists(scoring.score_members(cells, candidates, FOR_MEMBERS[method]), method, candidates, businesses)
+    cells = training_cells(ratings)
+    model = scoring.Model(cells, candidates_of(businesses), [FOR_MEMBERS[method]], for_members=True)
+    return named(model.lists(cells), businesses).drop("method")
 
 
 def member_report(ratings: DataFrame, businesses: DataFrame, user: int | None) -> DataFrame:
     """One training user's list under each method, with a printable ``report_line``."""
-    cells, candidates = training_cells(ratings), candidates_of(businesses)
-    scores = scoring.score(cells, cells.filter(F.col(USER) == user), candidates, *FOR_MEMBERS.values())
-    by_method = scores.unpivot(USER, list(FOR_MEMBERS), "method", "scores")
-    lists = named_lists(by_method, "scores", candidates, businesses, ["method", USER])
+    cells = training_cells(ratings)
+    model = scoring.Model(cells, candidates_of(businesses), list(FOR_MEMBERS.values()))
+    lists = named(model.lists(cells.filter(F.col(USER) == user)), businesses)
     line = format_score("business_name", "score").alias("report_line")
     return lists.select("method", "rank_no", USER, BUSINESS, "business_name", "score", line)
 
@@ -96,12 +92,17 @@ def ensemble_scores(ratings: DataFrame, new_ratings: DataFrame, businesses: Data
 
 
 def recommend_ensemble(
-    ratings: DataFrame, new_ratings: DataFrame, businesses: DataFrame, positional: bool = False
+    ratings: DataFrame,
+    new_ratings: DataFrame,
+    businesses: DataFrame,
+    positional: bool = False,
+    rank: int = RANK,
+    quantile: float = selection.DECISION_QUANTILE,
 ) -> DataFrame:
-    """Per new user, the array ``flags``: the ensemble's 0/1 decision on each candidate, in id order."""
+    """Per new user, the array ``flags``: whether each candidate, in id order, scores above that user's ``quantile``."""
     candidates = candidates_of(businesses)
-    scores = scoring.score_ensemble(training_cells(ratings), new_cells(new_ratings), candidates, positional)
-    return scores.select(F.col(USER).alias(NEW_USER), selection.binarise("ensemble").alias("flags"))
+    scores = scoring.score_ensemble(training_cells(ratings), new_cells(new_ratings), candidates, positional, rank)
+    return scores.select(F.col(USER).alias(NEW_USER), selection.binarise("ensemble", quantile).alias("flags"))
 
 
 def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: int | None = 5) -> DataFrame:
@@ -113,8 +114,7 @@ def implicit_lists(ratings: DataFrame, businesses: DataFrame, hold_out_every: in
     cells, candidates = training_cells(ratings), candidates_of(businesses)
     if hold_out_every:
         cells = hide_candidates(cells, candidates, F.col(USER) % hold_out_every == 0)
-    scores = score_implicit(cells, candidates)
-    lists = selection.top_candidates(scores, SCORES, candidates, [USER])
+    lists = implicit.implicit_lists(cells, candidates)
     return lists.withColumnRenamed(ITEM, BUSINESS).withColumn("score", millionths("score") / 1e6)
 
 
@@ -144,6 +144,6 @@ def factor_rows(factors: Factors) -> DataFrame:
     return factors.loadings().select("factor_no", F.col(ITEM).alias(BUSINESS), sigma.alias("sigma"), "loading")
 
 
-def _new_user_rows(scores: DataFrame, column: str, candidates: Sequence[int], *keep: str) -> DataFrame:
+def _new_user_rows(scores: DataFrame, column: str, candidates: Candidates, *keep: str) -> DataFrame:
     rows = selection.score_rows(scores, column, candidates, [USER, *keep])
     return rows.select(F.col(USER).alias(NEW_USER), F.col(ITEM).alias(BUSINESS), "score", *keep)

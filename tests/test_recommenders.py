@@ -3,7 +3,19 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators.recommend import cells, evaluation, factors, neighbours, packed, scoring, selection, similarity
+from tallyloom.operators.recommend import (
+    cells,
+    evaluation,
+    factors,
+    implicit,
+    neighbours,
+    packed,
+    scoring,
+    selection,
+    similarity,
+    table_scores,
+)
+from tallyloom.operators.recommend.candidates import Candidates
 from tallyloom.operators.recommend.recommenders import ItemItem, ItemItemWithoutSelf, Latent, UserUser
 from tallyloom.plans import recommendations
 from tallyloom.queries import ratings as queries
@@ -229,7 +241,11 @@ def test_folds_scored_one_by_one_equal_folds_scored_together(spark, awkward_dir,
 
 @pytest.mark.parametrize(
     "folder, limits",
-    [("awkward_dir", {}), ("larger_sample_dir", {}), ("larger_sample_dir", {"MAX_ROW_ITEMS": 30, "SHARD_USERS": 40})],
+    [
+        ("awkward_dir", {}),
+        ("larger_sample_dir", {}),
+        ("larger_sample_dir", {"FAN_OUT": 8, "LEAF_USERS": 3, "SHARD_USERS": 5, "PART_VISITORS": 50}),
+    ],
 )
 def test_similar_users_are_nearly_the_nearest(spark, request, monkeypatch, folder, limits):
     for name, limit in limits.items():
@@ -248,7 +264,7 @@ def test_similar_users_are_nearly_the_nearest(spark, request, monkeypatch, folde
         assert order == sorted(order, reverse=True) and matches.rank_no.tolist() == list(range(1, len(order) + 1))
 
 
-@pytest.mark.parametrize("model_cells", [packed.MAX_MODEL_CELLS, 1], ids=["in tasks", "by Spark ML"])
+@pytest.mark.parametrize("model_cells", [packed.MAX_MODEL_CELLS, 1], ids=["in tasks", "as tables"])
 def test_the_implicit_model_finds_hidden_likes(spark, larger_sample_dir, monkeypatch, model_cells):
     monkeypatch.setattr(packed, "MAX_MODEL_CELLS", model_cells)
     dense = DenseRatings(larger_sample_dir)
@@ -273,3 +289,43 @@ def test_hidden_ratings_do_not_reach_the_implicit_model(spark, awkward_dir):
         recommendations.implicit_lists(flipped, businesses),
         recommendations.implicit_lists(ratings, businesses).collect(),
     )
+
+
+def test_the_implicit_model_gives_the_same_lists_at_any_size(spark, awkward_dir, monkeypatch):
+    ratings = recommendations.training_cells(load(spark, awkward_dir, "ratings"))
+    model = implicit.ImplicitModel(4, passes=2)
+    candidates = [*range(0, 24, 3), 999]
+    in_tasks = implicit.implicit_lists(ratings, candidates, model).collect()
+    monkeypatch.setattr(packed, "MAX_MODEL_CELLS", 1)
+    monkeypatch.setattr(table_scores, "BLOCK_CANDIDATES", 4)
+    assert_rows(implicit.implicit_lists(ratings, candidates, model), in_tasks)
+
+
+def test_any_number_of_candidates_compete_and_zeros_beat_negative_scores(spark):
+    n, schema = 150_000, "user_id bigint, item_id bigint, rating double"
+    train = frame(spark, [(0, -1, 1.0), (0, 7, 1.0), (0, n - 2, -1.0)], schema)
+    test = frame(spark, [(0, -1, 3.0), (1, -5, 1.0)], schema)
+    model = scoring.Model(train, Candidates(spark.range(n).toDF("item_id")), [ItemItem(), Latent()])
+    expected = [
+        (method, user, rank, item, score if item == 7 else 0.0)
+        for method, score in (("item_item", 3.0), ("latent", 1.0))
+        for user, items in enumerate([(7, n - 1, n - 3), (n - 1, n - 2, n - 3)])
+        for rank, item in enumerate(items, 1)
+    ]
+    assert_rows(model.lists(test, k=3), expected)
+    rows = selection.score_rows(model.scores(test), "latent", model.candidates, ["user_id"]).toPandas()
+    assert len(rows) == 2 * n
+    assert_rows(rows[rows.score != 0].itertuples(index=False), [(0, 7, 1.0), (0, n - 2, -1.0)])
+
+
+def test_a_wide_matrix_with_nearly_tied_factors_settles_in_few_passes(spark):
+    town = (np.random.default_rng(0).random((250, 1500)) < 0.02).astype(float)
+    matrix = np.kron(np.diag([1, 1 + 1e-5, 1 + 1e-3, 1.02]), town)
+    users, items = np.nonzero(matrix)
+    ratings = frame(spark, zip(users, items, matrix[users, items]), "user_id bigint, item_id bigint, rating double")
+    found, matrix = factors.latent_factors(ratings, residual=1e-7), matrix[:, np.unique(items)]
+    sigma, vectors = loadings_of(recommendations.factor_rows(found))
+    assert matrix.shape[1] > 5000 and found.passes <= 40, found.passes
+    assert sigma == pytest.approx(np.sqrt(np.linalg.eigvalsh(matrix @ matrix.T)[::-1][:10]), rel=1e-9)
+    assert np.allclose(vectors.T @ vectors, np.eye(10), atol=1e-9)
+    assert np.linalg.norm(matrix.T @ (matrix @ vectors) - vectors * sigma**2, axis=0).max() <= 1e-7 * sigma[0] ** 2
