@@ -21,6 +21,11 @@ def period_number(ts: ColumnOrName, seconds: int) -> Column:
     return F.floor(F.floor(seconds_between(F.expr(_EPOCH), ts)).cast("bigint") / seconds)
 
 
+def day_number(ts: ColumnOrName) -> Column:
+    """The day that holds ``ts``, counted from the start of 1970."""
+    return period_number(ts, 86_400)
+
+
 def hour_start(ts: ColumnOrName) -> Column:
     """The start of the clock hour that holds ``ts``."""
     return F.timestamp_add("HOUR", period_number(ts, 3600), F.expr(_EPOCH))

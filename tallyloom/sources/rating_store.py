@@ -23,7 +23,7 @@ class RatingStore:
     """The table ``cells`` and the quarantine ``rejected``, which holds the edits that name no business."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.cells = KeyedTable(spark, f"{folder}/cells", _CELL_SCHEMA, CELL)
+        self.cells = KeyedTable(spark, f"{folder}/cells", _CELL_SCHEMA, CELL, filed_by="user_id")
         self.rejected = KeyedTable(spark, f"{folder}/rejected", SCHEMAS["rating_changes"], ["change_id"])
 
     def load(self, ratings: DataFrame) -> None:

@@ -3,6 +3,9 @@
 Each version writes only its own rows, to a new folder that counts once it holds a marker file. Readers merge the
 folders by key, and so does an occasional compaction. Writing a version that already counts does nothing, so a
 replayed batch is harmless. A table has one writer at a time.
+
+A table that batches look into is partitioned by a hash bucket of one column, and perhaps by day, and sorted by that
+column within its files. A lookup then opens only the partitions of its keys, and skips row groups by their key range.
 """
 
 import uuid
@@ -16,32 +19,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom import filesystem
+from tallyloom.functions.clock import day_number
 from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.ranking import top_k
+from tallyloom.workspace import parallelism
 
 # A table is compacted when a reader would have to merge more folders than this.
 MAX_FOLDERS = 12
 
+DAY = "day"
+
+_BUCKET = "bucket"
 _DELETED = "_deleted"
 _MARKER = "_COMMITTED"
+# A lookup of at most this many keys hands them to the Parquet reader as well.
+_PUSHED_KEYS = 100
 
 
 class _Folder(NamedTuple):
-    """The net changes of the versions ``first`` to ``last``."""
+    """The net changes of the versions ``first`` to ``last``, in that many ``buckets``; 0 if not partitioned."""
 
     first: int
     last: int
+    buckets: int
     path: str
 
 
 class VersionedTable(ABC):
-    """A table with one row per value of ``keys``, changed in rising versions from 0."""
+    """A table with one row per value of ``keys``, changed in rising versions from 0.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    It is partitioned by the column ``filed_by`` and the day of the timestamp ``dated_by``, if they are given. Neither
+    may change for a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        filed_by: str | None = None,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = StructType.fromDDL(schema)
+        self._filed_by = filed_by
+        self._days = {DAY: day_number(dated_by)} if dated_by else {}
 
     def next_version(self) -> int:
         """The version after the last one written; 0 for a new table."""
@@ -54,14 +79,10 @@ class VersionedTable(ABC):
     def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from just ``before`` a version.
 
-        ``within`` is a stored table of non-null columns that never change for a key. Only its rows are read.
+        ``within`` is a stored table of non-null columns that never change for a key, among which may be ``DAY``. Only
+        its rows are returned, and only their partitions are read.
         """
-        wanted = None if within is None else broadcast_if_small(within)
-
-        def scan(folders: list[_Folder]) -> DataFrame:
-            rows = self._scan(folders)
-            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
-
+        scan = self._scan if within is None else self._scan_within(within)
         return self._merged(self._current(before), scan).filter(self._is_live()).drop(_DELETED)
 
     def superseded(self) -> list[str]:
@@ -92,17 +113,60 @@ class VersionedTable(ABC):
             self._commit(self._merged(current[1:], self._scan), current[1].first, version)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        path = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        # Each folder names its own number of buckets, so that a table can move to a larger cluster.
+        buckets = 1 << (parallelism(self.spark) - 1).bit_length() if self._filed_by else 0
+        path = f"{self.path}/{first:010d}-{last:010d}-{buckets}-{uuid.uuid4().hex}"
         typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._schema)
-        rows.selectExpr(*typed).write.parquet(path)
+        rows = rows.selectExpr(*typed)
+        if buckets:
+            folders = {_BUCKET: self._bucket(buckets), **self._days}
+            filed = rows.withColumns(folders).hint("rebalance", *folders)
+            filed.sortWithinPartitions(*folders, self._filed_by, *self.keys).write.partitionBy(*folders).parquet(path)
+        else:
+            rows.write.parquet(path)
         filesystem.touch(self.spark, f"{path}/{_MARKER}")
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._filed_by).cast(self._schema[self._filed_by].dataType)), F.lit(buckets))
+
+    def _scan(self, folders: list[_Folder], partitions: Callable[[_Folder], str] = lambda _: "true") -> DataFrame:
+        plain = [folder.path for folder in folders if not folder.buckets]
+        scans = [self.spark.read.schema(self._schema).parquet(*plain)] if plain or not folders else []
+        filed = ", ".join([self._schema.toDDL(), *(f"{name} bigint" for name in (_BUCKET, *self._days))])
+        for folder in folders:
+            if folder.buckets:
+                rows = self.spark.read.schema(filed).parquet(folder.path)
+                scans.append(rows.filter(partitions(folder)).drop(_BUCKET, *self._days))
+        return reduce(DataFrame.union, scans)
+
+    def _scan_within(self, within: DataFrame) -> Callable[[list[_Folder]], DataFrame]:
+        wanted, is_wanted, places = broadcast_if_small(within), F.lit(True), None
+        day = DAY if self._days and DAY in within.columns else "0"
+        if self._filed_by in within.columns and (most := max((f.buckets for f in self._folders()), default=0)):
+            # There are no more of these than the table can have partitions.
+            places = within.select(F.expr(day), self._bucket(most)).distinct().collect()
+            if len(few := within.select(self._filed_by).distinct().take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+                is_wanted = F.col(self._filed_by).isin([key for (key,) in few])
+
+        def partitions(folder: _Folder) -> str:
+            if places is None:
+                return "true"
+            numbers = ", ".join({f"{day * folder.buckets + bucket % folder.buckets}L" for day, bucket in places})
+            return f"{day} * {folder.buckets} + {_BUCKET} IN ({numbers})" if places else "false"
+
+        def scan(folders: list[_Folder]) -> DataFrame:
+            rows = self._scan(folders, partitions).filter(is_wanted)
+            return rows.withColumns(self._days).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+        return scan
 
     def _folders(self) -> list[_Folder]:
-        paths = (marker.rpartition("/")[0] for marker in filesystem.glob(self.spark, f"{self.path}/*/{_MARKER}"))
-        return [_Folder(*map(int, path.rpartition("/")[2].split("-")[:2]), path) for path in paths]
+        found = []
+        for marker in filesystem.glob(self.spark, f"{self.path}/*/{_MARKER}"):
+            path = marker.rpartition("/")[0]
+            first, last, *buckets, _ = path.rpartition("/")[2].split("-")
+            found.append(_Folder(int(first), int(last), int(*buckets), path))
+        return found
 
     def _current(self, before: int | None = None) -> list[_Folder]:
         """The fewest folders that cover all versions, or all those ``before`` one, oldest first."""
@@ -117,8 +181,8 @@ class VersionedTable(ABC):
 class KeyedTable(VersionedTable):
     """A table in which the latest row of a key counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, {_DELETED} boolean", keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout: str):
+        super().__init__(spark, path, f"{schema}, {_DELETED} boolean", keys, **layout)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""

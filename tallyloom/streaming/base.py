@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.sources.versioned import KeyedTable, VersionedTable
-from tallyloom.workspace import default_settings
+from tallyloom.workspace import default_settings, temporary_results
 
 # State on disk rather than on the heap, unless the session has made its own choice.
 _STATE_STORE_DEFAULTS = {
@@ -51,14 +51,18 @@ class StreamJob(ABC):
 def once_per_batch(
     stream: DataFrame, last_written: VersionedTable, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """Call ``apply(batch, version)`` with versions from 1, unless the table that it writes last has the version."""
+    """Call ``apply(batch, version)`` with versions from 1, unless the table that it writes last has the version.
+
+    What a batch materialises is removed when it is done.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if last_written.has(batch_id + 1):
             # The replayed batch must still be run to its end for Spark to commit its state.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, batch_id + 1)
+            with temporary_results(batch.sparkSession):
+                apply(batch, batch_id + 1)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
 

@@ -1,4 +1,4 @@
-"""Jobs on streams of rating edits and of new users' ratings. Each batch costs what it touches."""
+"""Jobs on streams of rating edits and of new users' ratings. A batch reads only its own users' partitions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,19 +115,19 @@ class NewUserLists(StreamJob):
         super().__init__(spark, folder)
         self.ratings = ratings
         self.businesses = businesses
-        self.cells = KeyedTable(spark, f"{folder}/cells", SCHEMAS["new_user_ratings"], [NEW_USER, BUSINESS])
+        schema = SCHEMAS["new_user_ratings"]
+        self.cells = KeyedTable(spark, f"{folder}/cells", schema, [NEW_USER, BUSINESS], filed_by=NEW_USER)
         schema = "new_user_id bigint, rank_no int, business_id bigint, business_name string, score double"
         self.lists = KeyedTable(spark, f"{folder}/lists", schema, [NEW_USER, "rank_no"])
 
     def writer(self, stream):
         candidates = recommendations.candidates_of(self.businesses)
-        score = scoring.fit(recommendations.training_cells(self.ratings), candidates, [ItemItem()])
+        model = scoring.Model(recommendations.training_cells(self.ratings), candidates, [ItemItem()])
 
         def refresh(batch: DataFrame, version: int) -> None:
             self.cells.upsert(batch.dropDuplicates([NEW_USER, BUSINESS]), version)
             rows = self.cells.read(within=batch.select(NEW_USER))
-            scores = score(recommendations.new_cells(rows))
-            lists = recommendations.named_lists(scores, ItemItem.name, candidates, self.businesses)
+            lists = recommendations.named(model.lists(recommendations.new_cells(rows)), self.businesses)
             self.lists.upsert(lists.withColumnRenamed(USER, NEW_USER), version)
 
         return once_per_batch(stream, self.lists, refresh)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import period_number, seconds_between
+from tallyloom.functions.clock import day_number, period_number, seconds_between
 from tallyloom.operators import series
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans import sensors
 from tallyloom.plans.sensors import IDENTITY, ORDER, SUBJECT
-from tallyloom.sources.versioned import KeyedTable
+from tallyloom.sources.versioned import DAY, KeyedTable
 from tallyloom.streaming.base import StreamJob, append_to, once_per_batch, upsert_into
 from tallyloom.workspace import materialise
 
@@ -76,7 +76,7 @@ class LowBatteryEpisodes(StreamJob):
         super().__init__(spark, folder)
         span = "start_ts timestamp_ntz, end_ts timestamp_ntz"
         schema = f"{SUBJECT} string, {span}, n_readings bigint, location_off boolean"
-        self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, [SUBJECT, "start_ts"])
+        self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, [SUBJECT, "start_ts"], filed_by=SUBJECT)
 
     def writer(self, stream):
         low = sensors.clean(stream).filter(sensors.is_low())
@@ -126,14 +126,17 @@ class LowBatteryEpisodes(StreamJob):
 class LatitudeForwardFill(StreamJob):
     """Every reading with the last latitude known at it, and the source_reading_id that gave it.
 
-    A batch is filled together with the stored readings from its subjects' earliest new time on, and the last
-    located reading before that. A stored row is rewritten only if its source is now a reading of the batch.
+    A small table keeps the last fix of each subject and day. A batch is filled together with the stored readings of its
+    own days, and of later days only as far as a new fix reaches. A stored row is rewritten only if its source is now
+    a reading of the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_IDENTITY_SCHEMA}, latitude double, source_reading_id bigint"
-        self.filled = KeyedTable(spark, f"{folder}/filled", schema, ["reading_id"])
+        self.filled = KeyedTable(spark, f"{folder}/filled", schema, ["reading_id"], filed_by=SUBJECT, dated_by="ts")
+        schema = f"{SUBJECT} string, {DAY} bigint, fix struct<ts: timestamp_ntz, reading_id: bigint, latitude: double>"
+        self.last_fixes = KeyedTable(spark, f"{folder}/last_fixes", schema, [SUBJECT, DAY], filed_by=SUBJECT)
 
     def writer(self, stream):
         readings = sensors.clean(stream).select(*IDENTITY, F.col("raw_latitude").alias("latitude"))
@@ -143,17 +146,13 @@ class LatitudeForwardFill(StreamJob):
         return self.filled.read()
 
     def _fill(self, batch: DataFrame, version: int) -> None:
-        since = materialise(batch.groupBy(SUBJECT).agg(F.min("ts").alias("since")))
+        days = self._days_reached(batch, version)
+        own_days = days.filter("is_touched").withColumn("fix", F.greatest("fix", "new_fix"))
+        self.last_fixes.upsert(own_days, version)
+
         measured = F.when(F.col("source_reading_id") == F.col("reading_id"), F.col("latitude"))
-        stored = self.filled.read(within=since.select(SUBJECT)).withColumn("latitude", measured)
-        stored = join_lookup(stored, since, [SUBJECT], stored=True)
-        anchors = (
-            stored.filter("ts < since AND latitude IS NOT NULL")
-            .groupBy(SUBJECT)
-            .agg(F.max(F.struct(*ORDER, "latitude")).alias("last"))
-            .select(SUBJECT, "last.*")
-        )
-        context = stored.filter("ts >= since").select(*batch.columns).unionByName(anchors)
+        stored = self.filled.read(within=days.select(SUBJECT, DAY)).withColumn("latitude", measured)
+        context = stored.select(*batch.columns).unionByName(days.dropna(subset="anchor").select(SUBJECT, "anchor.*"))
         rows = materialise(batch.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false")))
         changed = (
             series.with_neighbours(rows, ["latitude"], [SUBJECT], ORDER, carry=["reading_id", "is_new"])
@@ -165,3 +164,13 @@ class LatitudeForwardFill(StreamJob):
             )
         )
         self.filled.upsert(changed, version)
+
+    def _days_reached(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch's days and those that start under one of its fixes, each with the last stored fix before it."""
+        new_fix = F.max(F.when(F.isnotnull("latitude"), F.struct(*ORDER, "latitude"))).alias("new_fix")
+        touched = batch.groupBy(SUBJECT, day_number("ts").alias(DAY)).agg(new_fix, F.lit(True).alias("is_touched"))
+        touched = materialise(touched)
+        days = self.last_fixes.read(version, within=touched.select(SUBJECT)).join(touched, [SUBJECT, DAY], "full")
+        earlier = Window.partitionBy(SUBJECT).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+        days = days.withColumns({"anchor": F.max("fix").over(earlier), "new_anchor": F.max("new_fix").over(earlier)})
+        return materialise(days.filter("is_touched OR nvl(new_anchor > anchor, new_anchor IS NOT NULL)"))

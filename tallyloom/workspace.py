@@ -2,10 +2,10 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.filesystem import locate
 
-# For each open ``temporary_results`` block, innermost last, the folders that were materialised in it.
-_MADE: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
+# By thread, the folders that were materialised in each of its open ``temporary_results`` blocks, innermost last.
+_MADE: dict[int, list[list[str]]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be read again even if executors are lost."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    if blocks := _MADE.get():
+    if blocks := _open_blocks():
         blocks[-1].append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return stored
 
@@ -54,7 +54,7 @@ def materialise_bulk(df: DataFrame, outlive: bool = False) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, "bulk")
     df.write.parquet(path)
-    if blocks := _MADE.get()[: -1 if outlive else None]:
+    if blocks := _open_blocks()[: -1 if outlive else None]:
         blocks[-1].append(path)
     else:
         filesystem, location = locate(df.sparkSession, path)
@@ -65,13 +65,11 @@ def materialise_bulk(df: DataFrame, outlive: bool = False) -> DataFrame:
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove what was materialised in it. Those DataFrames cannot be read afterwards."""
-    made: list[str] = []
-    token = _MADE.set((*_MADE.get(), made))
+    _open_blocks().append([])
     try:
         yield
     finally:
-        _MADE.reset(token)
-        for path in made:
+        for path in _open_blocks().pop():
             filesystem, location = locate(spark, path)
             filesystem.delete(location, True)
 
@@ -98,3 +96,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files before heavy per-row work. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def _open_blocks() -> list[list[str]]:
+    return _MADE.setdefault(threading.get_ident(), [])

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyloom import workspace
+from tallyloom import filesystem, workspace
 
 
 def session(master, named, in_use=None):
@@ -36,3 +36,17 @@ def test_a_folder_under_the_named_one_is_kept():
 def test_stored_results_are_not_computed_again(spark, store):
     stored = store(spark.range(3).selectExpr("reflect('java.lang.System', 'nanoTime') AS computed_at"))
     assert sorted(stored.select("*").collect()) == sorted(stored.select("*").collect())
+
+
+def test_a_block_removes_what_it_stored_except_what_is_to_outlive_it(spark):
+    def folders():
+        return set(filesystem.glob(spark, f"{workspace.shared_folder(spark)}/*"))
+
+    before = folders()
+    with workspace.temporary_results(spark):
+        with workspace.temporary_results(spark):
+            steps = workspace.materialise_bulk(workspace.materialise(spark.range(3)))
+            result = workspace.materialise_bulk(steps, outlive=True)
+            assert len(folders() - before) >= 2
+        assert len(folders() - before) == 1 and result.count() == 3
+    assert not folders() - before
