@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.statistics import chi_square_tail, student_two_sided
-from tallyloom.operators.joins import join_groups
+from tallyloom.operators.joins import is_small, join_groups, spread_join
 from tallyloom.operators.profile import moments
-
-# A group's table is an array of cells. `_seen` holds those that occur; these expressions add the empty ones.
-_MARGIN = """
-    transform(array_distinct(_seen.{axis}), level -> named_struct(
-        'level', level, 'total', aggregate(_seen, 0L, (sum, cell) -> sum + if(cell.{axis} <=> level, cell.n, 0))))
-"""
-_ALL_CELLS = """
-    flatten(transform(_rows, r -> transform(_columns, c -> named_struct(
-        'a', r.level,
-        'b', c.level,
-        'observed', aggregate(_seen, 0L, (sum, cell) -> sum + if(cell.a <=> r.level AND cell.b <=> c.level, cell.n, 0)),
-        'expected', double(r.total) * c.total / n))))
-"""
-_PEARSON = """
-    aggregate(_cells, 0D, (sum, cell) ->
-        sum + pow(greatest(abs(cell.observed - cell.expected) - if(dof = 1, 0.5D, 0D), 0D), 2) / cell.expected)
+from tallyloom.workspace import materialise
+
+# An empty cell adds its expected count. In a 2 × 2 table all four cells are off by the same amount, so Yates'
+# correction needs only the sum of 1 / expected, which the margins give.
+_STATISTIC = """
+    CASE dof
+        WHEN 0 THEN 0D
+        WHEN 1 THEN pow(greatest(max(abs(observed - expected)) - 0.5D, 0D), 2) * _inverse_expected
+        ELSE sum(pow(observed - expected, 2) / expected) + if(count(*) < _cells, greatest(n - sum(expected), 0D), 0D)
+    END AS chi2
 """
 
 
@@ -32,16 +26,16 @@ def chi_square(df: DataFrame, a: str, b: str, keys: Sequence[str] = (), weight:
 
     The table has the levels that occur in the group, null included. At one degree of freedom Yates' correction
     applies; at none, chi2 is 0 and p is 1. ``weight`` names a column of counts for rows that are already totals.
-    A group's table is handled as one row, so ``a`` and ``b`` must be categories rather than ids or measurements.
+    Only the cells that occur are ever listed, so there may be any number of levels.
     """
-    return _tested_tables(df, a, b, keys, weight).select(*keys, "n", "chi2", "dof", "p")
+    return _Tables(df, a, b, keys, weight).tests().select(*keys, "n", "chi2", "dof", "p")
 
 
 def contingency(df: DataFrame, a: str, b: str, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The cells behind ``chi_square``, empty ones included, with observed and expected counts and the test."""
-    cells = _tested_tables(df, a, b, keys, weight).withColumn("_cell", F.explode("_cells"))
-    levels = F.col("_cell.a").alias(a), F.col("_cell.b").alias(b)
-    return cells.select(*keys, *levels, "_cell.observed", "_cell.expected", "chi2", "dof", "p")
+    tables = _Tables(df, a, b, keys, weight)
+    cells = tables.join(tables.all_cells(), tables.tests(), tables.keys)
+    return cells.select(*keys, a, b, "observed", tables.expected, "chi2", "dof", "p")
 
 
 def with_t_test(pairs: DataFrame) -> DataFrame:
@@ -65,7 +59,7 @@ def t_test(df: DataFrame, value: str, sample: str, keys: Sequence[str] = ()) ->
     The column ``sample`` names the sample of a row, and ``sample_a`` sorts before ``sample_b``. Only the
     samples' moments are paired, never their rows.
     """
-    samples = (
+    samples = materialise(
         moments(df.dropna(subset=sample), value, [*keys, sample])
         .filter(F.col("n") >= 2)
         .select(*keys, F.lit(value).alias("_measure"), F.col(sample).alias("sample"), "n", "mean", "std")
@@ -73,19 +67,52 @@ def t_test(df: DataFrame, value: str, sample: str, keys: Sequence[str] = ()) ->
     first, second = (
         samples.withColumnsRenamed({name: f"{name}_{side}" for name in ("sample", "n", "mean", "std")}) for side in "ab"
     )
-    pairs = join_groups(first, second, [*keys, "_measure"]).filter("sample_a < sample_b")
+    pairs = spread_join(first, second, [*keys, "_measure"]).filter("sample_a < sample_b")
     return with_t_test(pairs).select(*keys, "sample_a", "sample_b", "n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p")
 
 
-def _tested_tables(df: DataFrame, a: str, b: str, keys: Sequence[str], weight: str | None) -> DataFrame:
-    counts = df.groupBy(*keys, a, b).agg(F.sum(weight or F.lit(1)).alias("_n"))
-    cell = F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col("_n").alias("n"))
-    return (
-        counts.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(cell)).alias("_seen"), F.sum("_n").alias("n"))
-        .filter("n > 0")
-        .withColumns({"_rows": F.expr(_MARGIN.format(axis="a")), "_columns": F.expr(_MARGIN.format(axis="b"))})
-        .withColumns({"_cells": F.expr(_ALL_CELLS), "dof": F.expr("(size(_rows) - 1) * (size(_columns) - 1)")})
-        .withColumn("chi2", F.expr(_PEARSON))
-        .withColumn("p", chi_square_tail("chi2", "dof"))
-    )
+class _Tables:
+    """Every group's contingency table, as its occurring ``cells`` and the totals of its ``rows`` and ``columns``."""
+
+    def __init__(self, df: DataFrame, a: str, b: str, keys: Sequence[str], weight: str | None):
+        self.keys, self.a, self.b = [*keys, "_table"], a, b
+        counts = df.groupBy(*keys, a, b).agg(F.sum(weight or F.lit(1)).alias("_n")).filter("_n > 0")
+        sets = [[*keys, a, b], [*keys, a], [*keys, b]]
+        part = (2 * F.grouping(a) + F.grouping(b)).alias("_part")
+        sums = materialise(
+            counts.groupingSets(sets, *keys, a, b).agg(part, F.sum("_n").alias("_n"), F.lit(0).alias("_table"))
+        )
+        self._is_small, self._margins = is_small(sums), sums.filter("_part > 0")
+        self.cells = sums.filter("_part = 0").select(*self.keys, a, b, F.col("_n").alias("observed"))
+        self.rows = sums.filter("_part = 1").select(*self.keys, a, F.col("_n").alias("_row"))
+        self.columns = sums.filter("_part = 2").select(*self.keys, b, F.col("_n").alias("_column"))
+        self.expected = F.expr("double(_row) * _column / n AS expected")
+
+    def join(self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join to a table that has no more rows than the stored sums, so that their size check holds for it."""
+        if self._is_small:
+            return join_groups(left, F.broadcast(right), keys, how)
+        return spread_join(left, materialise(right), keys, how)
+
+    def tests(self) -> DataFrame:
+        rows, columns = "count_if(_part = 1)", "count_if(_part = 2)"
+        n = "sum(_n) FILTER (WHERE _part = 1)"
+        inverses = " * ".join(f"sum(1 / _n) FILTER (WHERE _part = {part})" for part in (1, 2))
+        totals = self._margins.groupBy(*self.keys).agg(
+            F.expr(f"{n} AS n"),
+            F.expr(f"int(({rows} - 1) * ({columns} - 1)) AS dof"),
+            F.expr(f"{rows} * {columns} AS _cells"),
+            F.expr(f"{n} * {inverses} AS _inverse_expected"),
+        )
+        cells = self.join(self.join(self.cells, self.rows, [*self.keys, self.a]), self.columns, [*self.keys, self.b])
+        tests = (
+            self.join(cells, totals, self.keys)
+            .select("*", self.expected)
+            .groupBy(*totals.columns)
+            .agg(F.expr(_STATISTIC))
+        )
+        return tests.withColumn("p", chi_square_tail("chi2", "dof"))
+
+    def all_cells(self) -> DataFrame:
+        crossed = self.join(self.rows, self.columns, self.keys)
+        return self.join(crossed, self.cells, [*self.keys, self.a, self.b], "left").fillna(0, ["observed"])

@@ -100,6 +100,11 @@ def test_chi_square_corrects_for_continuity_at_one_degree_of_freedom(spark):
     )
 
 
+def test_chi_square_takes_any_number_of_levels(spark, no_broadcast):
+    tests = significance.chi_square(spark.range(200_000).selectExpr("id DIV 2 AS a", "id % 4 < 2 AS b"), "a", "b")
+    assert_rows(tests, [(200_000, 200_000.0, 99_999, 0.0)])
+
+
 def test_a_contingency_table_lists_its_empty_cells(spark):
     df = frame(spark, [("x", True), ("x", True), ("x", False), (None, True)], "a string, b boolean")
     expected = [("x", True, 2, 2.25), ("x", False, 1, 0.75), (None, True, 1, 0.75), (None, False, 0, 0.25)]
