@@ -44,7 +44,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to, whose content then takes the place of whatever is at ``path``.
 
     Earlier output stays whole until the new one is complete, so a failed run loses nothing and a job may read
-    what it replaces. The earlier output is kept beside ``path``, in a hidden folder named ``.<name>.replaced-*``.
+    what it replaces. The earlier output is kept beside ``path``, in a hidden folder named ``.<name>.replaced-*``,
+    and is put back if the new output cannot take its place.
     """
     filesystem, target = locate(spark, path)
     if not filesystem.exists(target):
@@ -54,12 +55,21 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     beside, run = f"{target.getParent().toString()}/.{target.getName()}", uuid.uuid4().hex
     staged = f"{beside}.staged-{run}"
     yield staged
-    for source, destination in ((path, f"{beside}.replaced-{run}"), (staged, path)):
-        if not filesystem.rename(locate(spark, source)[1], locate(spark, destination)[1]):
-            raise OSError(f"Could not move {source} to {destination}")
+    _move(spark, path, f"{beside}.replaced-{run}")
+    try:
+        _move(spark, staged, path)
+    except BaseException:
+        _move(spark, f"{beside}.replaced-{run}", path)
+        raise
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as its methods take it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    filesystem, location = locate(spark, source)
+    if not filesystem.rename(location, locate(spark, destination)[1]):
+        raise OSError(f"Could not move {source} to {destination}")

@@ -83,7 +83,8 @@ def paired_cells(interview_counts: DataFrame, phone_counts: DataFrame) -> DataFr
 def prevalence(pairs: DataFrame, count_type: str = "bigint") -> DataFrame:
     """From ``paired_cells``: the unweighted percentage of pairs with diabetes, by each dimension and code.
 
-    Past some billions of records on each side the counts outgrow a bigint; then ask for 'decimal(38, 0)'.
+    Past some billions of records on each side the counts outgrow a bigint, which is an error; then ask
+    for 'decimal(38, 0)'.
     """
     return _with_prevalence(_by_dimension(pairs).groupBy("dimension", "code"), count_type)
 
@@ -112,12 +113,13 @@ def weighted_prevalence(interviews: DataFrame, phones: DataFrame) -> DataFrame:
     )
 
 
-def cell_coverage(interviews: DataFrame, phones: DataFrame) -> DataFrame:
+def cell_coverage(interviews: DataFrame, phones: DataFrame, count_type: str = "bigint") -> DataFrame:
     """Per cell of either survey: n_interview, n_phone and n_pairs, which is 0 if a code is null."""
     both = interview_cells(interviews).unionByName(phone_cells(phones), allowMissingColumns=True)
     counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_interview", "n_phone"))
     can_join = " AND ".join(f"{name} IS NOT NULL" for name in CELL)
-    return both.groupBy(*CELL).agg(*counts).withColumn("n_pairs", F.expr(f"if({can_join}, n_interview * n_phone, 0)"))
+    n_pairs = F.expr(f"if({can_join}, CAST(n_interview AS decimal(19, 0)) * n_phone, 0)")
+    return both.groupBy(*CELL).agg(*counts).withColumn("n_pairs", _as_count(n_pairs, count_type))
 
 
 def join_surveys(interviews: DataFrame, phones: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +181,15 @@ def _by_dimension(cells: DataFrame) -> DataFrame:
 def _with_prevalence(groups: GroupedData, count_type: str) -> DataFrame:
     n_pairs, n_positive = F.sum("n_pairs"), F.sum("n_positive")
     return groups.agg(
-        n_pairs.cast(count_type).alias("n_pairs"),
-        n_positive.cast(count_type).alias("n_positive"),
+        _as_count(n_pairs, count_type).alias("n_pairs"),
+        _as_count(n_positive, count_type).alias("n_positive"),
         (100 * n_positive.cast("double") / n_pairs.cast("double")).alias("prevalence"),
     )
+
+
+def _as_count(count: Column, count_type: str) -> Column:
+    """A plain cast would wrap around where ANSI mode is off."""
+    fitted = count.try_cast(count_type)
+    return F.when(fitted.isNotNull(), fitted).otherwise(
+        F.raise_error(f"The number of pairs does not fit a {count_type}.")
+    )

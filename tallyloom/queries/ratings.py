@@ -31,7 +31,7 @@ def matrix_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new users' cells after export to a dense matrix file and loading, numbered by position."""
     tables = table_path(data_dir, "new_user_ratings"), table_path(data_dir, "businesses")
-    return rating_jobs.matrix_export(spark, *tables, fresh_path(spark, "dense-matrix"))
+    return rating_jobs.matrix_export(spark, *tables, fresh_path(spark, "dense-matrix"), fresh_path(spark, "quarantine"))
 
 
 def ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:

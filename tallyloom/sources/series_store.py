@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyloom.sources.tables import stored_part
 from tallyloom.sources.writers import write_parquet
 from tallyloom.workspace import parallelism
 
@@ -29,14 +31,20 @@ def write_series(df: DataFrame, path: str, key: str, order: Sequence[str], bucke
     return write_parquet(filed.sortWithinPartitions(*layout), path, _FOLDERS).drop(*_FOLDERS)
 
 
-def read_series(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_series(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """All series of a store or of a plain Parquet table, with their stored types."""
-    return spark.read.load(path, "parquet", schema).drop(*_FOLDERS)
+    return _scan(spark, path, schema).drop(*_FOLDERS)
 
 
-def select_series(spark: SparkSession, path: str, key: str, value: str | int, schema: str | None = None) -> DataFrame:
+def select_series(
+    spark: SparkSession, path: str, key: str, value: str | int, schema: str | StructType | None = None
+) -> DataFrame:
     """The one series whose ``key`` is ``value``. Of a store, only that series' bucket is read."""
-    rows = spark.read.load(path, "parquet", schema).filter(F.col(key) == value)
+    rows = _scan(spark, path, schema).filter(F.col(key) == value)
     if "n_buckets" not in rows.columns:
         return rows
     return rows.filter(F.col("bucket") == zlib.crc32(str(value).encode()) % F.col("n_buckets")).drop(*_FOLDERS)
+
+
+def _scan(spark: SparkSession, path: str, schema: str | StructType | None) -> DataFrame:
+    return spark.read.load(path, "parquet", None if schema is None else stored_part(spark, path, schema))

@@ -1,6 +1,8 @@
-"""The Parquet tables of a data folder, read with declared schemas so that no job has to infer one."""
+"""The Parquet tables of a data folder, read with their declared columns and types."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, file_name string, line_text string",
@@ -38,9 +40,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_part(spark: SparkSession, path: str, schema: str | StructType) -> StructType:
+    """The fields of ``schema`` that the Parquet files at ``path`` have; all of them while there are no files.
+
+    Spark would read an absent column as nulls. Left out, it makes whatever needs it fail, and nothing else.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+    return StructType([field for field in declared if field.name.lower() in stored])
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the layout of the table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(stored_part(spark, path, SCHEMAS[name])).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,4 +67,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder into which Parquet files with the layout of the table ``name`` arrive."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    schema = stored_part(spark, folder, SCHEMAS[name])
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.filesystem import replacing
 
+# Spark gives part files five digits, so the names of any more would no longer sort in their order.
+MAX_ORDERED_FILES = 100_000
+
 # Standard CSV that keeps every field as it is; by default Spark trims fields and escapes quotes with a backslash.
 _VERBATIM_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
@@ -32,9 +35,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def in_file_order(df: DataFrame, position: str) -> DataFrame:
     """Sort by ``position`` and drop it: the written files then hold the rows in order when read in name order."""
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
+        return df.repartitionByRange(MAX_ORDERED_FILES, position).sortWithinPartitions(position).drop(position)
     return df.orderBy(position).drop(position)
 
 
+def write_names(names: DataFrame, path: str) -> None:
+    """Write one column as headerless CSV in place of any earlier output.
+
+    Unlike Spark's CSV writer this also quotes a leading U+FEFF, which a reader would take for the file's own mark.
+    """
+    name = F.coalesce(names.columns[0], F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = name.rlike(r'[",\x00-\x1F]|\A(\uFEFF| |\z)| \z')
+    with replacing(names.sparkSession, path) as target:
+        names.select(F.when(needs_quotes, quoted).otherwise(name)).write.text(target)
+
+
 def write_matrix(rows: DataFrame, position: str, cells: str, path: str) -> None:
     """Write each row's array of ``cells`` as one line of headerless CSV, in ``position`` order and without ids."""
     lines = rows.select(position, F.array_join(F.col(cells).cast("array<string>"), ","))

@@ -3,10 +3,12 @@ import random
 import re
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tallyloom.sources import matrices, readers, series_store, versioned, writers
+from tallyloom import filesystem
+from tallyloom.sources import matrices, readers, series_store, tables, versioned, writers
 from tallyloom.sources.versioned import KeyedTable, TallyTable
 from tests.support import assert_rows, frame, lines_in, plan_of
 
@@ -42,6 +44,63 @@ def test_positions_run_through_many_splits_and_files(spark, tmp_path, tiny_split
     assert_rows(numbered, [(n % 300 + 1, str(n)) for n in range(600)])
 
 
+def test_part_files_keep_their_order_beyond_five_digits(spark, tmp_path):
+    for row, part in enumerate(["00002", "10001", "99999", "100000"]):
+        (tmp_path / f"part-{part}-run-c000.txt").write_text(f"{row + 1}\n")
+    lines = readers.read_lines(spark, str(tmp_path))
+    assert_rows(readers.with_file_position(lines), [(row, str(row + 1)) for row in range(4)])
+    assert_rows(matrices.read_matrix(spark, str(tmp_path), 1), [(row, 0, row + 1.0) for row in range(4)])
+
+
+def test_ordered_output_has_no_more_files_than_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "MAX_ORDERED_FILES", 3)
+    writers.write_matrix(
+        spark.range(99, -1, -1).selectExpr("id", "array(id) AS cells"), "id", "cells", str(tmp_path / "out")
+    )
+    assert lines_in(tmp_path / "out") == [*map(str, range(100))] and len([*tmp_path.glob("out/part-*")]) == 3
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_whose_headers_differ_are_refused(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text("SEX,AGE_P\n1,40\n")
+    (tmp_path / "b.csv").write_text("sex,age_p\n2,30\n")
+    assert_rows(readers.read_csv(spark, str(tmp_path), multiLine=multi_line), [("1", "40"), ("2", "30")])
+    (tmp_path / "c.csv").write_text(",SEX\n0,2\n")
+    assert_rows(readers.read_csv(spark, str(tmp_path / "c.csv"), multiLine=multi_line), [("0", "2")])
+    (tmp_path / "c.csv").write_text("AGE_P,SEX\n50,2\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        readers.read_csv(spark, str(tmp_path), multiLine=multi_line).collect()
+
+
+def test_an_absent_column_fails_only_what_needs_it(spark, tmp_path):
+    path = str(tmp_path / "ratings")
+    spark.range(2).selectExpr("id AS user_id", "id AS business_id", "1D AS stars").write.parquet(path)
+    for ratings in (
+        tables.read_as(spark, path, "ratings"), series_store.read_series(spark, path, tables.SCHEMAS["ratings"])
+    ):
+        assert ratings.select("user_id").count() == 2
+        with pytest.raises(AnalysisException, match="rating"):
+            ratings.select("rating")
+
+
+@pytest.mark.parametrize("first", ["\ufeffmarked", "", None, " a", 'say "b", c\n'])
+def test_the_first_name_of_a_file_comes_back_verbatim(spark, tmp_path, first):
+    rng = random.Random(7)
+    names = [first, *("".join(rng.choices('a ,"\\\n\r\t#\ufeff', k=rng.randrange(5))) for _ in range(500))]
+    writers.write_names(frame(spark, [(name,) for name in names], "name string"), str(tmp_path / "names"))
+    assert_rows(
+        readers.read_catalogue(spark, str(tmp_path / "names"), "\n"),
+        [(at, name or None) for at, name in enumerate(names)],
+    )
+
+
+def test_earlier_output_is_put_back_if_the_new_cannot_take_its_place(spark, tmp_path):
+    writers.write_csv(spark.range(1), str(tmp_path / "out"), header=False)
+    with pytest.raises((OSError, Py4JJavaError)), filesystem.replacing(spark, str(tmp_path / "out")):
+        pass
+    assert lines_in(tmp_path / "out") == ["0"]
+
+
 def test_typed_csv_from_another_writer(spark, tmp_path):
     rows = [('say "hi",\nthen go', 1, 2.5), ("back\\", 2, None)]
     with open(tmp_path / "listing.csv", "w", newline="") as file:

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyloom.operators import next_word, ngrams
 from tallyloom.plans import surveys
@@ -62,3 +63,13 @@ def test_pair_counts_beyond_a_bigint_stay_exact(spark):
     pairs = surveys.paired_cells(interviews, frame(spark, [(1, 1, 1, 10**12)], f"{cell}, n_phone bigint"))
     report = surveys.prevalence(pairs, "decimal(38, 0)").filter("dimension = 'sex'")
     assert_rows(report, [("sex", 1.0, Decimal(10**24 + 10**12), Decimal(10**23), 10.0)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_too_many_pairs_are_an_error_in_either_mode(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    cell = session.range(1).selectExpr(*(f"1D AS {name}" for name in surveys.CELL), "4000000000L + id AS n")
+    interviews = cell.selectExpr(*surveys.CELL, "n AS n_interview", "1L AS n_diabetic")
+    with pytest.raises(SparkRuntimeException, match="does not fit a bigint"):
+        surveys.prevalence(surveys.paired_cells(interviews, cell.withColumnRenamed("n", "n_phone"))).collect()
