@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.density.points import MIN_POINTS, RADIUS
 from tallyloom.plans import books
 from tallyloom.sources.readers import ROW_NO, read_csv, read_typed_csv, with_file_position
 from tallyloom.sources.tables import read_as
@@ -31,17 +32,33 @@ def book_fence_outliers(spark: SparkSession, listing_path: str, output_folder: s
     return books.univariate_outliers(fenced)
 
 
-def book_density_outliers(spark: SparkSession, listing_path: str, output_folder: str) -> DataFrame:
-    """List the books of a CSV listing that are noise in a pair or triple of features, and save the type_codes."""
+def book_density_outliers(
+    spark: SparkSession, listing_path: str, output_folder: str, radius: float = RADIUS, min_points: int = MIN_POINTS
+) -> DataFrame:
+    """List the books of a CSV listing that are noise in a pair or triple of features, and save the type_codes.
+
+    A region is dense if it has min_points books within the radius, which is in standard deviations.
+    """
     parsed = books.parsed(_read_listing(spark, listing_path))
     codes = write_parquet(books.type_codes(parsed), f"{output_folder}/type_codes")
-    return books.subset_outliers(books.with_type_code(parsed, codes))
+    return books.subset_outliers(books.with_type_code(parsed, codes), radius=radius, min_points=min_points)
+
 
+def book_clusters(
+    spark: SparkSession,
+    book_table: str,
+    output_folder: str,
+    size: int = 3,
+    radius: float = RADIUS,
+    min_points: int = MIN_POINTS,
+) -> DataFrame:
+    """Cluster a table of books in every subset of that many features, save the labels, and list the clusters.
 
-def book_clusters(spark: SparkSession, book_table: str, output_folder: str, size: int = 3) -> DataFrame:
-    """Cluster a table of books in every subset of that many features, save the labels, and list the clusters."""
+    The saved labels carry each book's feature values in the listing's units.
+    """
     features = books.with_type_code(books.parsed(read_as(spark, book_table, "books")))
-    return books.cluster_sizes(write_parquet(books.clusters(features, size), f"{output_folder}/labels"))
+    labels = books.clusters(features, size, radius, min_points, with_values=True)
+    return books.cluster_sizes(write_parquet(labels, f"{output_folder}/labels"))
 
 
 def _read_listing(spark: SparkSession, path: str) -> DataFrame:

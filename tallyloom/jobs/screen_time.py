@@ -20,18 +20,31 @@ def screen_time_report(spark: SparkSession, participant_table: str, output_folde
     participants = read_as(spark, participant_table, "participants")
     unmeasured = participants.filter(is_sentinel(screen_time.ACTUAL)).select(screen_time.ID, "subject_uuid")
     write_parquet(unmeasured, f"{output_folder}/unmeasured_participants")
-    write_parquet(screen_time.histograms(participants), f"{output_folder}/histograms")
-    return screen_time.report(participants)
-
-
-def screen_time_imputation(spark: SparkSession, participant_table: str, output_folder: str, seed: int = 0) -> DataFrame:
-    """Fill missing screen time in three ways, save the filled participants and histograms, and rank the fills."""
+    described = screen_time.described_times(participants)
+    write_parquet(screen_time.histograms(participants, described), f"{output_folder}/histograms")
+    return screen_time.report(participants, described)
+
+
+def screen_time_imputation(
+    spark: SparkSession,
+    participant_table: str,
+    output_folder: str,
+    seed: int = 0,
+    expected_mean: float = screen_time.Benchmark.mean,
+    expected_std: float = screen_time.Benchmark.std,
+    draws: int = screen_time.Benchmark.draws,
+) -> DataFrame:
+    """Fill missing screen time in three ways, save the filled participants and histograms, and rank the fills.
+
+    The ranking is by a t-test against that many draws from the expected normal distribution.
+    """
     participants = read_as(spark, participant_table, "participants")
     fills = screen_time.with_fills(participants, uniform_draw(seed))
     filled = fills.select(*participants.columns, *(f"filled_{method}" for method in screen_time.FILL_METHODS))
     write_parquet(filled, f"{output_folder}/participants")
-    write_parquet(screen_time.compare_imputations(fills), f"{output_folder}/histograms")
-    return screen_time.rank_imputations(fills, seed)
+    described = screen_time.described_fills(fills)
+    write_parquet(screen_time.compare_imputations(fills, described), f"{output_folder}/histograms")
+    return screen_time.rank_imputations(described, seed, screen_time.Benchmark(expected_mean, expected_std, draws))
 
 
 def missingness_test(spark: SparkSession, participant_table: str) -> DataFrame:

@@ -1,33 +1,45 @@
-"""Jobs on stored phone readings. A readings table may be plain Parquet or the output of ``sensor_store``."""
+"""Jobs on stored phone readings. A readings table may be plain Parquet or the output of ``sensor_store``.
+
+Where a table has its own column names, ``columns`` maps to them: 'battery_level=battery,raw_latitude=location:lat'.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tallyloom.plans import sensors
 from tallyloom.sources import series_store
 from tallyloom.sources.tables import SCHEMAS
 
-_SCHEMA = SCHEMAS["sensor_readings"]
-
 
-def sensor_store(spark: SparkSession, readings_table: str, store_path: str) -> DataFrame:
+def sensor_store(spark: SparkSession, readings_table: str, store_path: str, columns: str = "") -> DataFrame:
     """Store every reading once, so that any subject can be loaded alone, in place of an earlier store."""
-    readings = _readings(spark, readings_table).distinct()
+    readings = sensors.clean(_readings(spark, readings_table, columns)).distinct()
     return sensors.store_contents(series_store.write_series(readings, store_path, sensors.SUBJECT, sensors.ORDER))
 
 
-def low_battery_locations(spark: SparkSession, readings_table: str, limit: float = sensors.LOW_BATTERY) -> DataFrame:
+def low_battery_locations(
+    spark: SparkSession, readings_table: str, limit: float = sensors.LOW_BATTERY, columns: str = ""
+) -> DataFrame:
     """Find the subjects whose phones never give a location on low battery, and count the minutes lost."""
     # Filtering before cleaning lets the comparison reach the files.
-    low = series_store.read_series(spark, readings_table, _SCHEMA).filter(sensors.is_low(limit))
+    low = _readings(spark, readings_table, columns).filter(sensors.is_low(limit))
     return sensors.always_missing(sensors.clean(low), limit)
 
 
-def latitude_fill(spark: SparkSession, readings_table: str, subject: str | None = None) -> DataFrame:
+def latitude_fill(spark: SparkSession, readings_table: str, subject: str | None = None, columns: str = "") -> DataFrame:
     """Fill gaps in latitude forwards, backwards and linearly, for one subject or for all."""
-    return sensors.latitude_fills(_readings(spark, readings_table, subject))
+    return sensors.latitude_fills(sensors.clean(_readings(spark, readings_table, columns, subject)))
 
 
-def _readings(spark: SparkSession, path: str, subject: str | None = None) -> DataFrame:
+def _readings(spark: SparkSession, path: str, columns: str, subject: str | None = None) -> DataFrame:
+    usual = StructType.fromDDL(SCHEMAS["sensor_readings"])
+    names = {name: name for name in usual.names} | dict(pair.split("=", 1) for pair in columns.split(",") if pair)
+    if unknown := sorted(names.keys() - set(usual.names)):
+        raise ValueError(f"Readings have no column {', '.join(unknown)}; they have {', '.join(usual.names)}.")
+    schema = StructType([StructField(names[field.name], field.dataType) for field in usual])
     if subject is None:
-        return sensors.clean(series_store.read_series(spark, path, _SCHEMA))
-    return sensors.clean(series_store.select_series(spark, path, sensors.SUBJECT, subject, _SCHEMA))
+        stored = series_store.read_series(spark, path, schema)
+    else:
+        stored = series_store.select_series(spark, path, f"`{names[sensors.SUBJECT]}`", subject, schema)
+    usual_name = {own.lower(): name for name, own in names.items()}
+    return stored.toDF(*(usual_name.get(own.lower(), own) for own in stored.columns))

@@ -4,11 +4,10 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.statistics import population_deviation
-
 RADIUS = 0.5
 MIN_POINTS = 5
 
@@ -74,17 +73,34 @@ def points_in(df: DataFrame, id_column: str, spaces: Sequence[Space], scale: boo
         .selectExpr("id", "space", *(f"values[{_per_space(pick)}] AS {axis}" for axis, pick in zip(axes, zip(*picks))))
         .dropna(subset=axes)
     )
-    return Points(_standardised(rows, axes, len(spaces)) if scale else rows, spaces)
+    return Points(_standardised(rows, axes, _scales(df, features, spaces, len(axes))) if scale else rows, spaces)
+
 
+def _scales(df: DataFrame, features: list[str], spaces: Sequence[Space], n_axes: int) -> np.ndarray:
+    """The mean and population deviation of each space's axes.
 
-def _standardised(rows: DataFrame, axes: list[str], n_spaces: int) -> DataFrame:
+    Rows are summed once, by which features they have, and a space pools the groups that have all of its own.
+    """
+    figures = [F.expr(f"array(count(`{f}`), avg(`{f}`), var_pop(`{f}`), min(`{f}`), max(`{f}`))") for f in features]
+    groups = df.groupBy(*map(F.isnull, features)).agg(F.array(*figures).alias("figures")).collect()
+    groups = np.array([row.figures for row in sorted(groups)], float).reshape(-1, len(features), 5)
+    scales = np.zeros((len(spaces), n_axes, 2))
+    for scale, space in zip(scales, spaces):
+        own = groups[:, [*map(features.index, space.features)]]
+        if len(complete := own[own[:, :, 0].all(axis=1)]):
+            n, means, variances, least, greatest = complete.transpose(2, 0, 1)
+            mean = np.average(means, 0, n)
+            variance = np.average(variances + (means - mean) ** 2, 0, n) * (least.min(0) != greatest.max(0))
+            scale[: len(mean)] = np.column_stack([mean, np.sqrt(variance)])
+    return scales
+
+
+def _standardised(rows: DataFrame, axes: list[str], scales: np.ndarray) -> DataFrame:
     """Like ``features.standardise`` per space, with the few statistics as constants to spare each pass a join."""
-    found = rows.groupBy("space").agg(*(F.array(F.avg(axis), population_deviation(axis)).alias(axis) for axis in axes))
-    scales = {row.space: row for row in found.collect()}
-    scaled = []
-    for axis in axes:
-        means, deviations = zip(*(scales[space][axis] if space in scales else (0.0, 0.0) for space in range(n_spaces)))
-        scaled.append(f"coalesce(try_divide({axis} - {_per_space(means)}, {_per_space(deviations)}), 0D) AS {axis}")
+    scaled = [
+        f"coalesce(try_divide({axis} - {_per_space(means)}, {_per_space(deviations)}), 0D) AS {axis}"
+        for axis, (means, deviations) in zip(axes, scales.transpose(1, 2, 0).tolist())
+    ]
     return rows.selectExpr("id", "space", *scaled)
 
 

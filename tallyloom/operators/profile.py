@@ -60,7 +60,11 @@ def iqr_fences(
     df: DataFrame, value: str, keys: Sequence[str] = (), factor: float = FENCE_FACTOR, exact: bool = True
 ) -> DataFrame:
     """Per group with a value: q1, median, q3, and fences ``factor`` interquartile ranges beyond q1 and q3."""
-    quartiles = (exact_quantiles if exact else approximate_quantiles)(df, value, QUARTILES, keys)
+    return fences_from((exact_quantiles if exact else approximate_quantiles)(df, value, QUARTILES, keys), factor)
+
+
+def fences_from(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
+    """Add low_fence and high_fence to a table with q1 and q3."""
     reach = (F.col("q3") - F.col("q1")) * factor
     return quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
 
@@ -114,17 +118,23 @@ def above_sigma(df: DataFrame, value: str, keys: Sequence[str] = (), sigmas: flo
     return with_sigma_threshold(df, value, keys, sigmas).filter(F.col(value) >= F.col("threshold"))
 
 
-def histogram(df: DataFrame, value: str, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+def histogram(
+    df: DataFrame, value: str, keys: Sequence[str] = (), bins: int = BINS, described: DataFrame | None = None
+) -> DataFrame:
     """Counts in equal-width bins over each group's own range: bin_no, low_edge, high_edge and n.
 
     Empty bins are listed. A bin includes its low edge, and only the last its high edge. Equal values get the
     range from 0.5 below to 0.5 above them. Values are compared with the very edges that are reported, because
-    dividing by the bin width puts some values on an edge into the wrong bin.
+    dividing by the bin width puts some values on an edge into the wrong bin. Passing the groups' stored ``moments``
+    as ``described`` saves the pass that finds their ranges.
     """
     values = df.select(*keys, value).dropna(subset=value)
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    extremes = values.groupBy(*keys).agg((F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high"))
-    ranges = materialise(extremes.dropna(subset="_low"))
+    if described is None:
+        described = materialise(values.groupBy(*keys).agg(F.min(value).alias("minimum"), F.max(value).alias("maximum")))
+    margin = "if(minimum = maximum, 0.5D, 0D)"
+    ranges = described.dropna(subset="minimum").selectExpr(
+        *keys, f"minimum - {margin} AS _low", f"maximum + {margin} AS _high"
+    )
 
     def low_edge(bin_no: str) -> str:
         return f"({bin_no}) * ((_high - _low) / {bins}) + _low"

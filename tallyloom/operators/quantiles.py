@@ -21,15 +21,18 @@ IN_MEMORY_VALUES = 500_000
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], keys: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, value: str, quantiles: Mapping[str, float], keys: Sequence[str] = (), n_values: int | None = None
+) -> DataFrame:
     """One row per group with a non-null value, and one column per named quantile.
 
-    Quantile q is interpolated linearly at position ``(count - 1) * q`` of the sorted values, counted from 0.
+    Quantile q is interpolated linearly at position ``(count - 1) * q`` of the sorted values, counted from 0. Passing
+    ``n_values``, their number over all groups, saves counting them.
     """
     if not all(0 <= q <= 1 for q in quantiles.values()):
         raise ValueError(f"Quantiles lie between 0 and 1: {dict(quantiles)}")
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    if (n := values.count()) > IN_MEMORY_VALUES:
+    if (n := values.count() if n_values is None else n_values) > IN_MEMORY_VALUES:
         return _quantiles_by_blocks(cut_into_blocks(values, keys, ["_value"], n_rows=n), quantiles)
     return _named(values.groupBy(*keys).agg(F.percentile("_value", list(quantiles.values()))), quantiles)
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import snap_to_zero, to_number
 from tallyloom.operators import density, profile
+from tallyloom.operators.density.points import MIN_POINTS, RADIUS
 from tallyloom.operators.features import category_codes, encode_category, standardise
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import with_rank
@@ -35,12 +36,12 @@ def type_codes(books: DataFrame) -> DataFrame:
 
 
 def with_type_code(books: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """All five ``FEATURES`` of each parsed book, stored for the plans below. ``codes`` are stored ``type_codes``."""
+    """All five ``FEATURES`` of each parsed book. ``codes`` are stored ``type_codes``."""
     if codes is None:
         coded = encode_category(books, "book_type", ID, "type_code")
     else:
         coded = join_lookup(books, codes, ["book_type"], stored=True)
-    return materialise_bulk(coded.select(ID, *FEATURES))
+    return coded.select(ID, *FEATURES)
 
 
 def feature_values(books: DataFrame) -> DataFrame:
@@ -71,13 +72,13 @@ def standardised(features: DataFrame) -> DataFrame:
     return standardise(features, FEATURES).select(ID, *(snap_to_zero(f).alias(z) for f, z in zip(FEATURES, names)))
 
 
-def subset_outliers(features: DataFrame, sizes: Sequence[int] = (2, 3)) -> DataFrame:
+def subset_outliers(
+    features: DataFrame, sizes: Sequence[int] = (2, 3), radius: float = RADIUS, min_points: int = MIN_POINTS
+) -> DataFrame:
     """The noise of each feature pair and triple: features, book_id and value1 to value3 in the listing's units."""
-    points = density.points_in(features, ID, density.feature_subsets(FEATURES, sizes))
-    values = F.expr(f"array({', '.join(f'array({space.name})' for space in points.spaces)})[space]")
-    return density.noise_rows(features, ID, points).select(
-        points.space_name().alias("features"), ID, *(F.get(values, at).alias(f"value{at + 1}") for at in range(3))
-    )
+    points = density.points_in(features, ID, density.feature_subsets(FEATURES, sizes, [radius]))
+    noise = density.noise_rows(features, ID, points, min_points)
+    return noise.select(points.space_name().alias("features"), ID, *_own_units(points, 3))
 
 
 def pair_outliers(features: DataFrame) -> DataFrame:
@@ -96,11 +97,19 @@ def all_feature_outliers(features: DataFrame) -> DataFrame:
     return noise.select(ID, *FEATURES, F.col("n_neighbours").cast("int"))
 
 
-def clusters(features: DataFrame, size: int) -> DataFrame:
-    """Each book's density cluster in every subset of ``size`` features: features, book_id, cluster_no, is_core."""
-    points = density.points_in(features, ID, density.feature_subsets(FEATURES, [size]))
-    labels = density.dbscan(points)
-    return labels.select(points.space_name().alias("features"), F.col("id").alias(ID), "cluster_no", "is_core")
+def clusters(
+    features: DataFrame, size: int, radius: float = RADIUS, min_points: int = MIN_POINTS, with_values: bool = False
+) -> DataFrame:
+    """Each book's density cluster in every subset of ``size`` features: features, book_id, cluster_no, is_core.
+
+    ``with_values`` adds value1, value2, ... in the listing's units, which is what a scatter plot needs.
+    """
+    points = density.points_in(features, ID, density.feature_subsets(FEATURES, [size], [radius]))
+    labels = density.dbscan(points, min_points).withColumnRenamed("id", ID)
+    columns = points.space_name().alias("features"), ID, "cluster_no", "is_core"
+    if with_values:
+        return labels.join(features, ID).select(*columns, *_own_units(points, size))
+    return labels.select(*columns)
 
 
 def cluster_sizes(labels: DataFrame) -> DataFrame:
@@ -148,3 +157,8 @@ def outlier_votes(listing: DataFrame) -> DataFrame:
     counts = {"n_single": "size = 1", "n_pair": "size = 2", "n_triple": "size = 3", "n_flags": "true"}
     votes = flags.groupBy(ID).agg(*(F.expr(f"int(count_if({kind})) AS {name}") for name, kind in counts.items()))
     return listing.select(ID, "book_title").join(with_rank(materialise(votes), "n_flags"), ID)
+
+
+def _own_units(points: density.Points, count: int) -> list[Column]:
+    values = F.expr(f"array({', '.join(f'array({space.name})' for space in points.spaces)})[space]")
+    return [F.get(values, at).alias(f"value{at + 1}") for at in range(count)]

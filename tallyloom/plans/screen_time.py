@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import finite, is_sentinel, measured
+from tallyloom.functions.numbers import finite, is_sentinel, measured, part_way
 from tallyloom.functions.statistics import skew_direction
 from tallyloom.operators import impute, profile, significance
-from tallyloom.operators.quantiles import QUARTILES
+from tallyloom.operators.joins import with_constants
+from tallyloom.operators.quantiles import QUARTILES, exact_quantiles
+from tallyloom.workspace import materialise
 
 ID = "participant_id"
 ACTUAL = "actual_average_screen_time"
@@ -38,21 +40,27 @@ def missing_times(participants: DataFrame) -> DataFrame:
     return impute.find_missing(_stacked(participants, (ID,)), "screen_time").drop("screen_time")
 
 
-def report(participants: DataFrame) -> DataFrame:
-    """One row per measure: gaps, centre, spread, quartiles, outliers and skew."""
+def described_times(participants: DataFrame) -> DataFrame:
+    """One stored row per measure, from one pass: its n_sentinel and the moments of its valid values."""
     # Rows of nulls change no figure, and give both measures a row even if there are no participants.
     nobody = participants.sparkSession.range(1).select(*(F.lit(None).cast("double") for _ in MEASURES))
-    times = valid_times(participants.select(*MEASURES.values()).union(nobody))
+    times = valid_times(participants.select(*MEASURES.values()).union(nobody)).groupBy("measure")
+    return materialise(
+        times.agg(F.count_if("was_sentinel").alias("n_sentinel"), *profile.moment_aggregates("screen_time"))
+    )
+
+
+def report(participants: DataFrame, described: DataFrame) -> DataFrame:
+    """From ``described_times``, one row per measure: gaps, centre, spread, quartiles, outliers and skew."""
+    times, n_values = valid_times(participants), sum(row.n for row in described.collect())
+    # There is a row for each of the two measures.
+    fences = F.broadcast(profile.fences_from(exact_quantiles(times, "screen_time", QUARTILES, ["measure"], n_values)))
+    side = profile.fence_side(F.col("screen_time"), F.col("low_fence"), F.col("high_fence"))
+    fenced = times.join(fences, "measure").groupBy("measure", *QUARTILES).agg(F.count(side).alias("n_outliers"))
     return (
-        profile.with_fences(times, "screen_time", ["measure"])
-        .groupBy("measure")
-        .agg(
-            F.count_if("was_sentinel").alias("n_sentinel"),
-            F.count("side").alias("n_outliers"),
-            *(F.max(name).alias(name) for name in QUARTILES),
-            *profile.moment_aggregates("screen_time"),
-        )
-        .withColumnRenamed("n", "n_valid")
+        described.withColumnRenamed("n", "n_valid")
+        .join(F.broadcast(fenced), "measure", "left")
+        .fillna(0, ["n_outliers"])
         .select(
             *("measure", "n_sentinel", "n_valid", "mean", "median", "minimum", "maximum", "std", "q1", "q3"),
             *("n_outliers", "skewness", skew_direction("skewness").alias("direction")),
@@ -60,9 +68,9 @@ def report(participants: DataFrame) -> DataFrame:
     )
 
 
-def histograms(participants: DataFrame) -> DataFrame:
-    """The histogram of each measure's valid values."""
-    return profile.histogram(valid_times(participants), "screen_time", ["measure"])
+def histograms(participants: DataFrame, described: DataFrame | None = None) -> DataFrame:
+    """The histogram of each measure's valid values. Passing ``described_times`` saves a pass."""
+    return profile.histogram(valid_times(participants), "screen_time", ["measure"], described=described)
 
 
 def outliers(participants: DataFrame) -> DataFrame:
@@ -101,38 +109,35 @@ def with_fills(participants: DataFrame, draw: float) -> DataFrame:
 
     ``draw`` places the one random value between the least (0) and the greatest (1) valid time.
     """
-    fills = impute.with_median(participants, ACTUAL, "fill_median")
-    fills = impute.with_mean(fills, ACTUAL, "fill_mean")
-    fills = impute.with_range_point(fills, ACTUAL, "fill_random", draw)
+    times = participants.select(measured(ACTUAL).alias("time"))
+    n, *figures = profile.moments(times, "time").select("n", "mean", "minimum", "maximum").first()
+    mean, least, greatest = (F.lit(figure).cast("double") for figure in figures)
+    fills = with_constants(participants, exact_quantiles(times, "time", {"fill_median": 0.5}, n_values=n))
+    fills = fills.withColumns({"fill_mean": mean, "fill_random": part_way(least, greatest, draw)})
     columns = {f"filled_{method}": impute.filled(ACTUAL, F.col(f"fill_{method}")) for method in FILL_METHODS}
     return fills.withColumns({"was_filled": is_sentinel(ACTUAL), **columns})
 
 
-def compare_imputations(fills: DataFrame) -> DataFrame:
-    """From ``with_fills``: the histogram and skewness of the 'original' times and of each method's."""
-    versions = {"original": measured(ACTUAL), **{method: F.col(f"filled_{method}") for method in FILL_METHODS}}
-    values = profile.stack(fills, versions, "method")
-    skewness = profile.skew(values, "value", ["method"]).select("method", "skewness")
-    return profile.histogram(values, "value", ["method"]).join(skewness, "method")
+def described_fills(fills: DataFrame) -> DataFrame:
+    """From ``with_fills``, one stored row per method and for the 'original' times: fill_value, n_filled and moments."""
+    # A row of nulls changes no figure, and gives every method a row even if there are no participants.
+    nobody = fills.sparkSession.range(1).select(*(F.lit(None).cast(field.dataType) for field in fills.schema))
+    figures = F.max("fill").alias("fill_value"), F.count_if("was_filled").alias("n_filled")
+    return materialise(
+        _versions(fills.union(nobody)).groupBy("method").agg(*figures, *profile.moment_aggregates("time"))
+    )
+
 
+def compare_imputations(fills: DataFrame, described: DataFrame) -> DataFrame:
+    """From ``with_fills`` and ``described_fills``: the histogram and skewness of each version of the times."""
+    skewness = F.broadcast(described.select("method", "skewness"))
+    return profile.histogram(_versions(fills), "time", ["method"], described=described).join(skewness, "method")
 
-def rank_imputations(fills: DataFrame, seed: int, benchmark: Benchmark = Benchmark()) -> DataFrame:
-    """From ``with_fills``: test each method's times against one seeded sample of the benchmark, closest first."""
+
+def rank_imputations(described: DataFrame, seed: int, benchmark: Benchmark = Benchmark()) -> DataFrame:
+    """From ``described_fills``: test each method's times against one seeded sample of the benchmark, closest first."""
     sample = np.random.default_rng(seed).normal(benchmark.mean, benchmark.std, benchmark.draws)
-    versions = {
-        method: F.struct(F.col(f"fill_{method}").alias("fill"), F.col(f"filled_{method}").alias("time"))
-        for method in FILL_METHODS
-    }
-    described = (
-        profile.stack(fills, versions, "method", keep=["was_filled"])
-        .select("method", "was_filled", "value.*")
-        .groupBy("method")
-        .agg(
-            F.max("fill").alias("fill_value"),
-            F.count_if("was_filled").alias("n_filled"),
-            *profile.moment_aggregates("time"),
-        )
-    )
+    described = described.filter("method != 'original'")
     sample_side = {"n_a": sample.size, "mean_a": float(sample.mean()), "std_a": float(sample.std(ddof=1))}
     tested = significance.with_t_test(
         described.withColumns({name: F.lit(value) for name, value in sample_side.items()}).withColumns(
@@ -188,3 +193,11 @@ def regression_fill(participants: DataFrame) -> DataFrame:
 def _stacked(participants: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     columns = {measure: F.col(column) for measure, column in MEASURES.items()}
     return profile.stack(participants, columns, "measure", "screen_time", keep)
+
+
+def _versions(fills: DataFrame) -> DataFrame:
+    """A row for each participant and ``method``, the 'original' included, with its ``fill`` value and ``time``."""
+    entries = [F.lit("original"), F.lit(None).cast("double"), measured(ACTUAL)]
+    for method in FILL_METHODS:
+        entries += [F.lit(method), F.col(f"fill_{method}"), F.col(f"filled_{method}")]
+    return fills.select("was_filled", F.stack(F.lit(len(FILL_METHODS) + 1), *entries).alias("method", "fill", "time"))

@@ -159,8 +159,9 @@ def locations_by_time(readings: DataFrame) -> DataFrame:
 
 def battery_levels_held(readings: DataFrame) -> DataFrame:
     """Battery levels in which a gap holds the last known level, and a leading gap the first."""
-    levels = series.forward_fill(readings.select(*IDENTITY, "battery_level"), ["battery_level"], [SUBJECT], ORDER)
-    return series.backward_fill(materialise_bulk(levels), ["battery_level"], [SUBJECT], ORDER)
+    levels = series.with_neighbours(readings.select(*IDENTITY, "battery_level"), ["battery_level"], [SUBJECT], ORDER)
+    held = F.coalesce(series.carried_forward("battery_level"), series.carried_backward("battery_level"))
+    return levels.select(*IDENTITY, held.alias("battery_level"))
 
 
 def cleaned_latitudes(readings: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def screen_time_filled(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
 
 def imputation_histograms(spark: SparkSession, data_dir: str, draw: float = 0.25) -> DataFrame:
     """The distribution and skew of measured screen time before and after each fill."""
-    return screen_time.compare_imputations(screen_time.with_fills(_participants(spark, data_dir), draw))
+    fills = screen_time.with_fills(_participants(spark, data_dir), draw)
+    return screen_time.compare_imputations(fills, screen_time.described_fills(fills))
 
 
 def screen_time_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

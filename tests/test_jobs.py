@@ -7,6 +7,7 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyloom import cli
 from tallyloom.jobs import books, ratings, recommendations, screen_time, sensors, surveys, text
@@ -15,7 +16,7 @@ from tallyloom.sources.rating_store import RatingStore
 from tallyloom.sources.readers import read_csv
 from tallyloom.sources.tables import load, table_path
 from tests.dense_ratings import DenseRatings, flags, projector
-from tests.support import assert_matches_sql, assert_rows, lines_in, run_sql
+from tests.support import assert_matches_sql, assert_rows, lines_in, run_sql, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -123,6 +124,51 @@ def test_screen_time_jobs_deliver_their_tables(spark, awkward_dir, out, caplog):
     assert f"Intense users: {len(run_sql(screen_time_sql.INTENSE_USERS, awkward_dir)[1])}" in caplog.text
 
 
+def test_every_fill_is_ranked_against_the_chosen_distribution_even_without_participants(spark, empty_dir, out):
+    table = table_path(empty_dir, "participants")
+    ranking = screen_time.screen_time_imputation(spark, table, str(out), expected_mean=9, expected_std=0, draws=12)
+    expected = [
+        (method, None, 0, 0, 9.0, None, 10, rank) for rank, method in enumerate(["mean", "median", "random"], 1)
+    ]
+    assert_rows(ranking.select("method", "fill_value", "n_filled", "n", "sample_mean", "t", "dof", "rank_no"), expected)
+
+
+def test_readings_with_their_own_column_names_must_be_mapped(spark, awkward_dir, out):
+    names = {"subject_uuid": "phone.id", "battery_level": "power:level", "raw_latitude": "gps:lat"}
+    load(spark, awkward_dir, "sensor_readings").withColumnsRenamed(names).write.parquet(str(out))
+    with pytest.raises(AnalysisException, match="battery_level"):
+        sensors.low_battery_locations(spark, str(out))
+    columns = ",".join(f"{name}={own}" for name, own in names.items())
+    assert_matches_sql(
+        sensors.low_battery_locations(spark, str(out), columns=columns), sensors_sql.LOW_BATTERY_LOCATIONS, awkward_dir
+    )
+    one = f"FROM ({sensors_sql.LATITUDE_FILLS}) WHERE subject_uuid = 's2'"
+    assert_matches_sql(sensors.latitude_fill(spark, str(out), "s2", columns), one, awkward_dir)
+
+
+def test_density_jobs_take_their_settings_and_save_values_with_labels(spark, tmp_path, out):
+    rows = [(at, None, None, "4", "7", "100", "Hardcover", price) for at, price in enumerate(["10", "11", "30"])]
+    table, listing = table_path(write_tables(tmp_path / "data", books=rows), "books"), str(tmp_path / "listing")
+    books.book_clusters(spark, table, str(out), size=2, radius=0.2, min_points=2)
+    labels = spark.read.parquet(str(out / "labels")).filter("features = 'price,rating'").drop("features")
+    assert_rows(labels, [(0, 0, True, 10.0, 4.0), (1, 0, True, 11.0, 4.0), (2, -1, False, 30.0, 4.0)])
+    books.book_export(spark, table, listing)
+    noise = books.book_density_outliers(spark, listing, str(out), radius=0.1, min_points=2)
+    assert_rows(noise.groupBy("book_id", "value1").count(), [(0, 10.0, 10), (1, 11.0, 10), (2, 30.0, 10)])
+
+
+def test_ratings_of_uncatalogued_businesses_are_never_lost_in_silence(spark, tmp_path, out):
+    data_dir = write_tables(
+        tmp_path / "data", businesses=[(4, "a", True)], ratings=[(1, 4, 2.0), (2, 9, 3.0), (2, 8, 0.0)]
+    )
+    tables = table_path(data_dir, "ratings"), table_path(data_dir, "businesses")
+    with pytest.raises(ValueError, match="Business 9"):
+        ratings.matrix_export(spark, *tables, str(out))
+    ratings.matrix_export(spark, *tables, str(out), str(tmp_path / "quarantine"))
+    assert lines_in(out) == ["2", "0"]
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(2, 9, 3.0)])
+
+
 def test_one_subject_is_filled_from_the_store_or_the_table(spark, awkward_dir, out):
     table = table_path(awkward_dir, "sensor_readings")
     sensors.sensor_store(spark, table, str(out))
@@ -199,6 +245,11 @@ def test_recommenders_run_on_dense_files(spark, sample_dir, tmp_path, out, caplo
         expected = flags((scores["user_user"] + scores["item_item"] + latent) / 3).astype(int)
         assert lines_in(out) == [",".join(map(str, row)) for row in expected]
 
+    recommendations.ensemble_submission(spark, *paths, str(out), dense_csv=True, rank=2, quantile=0.5)
+    latent = (dense.test @ projector(dense.train, 2))[:, dense.chosen]
+    rounded = ((scores["user_user"] + scores["item_item"] + latent) / 3).round(6)
+    assert lines_in(out) == [",".join(str(int(score > np.median(row))) for score in row) for row in rounded]
+
 
 def test_the_command_line_runs_jobs_queries_and_streams(spark, awkward_dir, tmp_path, out, capsys):
     cli.main(["word-count", write(tmp_path / "corpus.txt", "hello hello"), str(out), "--single-file"])
