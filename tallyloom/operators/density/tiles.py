@@ -2,9 +2,10 @@
 
 Equal points are first merged into one weighted *site*. A sample then cuts the space into tiles with about equally
 many sites, so dense regions get small tiles. A site is sent only to the tiles that the edge of its search passes
-through, and each tile answers in a task of its own.
+through, and each tile answers in a task of its own. For counts, nearby sites travel together as packed blocks.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.operators.density import kdtree
 from tallyloom.operators.density.grid import radius_neighbours
@@ -28,6 +30,10 @@ USUAL_TILE_SITES = 200_000
 
 _SAMPLES_PER_TILE = 32
 _LEAF_SITES = 64
+# Some ``members`` of a block, as one bit for each of its sites, with their packed coordinates or counts.
+_BLOCK_ROW = pa.schema(
+    {"block": pa.binary(), "tile": pa.int64(), "members": pa.binary(), "centres": pa.binary(), "counts": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -43,27 +49,39 @@ class _Tiling:
     def site_schema(self) -> str:
         return ", ".join(f"{axis} double" for axis in self.axes)
 
-    def route(self, searches: DataFrame, count_covered: bool) -> DataFrame:
-        """Copy each search (x#, squared_reach, home) to every ``tile`` whose box it reaches.
-
-        With ``count_covered``, tiles wholly in reach are left out, and a row for the home tile that reaches
-        nothing has their ``weight``.
-        """
+    def route(self, searches: DataFrame) -> DataFrame:
+        """Copy each search (x#, squared_reach, home) to every ``tile`` whose box it reaches."""
         axes, names, tree = self.axes, self.names, self.tree
 
         def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                covered = np.zeros(len(batch), np.int64) if count_covered else None
                 reach = batch["squared_reach"].to_numpy()
-                for leaf, chosen in kdtree.leaves_in_reach(tree, _coordinates(batch, axes), reach, covered):
+                for leaf, chosen in kdtree.leaves_in_reach(tree, _coordinates(batch, axes), reach):
                     for tile in names[leaf.members]:
-                        yield _extended(batch.take(chosen), tile=np.full(len(chosen), tile), weight=0 * chosen)
-                if count_covered:
-                    yield _extended(batch, squared_reach=0 * reach - 1, tile=batch["home"], weight=covered)
+                        yield _extended(batch.take(chosen), tile=np.full(len(chosen), tile))
 
-        schema = f"{self.site_schema}, squared_reach double, home bigint, tile bigint, weight bigint"
+        schema = f"{self.site_schema}, squared_reach double, home bigint, tile bigint"
         return searches.select(*axes, "squared_reach", "home").mapInArrow(to_tiles, schema)
 
+    def route_blocks(self, squared_reach: float) -> DataFrame:
+        """For each ``block`` of nearby sites and each ``tile``, one row with the sites whose circle cuts that tile.
+
+        Tiles wholly in reach are settled here: one more row has all the block's sites and those ``counts``.
+        """
+        axes, names, tree = self.axes, self.names, self.tree
+
+        def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                centres, home = _coordinates(batch, axes), batch["tile"][0].as_py()
+                block = hashlib.blake2b(centres, digest_size=16).digest()
+                covered, everyone = np.zeros(len(batch), np.int64), np.arange(len(batch))
+                for leaf, chosen in kdtree.leaves_in_reach(tree, centres, np.full(len(batch), squared_reach), covered):
+                    for tile in names[leaf.members]:
+                        yield _block_row(block, chosen, tile=tile, centres=centres[:, chosen].tobytes())
+                yield _block_row(block, everyone, tile=home, centres=centres.tobytes(), counts=covered.tobytes())
+
+        return self.sites.mapInArrow(to_tiles, from_arrow_schema(_BLOCK_ROW))
+
 
 def neighbour_counts(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
     """Per point: id, ``n_neighbours`` within the radius, itself included, and ``kind``: core, border or noise."""
@@ -72,10 +90,10 @@ def neighbour_counts(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
     if tiling is None:
         return points.rows.selectExpr("id", "0L AS n_neighbours", "'noise' AS kind")
 
-    searches = tiling.sites.withColumns({"squared_reach": F.lit(float(space.radius) ** 2), "home": F.col("tile")})
-    routed, schema = tiling.route(searches, count_covered=True), f"{tiling.site_schema}, weight bigint"
-    counted = probe_groups(tiling.sites, routed, "tile", lambda sites: _counter(sites, axes), schema)
-    totals = counted.groupBy(*axes).agg(F.sum("weight").alias("n_neighbours"))
+    reach, schema = float(space.radius) ** 2, f"{tiling.site_schema}, n_neighbours bigint"
+    routed = tiling.route_blocks(reach)
+    counted = probe_groups(tiling.sites, routed, "tile", lambda sites: _counter(sites, axes, reach), routed.schema)
+    totals = counted.groupBy("block").applyInArrow(lambda rows: _block_totals(rows, axes), schema)
     rows = materialise(join_lookup(points.rows, totals, axes))
 
     # A point that is not core has a core neighbour unless all its neighbours are, like itself, not core.
@@ -101,7 +119,7 @@ def core_distances(points: Points, min_points: int = MIN_POINTS) -> DataFrame:
 
     at_home = materialise(nearest_to(tiling.sites.withColumn("squared_reach", F.lit(math.inf))))
     searches = at_home.withColumns({"squared_reach": F.array_max("nearest"), "home": F.col("tile")})
-    abroad = nearest_to(tiling.route(searches, count_covered=False).filter("tile != home"))
+    abroad = nearest_to(tiling.route(searches).filter("tile != home"))
     squared = F.sort_array(F.flatten(F.collect_list("nearest")))[min_points - 1]
     core_distance = F.when(squared < math.inf, F.sqrt(squared)).alias("core_distance")
     distances = at_home.union(abroad).groupBy(*axes).agg(core_distance)
@@ -137,22 +155,41 @@ def _tile(points: Points) -> _Tiling | None:
     return _Tiling(axes, tiled, boxes["tile"].to_numpy(), kdtree.build(low, high, boxes["weight"].to_numpy(), 1))
 
 
-def _counter(sites: pa.RecordBatch, axes: list[str]) -> Answer:
-    """Answer searches with the weight of one tile's sites within their reach."""
+def _counter(sites: pa.RecordBatch, axes: list[str], squared_reach: float) -> Answer:
+    """Answer each block's sites with the weight of one tile's sites within their reach."""
     places, weights = _coordinates(sites, axes), sites["weight"].to_numpy()
     tree = kdtree.build(places, places, weights, _LEAF_SITES)
 
-    def answer(searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        centres, reach = _coordinates(searches, axes), searches["squared_reach"].to_numpy()
-        found = searches["weight"].to_numpy().copy()
-        for leaf, chosen in kdtree.leaves_in_reach(tree, centres, reach, covered=found):
-            inside = kdtree.squared_distances(centres, chosen, places, leaf) <= reach[chosen]
+    def answer(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        blocks = blocks.select(_BLOCK_ROW.names).cast(_BLOCK_ROW)
+        yield blocks.filter(blocks["counts"].is_valid())
+        if not len(blocks := blocks.filter(blocks["counts"].is_null())):
+            return
+        parts = [np.frombuffer(packed).reshape(len(axes), -1) for packed in blocks["centres"].to_pylist()]
+        centres, ends = np.hstack(parts), np.cumsum([part.shape[1] for part in parts])
+        found = np.zeros(ends[-1], np.int64)
+        for leaf, chosen in kdtree.leaves_in_reach(tree, centres, np.full(len(found), squared_reach), covered=found):
+            inside = kdtree.squared_distances(centres, chosen, places, leaf) <= squared_reach
             found[chosen] += np.einsum("m,mc->c", weights[leaf.members], inside)
-        yield _extended(searches.select(axes), weight=found)
+        counts = [part.tobytes() for part in np.split(found, ends[:-1])]
+        yield _extended(blocks, centres=pa.nulls(len(blocks), pa.binary()), counts=counts)
 
     return answer
 
 
+def _block_row(block: bytes, members: np.ndarray, **values) -> pa.RecordBatch:
+    flags = np.packbits(np.bincount(members)).tobytes()
+    return pa.RecordBatch.from_pylist([{"block": block, "members": flags, **values}], _BLOCK_ROW)
+
+
+def _block_totals(rows: pa.Table, axes: list[str]) -> pa.Table:
+    centres = np.frombuffer(rows["centres"].drop_null()[0].as_py()).reshape(len(axes), -1)
+    totals = np.zeros(centres.shape[1], np.int64)
+    for flags, counts in zip(rows["members"].to_pylist(), rows["counts"].to_pylist()):
+        totals[np.flatnonzero(np.unpackbits(np.frombuffer(flags, np.uint8)))] += np.frombuffer(counts, np.int64)
+    return pa.table([*centres, totals], [*axes, "n_neighbours"])
+
+
 def _finder(sites: pa.RecordBatch, axes: list[str], k: int) -> Answer:
     """Answer searches with their ``k`` least squared distances to one tile's points, as far as their reach."""
     places = np.repeat(_coordinates(sites, axes), np.minimum(sites["weight"].to_numpy(), k), axis=1)

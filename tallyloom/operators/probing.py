@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.workspace import parallelism
 
@@ -18,7 +19,11 @@ _BATCHES_PER_ANSWER = 8
 
 
 def probe_groups(
-    targets: DataFrame, probes: DataFrame, key: str, prepare: Callable[[pa.RecordBatch], Answer], schema: str
+    targets: DataFrame,
+    probes: DataFrame,
+    key: str,
+    prepare: Callable[[pa.RecordBatch], Answer],
+    schema: str | StructType,
 ) -> DataFrame:
     """Bring together the ``targets`` and ``probes`` of each value of the whole-number ``key``.
 
