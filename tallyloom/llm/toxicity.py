@@ -36,8 +36,8 @@ _STEPS, _STEP_SIZE = 400, 0.15
 # Two pulls on a cue's weight: a fixed one towards what its counts alone suggest, which helps while examples are few,
 # and one towards zero for each toxic example, which drops the cues that only keep toxic words company.
 _PULL_TO_COUNTS, _PULL_TO_ZERO = 0.5, 0.001
-# The least likelihood-ratio statistic that makes a word a cue.
-_MIN_EVIDENCE = 12.0
+# A cue is at least this many times likelier in a toxic text, with at least this likelihood-ratio statistic.
+_MIN_RATIO, _MIN_EVIDENCE = 2, 12.0
 
 
 @dataclass(frozen=True)
@@ -51,12 +51,19 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_bytes: int = 96 << 20, max_cues: int = 2000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 30_000,
+    max_bytes: int = 96 << 20,
+    max_cues: int = 2000,
+    max_hits: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that have a row (doc_id, toxic) in ``labels``.
 
-    The model is fitted on a repeatable sample of at most ``max_rows`` documents and ``max_bytes`` of text. Rows
-    with a null id, label or text teach nothing, and a document is toxic if any of its labels is 1. Without
+    The model is fitted on a repeatable sample of at most ``max_rows`` documents and ``max_bytes`` of text. It has
+    the clearest cues: at most ``max_cues``, which together occur at most ``max_hits`` times in the sample.
+
+    Rows with a null id, label or text teach nothing, and a document is toxic if any of its labels is 1. Without
     examples of both kinds, every text gets the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic) = 1) AS label"))
@@ -67,7 +74,7 @@ def train_toxicity(
         n_toxic, n_clean = sample.selectExpr("count_if(label)", "count_if(NOT label)").first()
         if not (n_toxic and n_clean):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), 5.0 if n_toxic else -20.0, 0.0)
-        cues, priors = _find_cues(sample, n_toxic, n_clean, max_cues)
+        cues, priors = _find_cues(sample, n_toxic, n_clean, max_cues, max_hits)
         return _fit(cues, priors, _bags(sample, cues).toArrow().sort_by("draw"))
 
 
@@ -113,7 +120,9 @@ class _Sentences:
         return np.searchsorted(self.word_bounds, at[word], "right") - 1, found[found >= 0]
 
 
-def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+def _find_cues(
+    sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int, max_hits: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted cues, each with a cautious estimate of how much likelier it is in a toxic text, as a logarithm."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,18 +137,24 @@ def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) ->
                     counts = [
                         np.bincount(feature[side], minlength=len(distinct)) for side in (toxic[owner], ~toxic[owner])
                     ]
-                    yield pa.record_batch([distinct, *counts], names=["cue", "toxic", "clean"])
+                    hits = np.bincount(number[words.ids], minlength=len(distinct))
+                    yield pa.record_batch([distinct, *counts, hits], names=["cue", "toxic", "clean", "hits"])
 
-    counts = sample.mapInArrow(count_documents, "cue bigint, toxic bigint, clean bigint")
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = sample.mapInArrow(count_documents, "cue bigint, toxic bigint, clean bigint, hits bigint")
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + clean) / (n_toxic + n_clean)
     cells = [(toxic, rate * n_toxic), (clean, rate * n_clean)]
     cells += [(n_toxic - toxic, (1 - rate) * n_toxic), (n_clean - clean, (1 - rate) * n_clean)]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    best = counts.filter(toxic * n_clean > clean * n_toxic).withColumn("evidence", evidence)
+    best = counts.filter(toxic * n_clean >= _MIN_RATIO * clean * n_toxic).withColumn("evidence", evidence)
     best = best.filter(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").take(max_cues)
-    cues, toxic, clean = np.array(sorted(row[:3] for row in best), np.int64).reshape(-1, 3).T
+    chosen = []
+    for row in best:
+        if row.hits <= max_hits:
+            chosen.append((row.cue, row.toxic, row.clean))
+            max_hits -= row.hits
+    cues, toxic, clean = np.array(sorted(chosen), np.int64).reshape(-1, 3).T
     return cues, _cautious_log_ratio(toxic, clean, n_toxic, n_clean)
 
 
