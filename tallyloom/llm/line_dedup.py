@@ -26,6 +26,7 @@ from tallyloom.workspace import temporary_results
 PIECE_CHARS = 2048
 MIN_VOTERS, MAX_VOTERS = 3, 15
 
+_STEP_CHARS, _ANCHOR_CHARS = 48, 8
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 # Java tests a spelled-out list of characters several times faster than a Unicode class.
 _WORDS_AND_SPACES = f"(?:[ {string.ascii_lowercase}]++|{_WORD_CHARACTER})++"
@@ -166,7 +167,7 @@ def _fuzzy_groups(
         close = pairs.filter(
             f"x.key != y.key AND bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}"
         )
-        return _verified(close.selectExpr("x.key AS a", "y.key AS b").distinct(), spelled, similarity)
+        return similar_pairs(close.selectExpr("x.key AS a", "y.key AS b").distinct(), spelled, similarity)
 
     # Each bucket has a leader, and so has each pair of buckets, in case several families of lines share one.
     circles = (
@@ -198,29 +199,48 @@ def _spellings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     places = occurrences.groupBy("key").agg(F.expr("min(struct(document, line_no)) AS place")).select("place.*")
     listed = F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.when(mark, line))
     lines = texts.join(_marks(places), "document").select(F.explode(listed).alias("line")).dropna().distinct()
-    normal_form = F.array_join(F.array_remove(_words_and_blanks(), ""), " ")
-    return lines.select(F.xxhash64(_word_hashes()).alias("key"), normal_form.alias("line"))
+    lines = lines.select(F.array_remove(_words_and_blanks(), "").alias("words"))
+    return lines.selectExpr(
+        "xxhash64(transform(words, word -> xxhash64(word))) AS key", "concat_ws(' ', words) AS line"
+    )
 
 
-def _verified(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines whose edit distance is within what ``similarity`` allows for the longer one.
+def similar_pairs(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of keys of ``spelled`` (key, line) whose edit distance is what ``similarity`` allows, or less.
 
-    Most are settled in linear time: if the phrases that both lines have come in the same order, then deleting and
-    inserting all other characters turns one line into the other.
+    Most are settled by ``_edits_by_steps``, and only the rest need the quadratic comparison.
     """
-
-    def by_phrases(letters: int) -> str:
-        first, second = (f"split({line}, ' (?=[^ ]{{{letters}}})')" for line in ("first", "second"))
-        others = "length(first) + length(second) - 2 * length(array_join(array_intersect(cut.a, cut.b), ' '))"
-        test = f"{others} <= allowed AND array_intersect(cut.a, cut.b) = array_intersect(cut.b, cut.a)"
-        return f"exists(array(struct({first} AS a, {second} AS b)), cut -> {test})"
-
-    piece = f"levenshtein(substring(first, at, {PIECE_CHARS}), substring(second, at, {PIECE_CHARS}), allowed)"
-    starts = f"sequence(1, greatest(length(first), length(second)), {PIECE_CHARS})"
+    piece = f"levenshtein(substring(first, at, {PIECE_CHARS}), substring(second, at, {PIECE_CHARS}), allowed - edits)"
     # Beyond its limit levenshtein gives -1, which the remainder turns into more than is allowed.
-    by_characters = f"aggregate({starts}, 0L, (edits, at) -> edits + pmod({piece}, allowed + 2)) <= allowed"
-    both = pairs.join(spelled.toDF("a", "first"), "a").join(spelled.toDF("b", "second"), "b")
-    both = both.withColumn(
-        "allowed", F.expr(f"int(greatest(length(first), length(second)) * (1 - {similarity:.6f}BD))")
+    add_piece = f"(edits, at) -> if(edits > allowed, edits, edits + pmod({piece}, allowed + 2))"
+    by_characters = f"aggregate(sequence(1, greatest(n_first, n_second), {PIECE_CHARS}), 0, {add_piece}) <= allowed"
+    is_similar = f"abs(n_first - n_second) <= allowed AND ({_edits_by_steps()} <= allowed OR {by_characters})"
+    return (
+        pairs.join(spelled.toDF("a", "first"), "a")
+        .join(spelled.toDF("b", "second"), "b")
+        .selectExpr("*", "length(first) AS n_first", "length(second) AS n_second")
+        .selectExpr("*", f"int(greatest(n_first, n_second) * (1 - {similarity:.6f}BD)) AS allowed")
+        .selectExpr("*", f"greatest({_STEP_CHARS}, int(sqrt(n_first))) AS stride")
+        # As a plain filter this would move into the join, and count the lengths anew in every step.
+        .selectExpr("a", f"explode(if({is_similar}, array(b), NULL)) AS b")
     )
-    return both.filter(f"{by_phrases(4)} OR {by_phrases(8)} OR {by_characters}").select("a", "b")
+
+
+def _edits_by_steps() -> str:
+    """An upper bound on the edit distance, usually a close one: the sum of the distances of short stretches.
+
+    A stretch of the second line ends where the characters after the first line's stretch are found again nearby.
+    """
+    anchor, expected = f"substring(first, at + stride, {_ANCHOR_CHARS})", "walk.at + stride"
+    nearby = f"walk.at - 1 + nullif(instr(substring(second, walk.at, 2 * stride), {anchor}), 0)"
+    end = f"""
+        CASE
+            WHEN at + stride > n_first THEN greatest(n_second + 1, walk.at)
+            WHEN substring(second, {expected}, {_ANCHOR_CHARS}) = {anchor} THEN {expected}
+            ELSE nvl({nearby}, {expected})
+        END
+    """
+    own, other = "substring(first, at, stride)", "substring(second, walk.at, next - walk.at)"
+    moved = f"struct(next AS at, walk.edits + if({own} = {other}, 0, levenshtein({own}, {other})) AS edits)"
+    step = f"(walk, at) -> if(walk.edits > allowed, walk, transform(array({end}), next -> {moved})[0])"
+    return f"aggregate(sequence(1, n_first, stride), struct(1 AS at, 0 AS edits), {step}).edits"

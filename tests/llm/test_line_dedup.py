@@ -68,6 +68,20 @@ def test_each_block_is_the_majority_of_its_voters(spark):
         assert found[line] == (blocks[0] | blocks[1] << 2, blocks[2] | blocks[3] << 2)
 
 
+def test_the_shortcut_never_changes_a_verdict(spark):
+    draw, lines = random.Random(3), []
+    for _ in range(150):
+        changed = line = prose(draw, draw.randint(1, 30), letters="abé")
+        for _ in range(draw.randint(0, 6)):
+            at = draw.randint(0, len(changed))
+            changed = changed[:at] + "x" * draw.choice([0, 1, 20]) + changed[at + draw.choice([0, 1, 20]) :]
+        lines += [line, changed or "x"]
+    pairs = [(at, at ^ 1) for at in range(len(lines))]
+    spelled = frame(spark, enumerate(lines), "key bigint, line string")
+    similar = [(a, b) for a, b in pairs if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
+    assert_rows(line_dedup.similar_pairs(frame(spark, pairs, "a bigint, b bigint"), spelled, 0.8), similar)
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
     draw, lines = random.Random(1), []
