@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallyloom.llm.batches import bounds_of, column_function, even_cuts, lists, structs, text_pieces, with_fields
 from tallyloom.llm.tables import training_sample
 from tallyloom.llm.words import Words, letters_only, scramble
+from tallyloom.workspace import temporary_results
 
 UNDETERMINED = "und"
 
@@ -40,18 +41,15 @@ class LanguageModel:
     transitions: np.ndarray
 
 
-def train_languages(
-    docs: DataFrame, rows_per_language: int = 400, max_rows: int = 20_000, max_bytes: int = 4 << 20
-) -> LanguageModel:
+def train_languages(docs: DataFrame, max_rows: int = 20_000, max_bytes: int = 4 << 20) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with either one null or no text teach nothing.
 
-    The model is fitted on a repeatable sample of whole texts in which the languages take turns, within all three
-    bounds. Without any example it knows no language and calls every text undetermined.
+    The model is fitted on a repeatable sample of at most ``max_rows`` whole texts and ``max_bytes``, in which rare
+    languages are as well represented as common ones. Without any example it calls every text undetermined.
     """
-    labelled = docs.selectExpr("text", "string(lang) AS label")
-    sample = sorted(
-        training_sample(labelled, max_rows, max_bytes, rows_per_language).collect(), key=lambda row: row.draw
-    )
+    with temporary_results(docs.sparkSession):
+        sample = training_sample(docs.selectExpr("text", "string(lang) AS label"), max_rows, max_bytes, balanced=True)
+        sample = sorted(sample.collect(), key=lambda row: row.draw)
     languages = sorted({row.label for row in sample})
     runs = [(run, languages.index(row.label)) for row in sample for run in _runs(row.text)]
     sizes = np.array([len(run) for run, _ in runs], int)

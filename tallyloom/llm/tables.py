@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import is_small
-from tallyloom.operators.ranking import top_k
+from tallyloom.functions.columns import id_array
+from tallyloom.operators.joins import is_small, join_lookup
 from tallyloom.workspace import default_settings, materialise_bulk, parallelism
 
 # A key is worth splitting over tasks only if it has more rows than this.
@@ -79,25 +79,21 @@ def counted_join(
     return salted_join(facts, lookup, keys, count, total, spread_by)
 
 
-def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, rows_per_label: int | None = None) -> DataFrame:
+def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False) -> DataFrame:
     """A repeatable random choice of distinct (text, label) rows, within ``max_rows`` and ``max_bytes`` of text.
 
-    Texts are taken whole or not at all. With ``rows_per_label`` the labels take turns, so that rare ones get in.
+    Texts are taken whole or not at all. If ``balanced``, every label gets about as many rows, as far as it has them.
     """
-    drawn = labelled.filter("label IS NOT NULL AND text != ''").selectExpr(
-        "text", "label", "xxhash64(text, label) AS draw"
-    )
-    sizes = drawn.groupBy("draw", "label").agg(F.max(F.octet_length("text")).alias("size"))
-    if rows_per_label:
-        sizes = top_k(sizes, ["label"], [F.col("draw")], rows_per_label, "turn").orderBy("turn", "draw")
-    else:
-        sizes = sizes.orderBy("draw")
+    usable = labelled.filter("label IS NOT NULL AND text != ''")
+    drawn = usable.selectExpr("text", "label", "xxhash64(text, label) AS draw")
+    sizes, turn = drawn.groupBy("draw", "label").agg(F.max(F.octet_length("text")).alias("size")), F.col("draw")
+    if balanced:
+        sizes = store(sizes)
+        sizes, turn = join_lookup(sizes, sizes.groupBy("label").count(), ["label"]), (turn + 2.0**63) * F.col("count")
     chosen = []
-    for draw, size in sizes.select("draw", "size").take(max_rows):
-        if size <= max_bytes:
-            chosen.append(draw)
-            max_bytes -= size
-    draws = labelled.sparkSession.range(1).select(
-        F.explode(F.from_json(F.lit(str(chosen)), "array<bigint>")).alias("draw")
-    )
+    for row in sizes.orderBy(turn, "draw").take(max_rows):
+        if row.size <= max_bytes:
+            chosen.append(row.draw)
+            max_bytes -= row.size
+    draws = labelled.sparkSession.range(1).select(F.explode(id_array(chosen)).alias("draw"))
     return drawn.join(F.broadcast(draws), "draw", "left_semi").dropDuplicates(["draw"])

@@ -36,7 +36,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
 def test_a_training_sample_keeps_its_bounds_whatever_the_partitions(spark):
     rows = [(f"text {i}", "common") for i in range(500)] + [("x" * 5000, "common"), ("one", "rare"), ("one", "rare")]
     labelled = frame(spark, rows, "text string, label string")
-    samples = [sorted(tables.training_sample(labelled.repartition(n), 50, 200, 100).collect()) for n in (1, 5)]
+    samples = [sorted(tables.training_sample(labelled.repartition(n), 50, 200, True).collect()) for n in (1, 5)]
     assert samples[0] == samples[1] and 190 < sum(len(row.text) for row in samples[0]) <= 200
     assert Counter(row.label for row in samples[0])["rare"] == 1
 
