@@ -50,9 +50,12 @@ def train_span_model(docs: DataFrame) -> SpanModel:
     kinds = np.array([[row.kind == kind.name for kind in KINDS] for row in patterns], float).reshape(-1, len(KINDS))
     votes, counts = evidence[:, : len(LABELERS)], np.array([row["count"] for row in patterns], float)
 
-    reliability, belief = estimate_reliability(votes, counts)
+    reliability = estimate_reliability(votes, counts)
+    # A labeler that is mostly wrong in this corpus is ignored, not read backwards.
+    trust = _log_odds(reliability).clip(0)
+    belief = _probability(votes @ trust)
     # A span that no labeler speaks for counts as harmless, and so does a tie.
-    prior = np.concatenate([_log_odds(reliability), np.zeros(len(_TRAITS)), np.full(len(KINDS), -0.5)])
+    prior = np.concatenate([trust, np.zeros(len(_TRAITS)), np.full(len(KINDS), -0.5)])
     fitted = _fit_classifier(np.hstack([evidence, kinds]), belief * (votes > 0).any(1), counts, prior).tolist()
     biases = {kind.name: bias for kind, bias in zip(KINDS, fitted[-len(KINDS) :])}
     return SpanModel(dict(zip(LABELERS, reliability.tolist())), fitted[: -len(KINDS)], biases)
@@ -72,6 +75,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         else:
             terms = F.zip_with(_evidence(kind, span), F.lit(model.weights), lambda value, weight: value * weight)
             score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.biases[kind.name]), lambda a, b: a + b)))
+        if kind.unless:
+            score = F.when(kind.unless(span["value"]), 0.0).otherwise(score)
         return F.struct(
             F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score")
         )
@@ -79,10 +84,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.withColumn("spans", F.filter(_candidates(judged), lambda span: span["score"] > 0.5))
 
 
-def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Expectation-maximisation over patterns of ``votes`` (1, -1 or 0) that occur ``counts`` times.
 
-    Gives the share of each labeler's votes that are right, and for each pattern the probability that it is personal.
+    Gives the share of each labeler's votes that are right.
     """
     reliability = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     # A lone vote always agrees with itself, so only spans with several votes tell anything.
@@ -94,7 +99,7 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
         if np.allclose(updated, reliability, rtol=0, atol=1e-9):
             break
         reliability = updated
-    return reliability, _probability(votes @ _log_odds(reliability))
+    return reliability
 
 
 def _fit_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:

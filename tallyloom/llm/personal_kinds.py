@@ -34,7 +34,8 @@ class Kind:
     """``finder`` proposes spans in texts that match ``sign``, by default in those with a digit.
 
     A span gets a vote if it matches ``format``, holds a word of ``gazetteer`` or follows one of ``cues``, and a vote
-    either way from ``check``. For a kind that goes ``by_rule``, the check alone decides.
+    either way from ``check``. For a kind that goes ``by_rule``, the check alone decides. A span that passes
+    ``unless`` belongs to another kind.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Kind:
     gazetteer: str = ""
     cues: str = ""
     by_rule: bool = False
+    unless: Callable[[Column], Column] | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -121,6 +123,7 @@ KINDS = (
         r"(?<![\w.+-])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19})(?![\w-])",
         format="(?:[0-9]{4}[ -]?){4}",
         cues=_PAYMENT_CUES,
+        unless=_is_card,
     ),
     Kind(
         "address",

@@ -31,6 +31,9 @@ LEARNED = {
     "They live at 12 Brambling Street now.": [("address", "12 Brambling Street")],
     "Please call (555) 010-4477 today.": [("localphone", "(555) 010-4477")],
     "On 2024-01-31 we saw 1 200 300 birds.": [],
+    "Visa 4111111111111111, not visa 4111111111111112.": [
+        ("card", "4111111111111111"), ("account", "4111111111111112")
+    ],
     "ssn: 123-45-6789": [("ssn", "123-45-6789")],
     "Pay to GB82 WEST 1234 5698 7654 32, not to GB00 WEST 1234 5698 7654 32.": [
         ("iban", "GB82 WEST 1234 5698 7654 32")
@@ -89,5 +92,5 @@ def test_reliabilities_are_recovered_without_labels():
     draw, reliability = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55, 0.3])
     truth = draw.choice([-1, 1], (50_000, 1))
     votes = truth * np.where(draw.random((50_000, 5)) < reliability, 1, -1) * (draw.random((50_000, 5)) < 0.6)
-    found, _ = personal_data.estimate_reliability(*np.unique(votes, axis=0, return_counts=True))
+    found = personal_data.estimate_reliability(*np.unique(votes, axis=0, return_counts=True))
     assert found == pytest.approx(reliability, abs=0.02)
