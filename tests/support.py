@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from tallyloom.session import APPLICATION_SETTINGS
 from tallyloom.sources.tables import SCHEMAS, table_path
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and into Hadoop's calls of chmod.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def start_spark(spare_checkpoint_dir: str) -> SparkSession:
     """A local session in a time zone with clock changes, which no result may depend on."""
@@ -25,7 +28,7 @@ def start_spark(spare_checkpoint_dir: str) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.showConsoleProgress", "false")
