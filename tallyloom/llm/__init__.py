@@ -3,4 +3,7 @@
 They take DataFrames with the columns ``doc_id`` and ``text``. Those that judge each row by itself add their result
 columns, in place of any with the same names, and keep all others. Those that compare documents run Spark jobs when
 they are called, and keep their intermediate tables under ``spark.checkpoint.dir``.
+
+For all of them, columns that they do not name may hold anything and have any name, texts are read whole however long
+they are, and an empty table gives an empty result with the usual columns.
 """

@@ -85,6 +85,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 
     There are no special tokens. Null and empty texts give no ids. Rows are encoded one by one and without a
     shuffle, so repeated rows stay repeated, and a text or a single match may have any length.
+    Columns with the added names are replaced, others are kept, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.halves, vocabulary.shorter))
 

@@ -52,7 +52,8 @@ def find_contamination(
 
     Case, punctuation and white space are ignored. Null and wordless texts match nothing, on either side. An item
     with fewer words than a shingle matches only a document with just those words. Repeated rows count once, null
-    ids are ids like any other, and texts may have any length.
+    ids are ids like any other, and texts may have any length. Other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     spark, texts = docs.sparkSession, docs.select(document_key().alias("document"), "text")
     with temporary_results(spark):

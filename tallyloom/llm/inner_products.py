@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.tables import store, store_counted
@@ -39,7 +39,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
     A component x counts as floor(``scale`` * x), so that scores are exact integers; ties go to the smaller id. A query
     never finds its own id, and gets all candidates if there are fewer than ``k``. Rows take no part if the id or the
     vector is null, or a component is null or not finite. Shorter vectors are padded with zeros. Repeated rows count
-    each time, on both sides. Scores beyond a bigint are given, and ranked, as its least or greatest value.
+    each time, on both sides. Scores beyond a bigint are given, and ranked, as its least or greatest value. Other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     spark = queries.sparkSession
     with temporary_results(spark):
@@ -56,26 +57,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
         tiles = tiles.join(vectors.groupBy("band").agg(F.max("length").alias("longest")), "band")
         tiles = store(tiles.filter("longest >= least_needed").select("block", "band"))
 
-        def search(probes: pa.Table, vectors: pa.Table) -> pa.Table:
-            probe, vec_id, score = _best(probes, vectors, probes["floor"].to_numpy(), k)
-            return pa.table(
-                {
-                    "row": probes["row"].take(probe),
-                    "query_id": probes["vec_id"].take(probe),
-                    "vec_id": vec_id,
-                    "score": score,
-                }
-            )
-
-        sides = [
-            side.join(tiles.toDF(f"{name}_block", f"{name}_band"), F.col(name) == F.col(f"{name}_{name}"))
-            .repartition(parallelism(spark), f"{name}_block", f"{name}_band")
-            .groupBy(f"{name}_block", f"{name}_band")
-            for side, name in ((probes, "block"), (vectors, "band"))
-        ]
-        found = sides[0].cogroup(sides[1]).applyInArrow(
-            search, "row bigint, query_id bigint, vec_id bigint, score bigint"
-        )
+        def search(block: pa.Table, band: pa.Table) -> pa.Table:
+            probe, vec_id, score = _best(block, band, block["floor"].to_numpy(), k)
+            asked = block.select(["row", "vec_id"]).take(probe)
+            return pa.table([*asked.columns, vec_id, score], ["row", "query_id", "vec_id", "score"])
+
+        met = _by_tile(probes, tiles, "block").cogroup(_by_tile(vectors, tiles, "band"))
+        found = met.applyInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint")
         ranked = top_k(found, ["row"], [F.desc("score"), F.col("vec_id")], k, "rank")
         return store(ranked.select("query_id", "rank", "vec_id", "score"), outlive=True)
 
@@ -95,6 +83,12 @@ def _numbered_ranges(rows: DataFrame, count: int, by: str, name: str) -> DataFra
     return store(rows.repartitionByRange(count, by, "row").withColumn(name, F.spark_partition_id() % count))
 
 
+def _by_tile(rows: DataFrame, tiles: DataFrame, side: str) -> GroupedData:
+    """Each row in every tile of its own block or band."""
+    numbered = tiles.selectExpr(side, "shiftleft(bigint(block), 32) + band AS tile")
+    return rows.join(numbered, side).repartition(parallelism(rows.sparkSession), "tile").groupBy("tile")
+
+
 def _with_floor(probes: DataFrame, longest: pa.Table, k: int) -> DataFrame:
     """Add the ``floor``, a score that each query's k-th result reaches, and the vector length ``needed`` for it."""
 

@@ -45,7 +45,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Words lie between ASCII white space, with A-Z in lower case. Fewer words than ``width`` are one shingle. A text
     that is null or has no word links with nothing. Repeated rows link with each other, and rows that share only an id
-    do not. A null id names a group only if it has no other. Shingles are told apart by a 64-bit hash.
+    do not. A null id names a group only if it has no other. Shingles are told apart by a 64-bit hash. Texts may
+    have any length, other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the threshold is a percentage above 0.")

@@ -74,6 +74,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The prediction is the language with the greatest expected share of the words, and the score is that share; ties
     go to the first in alphabetical order. Positions count code points, and ends are exclusive. A text that is null
     or has no letter is ``UNDETERMINED`` with score 0. Every row is labelled by itself and as a whole.
+    Columns with the added names are replaced, others are kept, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 

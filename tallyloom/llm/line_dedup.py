@@ -51,7 +51,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 28
 
     Lines end at line feeds. Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows
     that agree in id and text are one document and get the same result. Beyond ``PIECE_CHARS`` the edit distance is
-    summed over pieces, which can only overstate it. Lines are told apart by a 64-bit hash.
+    summed over pieces, which can only overstate it. Lines are told apart by a 64-bit hash. Other columns are kept,
+    and an empty table gives an empty one.
     """
     marked, marks = _with_repeats_marked(docs, similarity, max_distance)
     removed = F.when(F.isnull(marks), 0).otherwise(F.size(F.array_remove(marks, False)))

@@ -67,6 +67,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Positions count code points, and ends are exclusive. Spans of one kind never overlap, while those of different
     kinds may. Those decided by rule score 1. Null counts as empty and has no spans. Every row is searched by itself
     and as a whole, so repeated rows get the same spans.
+    Columns with the added names are replaced, others are kept, and an empty table gives an empty one.
     """
 
     def judged(kind: Kind, span: Column) -> Column:

@@ -41,6 +41,7 @@ from tallyloom.workspace import parallelism, temporary_results
 PART_SUFFIXES = 2048
 
 _POSITIONS_AT_ONCE = 1 << 16
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ def remove_repeats(docs: DataFrame, threshold: int = 200) -> DataFrame:
     Adds ``removed``, the maximal runs as byte positions (start, end), and ``kept``, the remaining bytes; they are
     binary, as a run may end inside a character. All occurrences go, also those in the same text and overlapping
     ones, and strings never cross documents. Null counts as empty. Every row is a document, whatever its id, so
-    repeated rows repeat each other; texts shorter than the threshold always stay.
+    repeated rows repeat each other; texts shorter than the threshold always stay, and others may have any length.
+    Other columns are kept, and an empty table gives an empty one.
     """
     if threshold < 1:
         raise ValueError("The threshold is a positive number of bytes.")
@@ -147,9 +149,7 @@ def _elections(data: np.ndarray, bounds: np.ndarray, lengths: _Lengths) -> Itera
         padded = np.append(data[at : at + n + lengths.threshold], np.zeros(8, np.uint8))
         grams = np.ndarray(n + lengths.rest, "<u8", padded, strides=1) << unused_bits
         # With the position in the low bits, the least value is the first place of the least hash.
-        least = (grams * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF << 32)) | np.arange(
-            len(grams), dtype=np.uint64
-        )
+        least = (grams * _HASH_FACTOR) >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
         while len(least) > n:
             step = min(len(grams) - len(least) + 1, len(least) - n)
             least = np.minimum(least[:-step], least[step:])
@@ -171,9 +171,8 @@ def _doubled_ranks(suffixes: DataFrame, lengths: _Lengths) -> DataFrame:
     ranks, length = _reranked(seeds, ["bytes"]), lengths.seed
     while length < lengths.ranked:
         first = ranks.filter(f"offset % {2 * length} = 0").selectExpr("suffix", "offset", "rank AS first")
-        second = ranks.filter(f"offset % {2 * length} > 0").selectExpr(
-            "suffix", f"offset - {length} AS offset", "rank AS second"
-        )
+        shifted = ranks.selectExpr("suffix", f"offset - {length} AS offset", "rank AS second")
+        second = shifted.filter(f"offset % {2 * length} = 0")
         ranks, length = _reranked(store(first.join(second, ["suffix", "offset"])), ["first", "second"]), 2 * length
     return ranks.drop("offset")
 
@@ -209,7 +208,8 @@ def _repeated_strings(ranked: DataFrame, lengths: _Lengths) -> DataFrame:
 
             # The strings of one suffix overlap, so its first and last repeated one span all the others.
             repeated = np.flatnonzero(np.bincount(names)[names] > 1)
-            first, last = (repeated[np.diff(row[repeated], **{end: -1}) != 0] for end in ("prepend", "append"))
+            first = repeated[np.diff(row[repeated], prepend=-1) != 0]
+            last = repeated[np.diff(row[repeated], append=-1) != 0]
             in_parts = np.flatnonzero(column["parts"][row] > 1)
             distinct = in_parts[np.unique(names[in_parts], return_index=True)[1]]
             reports = (first, last, pa.nulls(len(first))), (distinct, distinct, named.dictionary.take(names[distinct]))

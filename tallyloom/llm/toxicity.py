@@ -84,6 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Positions count code points, and ends are exclusive. Listed are the sentences that reach ``threshold``; if the
     document reaches it and none of them does, its worst ones. A text without words, or null, scores 0. Every row is
     judged by itself and as a whole, so repeated rows get the same verdict.
+    Columns with the added names are replaced, others are kept, and an empty table gives an empty one.
     """
     return with_fields(docs, _verdict(model, threshold)("text"))
 
