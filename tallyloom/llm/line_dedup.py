@@ -6,10 +6,15 @@ more, so that the many edits of a long line leave most votes as they are. By the
 block if their fingerprints differ in at most three bits, and also if up to three words are added or lost, which an
 ordinary SimHash would scatter over all blocks. A block with too few words to tell lines apart draws on the whole line.
 
-Lines that share a block are candidates, and edit distance decides. Buckets are never expanded into all pairs: lines
-are first compared with a leader, and afterwards only lines that are not yet connected are compared with each other.
+Similar lines often differ in more words than that, so each line also has sketches: the least hashes of its long words,
+and of its character n-grams, in order. Every three neighbours in a sketch make a bucket. A lost or added hash spoils
+only the buckets around it, so two sketches share one if they have over 2 * (d + 1) hashes in common and d others.
+
+Lines that share a block or bucket are candidates, and edit distance alone decides. Buckets are not expanded into all
+pairs at once: lines are first compared with a leader, and afterwards only those not yet connected with each other.
 """
 
+import functools
 import itertools
 import string
 
@@ -20,12 +25,19 @@ from tallyloom.llm.batches import spare_name
 from tallyloom.llm.components import component_labels
 from tallyloom.llm.tables import counted_join, document_key, document_order, store, store_counted
 from tallyloom.operators.joins import broadcast_if_small, spread_join
-from tallyloom.workspace import temporary_results
+from tallyloom.workspace import parallelism, temporary_results
 
 # Longer lines are compared in aligned pieces of this many characters, which keeps the work linear in their length.
 PIECE_CHARS = 2048
 MIN_VOTERS, MAX_VOTERS = 3, 15
-
+SKETCH_HASHES = 64
+# Buckets take more room than their lines, so those of a large corpus are shuffled in several passes.
+LINES_PER_PASS, MAX_PASSES = 250_000, 8
+
+# The size of the n-grams, by the length from which it serves the longer line of a pair.
+_GRAM_CHARS = {60: 6, 120: 8}
+# Shorter words are the frequent ones, which unrelated lines share as well.
+_LONG_WORD = 5
 _STEP_CHARS, _ANCHOR_CHARS = 48, 8
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 # Java tests a spelled-out list of characters several times faster than a Unicode class.
@@ -42,26 +54,27 @@ _BUCKETS = ", ".join(
 )
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 28) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove repeated lines from ``text``, and add their number as ``n_lines_removed``.
 
-    Two lines are linked if their normal forms are equal, or if their fingerprints share a block and differ in at
-    most ``max_distance`` of 128 bits, and the normal forms have an edit similarity of at least ``similarity``. Of
-    each connected group the first occurrence stays: in the least ``doc_id``, with null last, and there the first.
+    Two lines are linked if their normal forms are equal, or share a block or bucket and have an edit similarity of at
+    least ``similarity``. Similar lines are likely but not certain to share one; least so with typing errors in most
+    words. Of each connected group the first occurrence stays: in the least ``doc_id``, with null last, and there the
+    first.
 
     Lines end at line feeds. Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows
     that agree in id and text are one document and get the same result. Beyond ``PIECE_CHARS`` the edit distance is
     summed over pieces, which can only overstate it. Lines are told apart by a 64-bit hash. Other columns are kept,
     and an empty table gives an empty one.
     """
-    marked, marks = _with_repeats_marked(docs, similarity, max_distance)
+    marked, marks = _with_repeats_marked(docs, similarity)
     removed = F.when(F.isnull(marks), 0).otherwise(F.size(F.array_remove(marks, False)))
     return marked.withColumns({"text": _without(marks), "n_lines_removed": removed}).drop(marks)
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 28) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Like ``dedup_lines``, but no column is added, and documents that lose all their words go."""
-    marked, marks = _with_repeats_marked(docs, similarity, max_distance)
+    marked, marks = _with_repeats_marked(docs, similarity)
     cleaned = marked.withColumn("text", _without(marks))
     return cleaned.filter(F.isnull(marks) | F.col("text").rlike(_WORD_CHARACTER)).drop(marks)
 
@@ -109,32 +122,56 @@ def _majority(voters: str) -> str:
     return f"({' | '.join(halves)})"
 
 
-def _with_repeats_marked(docs: DataFrame, similarity: float, max_distance: int) -> tuple[DataFrame, str]:
+def _with_repeats_marked(docs: DataFrame, similarity: float) -> tuple[DataFrame, str]:
     """``docs`` with a column of ``_marks`` on the lines to remove, and that column's name."""
     texts = docs.select("doc_id", "text", document_key().alias("document"))
     with temporary_results(docs.sparkSession):
         occurrences, total = store_counted(_occurrences(texts))
-        lines = store(occurrences.groupBy("key", "high", "low").agg(F.count("*").alias("copies")))
-        members, n_members = _bucket_members(lines, total)
-        in_buckets = occurrences.join(broadcast_if_small(members.select("key")), "key", "left_semi")
+        lines, n_lines = store_counted(_distinct_lines(texts, similarity))
+        members, n_members = _bucket_members(lines, n_lines)
+        candidates = store(members.select("key").distinct())
+        in_buckets = occurrences.join(broadcast_if_small(candidates), "key", "left_semi")
         spelled = store(_spellings(in_buckets, texts))
-        groups = _fuzzy_groups(members, n_members, spelled, similarity, max_distance)
+        groups = _fuzzy_groups(members, n_members, spelled, similarity)
 
         repeated = lines.join(groups, "key", "left").filter("copies > 1 OR component IS NOT NULL")
         repeated = store(repeated.selectExpr("key", "copies", "nvl(component, key) AS component"))
         place = ["document", "line_no"]
-        rivals = store(
-            counted_join(occurrences.drop("high", "low"), repeated, ["key"], "copies", total, F.struct(*place))
-        )
+        rivals = store(counted_join(occurrences, repeated, ["key"], "copies", total, F.struct(*place)))
         staying = rivals.groupBy("component").agg(F.min(F.struct(*document_order(), "line_no")).alias("first"))
         marks = store(_marks(rivals.join(staying.select("first.*"), place, "left_anti")), outlive=True)
     key, name = spare_name(), spare_name()
     return docs.withColumn(key, document_key()).join(marks.toDF(key, name), key, "left").drop(key), name
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
+def _worded_lines(texts: DataFrame) -> DataFrame:
     raw = texts.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return with_fingerprint(raw.filter(F.col("line").rlike(_WORD_CHARACTER))).drop("line")
+    return raw.filter(F.col("line").rlike(_WORD_CHARACTER))
+
+
+def _occurrences(texts: DataFrame) -> DataFrame:
+    return _worded_lines(texts).withColumn("key", F.xxhash64(_word_hashes())).drop("line")
+
+
+def _distinct_lines(texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``key`` of each normal form, its number of ``copies`` and of ``chars``, and what its buckets are made of."""
+    normal = _worded_lines(texts).select(F.array_join(F.array_remove(_words_and_blanks(), ""), " ").alias("line"))
+    lines = with_fingerprint(normal.groupBy("line").agg(F.count("*").alias("copies")))
+    lines = lines.withColumn("chars", F.length("line"))
+    return lines.selectExpr("*", f"{_sketches(similarity)} AS sketches").drop("line")
+
+
+def _sketches(similarity: float) -> str:
+    """A sketch of a line's long words, and one for each size of n-grams that serves it or a longer, similar line."""
+    features = [f"transform(filter(split(line, ' '), word -> length(word) >= {_LONG_WORD}), word -> hash(word))"]
+    for start, end in itertools.pairwise([*_GRAM_CHARS, 1 << 31]):
+        width = 4 * _GRAM_CHARS[start]
+        places = f"sequence(1, greatest(length(padded) - {width - 1}, 1), 4)"
+        grams = f"transform({places}, at -> hash(substring(padded, at, {width})))"
+        features.append(f"if(chars >= {start} * {similarity:.6f}BD AND chars < {end}, {grams}, array())")
+    least = (f"slice(sort_array(array_distinct({hashes})), 1, {SKETCH_HASHES})" for hashes in features)
+    # Characters of equal width need no counting from the line's start, and a lambda's bytes are not copied at each use.
+    return f"transform(array(encode(concat('  ', line, '  '), 'UTF-32')), padded -> array({', '.join(least)}))[0]"
 
 
 def _marks(places: DataFrame) -> DataFrame:
@@ -149,42 +186,44 @@ def _without(marks: str) -> Column:
     return F.when(F.isnull(marks), F.col("text")).otherwise(F.array_join(kept, "\n"))
 
 
-def _bucket_members(lines: DataFrame, total: int) -> tuple[DataFrame, int]:
-    """Each distinct line in each ``bucket``, a block's value, that it shares with another; and the number of rows."""
-    entries = lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", "*")
-    shared = store(entries.groupBy("bucket").count().filter("count > 1"))
-    return store_counted(
-        counted_join(entries, shared, ["bucket"], "count", len(_BLOCKS) * total, F.col("key")).drop("count")
-    )
+def _bucket_entries(lines: DataFrame) -> DataFrame:
+    """Each distinct line with each ``bucket`` of its own: a block's value, or a hash of three sketch neighbours."""
+    line = ["copies", "key", "chars"]
+    sketches = lines.selectExpr(*line, "explode(sketches) AS sketch").filter("size(sketch) >= 3")
+    runs = sketches.selectExpr("*", "explode(sequence(0, size(sketch) - 3)) AS at")
+    runs = runs.selectExpr("xxhash64(sketch[at], sketch[at + 1], sketch[at + 2]) AS bucket", *line)
+    return runs.union(lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", *line))
+
 
+def _bucket_members(lines: DataFrame, n_lines: int) -> tuple[DataFrame, int]:
+    """Each distinct line in each ``bucket`` that it shares with another; and the number of rows."""
+    passes, parts, n_members = min(n_lines // LINES_PER_PASS + 1, MAX_PASSES), [], 0
+    for number in range(passes):
+        entries = _bucket_entries(lines).filter(f"pmod(bucket, {passes}) = {number}")
+        shared, total = store_counted(entries.groupBy("bucket").count().filter("count > 1"), "count")
+        parts.append(store(counted_join(entries, shared, ["bucket"], "count", total, F.col("key")).drop("count")))
+        n_members += total
+    return functools.reduce(DataFrame.union, parts), n_members
 
-def _fuzzy_groups(
-    members: DataFrame, total: int, spelled: DataFrame, similarity: float, max_distance: int
-) -> DataFrame:
+
+def _fuzzy_groups(members: DataFrame, total: int, spelled: DataFrame, similarity: float) -> DataFrame:
     """The ``component`` of each distinct line, by its ``key``, that is linked to another."""
-    line = F.struct("copies", "key", "high", "low")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        close = pairs.filter(
-            f"x.key != y.key AND bit_count(x.high ^ y.high) + bit_count(x.low ^ y.low) <= {max_distance}"
-        )
-        return similar_pairs(close.selectExpr("x.key AS a", "y.key AS b").distinct(), spelled, similarity)
-
-    # Each bucket has a leader, and so has each pair of buckets, in case several families of lines share one.
-    circles = (
-        members.select("bucket", line.alias("y"), F.expr(f"explode(array({_BUCKETS})) AS other"))
-        .filter("other >= bucket")
-    )
-    circle = ["bucket", "other"]
-    leaders = store(
-        circles.groupBy(*circle).agg(F.max("y").alias("x"), F.count("*").alias("count")).filter("count > 1")
-    )
-    led = counted_join(circles, leaders, circle, "count", len(_BLOCKS) * total, F.col("y.key"))
+        close = pairs.filter(f"least(x.chars, y.chars) >= greatest(x.chars, y.chars) * {similarity:.6f}BD")
+        close = close.selectExpr("x.key AS a", "y.key AS b").distinct()
+        # Pairs are small but costly, so Spark would leave them to too few tasks.
+        return similar_pairs(close.repartition(parallelism(pairs.sparkSession), "a", "b"), spelled, similarity)
+
+    members = members.select("bucket", F.struct("copies", "key", "chars").alias("y"))
+    leaders = store(members.groupBy("bucket").agg(F.max("y").alias("x"), F.count("*").alias("count")))
+    led = counted_join(members, leaders, ["bucket"], "count", total, F.col("y.key")).filter("x.key != y.key")
+    led = store(led.withColumn("key", F.col("y.key")))
     stars = component_labels(linked(led)).toDF("key", "component")
 
-    members = store(
-        members.join(stars, "key", "left").select("bucket", line.alias("y"), F.expr("nvl(component, key) AS star"))
-    )
+    # A leader has now met its whole bucket, which leaves the pairs among the others.
+    others = led.filter("count > 2").join(stars, "key", "left")
+    members = store(others.selectExpr("bucket", "y", "nvl(component, key) AS star"))
     sizes = members.groupBy("bucket", "star").count().groupBy("bucket")
     sizes = sizes.agg(F.expr("max_by(star, count) AS main"), F.expr("sum(count) AS count"), F.expr("count(*) AS stars"))
     mixed = store(counted_join(members, store(sizes.filter("stars > 1")), ["bucket"], "count", total, F.col("y.key")))

@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyloom.llm import line_dedup, tables
@@ -15,27 +16,24 @@ def fingerprints(spark, lines) -> dict[str, tuple[int, int]]:
 
 
 def edit_distance(a: str, b: str) -> int:
-    above = list(range(len(b) + 1))
+    above = places = np.arange(len(b) + 1)
+    letters = np.array([ord(y) for y in b])
     for i, x in enumerate(a, 1):
-        row = [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-        above = row
-    return above[-1]
+        row = np.concatenate([[i], np.minimum(above[:-1] + (letters != ord(x)), above[1:] + 1)])
+        above = np.minimum.accumulate(row - places) + places
+    return int(above[-1])
 
 
-def dedup_by_all_pairs(spark, rows) -> list[tuple]:
+def dedup_by_all_pairs(rows) -> list[tuple]:
     def normal(line: str) -> str:
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
     def linked(a: str, b: str) -> bool:
-        differences = [x ^ y for x, y in zip(prints[a], prints[b])]
-        share_block = any(d >> shift & 0x3333333333333333 == 0 for d in differences for shift in (0, 2))
-        is_close = sum(map(int.bit_count, differences)) <= 28
-        return share_block and is_close and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        allowed = max(len(a), len(b)) // 5
+        return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
     lines = sorted({normal(line) for _, text in rows for line in text.split("\n")} - {""})
-    prints, pairs = fingerprints(spark, lines), itertools.combinations(enumerate(lines), 2)
+    pairs = itertools.combinations(enumerate(lines), 2)
     group = dict(zip(lines, groups_of(len(lines), [(i, j) for (i, a), (j, b) in pairs if linked(a, b)])))
     seen, result = set(), []
     for doc_id, text in sorted(rows):
@@ -48,6 +46,12 @@ def dedup_by_all_pairs(spark, rows) -> list[tuple]:
     return result
 
 
+def assert_similar_copies_go(spark, pairs) -> None:
+    result = line_dedup.dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    expected = [a if 5 * edit_distance(a, b) <= max(len(a), len(b)) else f"{a}\n{b}" for a, b in pairs]
+    assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_each_block_is_the_majority_of_its_voters(spark):
     draw = random.Random(0)
     lines = [prose(draw, n) for n in (1, 2, 5, 12, 40, 60, 70, 500, 1020, 1100, 3000)]
@@ -93,7 +97,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, no_broadcas
     draw.shuffle(lines)
     rows = [(100 - at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
     result = line_dedup.dedup_lines(documents(spark, rows))
-    assert_rows(result, dedup_by_all_pairs(spark, rows))
+    assert_rows(result, dedup_by_all_pairs(rows))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
@@ -107,6 +111,13 @@ def test_lines_that_differ_in_a_word_are_found_and_others_left_alone(spark):
     assert kept >= set(range(201)) and len(kept) <= 205 and max(kept) < 401
 
 
+def test_lines_with_many_replaced_words_are_judged_by_edit_similarity_alone(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_PASS", 100)
+    draw = random.Random(4)
+    originals = [(n, prose(draw, n)) for n in range(14, 134)]
+    assert_similar_copies_go(spark, [(line, edited(draw, line, n // 6)) for n, line in originals])
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9999, "A row that has no ID at all.\r\n\n***\n***"), (1, "again\n" * 50_000 + "end")]
     result = line_dedup.dedup_lines(with_clashing_columns(documents(spark, rows))).collect()
