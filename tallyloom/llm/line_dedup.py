@@ -27,7 +27,7 @@ from tallyloom.llm.tables import counted_join, document_key, document_order, sto
 from tallyloom.operators.joins import broadcast_if_small, spread_join
 from tallyloom.workspace import parallelism, temporary_results
 
-# Longer lines are compared in aligned pieces of this many characters, which keeps the work linear in their length.
+# Longer lines are first compared in aligned pieces of this many characters, which accepts many pairs in linear time.
 PIECE_CHARS = 2048
 MIN_VOTERS, MAX_VOTERS = 3, 15
 SKETCH_HASHES = 64
@@ -63,9 +63,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first.
 
     Lines end at line feeds. Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows
-    that agree in id and text are one document and get the same result. Beyond ``PIECE_CHARS`` the edit distance is
-    summed over pieces, which can only overstate it. Lines are told apart by a 64-bit hash. Other columns are kept,
-    and an empty table gives an empty one.
+    that agree in id and text are one document and get the same result. The edit distance is exact at any length. Lines
+    are told apart by a 64-bit hash. Other columns are kept, and an empty table gives an empty one.
     """
     marked, marks = _with_repeats_marked(docs, similarity)
     removed = F.when(F.isnull(marks), 0).otherwise(F.size(F.array_remove(marks, False)))
@@ -248,13 +247,19 @@ def _spellings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of keys of ``spelled`` (key, line) whose edit distance is what ``similarity`` allows, or less.
 
-    Most are settled by ``_edits_by_steps``, and only the rest need the quadratic comparison.
+    Upper bounds accept most similar pairs but reject none. The rest need the quadratic comparison of the whole lines.
     """
     piece = f"levenshtein(substring(first, at, {PIECE_CHARS}), substring(second, at, {PIECE_CHARS}), allowed - edits)"
     # Beyond its limit levenshtein gives -1, which the remainder turns into more than is allowed.
     add_piece = f"(edits, at) -> if(edits > allowed, edits, edits + pmod({piece}, allowed + 2))"
-    by_characters = f"aggregate(sequence(1, greatest(n_first, n_second), {PIECE_CHARS}), 0, {add_piece}) <= allowed"
-    is_similar = f"abs(n_first - n_second) <= allowed AND ({_edits_by_steps()} <= allowed OR {by_characters})"
+    by_pieces = f"aggregate(sequence(1, greatest(n_first, n_second), {PIECE_CHARS}), 0, {add_piece})"
+    is_similar = f"""
+        abs(n_first - n_second) <= allowed AND (
+            {_edits_by_steps()} <= allowed
+            OR (greatest(n_first, n_second) > {PIECE_CHARS} AND {by_pieces} <= allowed)
+            OR levenshtein(first, second, allowed) >= 0
+        )
+    """
     return (
         pairs.join(spelled.toDF("a", "first"), "a")
         .join(spelled.toDF("b", "second"), "b")

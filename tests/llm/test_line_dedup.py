@@ -86,6 +86,19 @@ def test_the_shortcut_never_changes_a_verdict(spark):
     assert_rows(line_dedup.similar_pairs(frame(spark, pairs, "a bigint, b bigint"), spelled, 0.8), similar)
 
 
+def test_long_lines_with_an_early_insertion_are_compared_exactly(spark):
+    draw, lines = random.Random(5), []
+    for length, added in [(5000, 300), (10_000, 300), (5000, 1250)]:
+        line = prose(draw, length)[:length]
+        lines += [line, "x" * added + line]
+    # Every x costs an edit, so these are the last pair within the limit and the first beyond it.
+    for replaced in (760, 761):
+        lines += [line, "x" * 300 + line[:-replaced] + "x" * replaced]
+    pairs = [(at, at ^ 1) for at in range(len(lines))]
+    spelled = frame(spark, enumerate(lines), "key bigint, line string")
+    assert_rows(line_dedup.similar_pairs(frame(spark, pairs, "a bigint, b bigint"), spelled, 0.8), pairs[:-2])
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
     draw, lines = random.Random(1), []
