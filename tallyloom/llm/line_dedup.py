@@ -9,6 +9,8 @@ ordinary SimHash would scatter over all blocks. A block with too few words to te
 Similar lines often differ in more words than that, so each line also has sketches: the least hashes of its long words,
 and of its character n-grams, in order. Every three neighbours in a sketch make a bucket. A lost or added hash spoils
 only the buckets around it, so two sketches share one if they have over 2 * (d + 1) hashes in common and d others.
+Shorter lines have shorter n-grams. The shortest have too few, and get a bucket for each way of deleting as many
+characters as may be edited; two similar ones always share one of these.
 
 Lines that share a block or bucket are candidates, and edit distance alone decides. Buckets are not expanded into all
 pairs at once: lines are first compared with a leader, and afterwards only those not yet connected with each other.
@@ -35,7 +37,7 @@ SKETCH_HASHES = 64
 LINES_PER_PASS, MAX_PASSES = 250_000, 8
 
 # The size of the n-grams, by the length from which it serves the longer line of a pair.
-_GRAM_CHARS = {60: 6, 120: 8}
+_GRAM_CHARS = {15: 3, 30: 5, 60: 6, 120: 8}
 # Shorter words are the frequent ones, which unrelated lines share as well.
 _LONG_WORD = 5
 _STEP_CHARS, _ANCHOR_CHARS = 48, 8
@@ -157,7 +159,16 @@ def _distinct_lines(texts: DataFrame, similarity: float) -> DataFrame:
     normal = _worded_lines(texts).select(F.array_join(F.array_remove(_words_and_blanks(), ""), " ").alias("line"))
     lines = with_fingerprint(normal.groupBy("line").agg(F.count("*").alias("copies")))
     lines = lines.withColumn("chars", F.length("line"))
-    return lines.selectExpr("*", f"{_sketches(similarity)} AS sketches").drop("line")
+    lines = lines.selectExpr("*", f"{_sketches(similarity)} AS sketches", f"{_remnants(similarity)} AS remnants")
+    return lines.drop("line")
+
+
+def _remnants(similarity: float) -> str:
+    """For a line too short for n-grams, the hashes of all that is left by up to the allowed number of deletions."""
+    shortened = "transform(sequence(1, length(rest) + 1), at -> concat(left(rest, at - 1), substring(rest, at + 1)))"
+    step = f"(rests, unused) -> array_distinct(flatten(transform(rests, rest -> {shortened})))"
+    rests = f"aggregate(array_repeat(0, int(chars * (1 - {similarity:.6f}BD))), array(line), {step})"
+    return f"if(chars < {min(_GRAM_CHARS)}, transform({rests}, rest -> xxhash64(rest)), array())"
 
 
 def _sketches(similarity: float) -> str:
@@ -186,12 +197,12 @@ def _without(marks: str) -> Column:
 
 
 def _bucket_entries(lines: DataFrame) -> DataFrame:
-    """Each distinct line with each ``bucket`` of its own: a block's value, or a hash of three sketch neighbours."""
+    """Each distinct line with each ``bucket`` of its own: a block, a remnant, or three neighbours in a sketch."""
     line = ["copies", "key", "chars"]
     sketches = lines.selectExpr(*line, "explode(sketches) AS sketch").filter("size(sketch) >= 3")
     runs = sketches.selectExpr("*", "explode(sequence(0, size(sketch) - 3)) AS at")
     runs = runs.selectExpr("xxhash64(sketch[at], sketch[at + 1], sketch[at + 2]) AS bucket", *line)
-    return runs.union(lines.selectExpr(f"explode(array({_BUCKETS})) AS bucket", *line))
+    return runs.union(lines.selectExpr(f"explode(concat(array({_BUCKETS}), remnants)) AS bucket", *line))
 
 
 def _bucket_members(lines: DataFrame, n_lines: int) -> tuple[DataFrame, int]:

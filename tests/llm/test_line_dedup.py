@@ -131,6 +131,23 @@ def test_lines_with_many_replaced_words_are_judged_by_edit_similarity_alone(spar
     assert_similar_copies_go(spark, [(line, edited(draw, line, n // 6)) for n, line in originals])
 
 
+def test_short_lines_with_one_edit_are_found(spark):
+    # The lines and their typing errors are made up for the test.
+    draw, pairs = random.Random(6), []
+    for n in list(range(3, 13)) * 20:
+        mistyped, extended, reworded = (prose(draw, n) for _ in range(3))
+        at = draw.randrange(len(mistyped))
+        pairs.append((mistyped, f"{mistyped[:at]}x{mistyped[at + 1 :]}"))
+        pairs += [(extended, f"{extended} {prose(draw, 1)}"), (reworded, edited(draw, reworded, 1))]
+    assert_similar_copies_go(spark, pairs)
+
+
+def test_the_shortest_lines_are_grouped_as_by_comparing_all_pairs(spark):
+    draw = random.Random(7)
+    rows = [(at, "".join(draw.choices("aé東", k=draw.randint(1, 14)))) for at in range(400)]
+    assert_rows(line_dedup.dedup_lines(documents(spark, rows)), dedup_by_all_pairs(rows))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9999, "A row that has no ID at all.\r\n\n***\n***"), (1, "again\n" * 50_000 + "end")]
     result = line_dedup.dedup_lines(with_clashing_columns(documents(spark, rows))).collect()
