@@ -6,6 +6,9 @@ indexed. Fingerprints are cut into three blocks: two within the radius differ in
 and the index lists every such variant of a block, so that none is missed (Norouzi, Punjani and Fleet, "Fast Search in
 Hamming Space with Multi-Index Hashing", 2012). Each candidate is then compared with the whole item, shingle by shingle.
 
+A passage that is cut short or much edited may have no such window. It cannot lack all of the item's anchors, though:
+its heaviest shingles, which together weigh more than may be missing. So each anchor found is a candidate too.
+
 The corpus is not shuffled. The benchmark is sent to it in slices of bounded size, one pass for each.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import lists, ranges, spare_name, strings, text_cuts
 from tallyloom.llm.tables import document_key, salted_join, store, store_counted
-from tallyloom.llm.words import Words, letters_and_digits, shingle_sets
+from tallyloom.llm.words import Words, letters_and_digits, scramble, shingle_sets
 from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.ranking import with_total_before
 from tallyloom.workspace import temporary_results
@@ -31,6 +34,7 @@ _BLOCKS, _BLOCK_BITS, _WINDOWS_PER_ITEM = 3, 21, 3
 _SHORT_WORD = 3
 # The vote counts of this many windows stay in a processor's cache.
 _WINDOWS_AT_ONCE = 4096
+_ANCHOR_MASK = (1 << 21) - 1
 _MATCH = pa.schema(
     {"document": pa.binary(), "item": pa.int64(), "start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()}
 )
@@ -147,6 +151,12 @@ def _read(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, words.hashes(), np.int8(1) + (words.ends - words.starts > _SHORT_WORD)
 
 
+def _shingles_in_order(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash that ``shingle_sets`` gives to ``width`` words, from every position on."""
+    count, factors = max(len(hashes) - width + 1, 0), scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1
+    return scramble(sum(hashes[at : at + count] * factor for at, factor in enumerate(factors))).view(np.int64)
+
+
 def _weighted_items(benchmark: DataFrame, width: int, radius: int, slice_bytes: int) -> DataFrame:
     """Each item with its words' hashes and votes, its weighted shingles, and the number of its ``slice``."""
 
@@ -197,7 +207,7 @@ def _search(texts: DataFrame, items: pa.Table, similarity: float, width: int, ra
 
 
 class _Matcher:
-    """One slice of the benchmark, with a Hamming index for each window size."""
+    """One slice of the benchmark, with a Hamming index for each window size, and its items' anchors."""
 
     def __init__(self, items: pa.Table, similarity: float, width: int, radius: int):
         self.items, self.similarity, self.width = items, similarity, width
@@ -210,11 +220,16 @@ class _Matcher:
                 self.windows.setdefault(size, []).append((item, offset))
                 fingerprints.setdefault(size, []).append(prints[offset])
         self.indexes = {size: HammingIndex(np.array(prints), radius) for size, prints in fingerprints.items()}
+        anchors = np.hstack([np.empty((3, 0), np.int64), *map(self._anchors_of, range(len(items)))])
+        self.anchors, self.anchor_items, self.anchor_offsets = anchors.take(anchors[0].argsort(), axis=1)
+        self.may_be_anchor = np.zeros(_ANCHOR_MASK + 1, bool)
+        self.may_be_anchor[self.anchors & _ANCHOR_MASK] = True
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, float]]:
         """The best match of each item in each text: the text's number, the item, start, end and similarity."""
         words, hashes, votes = _read(texts)
-        owners, candidates, best = words.owners(), set(), {}
+        owners, best = words.owners(), {}
+        candidates = self._anchored(hashes, owners)
         for size, prints in window_fingerprints(hashes, votes, list(self.indexes)).items():
             for at, stored in self.indexes[size].within_radius(prints):
                 item, offset = self.windows[size][stored]
@@ -233,6 +248,26 @@ class _Matcher:
             span = np.array([words.starts[first], words.ends[last]]) - words.text_starts[row]
             yield row, self.items["item"][item].as_py(), *_before_casefold(texts[row], span), share
 
+    def _anchors_of(self, item: int) -> np.ndarray:
+        """Three rows: the hashes of an item's anchors, the item, and their offsets in it."""
+        shingles, weights = (field.to_numpy() for field in self.items["shingles"][item].values.flatten())
+        heaviest = np.argsort(-weights, kind="stable")
+        dispensable = np.searchsorted(weights[heaviest].cumsum() / weights.sum(), 1 - self.similarity + 1e-9)
+        own = _shingles_in_order(self.items["words"][item].values.to_numpy().view(np.uint64), self.width)
+        offsets = np.flatnonzero(np.isin(own, shingles[heaviest[: dispensable + 1]]))
+        return np.stack([own[offsets], np.full_like(offsets, item), offsets])
+
+    def _anchored(self, hashes: np.ndarray, owners: np.ndarray) -> set[tuple[int, int, int]]:
+        """For each anchor in a text: the text's number, the item, and the word at which the item would begin."""
+        shingles = _shingles_in_order(hashes, self.width)
+        hit = np.flatnonzero(self.may_be_anchor.take(shingles & _ANCHOR_MASK))
+        hit = hit[owners[hit] == owners[hit + self.width - 1]]
+        first = self.anchors.searchsorted(shingles[hit])
+        counts = self.anchors.searchsorted(shingles[hit], "right") - first
+        at, found = np.repeat(hit, counts), ranges(first, counts)
+        starts = at - self.anchor_offsets[found]
+        return set(zip(owners[at].tolist(), self.anchor_items[found].tolist(), starts.tolist()))
+
     def _share_held(self, item: int, passage: np.ndarray) -> float:
         shingles, weights = (field.to_numpy() for field in self.items["shingles"][item].values.flatten())
         held, _ = shingle_sets(passage, np.array([0, len(passage)]), self.width)

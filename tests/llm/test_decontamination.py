@@ -70,6 +70,16 @@ def test_edited_items_count_by_the_weight_of_their_shingles(spark):
     assert found[8, 2][0] == "DIE GROSSE STRASSE,\nIST -- SEHR LANG"
 
 
+def test_items_that_are_cut_short_are_found_alone_and_inside_other_text(spark):
+    draw, rows, expected = random.Random(3), [], {}
+    items = [(n, prose(draw, 34)) for n in range(40)]
+    for n, text in items:
+        head, tail = " ".join(text.split()[:28]), " ".join(text.split()[-28:])
+        rows += [(n, head), (100 + n, f"{prose(draw, 20)} x {tail}"), (200 + n, head.rpartition(" ")[0])]
+        expected |= {(n, n): (head, 0.8), (100 + n, n): (tail, 0.8)}
+    assert matches(spark, rows, items) == expected
+
+
 def test_odd_rows_and_items(spark):
     items = [
         (1, None), (2, "..."), (3, "a row"), (None, "very same row stands here"), (None, "very same row stands here")
