@@ -1,6 +1,8 @@
 import itertools
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -148,6 +150,30 @@ def test_the_shortest_lines_are_grouped_as_by_comparing_all_pairs(spark):
     assert_rows(line_dedup.dedup_lines(documents(spark, rows)), dedup_by_all_pairs(rows))
 
 
+def test_pairs_are_compared_once_in_small_passes_after_the_sketches_are_gone(spark, monkeypatch):
+    sketch_files, passes = [], []
+    bucket_members, similar_pairs = line_dedup._bucket_members, line_dedup.similar_pairs
+
+    def note_sketches(lines, n_lines):
+        sketch_files.extend(Path(urlparse(file).path) for file in lines.inputFiles())
+        return bucket_members(lines, n_lines)
+
+    def note_pairs(pairs, spelled, similarity):
+        assert sketch_files and not any(file.exists() for file in sketch_files)
+        passes.append([frozenset(pair) for pair in pairs.collect()])
+        return similar_pairs(pairs, spelled, similarity)
+
+    monkeypatch.setattr(line_dedup, "_bucket_members", note_sketches)
+    monkeypatch.setattr(line_dedup, "similar_pairs", note_pairs)
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_PASS", 100)
+    draw = random.Random(8)
+    words = prose(draw, 30).split()
+    rows = [(at, " ".join(draw.sample(words, len(words)))) for at in range(20)]
+    assert_rows(line_dedup.dedup_lines(documents(spark, rows)), [(*row, 0) for row in rows])
+    compared = list(itertools.chain(*passes))
+    assert len(compared) == len(set(compared)) == 190 and max(map(len, passes)) < 150
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9999, "A row that has no ID at all.\r\n\n***\n***"), (1, "again\n" * 50_000 + "end")]
     result = line_dedup.dedup_lines(with_clashing_columns(documents(spark, rows))).collect()
