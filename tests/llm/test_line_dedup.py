@@ -88,6 +88,22 @@ def test_the_shortcut_never_changes_a_verdict(spark):
     assert_rows(line_dedup.similar_pairs(frame(spark, pairs, "a bigint, b bigint"), spelled, 0.8), similar)
 
 
+def test_the_lower_bound_rejects_unrelated_lines_and_no_similar_ones(spark):
+    # The lines and their typing errors are made up for the test.
+    draw, rows = random.Random(9), []
+    for letters in ["abcdefghilmnoprstu", "абвгдежзикл東京é😀"] * 30:
+        line, other = (prose(draw, 150, letters=letters)[:length] for length in [draw.randint(60, 300)] * 2)
+        edits = len(line) // 5
+        mistyped = "".join("x" if at % 5 == 4 else letter for at, letter in enumerate(line))
+        similar = [mistyped, line[edits:], line[:-edits], "x" * (edits // 2) + line[: -(edits // 2)]]
+        for copy in [*similar, other]:
+            for a, b in itertools.permutations([line, copy]):
+                rows.append((a, b, len(a), len(b), edits, (len(b) - len(a) - edits) // 2, copy is other))
+    schema = "first string, second string, n_first int, n_second int, allowed int, least_shift int, unrelated boolean"
+    verdicts = frame(spark, rows, schema).selectExpr("unrelated", line_dedup._too_many_pieces_missing())
+    assert {tuple(row) for row in verdicts.collect()} == {(True, True), (False, False)}
+
+
 def test_long_lines_with_an_early_insertion_are_compared_exactly(spark):
     draw, lines = random.Random(5), []
     for length, added in [(5000, 300), (10_000, 300), (5000, 1250)]:
