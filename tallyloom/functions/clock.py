@@ -23,7 +23,7 @@ def period_number(ts: ColumnOrName, seconds: int) -> Column:
 
 def day_number(ts: ColumnOrName) -> Column:
     """The day that holds ``ts``, counted from the start of 1970."""
-    return period_number(ts, 86_400)
+    return F.unix_date(as_column(ts).cast("date")).cast("bigint")
 
 
 def hour_start(ts: ColumnOrName) -> Column:

@@ -34,6 +34,8 @@ _DELETED = "_deleted"
 _MARKER = "_COMMITTED"
 # A lookup of at most this many keys hands them to the Parquet reader as well.
 _PUSHED_KEYS = 100
+# Each bucket of a dated table takes a file for every day, so such a table has one bucket for this many tasks.
+_TASKS_PER_DATED_BUCKET = 64
 
 
 class _Folder(NamedTuple):
@@ -114,7 +116,8 @@ class VersionedTable(ABC):
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         # Each folder names its own number of buckets, so that a table can move to a larger cluster.
-        buckets = 1 << (parallelism(self.spark) - 1).bit_length() if self._filed_by else 0
+        tasks_per_bucket = _TASKS_PER_DATED_BUCKET if self._days else 1
+        buckets = 1 << ((parallelism(self.spark) - 1) // tasks_per_bucket).bit_length() if self._filed_by else 0
         path = f"{self.path}/{first:010d}-{last:010d}-{buckets}-{uuid.uuid4().hex}"
         typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._schema)
         rows = rows.selectExpr(*typed)
@@ -204,7 +207,9 @@ class KeyedTable(VersionedTable):
         changes = reduce(DataFrame.union, (scan([f]).withColumn("_version", F.lit(f.last)) for f in folders[1:]))
         changed_keys = changes.selectExpr(*(f"`{key}` AS `_changed_{key}`" for key in self.keys))
         is_changed = F.expr(" AND ".join(f"`{key}` <=> `_changed_{key}`" for key in self.keys))
-        latest = top_k(changes, self.keys, [F.desc("_version")], 1, "_recency") if len(folders) > 2 else changes
+        # A key has one row per folder, so sorting before the shuffle as well would save next to nothing.
+        by_key = changes.repartition(*self.keys)
+        latest = top_k(by_key, self.keys, [F.desc("_version")], 1, "_recency") if len(folders) > 2 else changes
         return oldest.join(changed_keys, is_changed, "left_anti").union(latest.select(*oldest.columns))
 
 

@@ -10,7 +10,7 @@ from tallyloom.plans import sensors
 from tallyloom.plans.sensors import IDENTITY, ORDER, SUBJECT
 from tallyloom.sources.versioned import DAY, KeyedTable
 from tallyloom.streaming.base import StreamJob, append_to, once_per_batch, upsert_into
-from tallyloom.workspace import materialise
+from tallyloom.workspace import materialise, materialise_bulk
 
 EPISODE_PAUSE_SECONDS = 600
 
@@ -153,7 +153,7 @@ class LatitudeForwardFill(StreamJob):
         measured = F.when(F.col("source_reading_id") == F.col("reading_id"), F.col("latitude"))
         stored = self.filled.read(within=days.select(SUBJECT, DAY)).withColumn("latitude", measured)
         context = stored.select(*batch.columns).unionByName(days.dropna(subset="anchor").select(SUBJECT, "anchor.*"))
-        rows = materialise(batch.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false")))
+        rows = materialise_bulk(batch.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false")))
         changed = (
             series.with_neighbours(rows, ["latitude"], [SUBJECT], ORDER, carry=["reading_id", "is_new"])
             .filter("is_new OR (latitude IS NULL AND latitude_before.is_new)")

@@ -125,6 +125,13 @@ def test_a_late_fix_refills_only_its_gap(spark, feed):
     assert {row.reading_id for row in spark.read.parquet(str(rewritten)).collect()} == {3, 4, 5, 20, 21}
 
 
+def test_many_subjects_share_the_file_of_their_day(feed):
+    deliver = feed("latitude_forward_fill")
+    filled = deliver(*(reading(n, (n % 3 - 1) * DAY, 1.0, subject=str(n // 3)) for n in range(120)))
+    assert_rows(filled.select("reading_id", "source_reading_id"), [(n, n) for n in range(120)])
+    assert len(list(deliver.store.glob("filled/**/*.parquet"))) == 3
+
+
 def test_books_are_judged_by_the_fences_of_the_history(feed):
     def book(number, pages, price):
         return number, None, None, None, None, pages, None, price
