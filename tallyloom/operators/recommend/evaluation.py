@@ -11,7 +11,7 @@ from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.recommend.candidates import CandidateItems
 from tallyloom.operators.recommend.cells import RATING, USER
 from tallyloom.operators.recommend.factors import latent_factors
-from tallyloom.operators.recommend.packed import as_matrix
+from tallyloom.operators.recommend.packed import Reduction, as_matrix
 from tallyloom.operators.recommend.scoring import ENSEMBLE, HIDDEN, score_held_out
 from tallyloom.operators.recommend.selection import decisions
 
@@ -38,7 +38,7 @@ def cross_validate(cells: DataFrame, candidates: CandidateItems, folds: int = 5)
 
     schema = ", ".join(["method string", *(f"{name} bigint" for name in tallies)])
     zeros = cells.sparkSession.range(1).select(F.explode(F.lit(methods)), *(F.lit(0) for _ in tallies))
-    parts = score_held_out(cells, candidates, ENSEMBLE, folds).mapInArrow(tally, schema).union(zeros)
+    parts = score_held_out(cells, candidates, ENSEMBLE, folds, Reduction(tally, schema)).union(zeros)
     counts = parts.groupBy("method").agg(*(F.sum(name).alias(name) for name in tallies))
     return counts.withColumns(
         {

@@ -1,5 +1,7 @@
 """The queries that rest on a factorisation, and the forms for wide catalogues, against dense NumPy."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -22,7 +24,7 @@ from tallyloom.queries import ratings as queries
 from tallyloom.queries import ratings_sql
 from tallyloom.sources.tables import load
 from tests.dense_ratings import DenseRatings, cosines, flags, projector
-from tests.support import assert_matches_sql, assert_rows, frame, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -117,6 +119,15 @@ def test_new_users_scores_and_decisions(spark, data):
     assert_rows(queries.ensemble_submission(spark, data_dir), [(u, ",".join(map(str, f)), f.sum()) for u, f in decided])
 
 
+def test_cross_validation_counts_its_scores_in_the_process_that_makes_them(spark, tmp_path):
+    ratings = [(user, item, 1.0) for user in range(10) for item in (user % 2, 2 + user % 2)]
+    data_dir = write_tables(tmp_path, ratings=ratings, businesses=[(item, str(item), item < 2) for item in range(4)])
+    result = queries.recommender_cross_validation(spark, data_dir)
+    assert len(re.findall(r"\(\d+\) MapInArrow", plan_of(result))) == 1
+    methods = ("user_user", "item_item", "latent", "ensemble")
+    assert_rows(result, [(method, 10, 10, 10, 1.0, 1.0, 1.0) for method in methods])
+
+
 def test_cross_validation_and_blend_weights(spark, data):
     data_dir, dense = data
     scores, hidden = dense.held_out(), dense.train[:, dense.chosen]
