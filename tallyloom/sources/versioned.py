@@ -123,7 +123,9 @@ class VersionedTable(ABC):
         rows = rows.selectExpr(*typed)
         if buckets:
             folders = {_BUCKET: self._bucket(buckets), **self._days}
-            filed = rows.withColumns(folders).hint("rebalance", *folders)
+            # A stream with state runs without adaptive execution and ignores the hint. The repartition then keeps each
+            # task from writing a file into every folder; elsewhere the hint replaces it, and splits large folders too.
+            filed = rows.withColumns(folders).repartition(*folders).hint("rebalance", *folders)
             filed.sortWithinPartitions(*folders, self._filed_by, *self.keys).write.partitionBy(*folders).parquet(path)
         else:
             rows.write.parquet(path)

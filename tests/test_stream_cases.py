@@ -112,6 +112,14 @@ def test_a_late_reading_joins_two_episodes(spark, feed):
     assert set(filesystem.glob(spark, f"{workspace.shared_folder(spark)}/*")) <= before
 
 
+def test_a_batch_of_episodes_takes_one_file_per_bucket(feed):
+    deliver = feed("low_battery_episodes")
+    episodes = deliver(*(reading(n, 0, subject=str(n)) for n in range(200)))
+    assert_rows(episodes, [(str(n), at(0), at(0), 1, True) for n in range(200)])
+    buckets = [file.parent for file in deliver.store.glob("episodes/**/*.parquet")]
+    assert len(buckets) == len(set(buckets)) > 1
+
+
 def test_a_late_fix_refills_only_its_gap(spark, feed):
     deliver, others = feed("latitude_forward_fill"), [reading(100 + n, 2 * DAY, subject=str(n)) for n in range(20)]
     minutes = [0, DAY, 2 * DAY, 2 * DAY + 9, 3 * DAY, 5 * DAY, 5 * DAY + 1, 5 * DAY + 2, 6 * DAY]
