@@ -54,6 +54,17 @@ def assert_similar_copies_go(spark, pairs) -> None:
     assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
 
 
+def listed_pairs(monkeypatch) -> list:
+    listed, similar_pairs = [], line_dedup.similar_pairs
+
+    def note_pairs(pairs, spelled, similarity):
+        listed.extend(pairs.collect())
+        return similar_pairs(pairs, spelled, similarity)
+
+    monkeypatch.setattr(line_dedup, "similar_pairs", note_pairs)
+    return listed
+
+
 def test_each_block_is_the_majority_of_its_voters(spark):
     draw = random.Random(0)
     lines = [prose(draw, n) for n in (1, 2, 5, 12, 40, 60, 70, 500, 1020, 1100, 3000)]
@@ -190,6 +201,31 @@ def test_pairs_are_compared_once_in_small_passes_after_the_sketches_are_gone(spa
     assert len(compared) == len(set(compared)) == 190 and max(map(len, passes)) < 150
 
 
+def test_lines_with_common_words_in_unrelated_places_are_seldom_compared(spark, monkeypatch):
+    listed, draw, rows = listed_pairs(monkeypatch), random.Random(10), []
+    common = ["".join(draw.choices("vwxyz", k=5)) for _ in range(3)]
+    for at in range(100):
+        words = common + ["".join(draw.choices("abcdefghilmnoprstu", k=4)) for _ in range(60)]
+        rows.append((at, " ".join(draw.sample(words, len(words)))))
+    line = rows[0][1]
+    edits = len(line) // 5
+    shifted = [line[edits:].strip(), "q" * (edits // 2) + line[: -(edits // 2)], f"{line[-20:]} {line[:-20]}"]
+    result = line_dedup.dedup_lines(documents(spark, [*rows, (100, "\n".join(shifted))]))
+    assert_rows(result, [*((*row, 0) for row in rows), (100, "", 3)])
+    assert len(listed) < 2 * len(rows)
+
+
+def test_lines_around_a_common_passage_are_all_compared_without_listing_their_pairs(spark, monkeypatch):
+    listed, draw = listed_pairs(monkeypatch), random.Random(11)
+    passage = " ".join("".join(draw.choices("vwxyz", k=6)) for _ in range(3))
+    endings = [" ".join("".join(draw.choices("abcdefghilmnoprstu", k=2)) for _ in range(60)) for _ in range(400)]
+    lines = [f"{passage} {ending}" for ending in endings]
+    # These typing errors are made up for the test. They spoil every n-gram outside the passage.
+    copies = [f"{passage} " + re.sub(r"\w( \w\w)", r"q\1", ending) for ending in endings[:20]]
+    assert_rows(line_dedup.drop_repeated_lines(documents(spark, enumerate(lines + copies))), list(enumerate(lines)))
+    assert len(listed) < 20 * len(lines)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9999, "A row that has no ID at all.\r\n\n***\n***"), (1, "again\n" * 50_000 + "end")]
     result = line_dedup.dedup_lines(with_clashing_columns(documents(spark, rows))).collect()
