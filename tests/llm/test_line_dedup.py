@@ -128,6 +128,17 @@ def test_long_lines_with_an_early_insertion_are_compared_exactly(spark):
     assert_rows(line_dedup.similar_pairs(frame(spark, pairs, "a bigint, b bigint"), spelled, 0.8), pairs[:-2])
 
 
+def test_leaving_out_common_ends_keeps_the_edit_distance(spark):
+    draw, rows = random.Random(12), []
+    for _ in range(300):
+        head, own, other, tail = ("".join(draw.choices("aé😀", k=draw.choice([0, 1, 4, 9]))) for _ in range(4))
+        a, b = head + own + tail or "a", head + other + tail or "a"
+        rows.append((a, b, len(a), len(b), 4))
+    pairs = frame(spark, rows, "first string, second string, n_first int, n_second int, allowed int")
+    expected = [(a, b, edit_distance(a, b) if edit_distance(a, b) <= 4 else -1) for a, b, *_ in rows]
+    assert_rows(pairs.selectExpr("first", "second", line_dedup._edits_between_common_ends()), expected)
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tables, "MIN_HOT_ROWS", 1)
     draw, lines = random.Random(1), []
