bigram_model_by_language: count word pairs under a narrower key

Symptom: Counting word pairs fills each task's table and shuffles several times the input.
Evidence: On 0.51 GB the counting stage held up to 369 MB in a task and wrote 1857 MB for 67.8 million rows, each with two padded strings.
Fix: transition_counts groups by one string per pair and splits it after counting; tokens hold no space, so the counts are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1280 -> 1108 s, shuffle 3.69 -> 5.96 GB, spill 1.45 -> 0.00 GB, read 0.97 -> 1.99 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 885 -> 118 MB; at 6 GB of input CPU 6308 -> 4468 s, shuffle 18.27 -> 31.71 GB, spill 8.53 -> 0.00 GB, read 5.87 -> 10.27 GB, longest task 113 -> 12 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 277 -> 320 s, shuffle 0.62 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -75,7 +75,11 @@ def transitions(lines: DataFrame, keep: Sequence[str] = (), chunk_size: int | No
 
 def transition_counts(lines: DataFrame, keys: Sequence[str] = (), chunk_size: int | None = CHUNK_SIZE) -> DataFrame:
     """The number ``n`` of each distinct row of ``transitions``."""
-    return transitions(lines, keys, chunk_size).groupBy(*keys, "w1", "w2").agg(F.count("*").alias("n"))
+    # Tokens hold no space, and one string takes less room than two, both in a task's table and in the shuffle.
+    pair = F.concat("w1", F.lit(" "), F.coalesce("w2", F.lit(""))).alias("_pair")
+    counts = transitions(lines, keys, chunk_size).groupBy(*keys, pair).agg(F.count("*").alias("n"))
+    w1, w2 = F.substring_index("_pair", " ", 1), F.substring_index("_pair", " ", -1)
+    return counts.select(*keys, w1.alias("w1"), F.nullif(w2, F.lit("")).alias("w2"), "n")
 
 
 def bigram_counts(lines: DataFrame, keys: Sequence[str] = (), chunk_size: int | None = CHUNK_SIZE) -> DataFrame:

@@ -1,5 +1,6 @@
 """Options and limits of the text operators and survey plans that the table queries do not reach."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyloom.operators import next_word, ngrams
 from tallyloom.plans import surveys
 from tallyloom.queries import sensors, sensors_sql, text, text_sql
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of
 
 
 def lines(spark, *texts):
@@ -28,6 +29,14 @@ def test_bigrams_do_not_cross_chunks(spark, chunk_size, n):
     assert_rows(ngrams.bigram_distribution(corpus, chunk_size=chunk_size), [("a", "a", n, n / 101)])
 
 
+def test_transitions_are_counted_under_one_string(spark):
+    rows = [(None, "A b"), (None, "A b"), ("x", "a bc, ab c"), ("x", "a"), ("", "a"), ("x", None), ("y", " ?")]
+    counts = ngrams.transition_counts(frame(spark, rows, "lang string, line_text string"), ["lang"])
+    assert set(re.findall(r"Keys \[(\d)\]", plan_of(counts))) == {"2"}
+    once = [("x", "a", "bc"), ("x", "bc", "ab"), ("x", "ab", "c"), ("x", "c", None), ("x", "a", None), ("", "a", None)]
+    assert_rows(counts, [(None, "a", "b", 2), (None, "b", None, 2), *((*row, 1) for row in once)])
+
+
 @pytest.mark.parametrize("max_words", [1, 2, 5])
 def test_phrases_stop_at_the_word_limit(spark, max_words):
     phrases = next_word.complete_phrases(lines(spark, "a b c d e f g"), max_words)
