bigram_model_by_language: keep less on disk after counting

Symptom: Building the model takes over five times its input as scratch space.
Evidence: On 0.10 GB it took 0.57 GB: a row-by-row checkpoint of 9.1 million counts lay beside the 263 MB shuffle that had made them.
Fix: bigram_distribution stores the counts as zstd Parquet and lets Spark drop that shuffle once they are written.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1280 -> 1108 s, shuffle 3.69 -> 5.96 GB, spill 1.45 -> 0.00 GB, read 0.97 -> 1.99 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 885 -> 118 MB; at 6 GB of input CPU 6308 -> 4468 s, shuffle 18.27 -> 31.71 GB, spill 8.53 -> 0.00 GB, read 5.87 -> 10.27 GB, longest task 113 -> 12 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 277 -> 320 s, shuffle 0.62 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -18,7 +18,7 @@ from tallyloom.functions.text import (
     with_followers,
 )
 from tallyloom.operators.joins import join_lookup
-from tallyloom.workspace import materialise
+from tallyloom.workspace import default_settings, materialise, materialise_bulk
 
 TEXT = "line_text"
 
@@ -29,6 +29,12 @@ _DISTINCT_SKETCH_BITS = 14
 _SKETCH_ERROR_FACTOR = 3.5
 _SKETCH_MERGE_GROUPS = 256
 
+# Most pairs of a varied text are rare, so their counts are about as large as the text, and their shuffle is larger.
+_COUNTING_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def document_lines(documents: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per line of each document."""
@@ -104,7 +110,9 @@ def attach_unigrams(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def bigram_distribution(lines: DataFrame, keys: Sequence[str] = (), chunk_size: int | None = CHUNK_SIZE) -> DataFrame:
     """The bigram model of each group of ``keys``: w1, w2, n and p."""
-    return attach_unigrams(materialise(transition_counts(lines, keys, chunk_size)), keys).drop("n_w1")
+    with default_settings(lines.sparkSession, _COUNTING_SETTINGS):
+        counts = materialise_bulk(transition_counts(lines, keys, chunk_size))
+    return attach_unigrams(counts, keys).drop("n_w1")
 
 
 def frequent_bigrams(lines: DataFrame, share: float = 0.0002, chunk_size: int | None = CHUNK_SIZE) -> DataFrame:

@@ -56,6 +56,13 @@ def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_dir,
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_model_reads_its_counts_from_compressed_parquet(spark):
+    model = ngrams.bigram_distribution(lines(spark, "a b a", None))
+    assert {file.endswith(".zstd.parquet") for file in model.inputFiles()} == {True}
+    assert_rows(model, [("a", "b", 1, 0.5), ("b", "a", 1, 1.0)])
+    assert_rows(ngrams.bigram_distribution(lines(spark, "", None)), [])
+
+
 def test_race_groups(spark):
     codes = [("17", "12"), ("17", "0"), ("9", "0"), ("1", None), ("7", "12"), ("3", "12.0"), (" 02", "12")]
     assert harmonised(spark, "imprace", [(*pair, "40") for pair in codes]) == [6, 5, 6, 6, 3, 4, 2]
