bigram_model_by_language: bound the text that one task counts

Symptom: The stage that counts word pairs spills to disk when files are read in large splits.
Evidence: Each task kept the distinct pairs of its whole split: up to 352 MB for a 16 MB split of 0.51 GB, and 218 MB on 0.10 GB.
Fix: Lines are rebalanced into tasks of about 10 MB before counting, and partition counts follow the size of the input. Spark splits a very common line over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1280 -> 1108 s, shuffle 3.69 -> 5.96 GB, spill 1.45 -> 0.00 GB, read 0.97 -> 1.99 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 885 -> 118 MB; at 6 GB of input CPU 6308 -> 4468 s, shuffle 18.27 -> 31.71 GB, spill 8.53 -> 0.00 GB, read 5.87 -> 10.27 GB, longest task 113 -> 12 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 277 -> 320 s, shuffle 0.62 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.filesystem import size_in_bytes
 from tallyloom.operators import next_word, ngrams
-from tallyloom.sources.tables import load
-from tallyloom.workspace import use_all_cores
+from tallyloom.sources.tables import load, table_path
+from tallyloom.workspace import small_tasks, use_all_cores
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,11 @@ def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def bigram_model_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bigram model for each language of the multi-line documents."""
     documents = use_all_cores(load(spark, data_dir, "documents"))
-    return ngrams.bigram_distribution(ngrams.document_lines(documents, "text", ["lang"]), ["lang"])
+    lines = ngrams.document_lines(documents, "text", ["lang"])
+    # A task's counts take about ten times its text, too much for a whole file split. Dealt out by their text, equal
+    # lines are counted in one task, unless they are so many that Spark splits them.
+    with small_tasks(spark, size_in_bytes(spark, table_path(data_dir, "documents"))):
+        return ngrams.bigram_distribution(lines.hint("rebalance", ngrams.TEXT), ["lang"])
 
 
 def frequent_bigrams_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.filesystem import locate
 
+# The compressed input of one of the ``small_tasks``, which makes about a hundred of them per GB.
+SMALL_TASK_BYTES = 10 << 20
+
 # By thread, the folders that were materialised in each of its open ``temporary_results`` blocks, innermost last.
 _MADE: dict[int, list[list[str]]] = {}
 
@@ -87,6 +90,30 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Within the block, cut scans and shuffles finely, for work that takes many times its ``input_bytes`` in memory.
+
+    The number of partitions follows the input, and Spark merges or rebalances them only up to ``SMALL_TASK_BYTES``.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": max(parallelism(spark), input_bytes // SMALL_TASK_BYTES + 1),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+    }
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,15 +1,18 @@
 """Options and limits of the text operators and survey plans that the table queries do not reach."""
 
+import random
 import re
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from tallyloom import workspace
 from tallyloom.operators import next_word, ngrams
 from tallyloom.plans import surveys
 from tallyloom.queries import sensors, sensors_sql, text, text_sql
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
 
 
 def lines(spark, *texts):
@@ -37,6 +40,24 @@ def test_transitions_are_counted_under_one_string(spark):
     assert_rows(counts, [(None, "a", "b", 2), (None, "b", None, 2), *((*row, 1) for row in once)])
 
 
+def test_language_models_are_counted_in_tasks_that_follow_the_size_of_the_input(spark, tmp_path, monkeypatch):
+    draw, lines_per_task = random.Random(0), []
+    texts = ["\n".join("".join(draw.choices("abc  ", k=40)) for _ in range(10)) for _ in range(1000)]
+    odd = [(1, None, "x"), (2, "", None), (3, "a b\r\na b", None), (3, "a b\r\na b", None), (None, "É b", "")]
+    data_dir = write_tables(tmp_path, documents=[*((n, body, "xy"[n % 2]) for n, body in enumerate(texts)), *odd])
+
+    def watched(corpus, *options, count=ngrams.transition_counts):
+        lines_per_task.extend(row[1] for row in corpus.groupBy(F.spark_partition_id()).count().collect())
+        return count(corpus, *options)
+
+    monkeypatch.setattr(ngrams, "transition_counts", watched)
+    monkeypatch.setattr(workspace, "SMALL_TASK_BYTES", (tmp_path / "documents.parquet").stat().st_size // 40)
+    settings = spark.conf.getAll
+    assert_matches_sql(text.bigram_model_by_language(spark, data_dir), text_sql.BIGRAM_MODEL_BY_LANGUAGE, data_dir)
+    assert max(lines_per_task) < sum(lines_per_task) / 25
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("max_words", [1, 2, 5])
 def test_phrases_stop_at_the_word_limit(spark, max_words):
     phrases = next_word.complete_phrases(lines(spark, "a b c d e f g"), max_words)
