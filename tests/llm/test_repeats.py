@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 from tallyloom.llm import repeats, tables
+from tallyloom.workspace import default_settings
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, with_clashing_columns
+from tests.support import plan_of
 
 
 def remove_by_counting(texts: list[str | None], n: int) -> dict[str | None, tuple[list, bytes]]:
@@ -52,3 +54,21 @@ def test_removed_bytes_are_those_of_counting_every_string(spark, monkeypatch, th
     for row in found:
         assert (list(map(tuple, row.removed)), row.kept) == expected[row.text]
     assert_extras_kept(found, "removed", "kept")
+
+
+def test_runs_are_cut_out_without_moving_the_texts_again(spark):
+    draw = random.Random(1)
+    shared, copied, alone = (prose(draw, 20) for _ in range(3))
+    rows = [(None, f"1{shared}"), (None, f"{shared}2"), (1, copied), (1, copied), (2, copied), (2, alone), *ODD_ROWS]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = repeats.remove_repeats(documents(spark, rows), 40)
+        assert "Exchange" not in plan_of(found)
+    expected = remove_by_counting([text for _, text in rows], 40)
+    kept = Counter(map(tuple, found.select("doc_id", "text", "kept").collect()))
+    assert kept == Counter((doc_id, text, expected[text][1]) for doc_id, text in rows)
+    assert not spark.catalog.listTables(pattern="tallyloom_*")
+
+
+def test_an_empty_table_gives_an_empty_one(spark):
+    found = repeats.remove_repeats(documents(spark, []))
+    assert (found.columns, found.collect()) == (["doc_id", "text", "removed", "kept"], [])
