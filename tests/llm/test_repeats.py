@@ -69,6 +69,22 @@ def test_runs_are_cut_out_without_moving_the_texts_again(spark):
     assert not spark.catalog.listTables(pattern="tallyloom_*")
 
 
+def test_suffixes_meet_their_ranks_without_a_shuffle(spark, monkeypatch):
+    plans, shared = [], prose(random.Random(2), 60)
+    rows = [(1, f"a{shared}"), (1, f"{shared}b"), (None, f"c{shared[:100]}c{shared[:100]}")]
+
+    def watched(ranked, lengths, compare=repeats._repeated_strings):
+        plans.append(plan_of(ranked))
+        return compare(ranked, lengths)
+
+    monkeypatch.setattr(repeats, "_repeated_strings", watched)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = repeats.remove_repeats(documents(spark, rows), 40).collect()
+    assert "SortMergeJoin" in plans[0] and "Exchange" not in plans[0]
+    expected = remove_by_counting([text for _, text in rows], 40)
+    assert {row.text: (list(map(tuple, row.removed)), row.kept) for row in found} == expected
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     found = repeats.remove_repeats(documents(spark, []))
     assert (found.columns, found.collect()) == (["doc_id", "text", "removed", "kept"], [])
