@@ -17,14 +17,19 @@ POSITION = "position"
 
 
 def with_neighbours(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` from 0, and per column its nearest other rows that have a value.
 
     These are the structs ``<column>_before`` and ``<column>_after``, null where the series has no such row. They
-    hold that row's ``position``, its ``value`` and its ``carry`` columns.
+    hold that row's ``position``, its ``value`` and its ``carry`` columns. ``n_rows`` is as in ``cut_into_blocks``.
     """
-    blocks = cut_into_blocks(df, keys, order, drop_copies=True)
+    blocks = cut_into_blocks(df, keys, order, drop_copies=True, n_rows=n_rows)
     known = {
         f"_{name}_known": F.when(F.isnotnull(name), F.struct(POSITION, F.col(name).alias("value"), *carry))
         for name in columns

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import day_number, period_number, seconds_between
 from tallyloom.operators import series
+from tallyloom.operators.blocks import rows_to_cut
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans import sensors
 from tallyloom.plans.sensors import IDENTITY, ORDER, SUBJECT
@@ -128,7 +129,7 @@ class LatitudeForwardFill(StreamJob):
 
     A small table keeps the last fix of each subject and day. A batch is filled together with the stored readings of its
     own days, and of later days only as far as a new fix reaches. A stored row is rewritten only if its source is now
-    a reading of the batch.
+    a reading of the batch. Each day is filled on its own, from the last fix before it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -152,10 +153,17 @@ class LatitudeForwardFill(StreamJob):
 
         measured = F.when(F.col("source_reading_id") == F.col("reading_id"), F.col("latitude"))
         stored = self.filled.read(within=days.select(SUBJECT, DAY)).withColumn("latitude", measured)
-        context = stored.select(*batch.columns).unionByName(days.dropna(subset="anchor").select(SUBJECT, "anchor.*"))
-        rows = materialise_bulk(batch.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false")))
+        readings = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr(*batch.columns, "false"))
+        openers = days.withColumn("opener", F.greatest("anchor", "new_anchor")).dropna(subset="opener")
+        openers = openers.selectExpr(SUBJECT, DAY, "opener.*", "NOT (opener <=> anchor) AS is_new")
+        rows = materialise_bulk(readings.withColumn(DAY, day_number("ts")).unionByName(openers))
+
+        # The batch's rows are counted already, and their files are skipped.
+        sizes = rows.filter("NOT is_new").selectExpr(SUBJECT, DAY, "1 AS n").union(days.select(SUBJECT, DAY, "n_new"))
+        n_rows = rows_to_cut(sizes.groupBy(SUBJECT, DAY).agg(F.sum("n").alias("n")))
         changed = (
-            series.with_neighbours(rows, ["latitude"], [SUBJECT], ORDER, carry=["reading_id", "is_new"])
+            series.with_neighbours(rows, ["latitude"], [SUBJECT, DAY], ORDER, ["reading_id", "is_new"], n_rows)
+            .filter(day_number("ts").eqNullSafe(F.col(DAY)))
             .filter("is_new OR (latitude IS NULL AND latitude_before.is_new)")
             .select(
                 *IDENTITY,
@@ -168,8 +176,8 @@ class LatitudeForwardFill(StreamJob):
     def _days_reached(self, batch: DataFrame, version: int) -> DataFrame:
         """The batch's days and those that start under one of its fixes, each with the last stored fix before it."""
         new_fix = F.max(F.when(F.isnotnull("latitude"), F.struct(*ORDER, "latitude"))).alias("new_fix")
-        touched = batch.groupBy(SUBJECT, day_number("ts").alias(DAY)).agg(new_fix, F.lit(True).alias("is_touched"))
-        touched = materialise(touched)
+        touched = batch.groupBy(SUBJECT, day_number("ts").alias(DAY)).agg(new_fix, F.count("*").alias("n_new"))
+        touched = materialise(touched.withColumn("is_touched", F.lit(True)))
         days = self.last_fixes.read(version, within=touched.select(SUBJECT)).join(touched, [SUBJECT, DAY], "full")
         earlier = Window.partitionBy(SUBJECT).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
         days = days.withColumns({"anchor": F.max("fix").over(earlier), "new_anchor": F.max("new_fix").over(earlier)})

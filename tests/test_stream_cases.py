@@ -9,7 +9,7 @@ import pytest
 from tallyloom import filesystem, workspace
 from tallyloom.sources.tables import SCHEMAS, load, stream_as
 from tallyloom.streaming.catalogue import STREAMS
-from tests.support import arrow_table, assert_rows, write_tables
+from tests.support import arrow_table, assert_rows, plan_of, write_tables
 
 DAY = 24 * 60
 BUSINESSES = [(0, "a", True), (1, "b", True), (2, "c", False), (3, "d", False)]
@@ -133,6 +133,30 @@ def test_a_late_fix_refills_only_its_gap(spark, feed):
     assert {row.reading_id for row in spark.read.parquet(str(rewritten)).collect()} == {3, 4, 5, 20, 21}
 
 
+@pytest.mark.parametrize("minutes_apart, scans", [(10, 1), (0.1, 2)], ids=["many days", "one crowded day"])
+def test_a_fill_scans_its_rows_once_unless_a_day_must_be_cut(feed, monkeypatch, minutes_apart, scans):
+    deliver, plans = feed("latitude_forward_fill"), []
+
+    def watched(rows, version, upsert=deliver.job.filled.upsert):
+        plans.append(plan_of(rows))
+        upsert(rows, version)
+
+    monkeypatch.setattr(deliver.job.filled, "upsert", watched)
+    filled = deliver(*(reading(n, n * minutes_apart, None if n % 1000 else float(n)) for n in range(9000)))
+    assert_rows(filled.select("reading_id", "source_reading_id"), [(n, n - n % 1000) for n in range(9000)])
+    assert [plan.count(") Scan parquet") for plan in plans] == [scans]
+
+
+def test_a_fill_takes_copies_and_readings_without_subject_or_time(feed):
+    deliver, untimed = feed("latitude_forward_fill"), (1, "s", None, 0.1, 1.0, None, at(0))
+    nameless = reading(4, 0, 4.0, subject=None), reading(5, DAY, subject=None)
+    deliver(untimed, reading(2, DAY), reading(2, DAY), reading(3, 3 * DAY, float("nan")), *nameless)
+    deliver(reading(6, 2 * DAY, 6.0), reading(2, DAY))
+    filled = deliver(reading(6, 2 * DAY, 6.0), reading(7, 4 * DAY))
+    expected = [(n, float(source), source) for n, source in enumerate([1, 1, 6, 4, 4, 6, 6], 1)]
+    assert_rows(filled.select("reading_id", "latitude", "source_reading_id"), expected)
+
+
 def test_many_subjects_share_the_file_of_their_day(feed):
     deliver = feed("latitude_forward_fill")
     filled = deliver(*(reading(n, (n % 3 - 1) * DAY, 1.0, subject=str(n // 3)) for n in range(120)))
